@@ -1,0 +1,21 @@
+"""Joins that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+
+    Adaptive execution broadcasts the lookup if it measures it as small, and otherwise splits each
+    oversized partition of ``rows`` over many tasks. It can split only when both sides come straight
+    from a shuffle, which a lookup that was just aggregated by the same keys does not. Joining on
+    the keys' hash as well gives it a shuffle of its own, and the sort a cheap leading column.
+    """
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -1,0 +1,86 @@
+"""Runs that analyse sessions, pages and users."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.operators import audience, cooccurrence, pages, sessions, visits
+from trailhouse.plans import shop
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's span, size, entry and exit page, and purchases."""
+    return sessions.session_outlines(shop.facts(spark, data_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, cut at pauses of over 30 minutes."""
+    return visits.user_visits(shop.facts(spark, data_dir))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's peak number of sessions active at once, for capacity planning."""
+    return visits.hourly_peak_sessions(shop.facts(spark, data_dir))
+
+
+def user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's busiest minute, which tells crawlers and runaway clients from people."""
+    return visits.busiest_spans(shop.facts(spark, data_dir))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the sessions that get from a view to the cart, the checkout and a purchase."""
+    return sessions.daily_funnel(shop.facts(spark, data_dir))
+
+
+def paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of actions that lead up to a session's first purchase."""
+    return sessions.purchase_paths(shop.facts(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves from page to page, with each page's next-page probabilities."""
+    return pages.transitions(shop.facts(spark, data_dir))
+
+
+def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten most viewed pages."""
+    return pages.daily_top_pages(shop.facts(spark, data_dir))
+
+
+def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, exits, bounces and the median time spent, for every page."""
+    return pages.engagement(shop.facts(spark, data_dir))
+
+
+def pages_seen_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that share at least three sessions, and how far that exceeds chance."""
+    return cooccurrence.page_affinities(shop.facts(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's importance in the graph of the visitors' moves."""
+    return pages.importance(shop.facts(spark, data_dir))
+
+
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few observed moves lead from the most viewed page to each other page."""
+    return pages.depth_from_top_page(shop.facts(spark, data_dir))
+
+
+def page_purchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's chance of leading to a purchase, following the observed moves."""
+    return pages.purchase_chances(shop.facts(spark, data_dir))
+
+
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily, weekly and monthly active users, and each day's new users."""
+    return audience.rolling_active_users(shop.facts(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each weekly cohort come back in later weeks."""
+    return audience.weekly_retention(shop.facts(spark, data_dir))
+
+
+def stitch_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of anonymous and account ids that shared sessions connect."""
+    return audience.identity_groups(shop.facts(spark, data_dir))

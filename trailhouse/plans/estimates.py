@@ -1,0 +1,39 @@
+"""Runs that trade a bounded error for much less work."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailhouse.functions.events import page
+from trailhouse.jobs.tables import fact_table
+from trailhouse.operators import sketches
+from trailhouse.plans import shop
+from trailhouse.workspace import materialized, new_folder
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small sketch per day, and estimate 1, 7 and 30 days' users from the sketches alone."""
+    daily = sketches.daily_user_sketches(shop.facts(spark, data_dir))
+    return sketches.estimate_rolling_users(materialized(daily, "user_sketches"))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and upper percentiles of purchase amounts per category."""
+    return sketches.amount_percentiles(shop.facts(spark, data_dir))
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and pages that are heavy enough to skew a job."""
+    keys = {"user_id": F.col("user_id"), "page": page()}
+    return sketches.heavy_hitters(shop.facts(spark, data_dir), keys)
+
+
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users every two campaigns reach together and share."""
+    return sketches.audience_overlaps(shop.facts(spark, data_dir))
+
+
+def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a repeatable tenth of the sessions as a small fact table, and show their sizes."""
+    sample = fact_table(spark, new_folder(spark, "sample"))
+    sample.replace(sketches.sample_whole_sessions(shop.facts(spark, data_dir), fraction=0.1))
+    return sample.read().groupBy("session_id").agg(F.count("*").alias("n_rows"))

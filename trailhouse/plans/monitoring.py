@@ -1,0 +1,42 @@
+"""Runs that watch the health of the feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailhouse.operators import monitoring, notices
+from trailhouse.plans import shop
+from trailhouse.sources.results import export_report
+from trailhouse.workspace import new_folder
+
+
+def purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hourly counts of events and purchases, and beside them the run's totals."""
+    root = new_folder(spark, "metrics")
+    hourly = monitoring.hourly_purchases(shop.timed_events(spark, data_dir))
+    published = export_report(hourly, f"{root}/hourly")
+    totals = published.agg(*(F.sum(name).alias(name) for name in ("n_events", "n_purchases")))
+    export_report(totals.fillna(0), f"{root}/totals", "json")
+    return published
+
+
+def purchase_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each hour's purchases against the previous two weeks, to reveal outages and spikes."""
+    return monitoring.purchase_anomalies(shop.facts(spark, data_dir))
+
+
+def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 heaviest users, sessions and URLs, and their share of the facts."""
+    keys = ("user_id", "session_id", "page_url")
+    return monitoring.heaviest_values(shop.facts(spark, data_dir), keys)
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events arrive, as a guide to backfill ranges and waiting times."""
+    return monitoring.lateness(shop.timed_events(spark, data_dir))
+
+
+def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile file notifications with landed files, hour by hour."""
+    return notices.hourly_completeness(
+        shop.lines(spark, data_dir), shop.notices(spark, data_dir), shop.RAW_BUCKET, shop.FEED
+    )

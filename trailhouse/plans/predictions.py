@@ -1,0 +1,50 @@
+"""Runs that learn a model from earlier events and apply it."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.models.forecast import forecast_hourly_volume
+from trailhouse.models.outliers import flag_unusual_sessions
+from trailhouse.models.propensity import predict_purchases
+from trailhouse.models.recommendations import recommend_pages
+from trailhouse.models.returning import predict_returns
+from trailhouse.models.segments import segment_users
+from trailhouse.plans import shop
+
+# Each model learns up to a date that leaves a week of later data to compare it with.
+LAST_WEEK_STARTS = datetime(2025, 9, 29, tzinfo=UTC)
+RETURN_CUTOFF = datetime(2025, 9, 27, tzinfo=UTC)
+FORECAST_TRAINING = (datetime(2025, 10, 6, tzinfo=UTC), datetime(2025, 10, 26, tzinfo=UTC))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One minute into each of the last week's sessions, the chance that it ends in a purchase."""
+    week_ends = LAST_WEEK_STARTS + timedelta(days=7)
+    return predict_purchases(shop.facts(spark, data_dir), LAST_WEEK_STARTS, week_ends)
+
+
+def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recently active user, the chance of coming back in the next week."""
+    return predict_returns(shop.facts(spark, data_dir), RETURN_CUTOFF)
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of users, by how much they view, click, buy and return."""
+    return segment_users(shop.facts(spark, data_dir))
+
+
+def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen product pages to suggest to each user."""
+    return recommend_pages(shop.facts(spark, data_dir), LAST_WEEK_STARTS)
+
+
+def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next week's hourly volume of every permitted action, to size the hourly loads."""
+    actions = shop.allowed_actions(spark, data_dir)
+    return forecast_hourly_volume(shop.timed_events(spark, data_dir), actions, *FORECAST_TRAINING)
+
+
+def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session with its measures, and whether and why it looks scripted or abusive."""
+    return flag_unusual_sessions(shop.timed_events(spark, data_dir))

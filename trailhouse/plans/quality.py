@@ -1,0 +1,69 @@
+"""Runs that check the raw data and audit what is stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.jobs.quarantine import hold_back, rejected_event_table, release_repaired
+from trailhouse.jobs.tables import fact_table
+from trailhouse.jobs.zones import Zones
+from trailhouse.operators import audits, dedup, parsing, quality
+from trailhouse.periods import days_of
+from trailhouse.plans import shop
+from trailhouse.schemas import ARRIVAL_DAY
+from trailhouse.workspace import new_folder
+
+
+def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each of the producers' time texts reads, and which cannot be read."""
+    return parsing.time_readings(shop.events(spark, data_dir))
+
+
+def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each day's raw JSON against the expected members and types."""
+    return quality.schema_violations(shop.lines(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members and types that producers really send, and since when."""
+    return quality.observed_members(shop.lines(spark, data_dir))
+
+
+def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each arrival hour on having a user, a readable time and a permitted action."""
+    allowed = shop.allowed_actions(spark, data_dir)
+    return quality.hourly_quality(shop.events(spark, data_dir), allowed)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw lines into a typed table and a dated quarantine, and show the quarantine."""
+    root = new_folder(spark, "quarantine")
+    landing = shop.landed(shop.lines(spark, data_dir), root)
+    zones = Zones(landing, root, shop.allowed_actions(spark, data_dir))
+    zones.validate(days_of(landing.hours()))
+    return zones.quarantine.read().select(*ARRIVAL_DAY, "line", "reason")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the failing events, repair and retry them, and show how each fared."""
+    root = new_folder(spark, "retry")
+    allowed = shop.allowed_actions(spark, data_dir)
+    quarantine = rejected_event_table(spark, root)
+    hold_back(shop.events(spark, data_dir), quarantine, allowed)
+    return release_repaired(quarantine, fact_table(spark, root), allowed).select(
+        "user_id", "session_id", "event_ts", "action", "reason_before", "reason_after"
+    )
+
+
+def star_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where the stored user table is out of step with the facts."""
+    users = shop.daily_users(spark, data_dir)
+    return audits.user_row_mismatches(shop.facts(spark, data_dir), users)
+
+
+def click_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell harmless repeats from different events that share an id."""
+    return dedup.shared_ids(shop.facts(spark, data_dir))
+
+
+def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the free-form attributes by action, to see which deserve columns of their own."""
+    return audits.attribute_usage(shop.facts(spark, data_dir))

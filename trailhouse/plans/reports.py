@@ -1,0 +1,66 @@
+"""Runs of the standing reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.operators import reports, star
+from trailhouse.plans import shop
+from trailhouse.sources import catalog
+from trailhouse.sources.results import export_report
+from trailhouse.workspace import new_folder
+
+
+def top_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 commonest user and action pairs of one day, straight from the raw JSON folders."""
+    root = new_folder(spark, "raw_report")
+    tree = shop.landed(shop.lines(spark, data_dir), root)
+    database = shop.new_database(spark, root, "raw")
+    catalog.declare_raw_tables(tree, database)
+    catalog.discover_hours(tree, database)
+    records = spark.table(f"{database}.events").where("NOT malformed")
+    report = reports.commonest_user_actions(records, shop.REPORT_DAY)
+    return reports.commonest_first(export_report(report, f"{root}/results"))
+
+
+def daily_clicks_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and purchases per user and event day, from one folder of the named fact table."""
+    root = new_folder(spark, "daily_report")
+    name = f"{shop.new_database(spark, root, 'processed')}.fact_clicks"
+    catalog.register_table(shop.fact_folders(spark, data_dir, root), name)
+    report = reports.clicks_and_purchases_of_day(spark.table(name), shop.REPORT_DAY)
+    return reports.oldest_day_first(export_report(report, f"{root}/results"))
+
+
+def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 rows of events per user and event day for one arrival day, newest first."""
+    return reports.activity_of_day(shop.facts(spark, data_dir), shop.REPORT_DAY)
+
+
+def recent_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and purchases per known user and day over the last seven days."""
+    users = shop.daily_users(spark, data_dir)
+    return reports.recent_engagement(shop.facts(spark, data_dir), users, shop.AS_OF)
+
+
+def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the per-user daily report over the whole history, and read it back."""
+    history = reports.user_history(shop.facts(spark, data_dir))
+    return export_report(history, f"{new_folder(spark, 'export')}/results")
+
+
+def skew_safe_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lifetime counts per user, however much of the table one user holds."""
+    return reports.lifetime_counts(shop.facts(spark, data_dir))
+
+
+def engagement_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity by browser."""
+    users = shop.daily_users(spark, data_dir)
+    return reports.activity_by_browser(shop.facts(spark, data_dir), users)
+
+
+def facts_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact with the device that was last known for its user when it happened."""
+    users = shop.daily_users(spark, data_dir)
+    return star.facts_with_known_device(shop.facts(spark, data_dir), users).select(
+        "click_id", "user_id", "event_time", "known_at", "user_agent", "ip"
+    )

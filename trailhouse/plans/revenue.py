@@ -1,0 +1,26 @@
+"""Runs that follow the money."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.operators import revenue
+from trailhouse.plans import shop
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue by day and category, with subtotals and a grand total."""
+    return revenue.revenue_by_day_and_category(shop.facts(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each purchase to the first and the last campaign of the seven days before."""
+    return revenue.attribute_to_campaigns(shop.facts(spark, data_dir))
+
+
+def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every buyer from 1 to 5 on recency, frequency and revenue."""
+    return revenue.score_buyers(shop.facts(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carts that no purchase followed within a day, and whether their user bought later."""
+    return revenue.carts_left_behind(shop.facts(spark, data_dir), shop.AS_OF)

@@ -1,0 +1,15 @@
+"""What the runs return, stated in plain DuckDB SQL over the input tables.
+
+The statements favour being obviously right over being fast, and share no code with the Spark jobs,
+so they serve both as documentation and as an independent check. ``${name}`` in a statement stands
+for the statement in ``name.sql``, as a subquery.
+"""
+
+import re
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """The self-contained SQL in ``<name>.sql``. Its times are UTC and carry no zone."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{statement(match[1])})", text)

@@ -1,0 +1,7 @@
+SELECT user_id, event_time::DATE::TIMESTAMP AS day,
+       count(*) FILTER (action = 'click') AS clicks,
+       count(*) FILTER (action = 'purchase') AS purchases
+FROM ${utc_facts}
+WHERE arrival_day = DATE '2025-10-04'
+GROUP BY user_id, event_time::DATE
+ORDER BY event_time::DATE NULLS LAST, user_id NULLS LAST

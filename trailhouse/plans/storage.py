@@ -1,0 +1,149 @@
+"""Runs that name, lay out and maintain the stored tables."""
+
+import math
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailhouse.functions.arrival import arrival_date
+from trailhouse.functions.events import attribute_count, clicks_and_purchases
+from trailhouse.jobs.compaction import FileSizes, compact, file_statistics
+from trailhouse.jobs.daily_summary import DailySummary
+from trailhouse.jobs.hot_tables import HotTables, store_clustered, stored_bucket
+from trailhouse.jobs.tables import fact_table, user_table
+from trailhouse.jobs.tiering import FactTiers
+from trailhouse.operators.calendars import arrival_days
+from trailhouse.periods import Day
+from trailhouse.plans import shop
+from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, ATTRIBUTES
+from trailhouse.session import parallelism
+from trailhouse.sources import catalog, files
+from trailhouse.sources.inputs import input_path
+from trailhouse.workspace import checkpointed, new_folder
+
+_HOT_DAYS = 30
+_FIRST_HOT_DAY = Day.parse((shop.AS_OF - timedelta(days=_HOT_DAYS - 1)).date().isoformat())
+
+
+def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the raw and processed folders, register newly landed ones, and count rows by folder."""
+    root = new_folder(spark, "catalog")
+    raw, processed = (shop.new_database(spark, root, label) for label in ("raw", "processed"))
+    lines = shop.lines(spark, data_dir)
+    star = {
+        "fact_clicks": (fact_table(spark, root), shop.facts(spark, data_dir)),
+        "dim_users": (user_table(spark, root), shop.daily_users(spark, data_dir)),
+    }
+    is_earlier = arrival_date() < shop.AS_OF.date()
+    for landing in (is_earlier, ~is_earlier):
+        tree = shop.landed(lines.where(landing), root)
+        catalog.declare_raw_tables(tree, raw)
+        catalog.discover_hours(tree, raw)
+        for name, (table, rows) in star.items():
+            table.append(rows.where(landing))
+            catalog.register_table(table, f"{processed}.{name}")
+
+    no_hour = F.lit(None).cast("string")
+    named = {name: spark.table(f"{processed}.{name}").withColumn("hour", no_hour) for name in star}
+    named["events"] = spark.table(f"{raw}.events")
+    counts = (
+        rows.groupBy(F.lit(name).alias("table_name"), *ARRIVAL_HOUR).agg(F.count("*").alias("n_rows"))
+        for name, rows in named.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a fact table that many tasks wrote in small files, and describe each day."""
+    table = fact_table(spark, new_folder(spark, "compaction"))
+    writers = max(8, parallelism(spark))
+    place = F.hash("_metadata.file_path", "_metadata.row_index")
+    scattered = shop.facts(spark, data_dir).repartition(writers, place)
+    scattered.write.partitionBy(*ARRIVAL_DAY).parquet(table.path)
+
+    def file_counts(name: str) -> DataFrame:
+        return file_statistics(table).select(*ARRIVAL_DAY, F.col("n_files").alias(name))
+
+    before = checkpointed(file_counts("files_before"))
+    compact(table)
+    return (
+        table.read()
+        .groupBy(*ARRIVAL_DAY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("click_id").alias("n_click_ids"),
+            F.sum(F.coalesce(attribute_count(), F.lit(0))).alias("n_attr_entries"),
+        )
+        .join(before, list(ARRIVAL_DAY))
+        .join(file_counts("files_after"), list(ARRIVAL_DAY))
+    )
+
+
+def _hot_tables(spark: SparkSession, data_dir: str) -> HotTables:
+    """Empty hot tables, with enough buckets for a day's bucket to be about one file."""
+    day_bytes = files.usage(spark, input_path(data_dir, "stored_facts")).n_bytes / _HOT_DAYS
+    buckets = max(2, math.ceil(day_bytes / FileSizes().target))
+    return HotTables(spark, shop.new_database(spark, new_folder(spark, "hot"), "hot"), buckets)
+
+
+def hot_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the last 30 arrival days into the width-limited hot table, twice, and show its rows."""
+    facts = shop.facts(spark, data_dir)
+    hot = _hot_tables(spark, data_dir)
+    for _ in range(2):
+        hot.load_facts(facts, _FIRST_HOT_DAY, shop.AS_OF_DAY)
+    stored = hot.facts.read().withColumn("attrs", F.col("attrs").cast(ATTRIBUTES))
+    return shop.flat_facts(stored, attribute_count().alias("n_attrs"))
+
+
+def hot_user_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one row per user into the width-limited hot user table, and show its rows."""
+    hot = _hot_tables(spark, data_dir)
+    hot.load_users(shop.daily_users(spark, data_dir))
+    return hot.users.read()
+
+
+def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all facts in 32 buckets by user, and show where each user's rows really lie."""
+    database = shop.new_database(spark, new_folder(spark, "clustered"), "clustered")
+    table = store_clustered(shop.facts(spark, data_dir), f"{database}.facts_by_user", buckets=32)
+    # Grouping by the bare column would make Spark trust the layout that is being checked here, and
+    # read each bucket, the heaviest user's too, in a single task.
+    placed = table.read().select(
+        F.struct("user_id").alias("user"), stored_bucket().alias("bucket"), "event_time"
+    )
+    users = placed.groupBy("user").agg(
+        F.min("bucket").alias("bucket"),
+        F.count_distinct("bucket").alias("n_buckets"),
+        F.count("*").alias("n_rows"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
+    return users.selectExpr("user.user_id", "* EXCEPT (user)")
+
+
+def hot_cold_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the hot tier, advance it by a day, and count both tiers through their common view."""
+    schema = shop.facts(spark, data_dir).schema
+    database = shop.new_database(spark, new_folder(spark, "tiers"), "tiers")
+    lake = f"{database}.lake_facts"
+    catalog.declare_external(spark, lake, input_path(data_dir, "stored_facts"), schema)
+    tiers = FactTiers(spark, lake, database, timedelta(days=_HOT_DAYS))
+    tiers.fill(shop.AS_OF - timedelta(days=1))
+    tiers.advance(shop.AS_OF)
+    groups = tiers.read().groupBy("tier", F.to_date("event_time").alias("event_day"))
+    return groups.agg(F.count("*").alias("n_rows"), *clicks_and_purchases())
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the summary by event day, refresh it as further days arrive, and show it."""
+    facts = shop.facts(spark, data_dir)
+    days = arrival_days(facts)
+    earlier = [day for day in days if day < shop.REPORT_DAY]
+    later = [day for day in days if day > shop.REPORT_DAY]
+    summary = DailySummary(spark, new_folder(spark, "summary"))
+    for arrived in (earlier, [shop.REPORT_DAY], later, [shop.REPORT_DAY]):
+        summary.refresh(facts, arrived)
+    return summary.table.read()

@@ -1,0 +1,103 @@
+"""Runs that replay a table through a streaming job, with one restart, and show what it stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailhouse.functions.arrival import arrival_hour
+from trailhouse.plans import shop
+from trailhouse.schemas import ARRIVAL_DAY
+from trailhouse.streaming.alerts import AlertFanout, EnrichedAlerts, PurchaseAlerts, StrictAlerts
+from trailhouse.streaming.conversions import ClickConversions
+from trailhouse.streaming.ingest import CheckedIngest, FactIngest
+from trailhouse.streaming.metrics import FinalHourlyCounts, SlidingMetrics
+from trailhouse.streaming.replay import Replay
+from trailhouse.streaming.users import LiveUsers
+from trailhouse.streaming.visits import LiveVisits
+from trailhouse.workspace import new_folder
+
+
+def _arriving_files(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay.of_files(shop.lines(spark, data_dir), new_folder(spark, "replay"))
+
+
+def _arriving_events(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay.of_rows(shop.events(spark, data_dir), arrival_hour(), new_folder(spark, "replay"))
+
+
+def stream_purchase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored alert for every purchase in the arriving raw files."""
+    job = PurchaseAlerts(spark, new_folder(spark, "alerts"))
+    _arriving_files(spark, data_dir).run(job.start)
+    return job.read()
+
+
+def stream_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outbox message for every purchase in the files that the store announces."""
+    job = AlertFanout(shop.lines(spark, data_dir), new_folder(spark, "fanout"), shop.RAW_BUCKET)
+    notices = shop.notices(spark, data_dir)
+    Replay.of_rows(notices, F.col("notice_time"), new_folder(spark, "replay")).run(job.start)
+    return job.outbox.read().drop("topic")
+
+
+def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that strict alerting refuses, kept with their reason."""
+    job = StrictAlerts(spark, new_folder(spark, "strict_alerts"))
+    _arriving_files(spark, data_dir).run(job.start)
+    return job.dead_letters.read()
+
+
+def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase alerts that flag unknown users and addresses."""
+    job = EnrichedAlerts(shop.daily_users(spark, data_dir), new_folder(spark, "enriched_alerts"))
+    _arriving_events(spark, data_dir).run(job.start)
+    return job.alerts.read()
+
+
+def stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, as continuous ingestion of the raw files leaves it."""
+    job = FactIngest(spark, new_folder(spark, "ingest"))
+    _arriving_files(spark, data_dir).run(job.start)
+    return shop.flat_facts(job.read(), *ARRIVAL_DAY)
+
+
+def stream_dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid event once, although producers repeat and resend it."""
+    job = CheckedIngest(spark, new_folder(spark, "ingest"), shop.allowed_actions(spark, data_dir))
+    _arriving_events(spark, data_dir).run(job.start)
+    return shop.flat_facts(job.facts.read()).drop("session_id", "page_url")
+
+
+def stream_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, purchases and revenue over one-hour windows that advance every 15 minutes."""
+    job = SlidingMetrics(spark, new_folder(spark, "metrics"))
+    _arriving_events(spark, data_dir).run(job.start)
+    return job.table.read()
+
+
+def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly counts after a two-hour wait, beside the events that were set aside."""
+    job = FinalHourlyCounts(spark, new_folder(spark, "hourly_counts"))
+    _arriving_events(spark, data_dir).run(job.start_counting, job.start_setting_aside)
+    job.finish()
+    return job.report()
+
+
+def stream_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per user, kept up to date from out-of-order events."""
+    job = LiveUsers(spark, new_folder(spark, "users"))
+    _arriving_events(spark, data_dir).run(job.start)
+    return job.table.read()
+
+
+def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, which late events have extended or joined."""
+    job = LiveVisits(spark, new_folder(spark, "visits"))
+    _arriving_events(spark, data_dir).run(job.start)
+    return job.table.read()
+
+
+def stream_click_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the clicks of its session in the half hour before it."""
+    job = ClickConversions(spark, new_folder(spark, "conversions"))
+    _arriving_events(spark, data_dir).run(job.start)
+    return job.pairs.read()
