@@ -60,7 +60,7 @@ class PartitionedTable:
     def file_sizes(self) -> DataFrame:
         """One row per data file: its partition and its ``length`` in bytes. No file is opened."""
         schema = StructType([*_FILE_COLUMNS, *(self.schema[name] for name in self.partition_by)])
-        if not files.exists(self.spark, self.path):
+        if not files.children(self.spark, self.path):
             return files.no_rows(self.spark, schema)
         return self.spark.read.format("binaryFile").schema(schema).load(self.path)
 
