@@ -1,5 +1,26 @@
-"""End-to-end runs over a folder of input tables.
+"""End-to-end runs over a folder of input tables, in one package per topic.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. A run that stores tables
-does so in a new folder of the shared workspace, and returns what it reads back from there.
+Every public function of a ``runs`` module takes ``(spark, data_dir)`` and returns a DataFrame. A run
+that stores tables does so in a new folder of the shared workspace, and returns what it reads back.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Run = Callable[[SparkSession, str], DataFrame]
+
+
+def all_runs() -> dict[str, Run]:
+    """Every run by its name, topic by topic."""
+    topics = (topic.name for topic in pkgutil.iter_modules(__path__) if topic.ispkg)
+    modules = (importlib.import_module(f"{__name__}.{topic}.runs") for topic in topics)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
