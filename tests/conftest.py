@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
 from trailhouse import build_session
+from trailhouse.operators import skew
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -53,7 +54,19 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
+@pytest.fixture
+def small_hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Take a key as hot from ten rows on, so that small tables take the paths of huge ones."""
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 10)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+
+
+@pytest.fixture
+def skewed(tmp_path: Path, small_hot_keys: None) -> str:
+    return write_tables(tmp_path, awkward_tables(seed=2))
+
+
+@pytest.fixture(params=["typical", "awkward", "skewed", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of three folders of input tables in turn."""
+    """Each of four folders of input tables in turn."""
     return request.getfixturevalue(request.param)

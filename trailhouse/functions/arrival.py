@@ -43,3 +43,9 @@ def arrival_columns(path: Column | str) -> dict[str, Column]:
         "day": F.substring(tail, 9, 2),
         "hour": F.substring(tail, 12, 2),
     }
+
+
+def date_of_key(key: Column | str) -> Column:
+    """The arrival date in an object key; null for a key of another layout."""
+    named = arrival_columns(key)
+    return F.concat_ws("-", *(named[name] for name in ARRIVAL_DAY)).try_cast("date")

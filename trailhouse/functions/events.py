@@ -67,14 +67,6 @@ def clicks_and_purchases() -> list[Column]:
     return [count_action("click").alias("clicks"), count_action("purchase").alias("purchases")]
 
 
-def latest_known(value: str, time: str) -> Column:
-    """Aggregate: a struct of the time and the value, for the latest row whose value is not null.
-
-    A null time counts as earliest, and ties go to the greatest value, so row order plays no role.
-    """
-    return F.max(F.when(F.isnotnull(value), F.struct(time, value)))
-
-
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

@@ -4,14 +4,19 @@ import itertools
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from trailhouse.schemas import columns
+from trailhouse.sources.literals import literal_rows
 from trailhouse.sources.partitioned import Partition, PartitionedTable
 
 # Merged files compress better, so a partition can turn out smaller than planned and need one more.
 _MAX_PASSES = 3
 
+_TASK_RANGE = columns(n_tasks=LongType(), first_task=LongType())
+
 
 class FileSizes(NamedTuple):
     """The range of sizes, in bytes, that a table's files should have."""
@@ -37,47 +42,46 @@ def file_statistics(table: PartitionedTable) -> DataFrame:
     )
 
 
-def compact(table: PartitionedTable, sizes: FileSizes = FileSizes()) -> list[Partition]:
+def compact(
+    table: PartitionedTable, sizes: FileSizes = FileSizes(), where: Column | None = None
+) -> list[Partition]:
     """Rewrite, in place and all at once, the partitions that need it, and return them.
 
     A partition is compact if it has at most one file per started ``sizes.smallest`` and none above
     ``sizes.largest``. No row changes, and a run that was stopped is completed by the next.
+    ``where`` may confine the run to some partitions.
     """
     table.recover()
     too_many = F.col("n_files") > F.ceil(F.col("n_bytes") / sizes.smallest)
+    is_due = too_many | (F.col("largest") > sizes.largest)
     rewritten: set[Partition] = set()
     for _ in range(_MAX_PASSES):
-        due = file_statistics(table).where(too_many | (F.col("largest") > sizes.largest))
-        partitions = [tuple(row) for row in due.select(*table.partition_by).collect()]
-        if not partitions:
+        due = file_statistics(table).where(is_due if where is None else is_due & where)
+        planned = due.select(*table.partition_by, F.ceil(F.col("n_bytes") / sizes.target))
+        file_counts = {tuple(row[:-1]): row[-1] for row in planned.collect()}
+        if not file_counts:
             break
-        table.rewrite(partitions, layout=lambda copy: _one_task_per_file(copy, sizes.target))
-        rewritten.update(partitions)
+        table.rewrite(_one_task_per_file(table, file_counts), list(file_counts))
+        rewritten.update(file_counts)
     return sorted(rewritten, key=table.folder)
 
 
-def _one_task_per_file(table: PartitionedTable, file_bytes: int) -> DataFrame:
+def _one_task_per_file(table: PartitionedTable, file_counts: dict[Partition, int]) -> DataFrame:
     """Deal each partition's rows over as many tasks as it should have files.
 
     Rows are dealt by where they lie, not by what they hold. That spreads identical rows evenly,
     and a retried task deals them the same way.
     """
-    name = F.concat_ws("/", *table.partition_by)
-    planned = file_statistics(table).select(name, F.ceil(F.col("n_bytes") / file_bytes)).collect()
-    if not planned:
-        return table.read()
-    names, counts = map(list, zip(*planned))
-    first_tasks = list(itertools.accumulate(counts[:-1], initial=0))
-
-    def of_partition(values: list[int]):
-        return F.map_from_arrays(F.lit(names), F.lit(values))[name]
-
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    task = of_partition(first_tasks) + F.pmod(place, of_partition(counts))
+    first_tasks = itertools.accumulate(file_counts.values(), initial=0)
+    plan = literal_rows(
+        table.spark,
+        [(*partition, n, first) for (partition, n), first in zip(file_counts.items(), first_tasks)],
+        StructType([*(table.schema[name] for name in table.partition_by), *_TASK_RANGE]),
+    )
+    task = F.col("first_task") + F.pmod("place", F.col("n_tasks"))
     return (
-        table.read()
-        .withColumn("_task", task.cast("int"))
-        .repartitionById(sum(counts), "_task")
-        .select(*table.schema.names)
-        .sortWithinPartitions(*table.partition_by, *table.sort_by)
+        table.read(list(file_counts))
+        .withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(plan, list(table.partition_by))
+        .repartitionById(sum(file_counts.values()), task.cast("int"))
     )

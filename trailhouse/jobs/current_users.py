@@ -1,55 +1,36 @@
-"""A stored table with one row per user, into which new events are merged.
-
-Beside each agent and address it keeps the time at which that value was seen. ``last_seen`` would
-not do, as the latest event may have carried neither.
-"""
+"""A stored table with one row per user, into which new sightings of users are merged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trailhouse.functions.events import latest_known, present
-from trailhouse.operators.star import DEVICE_COLUMNS
-from trailhouse.schemas import TIME, USERS, columns
+from trailhouse.operators.star import merge_by_user, merged_sighting
+from trailhouse.schemas import SIGHTINGS, USERS
 from trailhouse.sources.batches import KeyedTable
-
-_SCHEMA = StructType([*USERS, *columns(user_agent_seen=TIME, ip_seen=TIME)])
+from trailhouse.workspace import cached
 
 
 def current_user_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/current_users", _SCHEMA, ["user_id"], sort_by=["user_id"])
+    return KeyedTable(spark, f"{root}/current_users", SIGHTINGS, ["user_id"], sort_by=["user_id"])
 
 
-def merge_users(table: KeyedTable, user_rows: DataFrame) -> DataFrame:
-    """Merge daily user rows, or events shaped by ``as_sightings``, into the table.
+def merge_users(table: KeyedTable, sightings: DataFrame) -> DataFrame:
+    """Merge sightings, made from events or from daily user rows, into the table.
 
     Only changed users are written, as one batch that readers see whole or not at all. Merging the
     same rows again changes nothing. Returns the whole table with each user's ``outcome``:
     ``inserted``, ``updated`` or ``unchanged``.
     """
     before = table.read()
-    incoming = user_rows.where(present("user_id")).withColumns(
-        {f"{name}_seen": F.col("last_seen") for name in DEVICE_COLUMNS}
-    )
-    whole_row = F.struct(*_SCHEMA.names)
-    device_values = [
-        latest_known(name, f"{name}_seen")[part].alias(part)
-        for name in DEVICE_COLUMNS
-        for part in (name, f"{name}_seen")
-    ]
-    touched = before.join(incoming.select("user_id").distinct(), "user_id", "left_semi")
-    merged = (
-        touched.withColumn("stored", whole_row)
-        .unionByName(incoming.select(*_SCHEMA.names), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            *device_values,
-            F.max("stored").alias("stored"),
+    whole_row = F.struct(*SIGHTINGS.names)
+    with cached(merge_by_user(sightings)) as incoming:
+        merged = (
+            before.join(incoming, "user_id", "left_semi")
+            .withColumn("stored", whole_row)
+            .unionByName(incoming, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(*merged_sighting(), F.max("stored").alias("stored"))
         )
-    )
-    table.upsert(merged.where(~whole_row.eqNullSafe(F.col("stored"))), table.next_batch())
+        table.upsert(merged.where(~whole_row.eqNullSafe(F.col("stored"))), table.next_batch())
     return _with_outcome(table.read(), before)
 
 

@@ -14,6 +14,7 @@ from trailhouse.operators.star import to_current_users
 from trailhouse.periods import Day
 from trailhouse.schemas import ARRIVAL_DAY, FACT_CLICKS, USERS
 from trailhouse.sources.managed import Clustering, ManagedTable
+from trailhouse.workspace import cached
 
 # The most code points that each text column holds.
 FACT_WIDTHS = {"click_id": 128, "user_id": 64, "session_id": 64, "action": 64, "page_url": 2048}
@@ -46,22 +47,20 @@ class HotTables:
         fitting, rejected = _split(facts.where(arrived_between(first, last)), FACT_WIDTHS)
         fitting = fitting.withColumn("attrs", F.to_variant_object("attrs"))
         for table, rows in ((self.rejected_facts, rejected), (self.facts, fitting)):
-            table.create()
             table.replace(rows, [day for day in table.partitions() if first <= day <= last])
 
     def load_users(self, daily_users: DataFrame) -> None:
         """Replace the user table by one row per user, so that joining it multiplies no fact."""
-        fitting, rejected = _split(to_current_users(daily_users), USER_WIDTHS)
-        for table, rows in ((self.rejected_users, rejected), (self.users, fitting)):
-            table.create()
-            table.replace(rows)
+        with cached(to_current_users(daily_users)) as users:
+            fitting, rejected = _split(users, USER_WIDTHS)
+            self.rejected_users.replace(rejected)
+            self.users.replace(fitting)
 
 
 def store_clustered(facts: DataFrame, name: str, buckets: int = 32) -> ManagedTable:
     """Store all facts as a table that is bucketed by user, with each file in time order."""
     clustering = Clustering("user_id", buckets, ["event_time"])
     table = ManagedTable(facts.sparkSession, name, FACT_CLICKS.toDDL(), clustering=clustering)
-    table.create()
     table.replace(facts)
     return table
 

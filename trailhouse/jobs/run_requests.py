@@ -1,22 +1,16 @@
 """Serving a scheduler's queued launches of the hourly load in one run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from trailhouse.jobs.star_load import StarLoader
+from trailhouse.operators.requests import with_requested_hour
 from trailhouse.periods import Hour, days_of
-from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR
+from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, TEXT, columns
+from trailhouse.sources.literals import literal_rows
 
-
-def names_an_hour(args: Column) -> Column:
-    """Whether an array of arguments is one that ``Hour.from_args`` accepts."""
-    text = F.array_join(args, " ", "null")
-    is_valid = (
-        (F.array_size(args) == 4)
-        & text.rlike(r"^(?!0000)[0-9]{4} [0-9]{2} [0-9]{2} ([01][0-9]|2[0-3])\z")
-        & F.array_join(F.slice(args, 1, 3), "-").try_cast("date").isNotNull()
-    )
-    return is_valid.eqNullSafe(True)
+_RECORDS = columns(**dict.fromkeys(ARRIVAL_HOUR, TEXT), n_records=LongType())
 
 
 def serve_requests(loader: StarLoader, requests: DataFrame) -> DataFrame:
@@ -25,16 +19,14 @@ def serve_requests(loader: StarLoader, requests: DataFrame) -> DataFrame:
     ``status`` is ``usage_error``, ``no_data`` or ``loaded``. A loaded request also has its hour's
     records and the rows that its day now has in the fact and user tables.
     """
-    is_valid = names_an_hour(F.col("args"))
-    asked = requests.withColumns(
-        {name: F.when(is_valid, F.get("args", i)) for i, name in enumerate(ARRIVAL_HOUR)}
-    )
+    asked, is_valid = with_requested_hour(requests), F.isnotnull("hour")
     wanted = asked.where(is_valid).select(*ARRIVAL_HOUR).distinct().collect()
-    days = days_of(loader.load([Hour(*row) for row in wanted]))
+    loaded = loader.load([Hour(*row) for row in wanted])
+    days = days_of(list(loaded))
 
-    records = F.count_if(F.isnull("malformed_line")).alias("n_records")
+    records = [(*hour, counts.n_records) for hour, counts in loaded.items()]
     report = asked.join(
-        loader.parsed.read(days).groupBy(*ARRIVAL_HOUR).agg(records), list(ARRIVAL_HOUR), "left"
+        literal_rows(requests.sparkSession, records, _RECORDS), list(ARRIVAL_HOUR), "left"
     )
     is_loaded = F.isnotnull("n_records")
     for name, table in {"day_facts": loader.facts, "day_users": loader.users}.items():

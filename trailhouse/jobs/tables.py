@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from trailhouse.schemas import DIM_USERS, FACT_CLICKS, REJECTED_LINES
+from trailhouse.schemas import DIM_USERS, FACT_CLICKS, REJECTED_LINES, USER_SKETCHES
 from trailhouse.sources.partitioned import PartitionedTable
 
 
@@ -19,3 +19,8 @@ def user_table(spark: SparkSession, root: str) -> PartitionedTable:
 def quarantine_table(spark: SparkSession, root: str) -> PartitionedTable:
     """Rejected lines, unchanged and with their reason, by arrival day."""
     return PartitionedTable(spark, f"{root}/quarantine", REJECTED_LINES)
+
+
+def user_sketch_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """One sketch of the distinct users per arrival day."""
+    return PartitionedTable(spark, f"{root}/user_sketches", USER_SKETCHES)

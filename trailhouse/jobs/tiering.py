@@ -41,7 +41,6 @@ class FactTiers:
     def fill(self, as_of: datetime) -> None:
         """Build the hot table afresh from the lake."""
         cutoff = as_of - self._hot_span
-        self.hot.create()
         self.hot.replace(self._recent(cutoff), covering=self.hot.partitions())
         self._declare_view(cutoff)
 

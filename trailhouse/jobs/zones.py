@@ -17,9 +17,9 @@ from trailhouse.operators.star import to_daily_users
 from trailhouse.periods import Day, days_of
 from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, TIMED_EVENTS
 from trailhouse.sources import catalog
+from trailhouse.sources.parquet import staged
 from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import EARLIEST_HOUR, RawTree
-from trailhouse.workspace import cached
 
 
 class Zones:
@@ -51,7 +51,7 @@ class Zones:
         checked = check_lines(self.landing.lines(hours), self._allowed_actions)
         is_rejected = F.isnotnull("reason")
         rejected_line = F.when(is_rejected, F.col("line")).alias("line")
-        with cached(checked.select(*TIMED_EVENTS.names, rejected_line, "reason")) as rows:
+        with staged(checked.select(*TIMED_EVENTS.names, rejected_line, "reason")) as rows:
             self.quarantine.replace(rows.where(is_rejected), covering=days)
             self.clean.replace(rows.where(~is_rejected), covering=hours)
 

@@ -9,20 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.events import count_action, page, present
+from trailhouse.functions.events import count_action, present
 from trailhouse.workspace import checkpointed
 
 # Crawlers stand out by pace and size, card testing by purchases and errors, and stolen or shared
 # sessions by their users and addresses.
-MEASURES = (
-    "events_per_minute",
-    "n_events",
-    "n_pages",
-    "n_purchases",
-    "n_errors",
-    "n_users",
-    "n_ips",
-)
+MEASURES = ("events_per_minute", "n_events", "n_purchases", "n_errors", "n_users", "n_ips")
 
 # For measures on which nearly all sessions agree, so that one more than usual is no outrage.
 _LEAST_SPREAD = 0.4
@@ -40,22 +32,24 @@ def measure_sessions(timed_events: DataFrame) -> DataFrame:
 
     The pace is taken over the minutes that have events, so a pause or a wrong clock cannot hide it.
     """
-    events = (
-        timed_events.where(present("session_id"))
-        .select("session_id", "event_ts", "action", page().alias("page"), "user_id", "ip")
+    events = timed_events.where(present("session_id"))
+    active_minutes = F.greatest(F.count_distinct(F.date_trunc("minute", "event_ts")), F.lit(1))
+    activity = (
+        events.select("session_id", "event_ts", "action", "page_url")
         .distinct()
+        .groupBy("session_id")
+        .agg(
+            F.min("event_ts").alias("started"),
+            (F.count("event_ts") / active_minutes).alias("events_per_minute"),
+            F.count("*").alias("n_events"),
+            count_action("purchase").alias("n_purchases"),
+            count_action("error").alias("n_errors"),
+        )
     )
-    active_minutes = F.greatest(F.count_distinct(F.date_trunc("minute", "event_ts")), F.lit(1))
-    return events.groupBy("session_id").agg(
-        F.min("event_ts").alias("started"),
-        (F.count("event_ts") / active_minutes).alias("events_per_minute"),
-        F.count("*").alias("n_events"),
-        F.count_distinct("page").alias("n_pages"),
-        count_action("purchase").alias("n_purchases"),
-        count_action("error").alias("n_errors"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("ip").alias("n_ips"),
+    origins = events.groupBy("session_id").agg(
+        F.count_distinct("user_id").alias("n_users"), F.count_distinct("ip").alias("n_ips")
     )
+    return activity.join(origins, "session_id")
 
 
 def learn_ordinary(sessions: DataFrame) -> dict[str, Ordinary]:

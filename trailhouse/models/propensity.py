@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.events import attribute, is_action, page, present
+from trailhouse.functions.events import attribute, count_action, is_action, page, present
 from trailhouse.functions.times import seconds_between
 from trailhouse.models.logistic import fit_probability
-from trailhouse.operators.joins import lookup_join
+from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.workspace import checkpointed
 
 _TELLING_ACTIONS = ("view", "click", "search", "add_to_cart", "checkout", "signup", "error")
@@ -33,33 +33,33 @@ def predict_purchases(
         page().contains(product_marker).alias("on_product"),
         attribute("campaign").isNotNull().alias("from_campaign"),
     )
-    undecided = (
-        rows.groupBy("session_id")
-        .agg(
-            F.min("event_time").alias("started"),
-            F.min(F.when(is_action("purchase"), F.col("event_time"))).alias("purchased_at"),
+    is_early = F.col("event_time") <= F.col("started") + decide_after
+    features = _opening_features(is_early)
+
+    def describe(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        return (
+            windows.with_total(part, "started", F.col("event_time"), F.min)
+            .where((F.col("started") < score_until) & (is_early | is_action("purchase")))
+            .groupBy("session_id", "started")
+            .agg(
+                (count_action("purchase") > 0).alias("purchased"),
+                F.count_if(is_action("purchase") & is_early).alias("n_early_purchases"),
+                *(F.log1p(value).alias(name) for name, value in features.items()),
+            )
+            .where("n_early_purchases = 0")
         )
-        .withColumn("decided", F.col("started") + decide_after)
-        .where(F.col("started") < score_until)
-        .where("purchased_at IS NULL OR purchased_at > decided")
-    )
-    features = _opening_features()
-    sessions = checkpointed(
-        lookup_join(rows, undecided, ["session_id"])
-        .where("event_time <= decided")
-        .groupBy("session_id", "started", F.isnotnull("purchased_at").alias("purchased"))
-        .agg(*(F.log1p(value).alias(name) for name, value in features.items()))
-    )
+
+    sessions = checkpointed(per_key(rows, ["session_id"], describe))
     is_training = F.col("started") < train_until
     probability = fit_probability(sessions.where(is_training), list(features), "purchased")
     scored = sessions.where(~is_training)
     return scored.select("session_id", "purchased", probability.alias("probability"))
 
 
-def _opening_features() -> dict[str, Column]:
+def _opening_features(is_early: Column) -> dict[str, Column]:
+    counted = {action: is_action(action) for action in _TELLING_ACTIONS}
+    counted |= {flag: F.col(flag) for flag in ("on_product", "from_campaign")}
     return {
-        **{f"n_{action}": F.count_if(is_action(action)) for action in _TELLING_ACTIONS},
-        "n_on_product": F.count_if("on_product"),
-        "n_from_campaign": F.count_if("from_campaign"),
-        "active_seconds": F.max(seconds_between("started", "event_time")),
+        **{f"n_{name}": F.count_if(is_early & applies) for name, applies in counted.items()},
+        "active_seconds": F.max(F.when(is_early, seconds_between("started", "event_time"))),
     }

@@ -1,7 +1,8 @@
-"""Suggesting product pages from an item-to-item neighbourhood model.
+"""Suggesting product pages from an item-to-item nearest-neighbour model.
 
 Two pages are related if users view one right after the other, which takes one link per view rather
-than every pair in a history. The model is each page's most related pages, plus overall popularity.
+than every pair in a history. The model is each page's nearest neighbours, plus overall popularity.
+While suggestions are scored, a page goes by its ``rank`` in popularity, which is shorter than a URL.
 """
 
 from datetime import datetime
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.events import present
-from trailhouse.operators.joins import lookup_join
-from trailhouse.operators.ordered import SlicedOrder
+from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.pages import viewed_pages
 from trailhouse.operators.ranking import top_per_group
-from trailhouse.workspace import checkpointed
+from trailhouse.operators.skew import HotKeys, lookup_join
+from trailhouse.workspace import materialized
 
 _POPULAR_PAGES_PER_BLOCK = 16
 
@@ -32,43 +33,41 @@ def recommend_pages(
     The result is the exact top of that score over all pages: one that is related to none of the
     user's can only qualify by being among the most popular that they have not seen.
     """
-    views = checkpointed(
+    views = (
         viewed_pages(facts)
         .where(present("user_id") & F.col("page").contains(product_marker))
         .where(F.col("event_time") < train_until)
         .select("user_id", "event_time", "page")
-        .distinct()
     )
-    seen = checkpointed(views.select("user_id", "page").distinct())
-    histories = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-    popularity = checkpointed(_popularity(seen))
+    hot = HotKeys.find(views, ["user_id"])
+    seen = materialized(per_key(views, ["user_id"], _pages_seen, hot), "seen")
+    pages = materialized(_popularity(seen), "popularity")
+    related = _related_pages(per_key(views, ["user_id"], _linked_views, hot), neighbours)
+    model = materialized(_offers_by_page(related, pages), "neighbours")
 
-    related = lookup_join(seen, related_pages(views, neighbours), ["page"]).selectExpr(
-        "user_id", "neighbour AS page", "relatedness"
-    )
     last_block = F.floor((F.col("n_seen") + count - 1) / _POPULAR_PAGES_PER_BLOCK)
-    blocks = histories.select("user_id", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-    popular = lookup_join(blocks, popularity, ["block"]).selectExpr(
-        "user_id", "page", "0D AS relatedness"
-    )
-    candidates = (
-        related.unionByName(popular)
-        .groupBy("user_id", "page")
-        .agg(F.sum("relatedness").alias("relatedness"))
-        .join(seen, ["user_id", "page"], "left_anti")
-    )
-    scored = lookup_join(lookup_join(candidates, popularity, ["page"]), histories, ["user_id"])
-    scored = scored.selectExpr("user_id", "page", "relatedness / n_seen + share AS score")
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "page"], count)
-    return best.select("user_id", "position", "page", "score")
+    users = seen.select("user_id", "n_seen").distinct()
+    blocks = users.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    from_history = lookup_join(seen, model, ["page"]).drop("page")
+    from_popularity = lookup_join(blocks, _offers_by_block(pages), ["block"]).drop("block")
+    offers = from_history.unionByName(from_popularity)
+
+    best = per_key(offers, ["user_id"], lambda part, _: _best_offers(part, count), hot)
+    return lookup_join(best, pages, ["rank"]).select("user_id", "position", "page", "score")
 
 
-def related_pages(views: DataFrame, neighbours: int) -> DataFrame:
+def _pages_seen(views: DataFrame, windows: KeyWindows) -> DataFrame:
+    return windows.with_total(views.select("user_id", "page").distinct(), "n_seen", F.lit(1))
+
+
+def _linked_views(views: DataFrame, windows: KeyWindows) -> DataFrame:
+    return windows.with_neighbours(views.distinct(), ["event_time", "page"])
+
+
+def _related_pages(linked_views: DataFrame, neighbours: int) -> DataFrame:
     """Each page's closest ``neighbour`` pages, with a ``relatedness`` that adds up to 1."""
     links = (
-        SlicedOrder.fit(views, "event_time")
-        .with_neighbours(views, ["user_id"], ["page"])
-        .select("page", F.explode(F.array("previous.page", "next.page")).alias("neighbour"))
+        linked_views.withColumn("neighbour", F.explode(F.array("previous.page", "next.page")))
         .where("page != neighbour")
         .groupBy("page", "neighbour")
         .count()
@@ -79,15 +78,37 @@ def related_pages(views: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _popularity(seen: DataFrame) -> DataFrame:
-    """Each page's ``share`` of all viewers' pages, and its ``block`` in descending order of that."""
+    """Each page's ``share`` of all viewers' pages, and its ``rank`` from 1 by that share."""
     # Most pages tie at a handful of viewers. A fraction from the hash lets such ties be sliced.
     standing = F.col("count") + F.pmod(F.hash("page"), F.lit(2**20)) / 2**20
-    pages = checkpointed(seen.groupBy("page").count().withColumn("standing", standing))
-    ranked = SlicedOrder.fit(pages, "standing").with_running(
-        pages, [], "rank", F.lit(1), ties=["page"], descending=True
-    )
-    return ranked.select(
-        "page",
-        (F.col("count") / seen.count()).alias("share"),
-        F.floor((F.col("rank") - 1) / _POPULAR_PAGES_PER_BLOCK).alias("block"),
+    pages = seen.groupBy("page").count().withColumn("standing", standing)
+    ranked = KeyWindows().with_running(pages, ["standing", "page"], "rank", F.lit(1), descending=True)
+    return ranked.select("page", "rank", (F.col("count") / seen.count()).alias("share"))
+
+
+def _offers_by_page(related: DataFrame, pages: DataFrame) -> DataFrame:
+    """What having seen a page offers: its neighbours, and itself with a null ``relatedness``."""
+    neighbours = lookup_join(related, pages.withColumnRenamed("page", "neighbour"), ["neighbour"])
+    return _bundled(neighbours.unionByName(pages, allowMissingColumns=True), "page")
+
+
+def _offers_by_block(pages: DataFrame) -> DataFrame:
+    """All pages in order of popularity, a few to a ``block``."""
+    block = F.floor((F.col("rank") - 1) / _POPULAR_PAGES_PER_BLOCK)
+    return _bundled(pages.withColumns({"block": block, "relatedness": F.lit(0.0)}), "block")
+
+
+def _bundled(offers: DataFrame, key: str) -> DataFrame:
+    offer = F.struct("rank", "share", "relatedness")
+    return offers.groupBy(key).agg(F.collect_list(offer).alias("offers"))
+
+
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    candidates = (
+        offers.select("user_id", "n_seen", F.inline("offers"))
+        .groupBy("user_id", "n_seen", "rank", "share")
+        .agg(F.sum("relatedness").alias("total"), F.bool_or(F.isnull("relatedness")).alias("seen"))
+        .where("NOT seen")
+        .selectExpr("user_id", "rank", "total / n_seen + share AS score")
     )
+    return top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], count)

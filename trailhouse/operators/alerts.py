@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.events import amount, amount_text, is_action, present
 from trailhouse.functions.records import may_contain, member
-from trailhouse.operators.joins import lookup_join
 from trailhouse.operators.parsing import parse_lines, with_event_ts
+from trailhouse.operators.skew import HotKeys
 
 ALERT_FIELDS = ("user_id", "session_id", "event_time", "amount", "page_url")
 
@@ -51,16 +51,20 @@ def user_records(daily_users: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, known.where(present("ip")).select("user_id", "ip").distinct()
 
 
-def with_user_record(events: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The purchases among raw events, flagged by whether their user and address are known."""
-    purchases = with_event_ts(events.where(is_action("purchase"))).select(
+def purchase_events(events: DataFrame) -> DataFrame:
+    """The purchases among raw events, with their time and amount read."""
+    return with_event_ts(events.where(is_action("purchase"))).select(
         "user_id",
         "session_id",
         "ip",
         F.col("event_ts").alias("event_time"),
         amount("attributes").alias("amount"),
     )
-    found = F.lit(True)
-    alerts = lookup_join(purchases, users.withColumn("known_user", found), ["user_id"], "left")
-    alerts = lookup_join(alerts, addresses.withColumn("known_ip", found), ["user_id", "ip"], "left")
+
+
+def with_user_record(purchases: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Flag purchases by whether their user and address are known, and since when the user is."""
+    hot, found = HotKeys.find(purchases, ["user_id"]), F.lit(True)
+    alerts = hot.join(purchases, users.withColumn("known_user", found), "left")
+    alerts = hot.join(alerts, addresses.withColumn("known_ip", found), "left", also_on=["ip"])
     return alerts.select(*purchases.columns, "known_user", "known_ip", "first_seen").fillna(False)

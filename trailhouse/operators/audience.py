@@ -5,45 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailhouse.functions.aggregates import sum_where
 from trailhouse.functions.events import present
 from trailhouse.operators.calendars import arrival_span
 from trailhouse.operators.graph import connected_components
-from trailhouse.operators.joins import lookup_join
+from trailhouse.operators.skew import lookup_join
 from trailhouse.workspace import checkpointed
 
 
-def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
-    """Per active date: its exact users, those of each trailing span of days, and its new users.
+def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per active date: the exact users of each span of days that ends with it, and its new users.
 
-    A user enters a span's count on an active day after a longer absence, and leaves it a span after
-    the last day of a streak. Adding up entries and exits avoids copying each day into every span.
+    On any date, a user is counted through their latest active day, so each active day reaches only
+    up to their next. Users with the same day and reach are added up before being spread over dates.
     """
     active_days = (
         facts.where(present("user_id", "event_time"))
-        .select("user_id", F.to_date("event_time").alias("event_day"))
+        .select("user_id", F.to_date("event_time").alias("active_day"))
         .distinct()
     )
-    own_days = Window.partitionBy("user_id").orderBy("event_day")
-    spaced = active_days.withColumns(
-        {
-            "since": F.datediff("event_day", F.lag("event_day").over(own_days)),
-            "until": F.datediff(F.lead("event_day").over(own_days), "event_day"),
-        }
-    )
-    daily = spaced.groupBy("event_day").agg(
-        F.count("*").alias("users_1d"),
-        F.count_if(F.isnull("since")).alias("new_users"),
-        *(F.expr(f"count_if(since IS NULL OR since >= {n:d}) AS enter_{n}") for n in spans),
-        *(F.expr(f"count_if(until IS NULL OR until >= {n:d}) AS leave_{n}") for n in spans),
+    own_days = Window.partitionBy("user_id").orderBy("active_day")
+    reach = F.least(F.datediff(F.lead("active_day").over(own_days), "active_day"), F.lit(max(spans)))
+    is_new = F.lag("active_day").over(own_days).isNull()
+    age = F.col("age")
+    return (
+        active_days.withColumns({"reach": reach, "is_new": is_new})
+        .groupBy("active_day", "reach", "is_new")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        .groupBy(F.date_add("active_day", age).alias("event_day"))
+        .agg(
+            *(sum_where("count", age < n).alias(f"users_{n}d") for n in spans),
+            sum_where("count", (age == 0) & F.col("is_new")).alias("new_users"),
+            F.bool_or(age == 0).alias("is_active"),
+        )
+        .where("is_active")
+        .drop("is_active")
     )
-    # From here on there is one row per date.
-    dates = Window.orderBy(F.unix_date("event_day"))
-    rolling = []
-    for n in spans:
-        entered = F.sum(f"enter_{n}").over(dates)
-        left = F.sum(f"leave_{n}").over(dates.rangeBetween(Window.unboundedPreceding, -n))
-        rolling.append((entered - F.coalesce(left, F.lit(0))).alias(f"users_{n}d"))
-    return daily.select("event_day", "users_1d", *rolling, "new_users")
 
 
 def weekly_retention(facts: DataFrame) -> DataFrame:

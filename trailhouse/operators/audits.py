@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.aggregates import least_at_peak, sum_where
 from trailhouse.schemas import ARRIVAL_DAY
 
 
@@ -42,11 +43,10 @@ def attribute_usage(facts: DataFrame) -> DataFrame:
         .groupBy("action", "attr_key", "value")
         .agg(F.count("*").alias("n"))
     )
-    candidate = F.when(F.isnotnull("value"), F.struct(-F.col("n"), "value"))
     return value_counts.groupBy("action", "attr_key").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.isnull("value"), F.col("n")).otherwise(0)).alias("n_null"),
+        sum_where("n", F.isnull("value")).alias("n_null"),
         F.count("value").alias("n_distinct"),
         F.max(F.length("value")).alias("max_length"),
-        F.min(candidate)["value"].alias("top_value"),
+        least_at_peak("value", "n").alias("top_value"),
     )

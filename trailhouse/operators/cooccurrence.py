@@ -13,45 +13,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.events import present
-from trailhouse.operators.joins import lookup_join
+from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.pages import viewed_pages
 from trailhouse.operators.ranking import top_per_group
+from trailhouse.operators.skew import lookup_join
 from trailhouse.session import parallelism
-from trailhouse.workspace import checkpointed
+from trailhouse.workspace import materialized
 
 _PAIR = ["page_a", "page_b"]
 
 
 def page_affinities(facts: DataFrame, min_sessions: int = 3, tile_size: int = 64) -> DataFrame:
     """The pairs of pages that at least ``min_sessions`` sessions view, with their lift."""
-    views = viewed_pages(facts).where(present("session_id"))
-    seen = checkpointed(views.select("session_id", "page").distinct())
-    lengths = seen.groupBy("session_id").agg(F.count("*").alias("length"))
-    audiences = seen.groupBy("page").count().where(F.col("count") >= min_sessions)
-
-    pairable = lookup_join(seen, audiences, ["page"], "left_semi")
-    members = checkpointed(lookup_join(pairable, lengths.where("length > 1"), ["session_id"]))
-    set_aside = checkpointed(_longest_sessions(members, min_sessions - 1, tile_size))
-    proposing = lookup_join(members, set_aside, ["page"], "left").where(
+    views = viewed_pages(facts).where(present("session_id")).select("session_id", "page")
+    seen = materialized(per_key(views, ["session_id"], _with_length), "seen")
+    in_long_sessions = seen.where(F.col("length") > tile_size)
+    pages = materialized(
+        seen.groupBy("page")
+        .agg(F.count("*").alias("n_sessions"))
+        .where(F.col("n_sessions") >= min_sessions)
+        .join(_longest_sessions(in_long_sessions, min_sessions - 1), "page", "left"),
+        "pages",
+    )
+    proposing = lookup_join(seen.where("length > 1"), pages, ["page"]).where(
         "aside IS NULL OR NOT array_contains(aside, session_id)"
     )
-    proposed = _count_in_tiles(proposing, tile_size)
-    pairs = (
-        proposed.unionByName(_set_aside_matches(proposed, set_aside, members, tile_size))
-        .groupBy(*_PAIR)
+    pairs = _count_in_tiles(proposing, tile_size)
+    pairs = lookup_join(pairs, pages.toDF("page_a", "n_a", "aside_a"), ["page_a"])
+    pairs = lookup_join(pairs, pages.toDF("page_b", "n_b", "aside_b"), ["page_b"])
+    pairs = materialized(pairs, "pairs")
+
+    all_sessions = seen.select("session_id").distinct().count()
+    lift = F.col("n_both") / F.col("n_a") / F.col("n_b") * all_sessions
+    return (
+        pairs.unionByName(_set_aside_matches(pairs, in_long_sessions), allowMissingColumns=True)
+        .groupBy(*_PAIR, "n_a", "n_b")
         .agg(F.sum("n_both").alias("n_both"))
         .where(F.col("n_both") >= min_sessions)
+        .select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
     )
-    pairs = lookup_join(pairs, audiences.toDF("page_a", "n_a"), ["page_a"])
-    pairs = lookup_join(pairs, audiences.toDF("page_b", "n_b"), ["page_b"])
-    lift = F.col("n_both") / F.col("n_a") / F.col("n_b") * lengths.count()
-    return pairs.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
-def _longest_sessions(members: DataFrame, limit: int, tile_size: int) -> DataFrame:
-    """Per page, ``aside``: up to ``limit`` of its longest sessions, if longer than a tile."""
-    long_ones = members.where(F.col("length") > tile_size)
-    longest = top_per_group(long_ones, ["page"], [F.desc("length"), "session_id"], limit)
+def _with_length(views: DataFrame, windows: KeyWindows) -> DataFrame:
+    return windows.with_total(views.distinct(), "length", F.lit(1))
+
+
+def _longest_sessions(seen: DataFrame, limit: int) -> DataFrame:
+    """Per page, ``aside``: up to ``limit`` of its longest sessions."""
+    longest = top_per_group(seen, ["page"], [F.desc("length"), "session_id"], limit)
     return longest.groupBy("page").agg(F.collect_list("session_id").alias("aside"))
 
 
@@ -83,16 +92,10 @@ def _count_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _set_aside_matches(
-    pairs: DataFrame, set_aside: DataFrame, members: DataFrame, tile_size: int
-) -> DataFrame:
+def _set_aside_matches(pairs: DataFrame, seen: DataFrame) -> DataFrame:
     """One row for each pair and session that one page set aside and the other is in too."""
-    pairs = lookup_join(pairs, set_aside.toDF("page_a", "of_a"), ["page_a"], "left")
-    pairs = lookup_join(pairs, set_aside.toDF("page_b", "of_b"), ["page_b"], "left")
-    sessions = F.array_union(F.coalesce("of_a", F.array()), F.coalesce("of_b", F.array()))
-    questions = pairs.withColumn("session_id", F.explode(sessions)).selectExpr(
-        *_PAIR, "session_id", "if(array_contains(of_a, session_id), page_b, page_a) AS page"
-    )
-    long_ones = members.where(F.col("length") > tile_size)
-    matches = lookup_join(questions, long_ones, ["session_id", "page"], "left_semi")
-    return matches.select(*_PAIR, F.lit(1).alias("n_both"))
+    sessions = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
+    other_page = F.expr("if(array_contains(aside_a, session_id), page_b, page_a)")
+    questions = pairs.withColumn("session_id", F.explode(sessions)).withColumn("page", other_page)
+    matches = lookup_join(questions, seen, ["session_id", "page"], "left_semi")
+    return matches.withColumn("n_both", F.lit(1))

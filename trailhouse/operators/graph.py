@@ -1,18 +1,39 @@
 """Iterative graph algorithms over ``source, target`` links.
 
 Each step is a join and an aggregate that combines before its shuffle, so the neighbours of a hub
-are never gathered in one task. Lineage is cut in the shared workspace as the loops go.
+are never gathered in one task. Lineage is cut in the shared workspace as the loops go. The links
+are read more than once, so they should come from a table or a checkpoint.
 """
 
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.joins import lookup_join
-from trailhouse.workspace import checkpointed, materialized
+from trailhouse.operators.skew import SALT, HotKeys, lookup_join
+from trailhouse.session import parallelism
+from trailhouse.workspace import cached, checkpointed, materialized
 
 _STEPS_PER_CHECKPOINT = 5
 
 
+@contextmanager
+def _joined_by(links: DataFrame, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins one row per node to the links, at their ``source`` or ``target``.
+
+    The links are shuffled and sorted once, with those of hubs salted. Each step then moves only
+    the nodes' rows.
+    """
+    hubs = HotKeys.find(links, [end])
+    on = [end, SALT] if hubs else [end]
+    placed = hubs.scatter(links).repartition(parallelism(links.sparkSession), *on)
+    with cached(placed.sortWithinPartitions(*on)) as in_order:
+        in_order.count()
+        yield lambda nodes: in_order.join(hubs.replicate(nodes).hint("merge"), on).drop(SALT)
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
@@ -21,24 +42,20 @@ def page_rank(
     A score is what a node receives along links, plus an even share of all that was not passed
     along any link. That share covers both random jumps and nodes without links.
     """
+    nodes = checkpointed(nodes.selectExpr("node AS source", "0D AS received"))
     node_count = max(nodes.count(), 1)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = checkpointed(lookup_join(links, totals, ["source"]).select("source", "target", share))
 
-    received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
-    even_share = 1 / node_count
-    for _ in range(iterations):
-        score = F.coalesce("received", F.lit(0)) + even_share
-        received = checkpointed(
-            lookup_join(shares, received, ["source"], "left")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(score * F.col("share")).alias("received"))
-        )
-        even_share = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-
-    scored = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", (F.coalesce("received", F.lit(0)) + even_share).alias("score"))
+    received, even_share = nodes, 1 / node_count
+    with _joined_by(shares, "source") as with_links:
+        for _ in range(iterations):
+            passed = (F.col("received") + even_share) * F.col("share")
+            arrivals = nodes.union(with_links(received).select("target", passed))
+            received = checkpointed(arrivals.groupBy("source").agg(F.sum("received").alias("received")))
+            even_share = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
+    return received.select("source", F.col("received") + even_share).toDF("node", "score")
 
 
 def success_chances(moves: DataFrame, iterations: int) -> DataFrame:
@@ -60,16 +77,17 @@ def success_chances(moves: DataFrame, iterations: int) -> DataFrame:
     )
     at_once = nodes.select("source", "chance")
     chances = at_once.withColumn("chance", F.lit(0.0))
-    for step in range(1, iterations + 1):
-        later = lookup_join(onward, chances.withColumnRenamed("source", "target"), ["target"])
-        chances = (
-            later.selectExpr("source", "probability * chance AS chance")
-            .unionByName(at_once)
-            .groupBy("source")
-            .agg(F.sum("chance").alias("chance"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            chances = checkpointed(chances)
+    with _joined_by(onward, "target") as with_links:
+        for steps_left in reversed(range(iterations)):
+            chances = (
+                with_links(chances.withColumnRenamed("source", "target"))
+                .selectExpr("source", "probability * chance AS chance")
+                .unionByName(at_once)
+                .groupBy("source")
+                .agg(F.sum("chance").alias("chance"))
+            )
+            if steps_left % _STEPS_PER_CHECKPOINT == 0:
+                chances = checkpointed(chances)
     return chances.join(nodes.drop("chance"), "source").selectExpr(
         "source AS node", "total_weight", "least(chance, 1D) AS chance"
     )
@@ -79,19 +97,20 @@ def shortest_paths(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``depth`` and ``via``, its least node one link nearer."""
     frontier = checkpointed(roots.selectExpr("node", "0 AS depth", "CAST(NULL AS string) AS via"))
     reached = frontier
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        frontier = checkpointed(
-            lookup_join(links, frontier.selectExpr("node AS source"), ["source"], "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        reached = reached.unionByName(frontier)
-        if depth % _STEPS_PER_CHECKPOINT == 0:
-            reached = materialized(reached.hint("rebalance"), "reached")
-    return reached
+    with _joined_by(links, "source") as with_links:
+        for depth in itertools.count(1):
+            frontier = checkpointed(
+                with_links(frontier.selectExpr("node AS source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
+                .join(reached, "node", "left_anti")
+            )
+            if frontier.isEmpty():
+                return reached
+            reached = reached.unionByName(frontier)
+            if depth % _STEPS_PER_CHECKPOINT == 0:
+                reached = materialized(reached.hint("rebalance"), "reached")
+                frontier = reached.where(F.col("depth") == depth)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,8 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.aggregates import sum_where
 from trailhouse.functions.arrival import arrival_columns, arrival_hour
+from trailhouse.functions.times import seconds_between
+from trailhouse.operators.alerts import purchase_records
 from trailhouse.operators.calendars import each_hour
+from trailhouse.operators.parsing import with_event_ts
+from trailhouse.operators.ranking import exact_medians
+from trailhouse.operators.skew import lookup_join
+from trailhouse.schemas import ARRIVAL_HOUR
+from trailhouse.workspace import checkpointed
 
 # The notifications that mean a file is complete: a single upload, or the end of a chunked one.
 FILE_CREATED = ("PutObject", "CompleteMultipartUpload")
@@ -23,17 +31,48 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return files.withColumns(arrival_columns("object_key"))
 
 
+def announcement_times(notices: DataFrame, bucket: str) -> DataFrame:
+    """Per announced key, when it was first written (``announced_at``) and last (``changed_at``)."""
+    times = F.min("notice_time").alias("announced_at"), F.max("notice_time").alias("changed_at")
+    return announcements(notices, bucket).groupBy("object_key").agg(*times)
+
+
 def file_punctuality(
     lines: DataFrame, notices: DataFrame, bucket: str, grace: timedelta = timedelta(hours=2)
 ) -> DataFrame:
     """Every landed file and whether it is ``late``: not announced within ``grace`` of its hour."""
-    first_notices = (
-        announcements(notices, bucket)
-        .groupBy("object_key")
-        .agg(F.min("notice_time").alias("announced_at"))
-    )
+    files = landed_files(lines).join(announcement_times(notices, bucket), "object_key", "left")
     late = F.isnull("announced_at") | (F.col("announced_at") > arrival_hour() + grace)
-    return landed_files(lines).join(first_notices, "object_key", "left").withColumn("late", late)
+    return files.withColumn("late", late)
+
+
+def alert_delays(lines: DataFrame, notices: DataFrame, bucket: str) -> DataFrame:
+    """Per arrival hour, how long its purchases waited until their file was announced.
+
+    No alert can be raised sooner. A purchase is ``timed`` if its file was announced and its event
+    time is readable and not after that; the delays, in seconds, are those of timed purchases.
+    """
+    purchases = with_event_ts(purchase_records(lines))
+    instants = purchases.groupBy("object_key", *ARRIVAL_HOUR, "event_ts").count()
+    seconds = seconds_between("event_ts", "announced_at")
+    histogram = checkpointed(
+        lookup_join(instants, announcement_times(notices, bucket), ["object_key"], "left")
+        .groupBy(
+            arrival_hour().alias("arrival_hour"),
+            F.isnull("announced_at").alias("unannounced"),
+            F.when(seconds >= 0, seconds).alias("delay"),
+        )
+        .agg(F.sum("count").alias("n"))
+    )
+    totals = histogram.groupBy("arrival_hour").agg(
+        F.sum("n").alias("n_purchases"),
+        sum_where("n", F.col("unannounced")).alias("n_unannounced"),
+        sum_where("n", F.isnotnull("delay")).alias("n_timed"),
+        sum_where("n", F.col("delay") <= 3600).alias("n_within_hour"),
+        F.max("delay").alias("max_delay"),
+    )
+    medians = exact_medians(histogram.where(F.isnotnull("delay")), ["arrival_hour"], "delay")
+    return totals.join(medians.withColumnRenamed("median", "median_delay"), "arrival_hour", "left")
 
 
 def hourly_completeness(lines: DataFrame, notices: DataFrame, bucket: str, feed: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Window functions that never give all rows of a key to one task.
+"""Window functions that never give all rows of a hot key to one task.
 
 ``Window.partitionBy("user_id")`` sorts a user's whole history in a single task, and a shared id
-such as ``guest`` can hold a third of the table. Here the ordering column is first cut at its
-quantiles. Windows then run within a key *and* a slice, and the slices are stitched together from
-one or two rows each. Only rows that are equal in both key and position stay in one task, so
-callers collapse repeated rows beforehand.
+such as ``guest`` can hold a third of the table. ``per_key`` therefore runs a computation twice.
+Ordinary keys are shuffled once and use plain windows. The rows of hot keys are cut into slices at
+the quantiles of their order; windows then run within a slice, to which a row or two are added that
+stand for all other slices.
 """
 
 import math
@@ -12,106 +12,124 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from trailhouse.operators.skew import HotKeys, lookup_join
 from trailhouse.session import parallelism
+from trailhouse.workspace import materialized
 
-MAX_SLICES = 2048
+MAX_SLICES = 4096
 _SLICES_PER_TASK = 4
 
+Aggregate = Callable[[Column | str], Column]
+
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """An order by one non-null number or time, with cut points that slice it evenly.
+class KeyWindows:
+    """Window functions over the rows of each key, or over all rows if there are no ``keys``.
 
-    The cut points affect only how work is divided, never a result.
+    An ``order`` starts with a non-null number or time. Rows of a key that are equal in that column
+    share a slice, so callers collapse repeated rows beforehand.
     """
 
-    position: str
-    cuts: Sequence[float]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, position: str) -> "SlicedOrder":
-        """Choose the cut points in one pass over a single column, without a shuffle."""
-        slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(rows.sparkSession))
-        return cls(position, quantile_cuts(rows, F.col(position), slices))
+    keys: Sequence[str] = ()
+    sliced: bool = True
 
-    def with_neighbours(
-        self, rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()
+    def with_total(
+        self, rows: DataFrame, name: str, value: Column, aggregate: Aggregate = F.sum
     ) -> DataFrame:
-        """Add ``previous`` and ``next``: the position and ``ties`` of the key's adjacent rows.
+        """Add ``name``: the aggregate of ``value`` over all of the key's rows."""
+        if not self.sliced:
+            return rows.withColumn(name, aggregate(value).over(Window.partitionBy(*self.keys)))
+        rows = materialized(rows, "hot_rows")
+        totals = rows.groupBy(*self.keys).agg(aggregate(value).alias(name))
+        return lookup_join(rows, totals, self.keys)
+
+    def with_neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``previous`` and ``next``: the ``order`` columns of the key's adjacent rows.
 
-        Each is a struct, or null at the ends. Position and ``ties`` must be unique within a key.
+        Each is a struct, or null at the ends. The order must be unique within a key.
         """
-        order = [self.position, *ties]
         this = F.struct(*order)
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        linked = self._sliced(rows).withColumns(
-            {"previous": F.lag(this).over(in_slice), "next": F.lead(this).over(in_slice)}
-        )
-        on_edge = F.isnull("previous") | F.isnull("next")
-        among_edges = Window.partitionBy(*keys).orderBy(*order)
-        stitched = linked.where(on_edge).withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(this).over(among_edges)),
-                "next": F.coalesce("next", F.lead(this).over(among_edges)),
-            }
-        )
-        return linked.where(~on_edge).unionByName(stitched).drop("_slice")
+
+        def adjacent_rows(slices: GroupedData) -> DataFrame:
+            across = Window.partitionBy(*self.keys).orderBy("_slice")
+            ends = F.array(F.lag(F.max(this)).over(across), F.lead(F.min(this)).over(across))
+            found = slices.agg(ends.alias("ends"))
+            return found.select(*self.keys, "_slice", F.inline(F.array_compact("ends")))
+
+        within = Window.partitionBy(*self._parts).orderBy(*order)
+        added = {"previous": F.lag(this).over(within), "next": F.lead(this).over(within)}
+        return self._with_columns(rows, added, order[0], adjacent_rows)
 
     def with_running(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
+        order: Sequence[str],
         name: str,
         value: Column,
-        aggregate: Callable[[str], Column] = F.sum,
-        ties: Sequence[str] = (),
+        aggregate: Aggregate = F.sum,
         descending: bool = False,
     ) -> DataFrame:
-        """Add ``name``: the sum, maximum or minimum of ``value`` over the key's rows so far."""
+        """Add ``name``: the sum, maximum or minimum of ``value`` over the key's rows so far.
+
+        ``descending`` reverses the first column of the order.
+        """
         direction = F.desc if descending else F.asc
-        sliced = self._sliced(rows).withColumns({name: value, "_is_row": F.lit(True)})
-        earlier_slices = (
-            Window.partitionBy(*keys)
-            .orderBy(direction("_slice"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        # One extra row opens each slice, carrying in the aggregate of all slices before it.
-        openers = (
-            sliced.groupBy(*keys, "_slice")
-            .agg(aggregate(name).alias(name))
-            .withColumns({name: aggregate(name).over(earlier_slices), "_is_row": F.lit(False)})
-            .where(F.isnotnull(name))
-        )
+
+        def carried_in(slices: GroupedData) -> DataFrame:
+            across = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
+            earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+            return slices.agg(aggregate(aggregate(name)).over(earlier).alias(name))
+
+        stand_ins_first = ["_is_row"] if self.sliced else []
         so_far = (
-            Window.partitionBy(*keys, "_slice")
-            .orderBy("_is_row", direction(self.position), *ties)
+            Window.partitionBy(*self._parts)
+            .orderBy(*stand_ins_first, direction(order[0]), *order[1:])
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        added = {name: aggregate(name).over(so_far)}
+        return self._with_columns(rows.withColumn(name, value), added, order[0], carried_in)
+
+    @property
+    def _parts(self) -> list[str]:
+        return [*self.keys, "_slice"] if self.sliced else list(self.keys)
+
+    def _with_columns(
+        self,
+        rows: DataFrame,
+        windowed: dict[str, Column],
+        position: str,
+        stand_ins: Callable[[GroupedData], DataFrame],
+    ) -> DataFrame:
+        if not self.sliced:
+            return rows.withColumns(windowed)
+        rows = _with_slice(materialized(rows, "hot_rows"), position)
+        extra = stand_ins(rows.groupBy(*self._parts)).withColumn("_is_row", F.lit(False))
         return (
-            sliced.unionByName(openers, allowMissingColumns=True)
-            .withColumn(name, aggregate(name).over(so_far))
+            rows.withColumn("_is_row", F.lit(True))
+            .unionByName(extra, allowMissingColumns=True)
+            .withColumns(windowed)
             .where("_is_row")
             .drop("_slice", "_is_row")
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self.cuts:
-            return rows.withColumn("_slice", F.lit(0))
-        splits = [-math.inf, *self.cuts, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket")
-        numbered = rows.withColumn("_number", F.col(self.position).cast("double"))
-        sliced = bucketizer.transform(numbered).withColumn("_slice", F.col("_bucket").cast("int"))
-        return sliced.drop("_number", "_bucket")
 
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, KeyWindows], DataFrame],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Apply ``work``, which must treat each key on its own, to the ordinary and to the hot keys.
 
-def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:
-    """Distinct points that cut a number, or a time in seconds, into about equal ``parts``."""
-    numbers = rows.select(value.cast("double").alias("number"))
-    shares = [part / parts for part in range(1, parts)]
-    return sorted(set(numbers.approxQuantile("number", shares, min(0.01, 0.5 / parts))))
+    ``rows`` are read more than once, so they should come straight from a table or a checkpoint.
+    """
+    if hot is None:
+        hot = HotKeys.find(rows, keys)
+    result = work(rows.where(~hot.is_hot).repartition(*keys), KeyWindows(keys, sliced=False))
+    return result.unionByName(work(rows.where(hot.is_hot), KeyWindows(keys))) if hot else result
 
 
 def as_of_join(
@@ -126,14 +144,33 @@ def as_of_join(
 
     Both sides have the ``keys`` and a non-null ``time``, and either may have hot keys. The new
     column ``name`` is a struct of the mark's time and other columns, which also settle ties, or
-    null if there is no such mark. No pairs are formed: both sides pass through one sorted sweep.
+    null if there is no such mark. Repeated rows come back once. No pairs are formed: both sides
+    pass through one sorted sweep.
     """
-    nearest = F.min if forward else F.max
     payload = [column for column in marks.columns if column not in (*keys, time)]
-    instants = marks.groupBy(*keys, time).agg(nearest(F.struct(time, *payload)).alias(name))
     both = rows.withColumn("_asks", F.lit(True)).unionByName(
-        instants.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+        marks.select(*keys, time, F.struct(time, *payload).alias(name), F.lit(False).alias("_asks")),
+        allowMissingColumns=True,
     )
-    order = SlicedOrder.fit(rows.select(time).union(marks.select(time)), time)
-    swept = order.with_running(both, keys, name, F.col(name), nearest, ["_asks"], forward)
-    return swept.where("_asks").drop("_asks")
+
+    def sweep(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        nearest = F.min if forward else F.max
+        order = [time, "_asks"]
+        return windows.with_running(part.distinct(), order, name, F.col(name), nearest, forward)
+
+    return per_key(both, keys, sweep).where("_asks").drop("_asks")
+
+
+def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:
+    """Distinct points that cut a number, or a time in seconds, into about equal ``parts``."""
+    numbers = rows.select(value.cast("double").alias("number"))
+    shares = [part / parts for part in range(1, parts)]
+    return sorted(set(numbers.approxQuantile("number", shares, min(0.01, 0.5 / parts))))
+
+
+def _with_slice(rows: DataFrame, position: str) -> DataFrame:
+    slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(rows.sparkSession))
+    splits = [-math.inf, *(quantile_cuts(rows, F.col(position), slices) or [0.0]), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket")
+    bucketed = bucketizer.transform(rows.withColumn("_number", F.col(position).cast("double")))
+    return bucketed.withColumn("_slice", F.col("_bucket").cast("int")).drop("_number", "_bucket")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from trailhouse.functions.events import is_action, page, present
 from trailhouse.functions.times import seconds_between
 from trailhouse.operators import graph
-from trailhouse.operators.joins import lookup_join
-from trailhouse.operators.ordered import SlicedOrder
+from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.ranking import exact_medians, top_per_group
-from trailhouse.operators.sessions import first_purchases
+from trailhouse.operators.skew import lookup_join
 from trailhouse.workspace import checkpointed
 
+_VIEW_ORDER = ("event_time", "page")
+
 
 def viewed_pages(facts: DataFrame) -> DataFrame:
     """The facts that view a page, with that ``page``."""
@@ -23,9 +24,11 @@ def viewed_pages(facts: DataFrame) -> DataFrame:
 def page_views(facts: DataFrame) -> DataFrame:
     """Each distinct view of a session, with its ``previous`` and ``next`` view's time and page."""
     views = viewed_pages(facts).where(present("session_id", "event_time"))
-    distinct_views = views.select("session_id", "event_time", "page").distinct()
-    order = SlicedOrder.fit(facts.where(is_action("view")), "event_time")
-    return order.with_neighbours(distinct_views, ["session_id"], ["page"])
+    return per_key(
+        views.select("session_id", *_VIEW_ORDER),
+        ["session_id"],
+        lambda part, windows: windows.with_neighbours(part.distinct(), _VIEW_ORDER),
+    )
 
 
 def transitions(facts: DataFrame) -> DataFrame:
@@ -115,13 +118,20 @@ def purchase_chances(facts: DataFrame, iterations: int = 20) -> DataFrame:
 
     A session's views count up to its first purchase; its last view moves to buying or to leaving.
     """
-    views = lookup_join(page_views(facts), first_purchases(facts), ["session_id"], "left")
-    buys_next = F.expr("purchased_at <= coalesce(next.event_time, purchased_at)").eqNullSafe(True)
+    # A purchase is a stop without a page, and so comes before the views of the same instant.
+    is_view = is_action("view") & present("page_url")
+    stops = facts.where(present("session_id", "event_time") & (is_view | is_action("purchase")))
+    stops = stops.select("session_id", "event_time", F.when(is_view, page()).alias("page"))
+
+    def before_purchase(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        linked = windows.with_neighbours(part.distinct(), _VIEW_ORDER).drop("previous")
+        marked = windows.with_running(linked, _VIEW_ORDER, "bought", F.isnull("page"), F.max)
+        return marked.where("NOT bought")
+
+    buys_next = F.isnotnull("next") & F.isnull("next.page")
     moves = checkpointed(
-        views.where("purchased_at IS NULL OR event_time < purchased_at")
-        .groupBy(
-            F.col("page").alias("source"), F.when(~buys_next, F.col("next.page")).alias("target")
-        )
+        per_key(stops, ["session_id"], before_purchase)
+        .groupBy(F.col("page").alias("source"), F.col("next.page").alias("target"))
         .agg(F.count("*").alias("weight"), F.count_if(buys_next).alias("successes"))
     )
     return graph.success_chances(moves, iterations).selectExpr(

@@ -18,6 +18,13 @@ def parse_lines(lines: DataFrame, keep_malformed: bool = True) -> DataFrame:
     return lines if keep_malformed else lines.where("NOT malformed")
 
 
+def unbundle_arrays(lines: DataFrame) -> DataFrame:
+    """Turn each line that is a JSON array, as some producers send, into one line per element."""
+    elements = F.try_variant_get(F.try_parse_json("line"), "$", "array<variant>")
+    texts = F.transform(elements, lambda element: F.to_json(element))
+    return lines.withColumn("line", F.explode(F.coalesce(texts, F.array("line"))))
+
+
 def with_event_ts(events: DataFrame) -> DataFrame:
     """Add ``event_ts``, the instant that the ``event_time`` text names; null if unreadable."""
     return events.withColumn("event_ts", parse_event_time(F.col("event_time")))

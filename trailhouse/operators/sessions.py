@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.events import is_action, page, present
-from trailhouse.operators.joins import lookup_join
-from trailhouse.operators.ordered import SlicedOrder
+from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.ranking import top_per_group
+from trailhouse.operators.skew import lookup_join
 from trailhouse.workspace import checkpointed
 
 # The stages of the purchase funnel in order, each with the column that counts it.
@@ -19,27 +19,34 @@ PURCHASE_FUNNEL = {
 
 
 def session_outlines(facts: DataFrame) -> DataFrame:
-    """Per session: its span, its distinct events, purchases and users, and its entry and exit."""
+    """Per session: its span, its distinct events, purchases and users, and its entry and exit.
+
+    The ids are counted apart from the rest, which shrinks to about a row per session before its
+    shuffle. In a single aggregate, Spark would copy every row once for each distinct count.
+    """
+    rows = facts.where(present("session_id"))
     stop = F.when(present("event_time", "page_url"), F.struct("event_time", page().alias("page")))
-    return (
-        facts.where(present("session_id"))
+    outlines = (
+        rows.withColumn("stop", stop)
         .groupBy("session_id")
         .agg(
             F.min("event_time").alias("started"),
             F.max("event_time").alias("ended"),
-            F.count_distinct("click_id").alias("n_events"),
-            F.count_distinct(F.when(is_action("purchase"), F.col("click_id"))).alias("n_purchases"),
             F.count_distinct("user_id").alias("n_users"),
-            F.min(stop)["page"].alias("entry_page"),
-            F.max(stop)["page"].alias("exit_page"),
+            F.min("stop")["page"].alias("entry_page"),
+            F.max("stop")["page"].alias("exit_page"),
         )
     )
-
-
-def first_purchases(facts: DataFrame) -> DataFrame:
-    """One row per session with a timed purchase: ``purchased_at`` is the earliest."""
-    purchases = facts.where(is_action("purchase") & present("session_id", "event_time"))
-    return purchases.groupBy("session_id").agg(F.min("event_time").alias("purchased_at"))
+    sizes = (
+        rows.groupBy("session_id", "click_id")
+        .agg(F.bool_or(is_action("purchase")).alias("is_purchase"))
+        .groupBy("session_id")
+        .agg(F.count("*").alias("n_events"), F.count_if("is_purchase").alias("n_purchases"))
+    )
+    counts = ("n_events", "n_purchases", "n_users")
+    return outlines.join(sizes, "session_id").select(
+        "session_id", "started", "ended", *counts, "entry_page", "exit_page"
+    )
 
 
 def daily_funnel(facts: DataFrame, stages: dict[str, str] = PURCHASE_FUNNEL) -> DataFrame:
@@ -63,7 +70,7 @@ def daily_funnel(facts: DataFrame, stages: dict[str, str] = PURCHASE_FUNNEL) ->
     milestones = reached.withColumn("action", F.lit(entry))
     for action in later:
         reached = (
-            lookup_join(events(action), reached, ["session_id"])
+            lookup_join(events(action).distinct(), reached, ["session_id"])
             .where("event_time >= reached_at")
             .groupBy("session_id", "entry_day")
             .agg(F.min("event_time").alias("reached_at"))
@@ -84,29 +91,24 @@ def purchase_paths(facts: DataFrame, length: int = 5) -> DataFrame:
 
     Runs of one action count once, and a path is the last ``length`` runs joined by ``>``.
     """
-    buyers = checkpointed(first_purchases(facts))
-    rows = facts.select("session_id", "event_time", "action").where(present("event_time", "action"))
-    leading_up = (
-        lookup_join(rows, buyers, ["session_id"])
-        .where("event_time < purchased_at")
-        .select(*rows.columns)
-        .distinct()
-    )
-    run_ends = (
-        SlicedOrder.fit(facts, "event_time")
-        .with_neighbours(leading_up, ["session_id"], ["action"])
-        .where("action IS DISTINCT FROM next.action")
-    )
-    newest_first = [F.desc("event_time"), F.desc("action")]
-    runs = F.sort_array(F.collect_list(F.struct("event_time", "action")))
-    paths = (
-        top_per_group(run_ends.select(*rows.columns), ["session_id"], newest_first, length)
-        .groupBy("session_id")
-        .agg(F.array_join(runs["action"], ">").alias("path"))
-    )
-    return (
-        buyers.join(paths, "session_id", "left")
-        .groupBy(F.coalesce("path", F.lit("")).alias("path"))
-        .agg(F.count("*").alias("n_sessions"))
-        .withColumn("share", F.col("n_sessions") / buyers.count())
+    order = ["event_time", "action"]
+    rows = facts.where(present("session_id", *order)).select("session_id", *order)
+
+    def paths(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        purchase_time = F.when(is_action("purchase"), F.col("event_time"))
+        # The purchase stays as the last run, so that a session with nothing before it has a row.
+        leading_up = (
+            windows.with_total(part, "purchased_at", purchase_time, F.min)
+            .where(F.expr("event_time < purchased_at") | (purchase_time == F.col("purchased_at")))
+            .distinct()
+        )
+        run_ends = windows.with_neighbours(leading_up, order).where("NOT action <=> next.action")
+        last_runs = top_per_group(run_ends, ["session_id"], list(map(F.desc, order)), length + 1)
+        runs = F.sort_array(F.collect_list(F.when(F.col("position") > 1, F.struct(*order))))
+        return last_runs.groupBy("session_id").agg(F.array_join(runs["action"], ">").alias("path"))
+
+    counts = checkpointed(
+        per_key(rows, ["session_id"], paths).groupBy("path").agg(F.count("*").alias("n_sessions"))
     )
+    n_buying = counts.agg(F.sum("n_sessions")).first()[0]
+    return counts.withColumn("share", F.col("n_sessions") / n_buying)

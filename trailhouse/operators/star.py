@@ -1,16 +1,20 @@
 """The star schema: one fact per event, and user rows that summarise the events.
 
 *Timed events* are raw events with the ``event_ts`` column that ``with_event_ts`` adds.
+
+A *sighting* is a user row that also tells when its agent and its address were seen. ``last_seen``
+would not do, as the latest event may have carried neither. Sightings can be merged in any order,
+and any number of times, with the same result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.functions.events import click_id, latest_known, present
-from trailhouse.operators.joins import lookup_join
-from trailhouse.operators.ordered import SlicedOrder
-from trailhouse.schemas import ARRIVAL_DAY, DIM_USERS
-from trailhouse.workspace import checkpointed
+from trailhouse.functions.aggregates import latest_known
+from trailhouse.functions.events import click_id, present
+from trailhouse.operators.ordered import KeyWindows, per_key
+from trailhouse.operators.skew import SALT, HotKeys, salted_join
+from trailhouse.schemas import ARRIVAL_DAY, DIM_USERS, USERS
 
 DEVICE_COLUMNS = ("user_agent", "ip")
 
@@ -31,28 +35,44 @@ def to_facts(timed_events: DataFrame, *also: str) -> DataFrame:
 
 
 def as_sightings(timed_events: DataFrame) -> DataFrame:
-    """Events in the shape of user rows: each was first and last seen at its own time."""
-    return timed_events.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("event_ts")))
+    """Events as sightings, in which everything was seen at the event's own time."""
+    times = dict.fromkeys(("first_seen", "last_seen"), F.col("event_ts"))
+    return user_rows_as_sightings(timed_events.withColumns(times))
+
 
+def user_rows_as_sightings(user_rows: DataFrame) -> DataFrame:
+    """Stored user rows as sightings, with their agent and address dated at ``last_seen``."""
+    return user_rows.withColumns({f"{name}_seen": F.col("last_seen") for name in DEVICE_COLUMNS})
 
-def user_summary() -> list[Column]:
-    """Aggregates that merge user rows: the extreme times and the latest known agent and address."""
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        *(latest_known(name, "last_seen")[name].alias(name) for name in DEVICE_COLUMNS),
+
+def merged_sighting() -> list[Column]:
+    """Aggregates that merge sightings: the extreme times and the latest known agent and address."""
+    latest = [
+        latest_known(name, f"{name}_seen")[part].alias(part)
+        for name in DEVICE_COLUMNS
+        for part in (name, f"{name}_seen")
     ]
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *latest]
+
+
+def merge_by_day(sightings: DataFrame) -> DataFrame:
+    """One sighting per user and arrival day. The null user has rows too."""
+    return sightings.groupBy("user_id", *ARRIVAL_DAY).agg(*merged_sighting())
+
+
+def merge_by_user(sightings: DataFrame) -> DataFrame:
+    """One sighting per non-null user."""
+    return sightings.where(present("user_id")).groupBy("user_id").agg(*merged_sighting())
 
 
 def to_daily_users(timed_events: DataFrame) -> DataFrame:
-    """One row per user and arrival day. The null user has rows too."""
-    users = as_sightings(timed_events).groupBy("user_id", *ARRIVAL_DAY).agg(*user_summary())
-    return users.select(*DIM_USERS.names)
+    """The rows of the daily user table."""
+    return merge_by_day(as_sightings(timed_events)).select(*DIM_USERS.names)
 
 
-def to_current_users(user_rows: DataFrame) -> DataFrame:
+def to_current_users(daily_users: DataFrame) -> DataFrame:
     """One row per non-null user, which facts can join without being multiplied."""
-    return user_rows.where(present("user_id")).groupBy("user_id").agg(*user_summary())
+    return merge_by_user(user_rows_as_sightings(daily_users)).select(*USERS.names)
 
 
 def facts_with_daily_users(facts: DataFrame, daily_users: DataFrame) -> DataFrame:
@@ -60,7 +80,7 @@ def facts_with_daily_users(facts: DataFrame, daily_users: DataFrame) -> DataFram
     user_key = F.array("user_id")
     users = daily_users.withColumn("user_key", user_key).drop("user_id")
     keyed_facts = facts.withColumn("user_key", user_key)
-    return lookup_join(keyed_facts, users, ["user_key", *ARRIVAL_DAY], "left").drop("user_key")
+    return salted_join(keyed_facts, users, ["user_key", *ARRIVAL_DAY], "left").drop("user_key")
 
 
 def facts_with_known_device(facts: DataFrame, daily_users: DataFrame) -> DataFrame:
@@ -71,19 +91,23 @@ def facts_with_known_device(facts: DataFrame, daily_users: DataFrame) -> DataFra
     """
     in_order = Window.partitionBy("user_id").orderBy("last_seen", *ARRIVAL_DAY)
     periods = daily_users.where(present("user_id", "last_seen")).select(
-        F.xxhash64("user_id").alias("user_hash"),
-        F.col("user_id").alias("known_user"),
+        "user_id",
         F.col("last_seen").alias("known_at"),
         F.lead("last_seen").over(in_order).alias("superseded_at"),
-        "user_agent",
-        "ip",
+        *DEVICE_COLUMNS,
     )
-    # The hash lets adaptive execution split a hot user's facts, as in `lookup_join`.
+    hot = HotKeys.find(facts, ["user_id"])
     in_period = F.expr(
-        "xxhash64(user_id) = user_hash AND user_id = known_user AND event_time >= known_at"
+        f"fact.user_id = period.user_id AND fact.{SALT} = period.{SALT} AND event_time >= known_at"
         " AND (superseded_at IS NULL OR event_time < superseded_at)"
     )
-    return facts.join(periods, in_period, "left").drop("user_hash", "known_user", "superseded_at")
+    return (
+        hot.scatter(facts)
+        .alias("fact")
+        .join(hot.replicate(periods).alias("period"), in_period, "left")
+        .select("fact.*", "known_at", *DEVICE_COLUMNS)
+        .drop(SALT)
+    )
 
 
 def agent_versions(timed_events: DataFrame) -> DataFrame:
@@ -91,18 +115,17 @@ def agent_versions(timed_events: DataFrame) -> DataFrame:
 
     Where a user has several agents at one instant, the greatest counts.
     """
-    sightings = timed_events.where(present("user_id", "user_agent", "event_ts")).select(
-        "user_id", F.col("event_ts").alias("valid_from"), "user_agent"
-    )
-    order = SlicedOrder.fit(sightings, "valid_from")
-    agents = sightings.groupBy("user_id", "valid_from").agg(F.max("user_agent").alias("user_agent"))
-    changes = checkpointed(
-        order.with_neighbours(agents, ["user_id"], ["user_agent"])
-        .where("user_agent IS DISTINCT FROM previous.user_agent")
-        .select(*agents.columns)
-    )
-    numbered = order.with_running(changes, ["user_id"], "version", F.lit(1).cast("long"))
-    return order.with_neighbours(numbered, ["user_id"]).select(
+    order = ["valid_from", "user_agent"]
+    sightings = timed_events.withColumnRenamed("event_ts", "valid_from").select("user_id", *order)
+
+    def versions(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        agents = part.groupBy("user_id", "valid_from").agg(F.max("user_agent").alias("user_agent"))
+        linked = windows.with_neighbours(agents, order)
+        changes = linked.where("NOT user_agent <=> previous.user_agent").select(*agents.columns)
+        numbered = windows.with_running(changes, order, "version", F.lit(1).cast("long"))
+        return windows.with_neighbours(numbered, order)
+
+    return per_key(sightings.where(present("user_id", *order)), ["user_id"], versions).select(
         "user_id",
         "version",
         "user_agent",

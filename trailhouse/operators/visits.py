@@ -10,11 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailhouse.functions.aggregates import least_at_peak
 from trailhouse.functions.events import present
 from trailhouse.functions.times import time_bucket
-from trailhouse.operators.joins import lookup_join
-from trailhouse.operators.ordered import SlicedOrder
-from trailhouse.workspace import checkpointed
+from trailhouse.operators.ordered import KeyWindows, per_key
+from trailhouse.operators.skew import salted_join
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -41,7 +41,7 @@ def user_visits(facts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     stretch = time_bucket("event_time", gap).alias("stretch")
     events = rows.select("user_id", stretch, "click_id", "session_id")
     return (
-        lookup_join(events, pieces, ["user_id", "stretch"])
+        salted_join(events, pieces, ["user_id", "stretch"])
         .groupBy("user_id", "visit_no")
         .agg(
             F.min("started").alias("started"),
@@ -70,15 +70,20 @@ def hourly_peak_sessions(facts: DataFrame, timeout: timedelta = VISIT_GAP) -> Da
         .agg(F.min("event_time").alias("instant"))
         .select("instant", F.lit(0).alias("step"))
     )
-    instants = checkpointed(
+    instants = (
         steps.unionByName(first_events)
         .groupBy("instant")
         .agg(F.sum("step").alias("change"), (F.max("step") >= 0).alias("has_event"))
     )
-    order = SlicedOrder.fit(instants, "instant")
-    readings = order.with_running(instants, [], "level", F.col("change")).where("has_event")
-    return readings.groupBy(F.date_trunc("hour", "instant").alias("event_hour")).agg(
-        F.max("level").alias("peak_sessions"), _first_peak().alias("peak_time")
+    return (
+        KeyWindows()
+        .with_running(instants, ["instant"], "level", F.col("change"))
+        .where("has_event")
+        .groupBy(F.date_trunc("hour", "instant").alias("event_hour"))
+        .agg(
+            F.max("level").alias("peak_sessions"),
+            least_at_peak("instant", "level").alias("peak_time"),
+        )
     )
 
 
@@ -88,28 +93,25 @@ def busiest_spans(facts: DataFrame, span: timedelta = timedelta(minutes=1)) -> D
     Every event raises a running count by one and lowers it again ``span`` later, so the cost does
     not depend on how many events a span holds.
     """
-    rows = facts.where(present("user_id", "event_time"))
-    arrivals = rows.groupBy("user_id", "event_time").agg(F.count_distinct("click_id").alias("n"))
-
-    def steps(events: DataFrame, size: Column) -> DataFrame:
-        time = F.col("event_time")
-        up_and_down = F.stack(F.lit(2), time, size, time + span, -size)
-        return events.select("user_id", up_and_down.alias("instant", "step"))
-
-    order = SlicedOrder.fit(steps(rows, F.lit(1)), "instant")
-    levels = order.with_running(
-        steps(arrivals, F.col("n")), ["user_id"], "level", F.col("step"), ties=["step"]
-    )
-    return (
-        levels.where("step > 0")
-        .groupBy("user_id")
-        .agg(
-            F.sum("step").alias("n_events"),
-            F.max("level").alias("peak_events"),
-            _first_peak().alias("peak_time"),
+    rows = facts.where(present("user_id", "event_time")).select("user_id", "event_time", "click_id")
+    time, n_events = F.col("event_time"), F.col("n_events")
+    up_and_down = F.stack(F.lit(2), time, n_events, time + span, -n_events)
+
+    def peaks(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        steps = (
+            part.groupBy("user_id", time)
+            .agg(F.count_distinct("click_id").alias("n_events"))
+            .select("user_id", up_and_down.alias("instant", "step"))
+        )
+        return (
+            windows.with_running(steps, ["instant", "step"], "level", F.col("step"))
+            .where("step > 0")
+            .groupBy("user_id")
+            .agg(
+                F.sum("step").alias("n_events"),
+                F.max("level").alias("peak_events"),
+                least_at_peak("instant", "level").alias("peak_time"),
+            )
         )
-    )
-
 
-def _first_peak() -> Column:
-    return F.min(F.struct(-F.col("level"), "instant"))["instant"]
+    return per_key(rows, ["user_id"], peaks)

@@ -51,11 +51,15 @@ class Day(NamedTuple):
     month: str
     day: str
 
+    @classmethod
+    def of(cls, when: date) -> "Day":
+        return cls(f"{when.year:04d}", f"{when.month:02d}", f"{when.day:02d}")
+
     @classmethod
     def parse(cls, text: str) -> "Day":
         """Read ``YYYY-MM-DD``."""
         try:
-            return cls(*date.fromisoformat(text).isoformat().split("-"))
+            return cls.of(date.fromisoformat(text))
         except ValueError:
             raise UsageError(f"expected a real date as YYYY-MM-DD, got {text!r}") from None
 
@@ -74,3 +78,9 @@ class Day(NamedTuple):
 def days_of(hours: Sequence[Hour]) -> list[Day]:
     """The distinct days that ``hours`` fall on, in order."""
     return sorted({hour.arrival_day for hour in hours})
+
+
+def days_between(first: Day, last: Day) -> list[Day]:
+    """Every day from ``first`` to ``last``, both included."""
+    ordinals = range(first.to_date().toordinal(), last.to_date().toordinal() + 1)
+    return [Day.of(date.fromordinal(ordinal)) for ordinal in ordinals]

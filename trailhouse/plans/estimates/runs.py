@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.events import page
-from trailhouse.jobs.tables import fact_table
+from trailhouse.jobs.tables import fact_table, user_sketch_table
 from trailhouse.operators import sketches
 from trailhouse.plans import shop
-from trailhouse.workspace import materialized, new_folder
+from trailhouse.workspace import new_folder
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day, and estimate 1, 7 and 30 days' users from the sketches alone."""
-    daily = sketches.daily_user_sketches(shop.facts(spark, data_dir))
-    return sketches.estimate_rolling_users(materialized(daily, "user_sketches"))
+    daily = user_sketch_table(spark, new_folder(spark, "sketches"))
+    daily.replace(sketches.daily_user_sketches(shop.facts(spark, data_dir)))
+    return sketches.estimate_rolling_users(daily.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

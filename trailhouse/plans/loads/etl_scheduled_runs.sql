@@ -1,9 +1,4 @@
-WITH requests AS (
-    SELECT request_id,
-           CASE WHEN regexp_full_match(to_json(args), '\["\d{4}"(,"\d\d"){3}\]') AND args[1] > '0000'
-                THEN try_strptime(array_to_string(args, ' '), '%Y %m %d %H') END AS arrival_hour
-    FROM run_requests
-), loaded AS (
+WITH requests AS ${requested_hours}, loaded AS (
     SELECT * FROM ${parsed_lines} WHERE arrival_hour IN (SELECT arrival_hour FROM requests)
 ), hours AS (
     SELECT arrival_hour, count(record) AS n_records FROM loaded GROUP BY ALL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators import monitoring, notices
+from trailhouse.operators import monitoring, notices, requests
 from trailhouse.plans import shop
 from trailhouse.sources.results import export_report
 from trailhouse.workspace import new_folder
@@ -13,9 +13,9 @@ def purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hourly counts of events and purchases, and beside them the run's totals."""
     root = new_folder(spark, "metrics")
     hourly = monitoring.hourly_purchases(shop.timed_events(spark, data_dir))
-    published = export_report(hourly, f"{root}/hourly")
+    published = export_report(hourly, root, "hourly_purchases")
     totals = published.agg(*(F.sum(name).alias(name) for name in ("n_events", "n_purchases")))
-    export_report(totals.fillna(0), f"{root}/totals", "json")
+    export_report(totals.fillna(0), root, "run_totals", "json")
     return published
 
 
@@ -40,3 +40,15 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.hourly_completeness(
         shop.lines(spark, data_dir), shop.notices(spark, data_dir), shop.RAW_BUCKET, shop.FEED
     )
+
+
+def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours whose files the scheduler's launches have missed, and which need a backfill."""
+    lines, announced = shop.lines(spark, data_dir), shop.notices(spark, data_dir)
+    return requests.missed_hours(lines, announced, shop.requests(spark, data_dir), shop.RAW_BUCKET)
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long purchases wait for their alert when alerts are raised a file at a time."""
+    announced = shop.notices(spark, data_dir)
+    return notices.alert_delays(shop.lines(spark, data_dir), announced, shop.RAW_BUCKET)

@@ -18,7 +18,7 @@ def top_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.discover_hours(tree, database)
     records = spark.table(f"{database}.events").where("NOT malformed")
     report = reports.commonest_user_actions(records, shop.REPORT_DAY)
-    return reports.commonest_first(export_report(report, f"{root}/results"))
+    return reports.commonest_first(export_report(report, f"{root}/results", "top_user_actions"))
 
 
 def daily_clicks_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def daily_clicks_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     name = f"{shop.new_database(spark, root, 'processed')}.fact_clicks"
     catalog.register_table(shop.fact_folders(spark, data_dir, root), name)
     report = reports.clicks_and_purchases_of_day(spark.table(name), shop.REPORT_DAY)
-    return reports.oldest_day_first(export_report(report, f"{root}/results"))
+    return reports.oldest_day_first(export_report(report, f"{root}/results", "clicks_purchases"))
 
 
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def recent_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the per-user daily report over the whole history, and read it back."""
     history = reports.user_history(shop.facts(spark, data_dir))
-    return export_report(history, f"{new_folder(spark, 'export')}/results")
+    return export_report(history, new_folder(spark, "results"), "user_history")
 
 
 def skew_safe_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:

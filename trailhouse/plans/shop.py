@@ -23,7 +23,7 @@ FEED = "weblog"
 # The arrival day that the daily reports cover, and the moment of the last stored load.
 REPORT_DAY = Day.parse("2025-10-04")
 AS_OF = datetime(2025, 10, 5, 18, tzinfo=UTC)
-AS_OF_DAY = Day.parse(AS_OF.date().isoformat())
+AS_OF_DAY = Day.of(AS_OF)
 
 _MAX_ALLOWED_ACTIONS = 10_000
 
@@ -53,6 +53,10 @@ def notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "object_notices")
 
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "run_requests")
+
+
 def allowed_actions(spark: SparkSession, data_dir: str) -> list[str]:
     """The permitted actions. They are a short list of settings, and are checked to be that."""
     rows = read_input(spark, data_dir, "allowed_actions").head(_MAX_ALLOWED_ACTIONS + 1)
@@ -61,10 +65,14 @@ def allowed_actions(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(row.action for row in rows)
 
 
+def raw_tree(spark: SparkSession, root: str) -> RawTree:
+    return RawTree(spark, f"{root}/raw/{FEED}")
+
+
 def landed(raw_lines: DataFrame, root: str) -> RawTree:
     """Land archived lines as files under ``root``, beside any landed before."""
     land_lines(raw_lines, f"{root}/raw")
-    return RawTree(raw_lines.sparkSession, f"{root}/raw/{FEED}")
+    return raw_tree(raw_lines.sparkSession, root)
 
 
 def fact_folders(spark: SparkSession, data_dir: str, root: str) -> PartitionedTable:

@@ -2,57 +2,61 @@
 
 import math
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.arrival import arrival_date
 from trailhouse.functions.events import attribute_count, clicks_and_purchases
 from trailhouse.jobs.compaction import FileSizes, compact, file_statistics
 from trailhouse.jobs.daily_summary import DailySummary
+from trailhouse.jobs.footprint import daily_footprint
 from trailhouse.jobs.hot_tables import HotTables, store_clustered, stored_bucket
+from trailhouse.jobs.registration import Registrar
+from trailhouse.jobs.star_load import StarLoader
 from trailhouse.jobs.tables import fact_table, user_table
 from trailhouse.jobs.tiering import FactTiers
 from trailhouse.operators.calendars import arrival_days
+from trailhouse.operators.reports import recent_engagement
 from trailhouse.periods import Day
 from trailhouse.plans import shop
-from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, ATTRIBUTES
+from trailhouse.schemas import ARRIVAL_DAY, ATTRIBUTES
 from trailhouse.session import parallelism
 from trailhouse.sources import catalog, files
 from trailhouse.sources.inputs import input_path
-from trailhouse.workspace import checkpointed, new_folder
+from trailhouse.workspace import checkpointed, new_folder, unique_name
 
 _HOT_DAYS = 30
-_FIRST_HOT_DAY = Day.parse((shop.AS_OF - timedelta(days=_HOT_DAYS - 1)).date().isoformat())
+_FIRST_HOT_DAY = Day.of(shop.AS_OF - timedelta(days=_HOT_DAYS - 1))
 
 
 def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the raw and processed folders, register newly landed ones, and count rows by folder."""
     root = new_folder(spark, "catalog")
-    raw, processed = (shop.new_database(spark, root, label) for label in ("raw", "processed"))
-    lines = shop.lines(spark, data_dir)
-    star = {
-        "fact_clicks": (fact_table(spark, root), shop.facts(spark, data_dir)),
-        "dim_users": (user_table(spark, root), shop.daily_users(spark, data_dir)),
-    }
-    is_earlier = arrival_date() < shop.AS_OF.date()
-    for landing in (is_earlier, ~is_earlier):
-        tree = shop.landed(lines.where(landing), root)
-        catalog.declare_raw_tables(tree, raw)
-        catalog.discover_hours(tree, raw)
-        for name, (table, rows) in star.items():
-            table.append(rows.where(landing))
-            catalog.register_table(table, f"{processed}.{name}")
-
-    no_hour = F.lit(None).cast("string")
-    named = {name: spark.table(f"{processed}.{name}").withColumn("hour", no_hour) for name in star}
-    named["events"] = spark.table(f"{raw}.events")
-    counts = (
-        rows.groupBy(F.lit(name).alias("table_name"), *ARRIVAL_HOUR).agg(F.count("*").alias("n_rows"))
-        for name, rows in named.items()
+    raw, processed = unique_name("raw"), unique_name("processed")
+    registrar = Registrar(shop.raw_tree(spark, root), root, raw, processed)
+
+    def land(days: Column) -> None:
+        shop.landed(shop.lines(spark, data_dir).where(days), root)
+        fact_table(spark, root).append(shop.facts(spark, data_dir).where(days))
+        user_table(spark, root).append(shop.daily_users(spark, data_dir).where(days))
+
+    land(arrival_date() < shop.AS_OF.date())
+    registrar.declare()
+    registrar.discover()
+    land(arrival_date() >= shop.AS_OF.date())
+    registrar.register(shop.AS_OF_DAY.first_hour)
+    registrar.discover()
+
+    def folder_counts(database: str, name: str, hour: Column) -> DataFrame:
+        folder = (F.lit(name).alias("table_name"), *ARRIVAL_DAY, hour.cast("string").alias("hour"))
+        return spark.table(f"{database}.{name}").groupBy(*folder).agg(F.count("*").alias("n_rows"))
+
+    return (
+        folder_counts(raw, "events", F.col("hour"))
+        .union(folder_counts(processed, "fact_clicks", F.lit(None)))
+        .union(folder_counts(processed, "dim_users", F.lit(None)))
     )
-    return reduce(DataFrame.unionByName, counts)
 
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +109,22 @@ def hot_user_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.users.read()
 
 
+def hot_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both hot tables, and serve the seven-day engagement report from them alone."""
+    hot = _hot_tables(spark, data_dir)
+    hot.load_facts(shop.facts(spark, data_dir), _FIRST_HOT_DAY, shop.AS_OF_DAY)
+    hot.load_users(shop.daily_users(spark, data_dir))
+    return recent_engagement(hot.facts.read_by_file(), hot.users.read(), shop.AS_OF)
+
+
+def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drops, and compare each day's files and bytes as JSON and as Parquet."""
+    root = new_folder(spark, "footprint")
+    loader = StarLoader(shop.landed(shop.lines(spark, data_dir), root), root)
+    loader.load(loader.tree.hours())
+    return daily_footprint(loader.tree, {"fact_clicks": loader.facts, "dim_users": loader.users})
+
+
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts in 32 buckets by user, and show where each user's rows really lie."""
     database = shop.new_database(spark, new_folder(spark, "clustered"), "clustered")

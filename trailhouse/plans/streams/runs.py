@@ -46,6 +46,14 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.dead_letters.read()
 
 
+def retry_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that a lenient retry recovers from the lines that strict alerting refused."""
+    job = StrictAlerts(spark, new_folder(spark, "strict_alerts"))
+    _arriving_files(spark, data_dir).run(job.start)
+    job.retry()
+    return job.recovered.read().drop("raw")
+
+
 def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase alerts that flag unknown users and addresses."""
     job = EnrichedAlerts(shop.daily_users(spark, data_dir), new_folder(spark, "enriched_alerts"))

@@ -1,6 +1,15 @@
 """Columns of the raw events and of the star schema built from them."""
 
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 TEXT = StringType()
 TIME = TimestampType()
@@ -29,13 +38,16 @@ _USER = {"user_id": TEXT, "first_seen": TIME, "last_seen": TIME, "user_agent": T
 RAW_LINES = columns(source_file=TEXT, line=TEXT, **_BY_HOUR)
 RAW_EVENTS = columns(**_EVENT, **_BY_HOUR)
 TIMED_EVENTS = columns(**_EVENT, event_ts=TIME, **_BY_HOUR)
-PARSED_LINES = columns(**_EVENT, event_ts=TIME, malformed_line=TEXT, **_BY_HOUR)
 
 REJECTED_LINES = columns(line=TEXT, reason=TEXT, **_BY_DAY)
 REJECTED_EVENTS = columns(**_EVENT, reason=TEXT, hour=TEXT, **_BY_DAY)
 
 USERS = columns(**_USER)
 DIM_USERS = columns(**_USER, **_BY_DAY)
+SIGHTINGS = columns(**_USER, user_agent_seen=TIME, ip_seen=TIME)
+DAILY_SIGHTINGS = StructType([*SIGHTINGS, *columns(**_BY_DAY)])
+USER_SKETCHES = columns(sketch=BinaryType(), **_BY_DAY)
+
 FACT_CLICKS = columns(
     click_id=TEXT,
     event_time=TIME,
@@ -46,3 +58,6 @@ FACT_CLICKS = columns(
     attrs=ATTRIBUTES,
     **_BY_DAY,
 )
+
+# The columns of Spark's `binaryFile` source, which opens no file unless `content` is selected.
+LISTED_FILES = columns(path=TEXT, modificationTime=TIME, length=LongType(), content=BinaryType())

@@ -4,7 +4,7 @@ Each batch has a folder of its own and counts only once Spark has marked it comp
 never see half a batch, and writing the same batch number again changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailhouse.sources import files
+from trailhouse.sources.literals import no_rows
 from trailhouse.sources.parquet import large_files, rebalanced
 
 _BATCH_OPTIONS = {
@@ -30,11 +31,15 @@ class BatchTable:
     schema: StructType
     sort_by: Sequence[str] = ()
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
+        return sorted(self.newest_first())
+
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The complete batches numbered below ``before``. Each is checked only when it is reached."""
         names = files.children(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [n for n in numbers if (before is None or n < before) and self._is_complete(n)]
+        numbers = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
+        return (n for n in numbers if (before is None or n < before) and self._is_complete(n))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless it is already complete."""
@@ -47,15 +52,15 @@ class BatchTable:
         with large_files(rows.sparkSession):
             writer.parquet(self._folder(batch), mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        return self.read_batches(self.batches(before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_batches(self.batches()).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given complete batches, with a ``batch`` column."""
         schema = StructType(list(self.schema)).add("batch", "long")
         if not batches:
-            return files.no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
@@ -71,7 +76,8 @@ class KeyedTable:
     """A table with one current row per key, in which a batch stores only the rows that it changes.
 
     Every ``snapshot_every``-th batch stores all rows instead, so a read never merges more than that
-    many versions of a key. The interval is fixed for the life of a table.
+    many versions of a key, and the folders before such a snapshot may be left to expire. The
+    interval is fixed for the life of a table.
     """
 
     spark: SparkSession
@@ -87,7 +93,7 @@ class KeyedTable:
         return BatchTable(self.spark, self.path, schema, self.sort_by)
 
     def next_batch(self) -> int:
-        return max(self._log.batches(), default=-1) + 1
+        return next(self._log.newest_first(), -1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or update one row per key. A true ``removed`` column takes the key out instead."""
@@ -113,9 +119,12 @@ class KeyedTable:
         return current.select(*self.schema.names)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        batches = self._log.batches(before)
-        snapshot = max((n for n in batches if n % self.snapshot_every == 0), default=0)
-        return [n for n in batches if n >= snapshot]
+        live = []
+        for batch in self._log.newest_first(before):
+            live.append(batch)
+            if batch % self.snapshot_every == 0:
+                break
+        return live
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

@@ -46,10 +46,15 @@ def declare_external(
     )
 
 
-def register_table(table: PartitionedTable, name: str) -> None:
-    """Declare a partitioned table if it is absent, and discover its new folders."""
+def declare_table(table: PartitionedTable, name: str) -> None:
+    """Declare a partitioned table if it is absent. It has no rows until folders are registered."""
     files.make_folder(table.spark, table.path)
     declare_external(table.spark, name, table.path, table.schema, table.partition_by)
+
+
+def register_table(table: PartitionedTable, name: str) -> None:
+    """Declare a partitioned table if it is absent, and discover its new folders."""
+    declare_table(table, name)
     table.spark.catalog.recoverPartitions(identifier(name))
 
 

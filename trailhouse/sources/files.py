@@ -1,11 +1,10 @@
-"""Folder listing and marker files, on whichever file system Spark is configured for."""
+"""Folder listing and small control files, on whichever file system Spark is configured for."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from trailhouse.workspace import unique_name
 
@@ -54,10 +53,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which appears whole or not at all."""
+    unfinished = f"{path.rpartition('/')[0]}/.{unique_name('unfinished')}"
+    file_system, location = _resolve(spark, unfinished)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -74,9 +82,3 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     yield folder
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """What a table without files reads as."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)

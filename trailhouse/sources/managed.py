@@ -22,7 +22,7 @@ class Clustering(NamedTuple):
 
 @dataclass(frozen=True)
 class ManagedTable:
-    """``columns`` is DDL text, with any partition columns last."""
+    """A table that is created on first use. ``columns`` is DDL text, partition columns last."""
 
     spark: SparkSession
     name: str
@@ -46,7 +46,12 @@ class ManagedTable:
     def read(self) -> DataFrame:
         return self.spark.table(identifier(self.name))
 
+    def read_by_file(self) -> DataFrame:
+        """Read without regard to buckets, so that the bucket of a hot key is not a single task."""
+        return self._folders().read()
+
     def partitions(self) -> list[Partition]:
+        self.create()
         return registered_partitions(self.spark, self.name)
 
     def replace(self, rows: DataFrame, covering: Sequence[Partition] = ()) -> None:
@@ -54,13 +59,12 @@ class ManagedTable:
 
         Partitions in ``covering`` that receive no row are dropped.
         """
-        stored = self.read().schema
-        rows = rows.select(*stored.names)
+        self.create()
+        rows = rows.select(*self.read().columns)
         if not covering:
             self._insert(rows)
             return
-        folders = PartitionedTable(self.spark, self._detail("Location"), stored, self.partition_by)
-        emptied = folders.missed_by(lambda: self._insert(rows), covering)
+        emptied = self._folders().missed_by(lambda: self._insert(rows), covering)
         drop_partitions(self.spark, self.name, self.partition_by, emptied)
 
     def _insert(self, rows: DataFrame) -> None:
@@ -73,6 +77,10 @@ class ManagedTable:
         with large_files(self.spark), overridden(self.spark, only_touched):
             rows.write.insertInto(identifier(self.name), overwrite=True)
 
+    def _folders(self) -> PartitionedTable:
+        location = self._detail("Location")
+        return PartitionedTable(self.spark, location, self.read().schema, self.partition_by)
+
     def _detail(self, label: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(self.name)}").collect()
         return {row.col_name: row.data_type for row in details}[label]

@@ -1,12 +1,14 @@
 """Writing Parquet in files of a useful size."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.session import overridden
+from trailhouse.sources import files
+from trailhouse.workspace import workspace_root
 
 # Shuffled rows take about twice the space of Parquet, so this aims at files near 256 MB.
 _SHUFFLE_BYTES_PER_FILE = "512m"
@@ -19,6 +21,21 @@ def large_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def whole_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which every scan gives each file, undivided, to a task of its own."""
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    return overridden(spark, dict.fromkeys(limits, "64g"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows that are too many to cache among the writes of a block, through the workspace."""
+    spark = rows.sparkSession
+    with files.staging_folder(spark, workspace_root(spark)) as folder:
+        rows.write.parquet(folder, mode="append")
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def rebalanced(
     rows: DataFrame, folders: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:

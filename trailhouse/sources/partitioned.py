@@ -5,18 +5,18 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from trailhouse.schemas import ARRIVAL_DAY, TEXT, TIME, columns
+from trailhouse.schemas import ARRIVAL_DAY, LISTED_FILES
 from trailhouse.sources import files
-from trailhouse.sources.parquet import large_files, rebalanced
+from trailhouse.sources.literals import no_rows
+from trailhouse.sources.parquet import large_files, rebalanced, whole_files
 
 # The values of the partition columns, or of the first few of them.
 Partition = tuple
 
-_FILE_COLUMNS = columns(path=TEXT, modificationTime=TIME, length=LongType(), content=BinaryType())
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_FOLDER_VALUE = re.compile(r"[\w-]+")
+_FOLDER_VALUE = re.compile(r"[\w+-]+")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -51,29 +51,32 @@ class PartitionedTable:
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table, or just some partitions without listing the others."""
         wanted = [self.path] if partitions is None else map(self.folder, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not folders:
-            return files.no_rows(self.spark, self.schema)
+        return self.read_paths([folder for folder in wanted if files.exists(self.spark, folder)])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def file_sizes(self) -> DataFrame:
         """One row per data file: its partition and its ``length`` in bytes. No file is opened."""
-        schema = StructType([*_FILE_COLUMNS, *(self.schema[name] for name in self.partition_by)])
+        schema = StructType([*LISTED_FILES, *(self.schema[name] for name in self.partition_by)])
         if not files.children(self.spark, self.path):
-            return files.no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.format("binaryFile").schema(schema).load(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(self._sized(rows), "append")
+        self._write(self.sized(rows), "append")
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Append, unless an append with this token has happened. A half-done one is completed."""
         self.recover()
         staged = dataclasses.replace(self, path=f"{self.path}/_appends/{token}")
         if not staged._is_marked("_READY"):
-            staged._write(self._sized(rows), "overwrite")
+            staged._write(self.sized(rows), "overwrite")
             staged._mark("_READY")
         for partition in staged.partitions():
             source, target = staged.folder(partition), self.folder(partition)
@@ -87,37 +90,33 @@ class PartitionedTable:
         Partitions in ``covering`` are replaced even if no row falls in them, and so end up empty.
         """
         self.recover()
-        self._overwrite(self._sized(rows), covering)
+        self._overwrite(self.sized(rows), covering)
 
-    def rewrite(
-        self,
-        partitions: Sequence[Partition],
-        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        layout: Callable[["PartitionedTable"], DataFrame] | None = None,
-    ) -> None:
-        """Replace partitions by a function of their own rows.
+    def rewrite(self, rows: DataFrame, covering: Sequence[Partition]) -> None:
+        """Replace partitions by ``rows`` that were read from them, in one file per task and folder.
 
         Spark's overwrite is not atomic, and here there is no other source to rebuild from. So the
         new rows are first saved in a copy, from which ``recover`` finishes a stopped rewrite.
-        ``layout`` may read that copy and divide its rows among tasks, one task per output file.
+        Call that before reading the rows.
         """
-        self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_rewrites") as folder:
             copy = dataclasses.replace(self, path=folder)
-            copy._write(self._sized(change(self.read(partitions))), "append")
-            for partition in partitions:
+            copy._write(rows.select(*self.schema.names), "append")
+            for partition in covering:
                 files.make_folder(self.spark, copy.folder(partition))
             copy._mark("_READY")
-            self._overwrite(layout(copy) if layout else self._sized(copy.read()), partitions)
-            copy._mark("_DONE")
+            self._restore(copy)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped half-way. Every write does this first."""
+        """Finish a rewrite that stopped half-way. Every other write does this first."""
         for name in files.children(self.spark, f"{self.path}/_rewrites"):
             copy = dataclasses.replace(self, path=f"{self.path}/_rewrites/{name}")
             if copy._is_marked("_READY") and not copy._is_marked("_DONE"):
-                self._overwrite(self._sized(copy.read()), copy.partitions())
-                copy._mark("_DONE")
+                self._restore(copy)
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Divide rows among tasks so that each folder gets few, large and sorted files."""
+        return rebalanced(rows.select(*self.schema.names), self.partition_by, self.sort_by)
 
     def missed_by(
         self, overwrite: Callable[[], None], covering: Sequence[Partition]
@@ -131,21 +130,24 @@ class PartitionedTable:
         overwrite()
         return [partition for partition, old in old_files.items() if files.exists(self.spark, old)]
 
+    def _restore(self, copy: "PartitionedTable") -> None:
+        with whole_files(self.spark):
+            rows = copy.read().sortWithinPartitions(*self.partition_by, *self.sort_by)
+            self._overwrite(rows, copy.partitions())
+        copy._mark("_DONE")
+
     def _overwrite(self, rows: DataFrame, covering: Sequence[Partition]) -> None:
         for partition in self.missed_by(lambda: self._write(rows, "overwrite"), covering):
-            nothing = files.no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
             nothing.write.parquet(self.folder(partition), mode="overwrite", compression="snappy")
 
-    def _sized(self, rows: DataFrame) -> DataFrame:
-        return rebalanced(rows.select(*self.schema.names), self.partition_by, self.sort_by)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        with large_files(self.spark):
+        with large_files(rows.sparkSession):
             writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")
 
     def _mark(self, marker: str) -> None:
-        files.touch(self.spark, f"{self.path}/{marker}")
+        files.write_text(self.spark, f"{self.path}/{marker}")
 
     def _is_marked(self, marker: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{marker}")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.arrival import arrival_columns
 from trailhouse.periods import Day, Hour, UsageError
-from trailhouse.schemas import ARRIVAL_HOUR, RAW_LINES
+from trailhouse.schemas import ARRIVAL_HOUR, LISTED_FILES, RAW_LINES
 from trailhouse.sources import files
 from trailhouse.sources.landing import object_key_of
+from trailhouse.sources.literals import no_rows
 
 EARLIEST_HOUR = Hour("0001", "01", "01", "00")
 LATEST_HOUR = Hour("9999", "12", "31", "23")
@@ -30,6 +31,10 @@ class RawTree:
     def has_landed(self, hour: Hour) -> bool:
         return files.exists(self.spark, self.folder(hour))
 
+    def usage(self, hour: Hour) -> files.Usage:
+        """The files that a landed hour holds. It is an error if the hour's folder has gone."""
+        return files.usage(self.spark, self.folder(hour))
+
     def hours(self, first: Hour = EARLIEST_HOUR, last: Hour = LATEST_HOUR) -> list[Hour]:
         """The landed hours from ``first`` to ``last``. Folders outside the range are not opened."""
         prefixes: list[tuple[str, ...]] = [()]
@@ -53,9 +58,16 @@ class RawTree:
     def lines(self, hours: Sequence[Hour]) -> DataFrame:
         """Every line of the given landed hours, with its ``source_file`` and arrival hour."""
         if not hours:
-            return files.no_rows(self.spark, RAW_LINES)
+            return no_rows(self.spark, RAW_LINES)
         return _with_origin(self.spark.read.text([self.folder(hour) for hour in hours]))
 
+    def file_sizes(self, hours: Sequence[Hour]) -> DataFrame:
+        """One row per file of the given landed hours: its arrival hour and ``length`` in bytes."""
+        listed = no_rows(self.spark, LISTED_FILES)
+        if hours:
+            listed = self.spark.read.load([self.folder(hour) for hour in hours], "binaryFile")
+        return listed.withColumns(arrival_columns("path"))
+
     def stream_lines(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The same columns as ``lines``, as a stream that picks up each file once."""
         reader = self.spark.readStream.option("recursiveFileLookup", True)

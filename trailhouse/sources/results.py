@@ -18,8 +18,16 @@ FORMAT_OPTIONS = {
 }
 
 
-def export_report(report: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Store a report with its column names in place of any earlier export, and read it back."""
+def export_report(
+    report: DataFrame, results_folder: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Store a report with its column names under ``report=<name>``, and read it back.
+
+    An earlier export of the same report is replaced. Nothing else in the folder is touched.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"not a report name: {name!r}")
+    folder = f"{results_folder}/report={name}"
     options = FORMAT_OPTIONS[file_format]
     report.write.save(folder, file_format, mode="overwrite", **options)
     return report.sparkSession.read.load(folder, file_format, report.schema, **options)

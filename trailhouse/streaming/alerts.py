@@ -3,17 +3,21 @@
 *Lines* are a stream with ``source_file`` and ``line``, such as ``RawTree.stream_lines`` gives.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DecimalType, LongType
 
+from trailhouse.functions.arrival import date_of_key
 from trailhouse.operators import alerts
-from trailhouse.operators.joins import lookup_join
 from trailhouse.operators.notices import announcements
-from trailhouse.operators.parsing import parse_lines
+from trailhouse.operators.parsing import parse_lines, unbundle_arrays
+from trailhouse.operators.skew import lookup_join
 from trailhouse.schemas import TEXT, TIME, columns
 from trailhouse.sources.batches import BatchTable
+from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
 from trailhouse.workspace import cached, materialized
 
@@ -43,6 +47,7 @@ class StrictAlerts:
 
     def __init__(self, spark: SparkSession, root: str):
         self.alerts = BatchTable(spark, f"{root}/alerts", columns(source_file=TEXT, **_ALERT))
+        self.recovered = BatchTable(spark, f"{root}/recovered", self.alerts.schema)
         self.dead_letters = BatchTable(
             spark, f"{root}/dead_letters", columns(source_file=TEXT, line=TEXT, reason=TEXT)
         )
@@ -53,6 +58,15 @@ class StrictAlerts:
         notable = checked.where("reason IS NOT NULL OR action = 'purchase'")
         return Launch(self._root, trigger).each_batch(notable, self._store)
 
+    def retry(self) -> None:
+        """Put the purchases that lenient handling finds among new dead letters in ``recovered``."""
+        retried = next(self.recovered.newest_first(), -1)
+        waiting = list(takewhile(lambda batch: batch > retried, self.dead_letters.newest_first()))
+        if waiting:
+            lines = unbundle_arrays(self.dead_letters.read_batches(waiting))
+            found = alerts.to_alerts(alerts.purchase_records(lines), "source_file")
+            self.recovered.append(found, max(waiting))
+
     def _store(self, notable: DataFrame, batch: int) -> None:
         with cached(notable):
             self.dead_letters.append(notable.where("reason IS NOT NULL"), batch)
@@ -75,8 +89,8 @@ class AlertFanout:
             f"{root}/outbox",
             columns(topic=TEXT, **_LINE, user_id=TEXT, amount=TEXT, message=TEXT),
         )
-        self._scanned = BatchTable(
-            spark, f"{root}/scanned", columns(object_key=TEXT), sort_by=["object_key"]
+        self._scanned = DailyHistory(
+            spark, f"{root}/scanned", columns(object_key=TEXT), date_of_key("object_key")
         )
         self._contents = contents
         self._root = root
@@ -88,10 +102,11 @@ class AlertFanout:
         return Launch(self._root, trigger).each_batch(announced, self._store)
 
     def _store(self, announced: DataFrame, batch: int) -> None:
-        unseen = announced.distinct().join(self._scanned.read(batch), "object_key", "left_anti")
-        self._scanned.append(unseen, batch)
-        purchases = alerts.purchase_records(self._lines_of(self._scanned.read_batches([batch])))
-        self.alerts.append(alerts.to_alerts(purchases, *_LINE), batch)
+        scanned = self._scanned.days_of(announced, before=batch)
+        with cached(announced.distinct().join(scanned, "object_key", "left_anti")) as unseen:
+            purchases = alerts.purchase_records(self._lines_of(unseen))
+            self.alerts.append(alerts.to_alerts(purchases, *_LINE), batch)
+            self._scanned.append(unseen, batch)
         message = {"topic": F.lit(self._topic), "message": alerts.alert_message()}
         self.outbox.append(self.alerts.read_batches([batch]).withColumns(message), batch)
 
@@ -127,5 +142,8 @@ class EnrichedAlerts:
         self._root = root
 
     def start(self, events: DataFrame, **trigger) -> StreamingQuery:
-        enriched = alerts.with_user_record(events, *self._known)
-        return Launch(self._root, trigger).each_batch(enriched, self.alerts.append)
+        return Launch(self._root, trigger).each_batch(alerts.purchase_events(events), self._store)
+
+    def _store(self, purchases: DataFrame, batch: int) -> None:
+        with cached(purchases):
+            self.alerts.append(alerts.with_user_record(purchases, *self._known), batch)

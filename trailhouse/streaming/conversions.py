@@ -5,18 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from trailhouse.functions.events import is_action, present
 from trailhouse.functions.times import time_bucket
 from trailhouse.operators.parsing import with_event_ts
+from trailhouse.operators.skew import repeated
 from trailhouse.operators.star import to_facts
 from trailhouse.schemas import TEXT, TIME, columns
 from trailhouse.sources.batches import BatchTable
-from trailhouse.streaming.history import near_batch
+from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
 from trailhouse.workspace import cached
 
-_STEPS = columns(session_id=TEXT, action=TEXT, click_id=TEXT, event_time=TIME)
+_STEP = {"session_id": TEXT, "action": TEXT, "click_id": TEXT, "event_time": TIME}
+_STEPS = columns(**_STEP, count=LongType())
 _PAIRS = columns(
     session_id=TEXT, purchase_id=TEXT, purchase_time=TIME, click_id=TEXT, click_time=TIME
 )
@@ -26,23 +29,25 @@ class ClickConversions:
     """Appends to ``pairs`` each purchase with every click of its session in the ``span`` before.
 
     Either side may arrive first, however late. A pair is made by the batch that completes it.
+    Copies of an event pass through the join as one row with their count.
     """
 
     def __init__(self, spark: SparkSession, root: str, span: timedelta = timedelta(minutes=30)):
         self.pairs = BatchTable(spark, f"{root}/pairs", _PAIRS)
-        self._steps = BatchTable(spark, f"{root}/steps", _STEPS, sort_by=["event_time"])
+        self._steps = DailyHistory(spark, f"{root}/steps", _STEPS, F.to_date("event_time"))
         self._root = root
         self._span = span
 
     def start(self, events: DataFrame, **trigger) -> StreamingQuery:
         relevant = events.where(present("session_id") & F.col("action").isin("click", "purchase"))
-        steps = to_facts(with_event_ts(relevant)).select(*_STEPS.names)
+        steps = to_facts(with_event_ts(relevant)).select(*_STEP)
         return Launch(self._root, trigger).each_batch(steps, self._store)
 
     def _store(self, steps: DataFrame, batch: int) -> None:
-        with cached(steps.where(present("event_time"))) as new:
-            nearby = near_batch(new.select("event_time"), "event_time", margin=self._span)
-            old = self._steps.read(batch).where(nearby)
+        time = F.col("event_time")
+        dates_in_reach = F.sequence(F.to_date(time - self._span), F.to_date(time + self._span))
+        with cached(steps.where(time.isNotNull()).groupBy(*steps.columns).count()) as new:
+            old = self._steps.days_of(new.select(F.explode(dates_in_reach).alias("event_time")), batch)
             known = new.withColumn("is_new", F.lit(True)).unionByName(
                 old.withColumn("is_new", F.lit(False))
             )
@@ -52,23 +57,23 @@ class ClickConversions:
     def _new_pairs(self, known: DataFrame) -> DataFrame:
         """Join on the stretch of time as well, so a long session meets only its nearby rows."""
         stretch = time_bucket("event_time", self._span)
-        clicks = known.where(is_action("click")).select(
-            "session_id",
-            stretch.alias("stretch"),
-            "click_id",
-            F.col("event_time").alias("click_time"),
-            F.col("is_new").alias("new_click"),
+        clicks = known.where(is_action("click")).withColumn("stretch", stretch)
+        purchases = known.where(is_action("purchase")).withColumn(
+            "stretch", F.explode(F.array(stretch - 1, stretch))
         )
-        purchases = known.where(is_action("purchase")).select(
-            "session_id",
-            F.explode(F.array(stretch - 1, stretch)).alias("stretch"),
-            F.col("click_id").alias("purchase_id"),
-            F.col("event_time").alias("purchase_time"),
-            F.col("is_new").alias("new_purchase"),
-        )
-        bought = F.col("purchase_time")
-        return (
-            purchases.join(clicks, ["session_id", "stretch"])
-            .where(F.col("click_time").between(bought - self._span, bought))
-            .where("new_purchase OR new_click")
+        bought = F.col("purchase.event_time")
+        pairs = (
+            purchases.alias("purchase")
+            .join(clicks.alias("click"), ["session_id", "stretch"])
+            .where(F.col("click.event_time").between(bought - self._span, bought))
+            .where("purchase.is_new OR click.is_new")
+            .selectExpr(
+                "session_id",
+                "purchase.click_id AS purchase_id",
+                "purchase.event_time AS purchase_time",
+                "click.click_id AS click_id",
+                "click.event_time AS click_time",
+                "purchase.count * click.count AS copies",
+            )
         )
+        return repeated(pairs, "copies")

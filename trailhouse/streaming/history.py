@@ -1,33 +1,58 @@
 """Looking back at stored rows instead of keeping them as streaming state.
 
 A job that must honour any lateness cannot use a watermark, and its state would grow for ever. Such
-jobs keep their history in time-ordered Parquet, and each batch reads only the days that it touches.
+jobs keep their history in Parquet, and each batch reads only the days that it touches.
 """
 
 import operator
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
 from trailhouse.functions.times import time_bucket
+from trailhouse.schemas import columns
+from trailhouse.sources.partitioned import PartitionedTable
 
 _DAY = timedelta(days=1)
 _MAX_RANGES = 8
 
 
-def near_batch(
-    times: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta(0)
-) -> Column:
-    """A filter that admits every stored row within ``margin`` of the one column of ``times``.
+class DailyHistory:
+    """An append-only table in folders by day and batch. ``day`` gives the date that a row is of.
 
-    A stored row is an instant, or lasts from ``start`` to ``end``. The filter is a few ranges of
-    days, which Parquet statistics can test; one range would be useless after a single wrong clock.
+    A batch that is stored again replaces its own folders, so a restart repeats nothing.
     """
-    numbers = times.dropna().select(time_bucket(times.columns[0], _DAY)).distinct()
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
+        folders = columns(of_day=DateType(), batch=LongType())
+        self._table = PartitionedTable(spark, path, StructType([*schema, *folders]), folders.names)
+        self._names = schema.names
+        self._day = day
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self._table.replace(rows.withColumns({"of_day": self._day, "batch": F.lit(batch)}))
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self._names)
+
+    def days_of(self, rows: DataFrame, before: int) -> DataFrame:
+        """What earlier batches stored for the days of ``rows``. Other days are not even listed."""
+        days = rows.select(self._day.cast("string")).distinct().collect()
+        return self._table.read(days).where(F.col("batch") < before).select(*self._names)
+
+
+def near_batch(times: DataFrame, start: str, end: str, margin: timedelta) -> Column:
+    """A filter for the stored periods within ``margin`` of any instant in the column of ``times``.
+
+    The filter is a few ranges of days, which Parquet statistics can test. One range would be
+    useless after a single wrong clock.
+    """
+    numbers = times.select(time_bucket(times.columns[0], _DAY)).distinct()
     tests = [
-        (F.col(end or start) >= _instant(first * _DAY - margin))
+        (F.col(end) >= _instant(first * _DAY - margin))
         & (F.col(start) <= _instant((last + 1) * _DAY + margin))
         for first, last in covering_ranges([row[0] for row in numbers.collect()], _MAX_RANGES)
     ]

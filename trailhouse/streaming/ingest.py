@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailhouse.operators.dedup import unseen_facts
@@ -12,7 +13,7 @@ from trailhouse.operators.star import to_facts
 from trailhouse.schemas import ARRIVAL_DAY, FACT_CLICKS, REJECTED_EVENTS
 from trailhouse.sources.batches import BatchTable
 from trailhouse.sources.parquet import large_files, rebalanced
-from trailhouse.streaming.history import near_batch
+from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
 from trailhouse.workspace import cached
 
@@ -47,7 +48,7 @@ class CheckedIngest:
     """
 
     def __init__(self, spark: SparkSession, root: str, allowed_actions: Sequence[str]):
-        self.facts = BatchTable(spark, f"{root}/facts", FACT_CLICKS, sort_by=["event_time"])
+        self.facts = DailyHistory(spark, f"{root}/facts", FACT_CLICKS, F.to_date("event_time"))
         self.quarantine = BatchTable(spark, f"{root}/quarantine", REJECTED_EVENTS)
         self._root = root
         self._allowed_actions = allowed_actions
@@ -60,5 +61,5 @@ class CheckedIngest:
         with cached(checked):
             self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
             valid = checked.where("reason IS NULL")
-            stored = self.facts.read(batch).where(near_batch(valid.select("event_ts"), "event_time"))
+            stored = self.facts.days_of(to_facts(valid), before=batch)
             self.facts.append(unseen_facts(valid, stored, ["click_id", "event_time"]), batch)

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructType
 
 from trailhouse.functions.events import present
 from trailhouse.operators.parsing import with_event_ts
-from trailhouse.operators.star import as_sightings, user_summary
+from trailhouse.operators.star import as_sightings, merged_sighting
 from trailhouse.schemas import USERS, columns
 from trailhouse.sources.batches import KeyedTable
 from trailhouse.streaming.launch import DISK_STATE, Launch
@@ -26,6 +26,6 @@ class LiveUsers:
 
     def start(self, events: DataFrame, **trigger) -> StreamingQuery:
         sightings = as_sightings(with_event_ts(events.where(present("user_id"))))
-        users = sightings.groupBy("user_id").agg(*user_summary(), F.count("*").alias("n_events"))
+        users = sightings.groupBy("user_id").agg(*merged_sighting(), F.count("*").alias("n_events"))
         launch = Launch(self._root, trigger)
         return launch.each_batch(users, self.table.upsert, "update", DISK_STATE)
