@@ -49,14 +49,15 @@ class Replay:
                 for job in jobs:
                     queries.append(job(self.stream))
                 for delivery in deliveries:
-                    self._deliver(delivery)
+                    self.deliver(delivery)
                     for query in queries:
                         query.processAllAvailable()
             finally:
                 for query in queries:
                     query.stop()
 
-    def _deliver(self, delivery: int) -> None:
+    def deliver(self, delivery: int) -> None:
+        """Let the stream see one more delivery."""
         spark = self.stream.sparkSession
         waiting = f"{self.folder}/waiting/delivery={delivery}"
         if files.exists(spark, waiting):
