@@ -23,7 +23,7 @@ PAIRS = columns(key=TEXT, value=TEXT)
 
 def test_a_range_of_hours_reads_only_its_own_folders(spark, tmp_path):
     drop(tmp_path, "feed/2024/12/31/23/a.json", "plain", "")
-    drop(tmp_path, "feed/2025/01/01/02/b.json.gz", "packed")
+    drop(tmp_path, "feed/2025/01/01/02/b +5%.json.gz", "packed")
     drop(tmp_path, "feed/2025/01/01/03/c.json", "too late")
     drop(tmp_path, "feed/2024/13/01/00/d.json", "no such hour")
     tree = RawTree(spark, str(tmp_path / "feed"))
@@ -32,7 +32,7 @@ def test_a_range_of_hours_reads_only_its_own_folders(spark, tmp_path):
     assert set(bag(found, "source_file", "line", "hour")) == {
         ("feed/2024/12/31/23/a.json", "plain", "23"),
         ("feed/2024/12/31/23/a.json", "", "23"),
-        ("feed/2025/01/01/02/b.json.gz", "packed", "02"),
+        ("feed/2025/01/01/02/b +5%.json.gz", "packed", "02"),
     }
 
 
@@ -42,20 +42,20 @@ def archived(spark, key, n_lines):
     )
 
 
-def test_a_long_object_lands_in_pieces_that_keep_its_key(spark, tmp_path):
-    key = "feed/2025/01/04/05/long one.json.gz"
-    land_lines(archived(spark, key, 25), str(tmp_path), lines_per_file=10)
-    pieces = sorted((tmp_path / key).parent.iterdir())
-    assert len(pieces) == 3
-    assert gzip.decompress(pieces[2].read_bytes()) == b"21\n22\n23\n24\n25\n"
-    tree = RawTree(spark, str(tmp_path / "feed"))
-    assert bag(tree.lines(tree.hours()), "source_file") == {key: 25}
+def test_a_long_object_lands_in_several_files_beside_earlier_ones(spark, tmp_path):
+    tree = RawTree(spark, str(tmp_path))
+    land_lines(archived(spark, "feed/2025/01/04/05/long.json.gz", 25), tree, lines_per_file=10)
+    land_lines(archived(spark, "feed/2025/01/04/05/short.json", 2), tree)
+    packed, [plain] = sorted(tmp_path.rglob("*.gz")), tmp_path.rglob("*.txt")
+    assert len(packed) == 3 and plain.parent == tmp_path / "2025/01/04/05"
+    assert gzip.decompress(packed[2].read_bytes()) == b"21\n22\n23\n24\n25\n"
+    assert plain.read_text() == "1\n2\n"
+    assert tree.lines(tree.hours()).count() == 27
 
 
-def test_a_key_cannot_land_outside_the_store(spark, tmp_path):
-    with pytest.raises(Exception, match="not an hourly drop"):
-        land_lines(archived(spark, "../2025/01/04/05/a.json", 1), str(tmp_path / "store"))
-    assert not list(tmp_path.iterdir())
+def test_a_key_that_names_no_hour_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="expected YYYY MM DD HH"):
+        land_lines(archived(spark, "feed/2025/../../05/a.json", 1), RawTree(spark, str(tmp_path)))
 
 
 def test_replace_touches_only_the_days_that_it_covers(spark, tmp_path):
@@ -128,6 +128,8 @@ def test_folders_become_queryable_singly_or_by_discovery(spark, tmp_path):
         registrar.declare()
         registrar.discover()
         assert visible() == ({"u1": 1, "u2": 1, None: 1}, {"04": 1, "05": 1})
+    [only_file] = spark.table(f"{raw}.events").where("day = '05' AND NOT malformed").inputFiles()
+    assert only_file.endswith("feed/2025/01/05/00/b.json.gz")
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])

@@ -70,7 +70,7 @@ def test_a_job_killed_after_storing_each_batch_repeats_nothing(spark, awkward, r
         return each_batch(launch, rows, store_and_die, *arguments)
 
     def run_with_restarts(replay, *jobs):
-        for delivery in range(replay.deliveries):
+        for delivery in replay.deliveries:
             replay.deliver(delivery)
             waiting = list(jobs)
             while waiting:

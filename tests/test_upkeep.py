@@ -1,6 +1,5 @@
 """Compaction, hot tables, tiers, the stored summary and the storage report."""
 
-from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,13 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
-from tests.samples import Stopped, bag, data_files, drop, facts, line, records, stopping_at, utc
+from tests.samples import (
+    Stopped,
+    bag,
+    data_files,
+    drop,
+    events,
+    facts,
+    line,
+    records,
+    stopping_at,
+    utc,
+)
 from trailhouse.jobs.compaction import FileSizes, compact
 from trailhouse.jobs.daily_summary import DailySummary
 from trailhouse.jobs.footprint import daily_footprint
 from trailhouse.jobs.hot_tables import HotTables, store_clustered
 from trailhouse.jobs.tables import fact_table
 from trailhouse.jobs.tiering import FactTiers
+from trailhouse.operators.parsing import with_event_ts
+from trailhouse.operators.star import to_daily_users
 from trailhouse.periods import Day
 from trailhouse.plans import shop
 from trailhouse.plans.storage import runs
@@ -93,6 +105,14 @@ def test_a_hot_reload_replaces_its_range_and_nothing_else(spark, database):
     assert bag(hot.facts.read(), "day") == bag(hot.facts.read_by_file(), "day") == {"03": 1, "05": 2}
 
 
+def test_a_reload_replaces_the_hot_users_and_their_rejects(spark, database):
+    hot = HotTables(spark, database)
+    for sighted in ([{"user_id": "old"}], [{}, {"day": "05"}, {"user_id": "u2", "ip": "9" * 65}]):
+        hot.load_users(to_daily_users(with_event_ts(events(spark, *sighted))))
+    assert bag(hot.users.read(), "user_id") == {"u1": 1}
+    assert bag(hot.rejected_users.read(), "user_id", "too_wide[0]") == {("u2", "ip"): 1}
+
+
 def test_each_user_lies_in_one_bucket(spark, data_dir):
     result = runs.write_clustered(spark, data_dir)
     expected = connect(data_dir).sql(
@@ -167,8 +187,11 @@ def test_the_footprint_agrees_with_the_file_system(spark, tmp_path):
     }
 
 
-def test_the_footprint_run_sees_every_landed_file(spark, data_dir):
-    keys = connect(data_dir).sql("SELECT DISTINCT object_key FROM raw_lines").fetchall()
-    raw = runs.storage_footprint(spark, data_dir).where("dataset = 'raw'")
-    expected = Counter(key.split("/")[3] for (key,) in keys)
-    assert set(bag(raw, "day", "n_files")) == set(expected.items())
+def test_the_footprint_run_covers_every_landed_day(spark, data_dir):
+    query = """SELECT split_part(object_key, '/', 4),
+                      sum(strlen(line) + 1) FILTER (NOT ends_with(object_key, '.gz'))
+               FROM raw_lines GROUP BY ALL"""
+    plain_bytes = dict(connect(data_dir).sql(query).fetchall())
+    raw = runs.storage_footprint(spark, data_dir).where("dataset = 'raw'").collect()
+    assert sorted(row.day for row in raw) == sorted(plain_bytes)
+    assert all(row.n_bytes >= plain_bytes[row.day] for row in raw)

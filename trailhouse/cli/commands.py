@@ -2,7 +2,7 @@
 
 import json
 from argparse import Namespace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from trailhouse.jobs.hot_tables import HotTables
 from trailhouse.jobs.registration import Registrar
 from trailhouse.jobs.star_load import StarLoader
 from trailhouse.jobs.tables import fact_table, user_table
+from trailhouse.jobs.tiering import FactTiers
 from trailhouse.jobs.zones import Zones
 from trailhouse.operators import reports
 from trailhouse.operators.parsing import parse_lines
@@ -88,6 +89,13 @@ def hot_load(spark: SparkSession, args: Namespace) -> None:
     hot.load_users(user_table(spark, args.tables).read())
 
 
+def tier(spark: SparkSession, args: Namespace) -> None:
+    """Take a range of registered days into the hot tier, and age older facts out of it."""
+    lake = f"{args.database}.fact_clicks"
+    tiers = FactTiers(spark, lake, args.database, timedelta(days=args.hot_days))
+    tiers.advance(args.as_of or datetime.now(UTC), days_between(args.first, args.last))
+
+
 def summarise(spark: SparkSession, args: Namespace) -> None:
     """Take a range of arrival days into the stored summary by event day."""
     days = days_between(args.first, args.last)
@@ -136,6 +144,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(lines if args.job in _LINE_STREAMS else events, **trigger).awaitTermination()
 
 
+def retry_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Recover the purchases among the dead letters of the strict-alerts stream."""
+    StrictAlerts(spark, f"{args.tables}/streams/strict-alerts").retry()
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Carry out one of the end-to-end runs on a folder of input tables."""
     _deliver(all_runs()[args.name](spark, args.data_dir), args, args.name)

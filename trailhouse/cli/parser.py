@@ -2,14 +2,26 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from trailhouse.cli import commands
-from trailhouse.periods import Day, Hour, UsageError
+from trailhouse.periods import Day, Hour, UsageError, parse_instant
 from trailhouse.plans import all_runs
 from trailhouse.session import build_session
 from trailhouse.sources.results import FORMAT_OPTIONS
 
+_OPTIONS = {
+    "--raw": {"required": True, "help": "the folder that holds the YYYY/MM/DD/HH drops"},
+    "--tables": {"required": True, "help": "the folder that holds the stored tables"},
+    "--database": {"required": True, "help": "the catalog database to name the tables in"},
+    "--allow": {"type": lambda text: text.split(","), "help": "permitted actions, as a,b,c"},
+    "--results": {"help": "a folder to export the result to; without it, the first rows are shown"},
+    "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "of the export"},
+    "--as-of": {"type": parse_instant, "help": "an ISO time; the default is now"},
+    "day": {"type": Day.parse, "help": "the arrival day, as YYYY-MM-DD"},
+    "first": {"type": Day.parse, "help": "the first arrival day, as YYYY-MM-DD"},
+    "last": {"type": Day.parse, "help": "the last arrival day, included"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -48,40 +60,24 @@ def build_parser() -> argparse.ArgumentParser:
     register.add_argument("--hour", type=Hour.parse, help="only this YYYY/MM/DD/HH and its day")
     hot_load = add(commands.hot_load, "--tables", "--database", "first", "last")
     hot_load.add_argument("--buckets", type=int, default=32, help="for a new table")
+    tier = add(commands.tier, "--database", "--as-of", "first", "last")
+    tier.add_argument("--hot-days", type=int, default=30, help="how long facts stay hot")
     add(commands.summarise, "--tables", "first", "last")
     add(commands.top_actions, "--raw", "day", *output)
     add(commands.daily_clicks, "--tables", "day", *output)
     add(commands.daily_activity, "--tables", "day", *output)
-    engagement = add(commands.engagement, "--tables", *output)
-    engagement.add_argument("--as-of", type=_instant, help="an ISO time; the default is now")
+    add(commands.engagement, "--tables", "--as-of", *output)
     stream = add(commands.stream, "--raw", "--tables", "--allow")
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--once", action="store_true", help="stop when the landed files are done")
     stream.add_argument("--batch-bytes", type=int, help="the most raw bytes in one batch")
+    add(commands.retry_alerts, "--tables")
     run = add(commands.run, *output)
     run.add_argument("name", choices=all_runs(), metavar="name", help="one of: %(choices)s")
     run.add_argument("data_dir", help="the folder of input tables")
     return parser
 
 
-_OPTIONS = {
-    "--raw": {"required": True, "help": "the folder that holds the YYYY/MM/DD/HH drops"},
-    "--tables": {"required": True, "help": "the folder that holds the stored tables"},
-    "--database": {"required": True, "help": "the catalog database to name the tables in"},
-    "--allow": {"type": lambda text: text.split(","), "help": "permitted actions, as a,b,c"},
-    "--results": {"help": "a folder to export the result to; without it, the first rows are shown"},
-    "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "of the export"},
-    "day": {"type": Day.parse, "help": "the arrival day, as YYYY-MM-DD"},
-    "first": {"type": Day.parse, "help": "the first arrival day, as YYYY-MM-DD"},
-    "last": {"type": Day.parse, "help": "the last arrival day, included"},
-}
-
-
-def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
-
-
 def _check(args: argparse.Namespace) -> None:
     """The rules that span several arguments."""
     if args.command is commands.load:

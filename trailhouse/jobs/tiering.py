@@ -17,8 +17,9 @@ from trailhouse.sources.managed import ManagedTable
 class FactTiers:
     """Tiers of the catalog table ``lake_table``, kept in an existing ``database``.
 
-    The view applies one cutoff to both sides, so no fact is in both tiers, or in neither, even if
-    a run stops half-way. Facts without a time are cold. ``as_of`` must carry a time zone.
+    The view applies one cutoff to both sides, so an ageing fact is in exactly one tier even if a
+    run stops half-way. New facts appear once ``advance`` has taken their day in. Facts without a
+    time are cold. ``as_of`` must carry a time zone.
     """
 
     def __init__(
@@ -47,8 +48,11 @@ class FactTiers:
     def advance(self, as_of: datetime, loaded_days: Sequence[Day] = ()) -> None:
         """Move the cutoff forward, and take in the arrival days that the lake has since loaded.
 
-        Only those days, and the ones that hold aged rows, are written.
+        Only those days, and the ones that hold aged rows, are written. The first call fills.
         """
+        if not self._spark.catalog.tableExists(self._view):
+            self.fill(as_of)
+            return
         cutoff = as_of - self._hot_span
         current = self._spark.sql(f"SHOW TBLPROPERTIES {self._view} ('cutoff')").first().value
         if cutoff < datetime.fromisoformat(current):

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from trailhouse.operators.skew import HotKeys, lookup_join
+from trailhouse.operators.skew import HotKeys
 from trailhouse.session import parallelism
 from trailhouse.workspace import materialized
 
@@ -27,8 +27,9 @@ Aggregate = Callable[[Column | str], Column]
 
 @dataclass(frozen=True)
 class KeyWindows:
-    """Window functions over the rows of each key, or over all rows if there are no ``keys``.
+    """Window functions over the rows of each non-null key, as ``per_key`` hands them out.
 
+    ``KeyWindows()`` has no keys, and puts all rows in one sliced order.
     An ``order`` starts with a non-null number or time. Rows of a key that are equal in that column
     share a slice, so callers collapse repeated rows beforehand.
     """
@@ -42,9 +43,9 @@ class KeyWindows:
         """Add ``name``: the aggregate of ``value`` over all of the key's rows."""
         if not self.sliced:
             return rows.withColumn(name, aggregate(value).over(Window.partitionBy(*self.keys)))
-        rows = materialized(rows, "hot_rows")
         totals = rows.groupBy(*self.keys).agg(aggregate(value).alias(name))
-        return lookup_join(rows, totals, self.keys)
+        # There is one total per hot key, and so at most MAX_HOT_KEYS of them.
+        return rows.join(F.broadcast(totals), list(self.keys))
 
     def with_neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``previous`` and ``next``: the ``order`` columns of the key's adjacent rows.

@@ -5,7 +5,7 @@ Both are tuples of zero-padded text. They sort in time order and double as parti
 
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 _HOUR_FOLDER = re.compile(r"[0-9]{4}(/[0-9]{2}){3}")
@@ -84,3 +84,9 @@ def days_between(first: Day, last: Day) -> list[Day]:
     """Every day from ``first`` to ``last``, both included."""
     ordinals = range(first.to_date().toordinal(), last.to_date().toordinal() + 1)
     return [Day.of(date.fromordinal(ordinal)) for ordinal in ordinals]
+
+
+def parse_instant(text: str) -> datetime:
+    """Read an ISO time, which is UTC unless it names an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)

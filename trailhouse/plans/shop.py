@@ -71,8 +71,9 @@ def raw_tree(spark: SparkSession, root: str) -> RawTree:
 
 def landed(raw_lines: DataFrame, root: str) -> RawTree:
     """Land archived lines as files under ``root``, beside any landed before."""
-    land_lines(raw_lines, f"{root}/raw")
-    return raw_tree(raw_lines.sparkSession, root)
+    tree = raw_tree(raw_lines.sparkSession, root)
+    land_lines(raw_lines, tree)
+    return tree
 
 
 def fact_folders(spark: SparkSession, data_dir: str, root: str) -> PartitionedTable:

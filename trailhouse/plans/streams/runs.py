@@ -1,4 +1,4 @@
-"""Runs that replay a table through a streaming job, with one restart, and show what it stored."""
+"""Runs that replay a table through a streaming job, with restarts, and show what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from trailhouse.streaming.visits import LiveVisits
 from trailhouse.workspace import new_folder
 
 
-def _arriving_files(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.of_files(shop.lines(spark, data_dir), new_folder(spark, "replay"))
+def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
+    lines = shop.lines(spark, data_dir).withColumnRenamed("object_key", "source_file")
+    return Replay.of_rows(lines, arrival_hour(), new_folder(spark, "replay"))
 
 
 def _arriving_events(spark: SparkSession, data_dir: str) -> Replay:
@@ -27,7 +28,7 @@ def _arriving_events(spark: SparkSession, data_dir: str) -> Replay:
 def stream_purchase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored alert for every purchase in the arriving raw files."""
     job = PurchaseAlerts(spark, new_folder(spark, "alerts"))
-    _arriving_files(spark, data_dir).run(job.start)
+    _arriving_lines(spark, data_dir).run(job.start)
     return job.read()
 
 
@@ -42,14 +43,14 @@ def stream_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that strict alerting refuses, kept with their reason."""
     job = StrictAlerts(spark, new_folder(spark, "strict_alerts"))
-    _arriving_files(spark, data_dir).run(job.start)
+    _arriving_lines(spark, data_dir).run(job.start)
     return job.dead_letters.read()
 
 
 def retry_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that a lenient retry recovers from the lines that strict alerting refused."""
     job = StrictAlerts(spark, new_folder(spark, "strict_alerts"))
-    _arriving_files(spark, data_dir).run(job.start)
+    _arriving_lines(spark, data_dir).run(job.start)
     job.retry()
     return job.recovered.read().drop("raw")
 
@@ -64,7 +65,7 @@ def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, as continuous ingestion of the raw files leaves it."""
     job = FactIngest(spark, new_folder(spark, "ingest"))
-    _arriving_files(spark, data_dir).run(job.start)
+    Replay.of_drops(shop.lines(spark, data_dir), new_folder(spark, "replay")).run(job.start)
     return shop.flat_facts(job.read(), *ARRIVAL_DAY)
 
 

@@ -25,11 +25,17 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was created elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Unless told otherwise, Spark lists many paths with a task for each.
+    if not spark.conf.get(_LISTING_TASKS, None):
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
     return spark
 
 
@@ -57,7 +63,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of shuffle partitions if one was chosen, else the number of cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """The number of tasks to spread work over: the shuffle partitions, if those were chosen.
+
+    Otherwise it is the number of cores. A cluster may still grow, and gets at least Spark's default.
+    """
+    partitions, cores = int(spark.conf.get(_SHUFFLE_TASKS)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(_SHUFFLE_TASKS, None):
+        return partitions
+    return cores if is_single_machine(spark) else max(cores, partitions)

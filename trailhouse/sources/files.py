@@ -1,6 +1,6 @@
 """Folder listing and small control files, on whichever file system Spark is configured for."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -15,17 +15,10 @@ class Usage(NamedTuple):
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def locate(spark: SparkSession, path: str) -> tuple[str, str, str]:
-    """The scheme, authority and absolute path that Spark takes ``path`` to mean."""
-    file_system, location = _resolve(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -40,6 +33,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def partition_folders(
+    spark: SparkSession, root: str, columns: Sequence[str]
+) -> dict[tuple[str, ...], str]:
+    """The innermost of the nested ``column=value`` folders under ``root``, by their values."""
+    found = {(): root}
+    for column in columns:
+        found = {
+            (*values, name.removeprefix(f"{column}=")): f"{folder}/{name}"
+            for values, folder in found.items()
+            for name in children(spark, folder)
+            if name.startswith(f"{column}=")
+        }
+    return found
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """The number and total size of the files at or under ``path``."""
     file_system, location = _resolve(spark, path)
@@ -74,6 +82,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def merge_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of ``source``, if there is such a folder, to ``target``, which may be new."""
+    if exists(spark, target):
+        for name in children(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif exists(spark, source):
+        make_folder(spark, target.rpartition("/")[0])
+        move(spark, source, target)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder for the length of a block. It is kept if the block fails."""

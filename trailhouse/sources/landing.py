@@ -1,80 +1,35 @@
-"""Restoring archived lines as the files that they were dropped as.
+"""Restoring archived lines to the hour folders that they were dropped in."""
 
-Spark's writers choose their own file names, while alerts and backfills identify a file by its
-object key. The files are therefore written by the tasks themselves, through Arrow's file systems.
-"""
-
-import uuid
-
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.arrival import arrival_columns
+from trailhouse.periods import Hour
+from trailhouse.schemas import ARRIVAL_HOUR
 from trailhouse.sources import files
+from trailhouse.sources.parquet import rebalanced
+from trailhouse.sources.raw_tree import RawTree
 
+# A gzip file is read by a single task, so none should be much longer than an ordinary split.
 LINES_PER_FILE = 250_000
 
-_KEY_LAYOUT = r"^[A-Za-z0-9][\w-]*/[0-9]{4}(/[0-9]{2}){3}/[^/]+\z"
-# Names that every file system stores, and Spark lists, just as they are.
-_PLAIN_NAME = r"^[A-Za-z0-9][\w.-]*\z"
-_PIECE_PREFIX = r"^piece-[0-9]+@"
-
 
-def land_lines(
-    lines: DataFrame,
-    store: str,
-    subfolder: Column | None = None,
-    lines_per_file: int = LINES_PER_FILE,
-) -> None:
-    """Write ``object_key, line_no, line`` rows to ``<store>/[<subfolder>/]<object_key>``.
+def land_lines(lines: DataFrame, tree: RawTree, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Add ``object_key, line_no, line`` rows to the tree, compressed where the key ends in ``.gz``.
 
-    Keys that end in ``.gz`` are compressed. An object with more than ``lines_per_file`` lines is
-    cut into pieces that different tasks write; ``object_key_of`` maps them back to their key.
-    A file appears under its name only once it is complete, so tasks can be retried.
+    Files are cut by size and not by object: an hour's small objects share a file, and a huge one is
+    spread over many. They appear in the tree only once they are complete.
     """
-    scheme, authority, root = files.locate(lines.sparkSession, store)
-    arrow_uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-
-    def write_file(key, piece):
-        file_system, bucket = arrow_fs.FileSystem.from_uri(arrow_uri)
-        target = f"{bucket.rstrip('/')}{root}/{key[0].as_py()}"
-        folder = target.rpartition("/")[0]
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
-        codec = "gzip" if target.endswith(".gz") else None
-        with file_system.open_output_stream(unfinished, compression=codec) as stream:
-            for batch in piece.sort_by("line_no").to_batches(max_chunksize=10_000):
-                stream.write(("\n".join(batch["line"].to_pylist()) + "\n").encode())
-        file_system.move(unfinished, target)
-        return pa.table({"path": [target]})
-
-    path = _file_path(lines_per_file)
-    if subfolder is not None:
-        path = F.concat_ws("/", subfolder, path)
-    pieces = lines.select(path.alias("path"), "line_no", "line").groupBy("path")
-    pieces.applyInArrow(write_file, "path string").write.format("noop").mode("append").save()
-
-
-def _file_path(lines_per_file: int) -> Column:
-    key = F.col("object_key")
-    name = F.substring_index(key, "/", -1)
-    piece = F.floor((F.col("line_no") - 1) / lines_per_file)
-    piece_path = F.format_string(
-        "%s/piece-%d@%s", F.substring_index(key, "/", 5), piece, F.url_encode(name)
-    )
-    return (
-        F.when(~key.rlike(_KEY_LAYOUT), F.raise_error(F.concat(F.lit("not an hourly drop: "), key)))
-        .when((piece <= 0) & name.rlike(_PLAIN_NAME), key)
-        .otherwise(piece_path)
-    )
-
-
-def object_key_of(file_uri: Column) -> Column:
-    """The object key of a raw file, given the URI that Spark reports for it."""
-    tail = F.substring_index(file_uri, "/", -6)
-    path = F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
-    name = F.substring_index(path, "/", -1)
-    whole_name = F.try_url_decode(F.regexp_replace(name, _PIECE_PREFIX, ""))
-    whole_path = F.concat_ws("/", F.substring_index(path, "/", 5), whole_name)
-    return F.when(name.rlike(_PIECE_PREFIX), whole_path).otherwise(path)
+    spark = lines.sparkSession
+    dated = lines.withColumns(arrival_columns("object_key"))
+    is_packed = F.col("object_key").endswith(".gz")
+    with files.staging_folder(spark, f"{tree.root}/_landing") as staging:
+        for codec, part in (("none", dated.where(~is_packed)), ("gzip", dated.where(is_packed))):
+            (
+                rebalanced(part, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])
+                .select("line", *ARRIVAL_HOUR)
+                .write.partitionBy(*ARRIVAL_HOUR)
+                .save(staging, "text", "append", compression=codec, maxRecordsPerFile=lines_per_file)
+            )
+        for hour, folder in files.partition_folders(spark, staging, ARRIVAL_HOUR).items():
+            files.merge_folder(spark, folder, tree.folder(Hour.from_args(hour)))

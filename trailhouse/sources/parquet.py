@@ -10,8 +10,8 @@ from trailhouse.session import overridden
 from trailhouse.sources import files
 from trailhouse.workspace import workspace_root
 
-# Shuffled rows take about twice the space of Parquet, so this aims at files near 256 MB.
-_SHUFFLE_BYTES_PER_FILE = "512m"
+# Facts take about 0.6 times the space in Parquet that they do in a shuffle, so files near 190 MB.
+_SHUFFLE_BYTES_PER_FILE = "320m"
 
 
 def large_files(spark: SparkSession) -> AbstractContextManager[None]:

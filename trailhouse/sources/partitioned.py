@@ -38,15 +38,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, in order."""
-        found: list[Partition] = [()]
-        for column in self.partition_by:
-            found = [
-                (*parent, name.removeprefix(f"{column}="))
-                for parent in found
-                for name in files.children(self.spark, self.folder(parent) if parent else self.path)
-                if name.startswith(f"{column}=")
-            ]
-        return found
+        return list(files.partition_folders(self.spark, self.path, self.partition_by))
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table, or just some partitions without listing the others."""
@@ -79,10 +71,7 @@ class PartitionedTable:
             staged._write(self.sized(rows), "overwrite")
             staged._mark("_READY")
         for partition in staged.partitions():
-            source, target = staged.folder(partition), self.folder(partition)
-            files.make_folder(self.spark, target)
-            for name in files.children(self.spark, source):
-                files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            files.merge_folder(self.spark, staged.folder(partition), self.folder(partition))
 
     def replace(self, rows: DataFrame, covering: Sequence[Partition] = ()) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone.

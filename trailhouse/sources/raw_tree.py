@@ -11,7 +11,6 @@ from trailhouse.functions.arrival import arrival_columns
 from trailhouse.periods import Day, Hour, UsageError
 from trailhouse.schemas import ARRIVAL_HOUR, LISTED_FILES, RAW_LINES
 from trailhouse.sources import files
-from trailhouse.sources.landing import object_key_of
 from trailhouse.sources.literals import no_rows
 
 EARLIEST_HOUR = Hour("0001", "01", "01", "00")
@@ -77,9 +76,11 @@ class RawTree:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    """A ``source_file`` is an object key: the file's path from the name of the tree's root on."""
     file_uri = F.col("_metadata.file_path")
+    escaped_key = F.replace(F.substring_index(file_uri, "/", -6), F.lit("+"), F.lit("%2B"))
     return text.select(
-        object_key_of(file_uri).alias("source_file"),
+        F.url_decode(escaped_key).alias("source_file"),
         F.col("value").alias("line"),
         *(column.alias(name) for name, column in arrival_columns(file_uri).items()),
     )

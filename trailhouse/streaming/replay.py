@@ -1,13 +1,13 @@
 """Playing stored history through a streaming job, to seed its tables or to rehearse a restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailhouse.functions.arrival import arrival_hour
 from trailhouse.operators.ordered import quantile_cuts
 from trailhouse.sources import files
 from trailhouse.sources.landing import land_lines
@@ -16,54 +16,47 @@ from trailhouse.sources.raw_tree import RawTree
 
 @dataclass(frozen=True)
 class Replay:
-    """History cut into deliveries in order of arrival, and the ``stream`` that will receive them."""
+    """History cut into deliveries in order of arrival, and the ``stream`` that receives them.
+
+    A delivery is a few folders, which move from ``<folder>/waiting`` to ``<folder>/arrived``.
+    """
 
     stream: DataFrame
     folder: str
-    deliveries: int
+    deliveries: Sequence[Sequence[str]]
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, arrived: Column, folder: str, deliveries: int = 3) -> "Replay":
-        """Replay a table as a stream with the same columns."""
-        numbered = rows.withColumn("delivery", _delivery(rows, arrived, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        files.make_folder(rows.sparkSession, f"{folder}/arrived")
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        return cls(reader.parquet(f"{folder}/arrived", recursiveFileLookup=True), folder, deliveries)
+    def of_rows(cls, rows: DataFrame, arrived: Column, folder: str, parts: int = 3) -> "Replay":
+        """Replay a table as a stream of Parquet files with the same columns."""
+        cuts = quantile_cuts(rows, arrived, parts)
+        part = sum(((arrived.cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
+        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
+        spark = rows.sparkSession
+        files.make_folder(spark, f"{folder}/arrived")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        deliveries = [[f"part={n}"] for n in range(parts)]
+        return cls(reader.parquet(f"{folder}/arrived"), folder, deliveries)
 
     @classmethod
-    def of_files(cls, lines: DataFrame, folder: str, deliveries: int = 3) -> "Replay":
-        """Replay archived lines as the raw files they were, read by ``RawTree.stream_lines``."""
-        subfolder = F.format_string("delivery=%d", _delivery(lines, arrival_hour(), deliveries))
-        land_lines(lines, f"{folder}/waiting", subfolder)
-        files.make_folder(lines.sparkSession, f"{folder}/arrived")
-        tree = RawTree(lines.sparkSession, f"{folder}/arrived")
-        return cls(tree.stream_lines(), folder, deliveries)
-
-    def run(self, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Feed the jobs one delivery per batch, stopping and restarting them before the last."""
-        *earlier, last = range(self.deliveries)
-        for deliveries in (earlier, [last]):
-            queries = []
-            try:
-                for job in jobs:
-                    queries.append(job(self.stream))
-                for delivery in deliveries:
-                    self.deliver(delivery)
-                    for query in queries:
-                        query.processAllAvailable()
-            finally:
-                for query in queries:
-                    query.stop()
-
-    def deliver(self, delivery: int) -> None:
+    def of_drops(cls, lines: DataFrame, folder: str, parts: int = 3) -> "Replay":
+        """Replay archived lines as plain and gzip files, read by ``RawTree.stream_lines``."""
+        spark = lines.sparkSession
+        waiting, arrived = RawTree(spark, f"{folder}/waiting"), RawTree(spark, f"{folder}/arrived")
+        land_lines(lines, waiting)
+        files.make_folder(spark, arrived.root)
+        hours = [hour.folder for hour in waiting.hours()]
+        cuts = [len(hours) * part // parts for part in range(parts + 1)]
+        return cls(arrived.stream_lines(), folder, [hours[a:b] for a, b in pairwise(cuts)])
+
+    def run(self, *jobs: Callable[..., StreamingQuery]) -> None:
+        """Feed the jobs one delivery per batch. They stop after each, and restart for the next."""
+        for delivery in self.deliveries:
+            self.deliver(delivery)
+            for query in [job(self.stream, availableNow=True) for job in jobs]:
+                query.awaitTermination()
+
+    def deliver(self, delivery: Sequence[str]) -> None:
         """Let the stream see one more delivery."""
-        spark = self.stream.sparkSession
-        waiting = f"{self.folder}/waiting/delivery={delivery}"
-        if files.exists(spark, waiting):
-            files.move(spark, waiting, f"{self.folder}/arrived/{delivery}")
-
-
-def _delivery(rows: DataFrame, arrived: Column, deliveries: int) -> Column:
-    cuts = quantile_cuts(rows, arrived, deliveries)
-    return sum(((arrived.cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
+        for name in delivery:
+            source, target = f"{self.folder}/waiting/{name}", f"{self.folder}/arrived/{name}"
+            files.merge_folder(self.stream.sparkSession, source, target)

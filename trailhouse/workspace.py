@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailhouse.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def workspace_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="trailhouse-")
     if context.getCheckpointDir() is None:
