@@ -59,12 +59,14 @@ _USERS = [None, "", " ", "10", "2", "007", "Ana", "ana", "ana ", "ｚ", "\U0001f
 _USERS += ["null", "\U0001f600" * 64, "x" * 64 + " ", *(f"u{n}" for n in range(25))]
 _SESSIONS = [None, "", "S1", *(f"s{n}" for n in range(70))]
 _ACTIONS = ["view"] * 9 + ["click", "add_to_cart", "checkout", "purchase"] * 3
-_ACTIONS += [None, "", "Purchase", " VIEW ", "view\t", "clicK", "a>b", "search"]
+_ACTIONS += [None, "", "Purchase", " VIEW ", "view\t", "clicK", "a>b"]
+_ACTIONS += ["search"] * 4 + ["error"] * 2
 _URLS = [None, "", "?q=1", "/", "/?a#b", "/#x?y", "/P/1", "/ｚ", "/\U0001f600", "/" + "l" * 2048]
 _URLS += [f"/p/{n}" for n in range(14)]
 _AGENTS = [None, "", "/1", "Solo", "Alpha/1", "Alpha/2", "Beta/1 (x/y)", "Long/" + "g" * 1020]
 _IPS = [None, "", "192.0.2.1", "192.0.2.2", "2001:db8::1", "9" * 65]
-_AMOUNTS = [None, "", "5", "5.5", "5.50", "-3.25", "9999999999.99", "1e3", " 5", "5\n", "1.234", "٥"]
+_AMOUNTS = [None, "", "5", "5.5", "5.50", "-3.25", "9999999999.99"]
+_AMOUNTS += ["1e3", " 5", "5\n", "1.234", "٥"]
 _STEPS = [timedelta(seconds=n) for n in (0, 0, 30, 60, 60, 120, 1800, 1860, 3600, 5400)]
 _DAYS_BACK = (0, 0, 1, 1, 1, 2, 6, 7, 8, 9, 14, 15, 16, 22, 29, 30, 31, 37)
 _LATEST = datetime(2025, 10, 5, 18, tzinfo=UTC)
@@ -181,8 +183,11 @@ def _attributes(draw: random.Random) -> dict | None:
         "Amount": ["1"],
         "category": [None, "", "tools", "Tools"],
         "campaign": [None, "", "ads", "Ads", "mail"],
+        "referrer": [None, "https://a.example/", "https://b.example/"],
+        "query": [None, "", "pan", "Pan", "pot"],
+        "code": [None, "404", "500"],
     }
-    keys = draw.sample(list(choices), draw.randint(0, 4))
+    keys = draw.sample(list(choices), draw.randint(0, len(choices)))
     return None if draw.random() < 0.1 else {key: draw.choice(choices[key]) for key in keys}
 
 
@@ -206,7 +211,7 @@ def _fact(draw: random.Random) -> dict:
         time = draw.choice([None, time.replace(year=1969), time.replace(year=2035)])
     identity = draw.randint(0, 3) if draw.random() < 0.03 else (fields, time)
     click_id = hashlib.sha256(repr(identity).encode()).hexdigest()
-    return {"click_id": click_id, "event_time": time, **fields, "attrs": _attributes(draw), **arrival}
+    return {"click_id": click_id, "event_time": time, "attrs": _attributes(draw)} | fields | arrival
 
 
 def _raw_event(draw: random.Random) -> dict:
@@ -269,15 +274,17 @@ def _notices(draw: random.Random, keys: list[str]) -> list[dict]:
     hour_starts = {
         key: datetime.strptime(key[7:20], "%Y/%m/%d/%H").replace(tzinfo=UTC) for key in keys
     }
-    strays = ["weblog/2025/10/04/03/deep/x.json", "weblog/2025/10/04/99/x.json", "weblog/2025/10/04/03"]
-    strays += ["other/2025/10/04/05/a.json", "x.json", "weblog/2025/10/04/05/gone.json"]
+    strays = ["weblog/2025/10/04/03/deep/x.json", "weblog/2025/10/04/99/x.json"]
+    strays += ["weblog/2025/10/04/03", "other/2025/10/04/05/a.json", "x.json"]
+    strays += ["weblog/2025/10/04/05/gone.json"]
     kinds = [("PutObject", "site-raw")] * 3 + [("CompleteMultipartUpload", "site-raw")]
     kinds += [("PutObject", "site-backup"), ("putobject", "site-raw"), ("DeleteObject", "site-raw")]
     delays = [timedelta(hours=1), timedelta(hours=2), timedelta(hours=2, microseconds=1)]
+    delays += [timedelta(days=2)]
     notices = [
         {
             "notice_id": number,
-            "notice_time": hour_starts.get(key, _LATEST) + draw.choice([*delays, timedelta(days=2)]),
+            "notice_time": hour_starts.get(key, _LATEST) + draw.choice(delays),
             **dict(zip(("event_name", "bucket_name"), draw.choice(kinds))),
             "object_key": key,
         }

@@ -29,7 +29,9 @@ def test_pairs_are_exact_when_long_sessions_are_tiled_and_set_aside(spark, min_s
     draw, pages = random.Random(min_sessions), [f"/{n}" for n in range(30)]
     sessions = [draw.sample(pages, size) for size in (30, 25, 20, 12, 12, 9, 5, 4, 3, 3, 2, 1)]
     views = [
-        {"session_id": f"s{n}", "page_url": page} for n, seen in enumerate(sessions) for page in seen
+        {"session_id": f"s{n}", "page_url": page}
+        for n, seen in enumerate(sessions)
+        for page in seen
     ]
     together = Counter(pair for seen in sessions for pair in combinations(sorted(seen), 2))
     expected = {(*pair, n): 1 for pair, n in together.items() if n >= min_sessions}

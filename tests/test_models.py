@@ -12,10 +12,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
-from tests.samples import bag, events
+from tests.samples import bag, events, facts
+from trailhouse.models.forecast import forecast_hourly_volume
 from trailhouse.models.outliers import flag_unusual_sessions
 from trailhouse.models.propensity import predict_purchases
 from trailhouse.models.returning import predict_returns
+from trailhouse.models.segments import segment_users
 from trailhouse.operators.parsing import with_event_ts
 from trailhouse.plans import shop
 from trailhouse.plans.predictions import runs
@@ -51,10 +53,10 @@ def test_purchase_probabilities_rank_well_and_are_calibrated(spark, large):
 
 
 def test_purchase_probabilities_ignore_what_follows_the_first_minute(spark, typical):
-    facts, week_starts = shop.facts(spark, typical), runs.LAST_WEEK_STARTS
+    stored, week_starts = shop.facts(spark, typical), runs.LAST_WEEK_STARTS
     started = F.min("event_time").over(Window.partitionBy("session_id"))
     is_known = (started < week_starts) | (F.col("event_time") <= started + timedelta(minutes=1))
-    known = facts.withColumn("is_known", is_known).where("is_known")
+    known = stored.withColumn("is_known", is_known).where("is_known")
     blind = predict_purchases(known, week_starts, week_starts + timedelta(days=7))
     assert probabilities(blind) == pytest.approx(
         probabilities(runs.purchase_propensity(spark, typical))
@@ -64,7 +66,8 @@ def test_purchase_probabilities_ignore_what_follows_the_first_minute(spark, typi
 def test_every_recent_user_gets_a_return_probability(spark, data_dir):
     result = runs.user_return_model(spark, data_dir)
     expected = connect(data_dir).sql(
-        """SELECT user_id, bool_or(event_time::DATE BETWEEN '2025-09-27' AND '2025-10-03') AS returned
+        """SELECT user_id,
+                  bool_or(event_time::DATE BETWEEN '2025-09-27' AND '2025-10-03') AS returned
            FROM stored_facts WHERE user_id IS NOT NULL GROUP BY ALL
            HAVING bool_or(event_time::DATE BETWEEN '2025-09-06' AND '2025-09-26')"""
     )
@@ -107,6 +110,13 @@ def test_segments_are_tight(spark, request, size):
     assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
 
 
+@pytest.mark.parametrize("n_views", [(3, 3), (1, 1, 200, 201, 202, 203)])
+def test_up_to_five_distinct_points_get_a_segment_each(spark, n_views):
+    views = [{"user_id": f"u{user}"} for user, n in enumerate(n_views) for _ in range(n)]
+    segments = set(bag(segment_users(facts(spark, *views)), "segment", "n_views"))
+    assert segments == set(enumerate(sorted(set(n_views))))
+
+
 def product_views(data_dir, when):
     query = f"""SELECT user_id, list(page)
                 FROM (SELECT *, regexp_extract(page_url, '^[^?#]*') AS page FROM stored_facts)
@@ -160,11 +170,18 @@ def test_the_forecast_covers_every_action_and_hour(spark, data_dir):
 
 def test_the_forecast_beats_a_flat_line(spark, large):
     start, end = runs.FORECAST_TRAINING
-    time = F.col("event_ts")
-    trained_on = bag(shop.timed_events(spark, large).where((time >= start) & (time < end)), "action")
+    is_training = (F.col("event_ts") >= start) & (F.col("event_ts") < end)
+    trained_on = bag(shop.timed_events(spark, large).where(is_training), "action")
     result = runs.hourly_traffic_forecast(spark, large).toPandas()
     flat = result.action.map(trained_on) / ((end - start) / timedelta(hours=1))
-    assert (result.forecast - result.actual).abs().sum() <= 0.75 * (flat - result.actual).abs().sum()
+    assert sum(abs(result.forecast - result.actual)) <= 0.75 * sum(abs(flat - result.actual))
+
+
+def test_a_flood_in_one_training_hour_leaves_the_forecast_alone(spark):
+    start, end = runs.FORECAST_TRAINING
+    hour = F.lit(start) + F.least("id", F.lit(479)) * timedelta(hours=1)
+    flooded = spark.range(5000).select(F.lit("view").alias("action"), hour.alias("event_ts"))
+    assert bag(forecast_hourly_volume(flooded, ["view"], start, end), "forecast") == {1.0: 168}
 
 
 def test_every_session_is_scored_and_only_unusual_ones_have_a_reason(spark, data_dir):
@@ -186,7 +203,8 @@ def test_declared_crawlers_are_found_by_their_behaviour_alone(spark, large):
 def test_slow_abuse_is_flagged_with_its_reason(spark):
     # Made-up sessions: one tries purchase after purchase, one is used from many addresses.
     ordinary = [{"session_id": f"s{n % 60}", "event_time": str(n * 7)} for n in range(400)]
-    buying = [{"session_id": "buyer", "action": "purchase", "event_time": f"{n}00"} for n in range(9)]
+    purchase = {"session_id": "buyer", "action": "purchase"}
+    buying = [purchase | {"event_time": f"{n}00"} for n in range(9)]
     roaming = [{"session_id": "roamer", "ip": f"192.0.2.{n}"} for n in range(9)]
     scored = flag_unusual_sessions(with_event_ts(events(spark, *ordinary, *buying, *roaming)))
     flagged = bag(scored.where("is_unusual"), "session_id", "reason")

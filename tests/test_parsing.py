@@ -40,9 +40,9 @@ def test_time_texts(spark):
 def test_only_a_single_json_object_is_a_record(spark):
     good = ["{}", ' {"a": 1}\t', '{"a": 1, "a": 2}']
     bad = ["", "null", "[{}]", '{"a": 1', "{} {}", "{},1]", "{'a': 1}", '{"a": NaN}']
-    parsed = parse_lines(lines(spark, *good, *bad))
-    assert set(bag(parsed.where("malformed"), "line")) == set(bad)
-    assert set(bag(parse_lines(lines(spark, *good, *bad), keep_malformed=False), "line")) == set(good)
+    mixed = lines(spark, *good, *bad)
+    assert set(bag(parse_lines(mixed).where("malformed"), "line")) == set(bad)
+    assert set(bag(parse_lines(mixed, keep_malformed=False), "line")) == set(good)
 
 
 def test_other_json_types_are_read_as_their_text(spark):

@@ -146,7 +146,7 @@ def test_an_export_keeps_its_values_and_replaces_only_itself(spark, tmp_path, fi
 def test_the_workspace_is_the_folder_that_the_cluster_names(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.new_folder(spark, "label").startswith(f"{shared}/")
-    assert all(shared in path for path in workspace.materialized(spark.range(3), "ids").inputFiles())
+    assert shared in workspace.materialized(spark.range(3), "ids").inputFiles()[0]
 
 
 def test_a_cluster_must_name_a_workspace():

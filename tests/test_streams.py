@@ -123,7 +123,8 @@ def test_a_dead_letter_holds_up_no_alert_and_is_retried_once(spark, tmp_path):
     job = StrictAlerts(spark, str(tmp_path / "alerts"))
     refused = line(action="purchase", user_id="refused", attributes=None)
     bundled = f"[{line(action='purchase', user_id='bundled')}, {line()}]"
-    drop(tmp_path, "feed/2025/01/04/05/a.json", "not json", refused, bundled, line(action="purchase"))
+    accepted = line(action="purchase")
+    drop(tmp_path, "feed/2025/01/04/05/a.json", "not json", refused, bundled, accepted)
     drain(job.start, RawTree(spark, str(tmp_path / "feed")).stream_lines())
     assert bag(job.alerts.read(), "user_id") == {"u1": 1}
     assert bag(job.dead_letters.read(), "reason") == {"malformed": 2, "bad_attributes": 1}

@@ -88,8 +88,8 @@ def test_a_compaction_that_stopped_with_a_day_half_replaced_is_completed(spark,
 def test_hot_facts_are_rejected_rather_than_shortened(spark, database, tmp_path):
     hot = HotTables(spark, database, buckets=2)
     too_wide = {"user_id": "x" * 64 + " ", "page_url": "/" * 2049}
-    rows = facts(spark, {"user_id": "\U0001f600" * 64, "attrs": {"a": "1"}}, too_wide, {"day": "09"})
-    hot.load_facts(rows, THIRD, FIFTH)
+    just_fits = {"user_id": "\U0001f600" * 64, "attrs": {"a": "1"}}
+    hot.load_facts(facts(spark, just_fits, too_wide, {"day": "09"}), THIRD, FIFTH)
     assert bag(hot.facts.read(), "click_id", "typeof(attrs)") == {("id0", "variant"): 1}
     [rejected] = records(hot.rejected_facts.read())
     assert rejected["too_wide"] == list(too_wide) and rejected["user_id"] == too_wide["user_id"]
@@ -102,7 +102,8 @@ def test_a_hot_reload_replaces_its_range_and_nothing_else(spark, database):
     hot = HotTables(spark, database, buckets=2)
     hot.load_facts(facts(spark, {"day": "03"}, {"day": "04"}, {"day": "05"}), THIRD, FIFTH)
     hot.load_facts(facts(spark, {"day": "05"}, {"day": "05"}), FOURTH, FIFTH)
-    assert bag(hot.facts.read(), "day") == bag(hot.facts.read_by_file(), "day") == {"03": 1, "05": 2}
+    for stored in (hot.facts.read(), hot.facts.read_by_file()):
+        assert bag(stored, "day") == {"03": 1, "05": 2}
 
 
 def test_a_reload_replaces_the_hot_users_and_their_rejects(spark, database):
@@ -138,7 +139,8 @@ def test_clustered_facts_are_in_time_order_and_group_without_a_shuffle(
 
 def test_advancing_the_tiers_ages_rows_out_and_takes_new_days_in(spark, database, tmp_path):
     lake, name = fact_table(spark, str(tmp_path)), f"{database}.lake"
-    lake.append(facts(spark, {"day": "03", "event_time": utc("2025-01-03")}, {}, {"event_time": None}))
+    oldest = {"day": "03", "event_time": utc("2025-01-03")}
+    lake.append(facts(spark, oldest, {}, {"event_time": None}))
     register_table(lake, name)
     tiers = FactTiers(spark, name, database, hot_span=timedelta(days=1))
     tiers.fill(utc("2025-01-04"))

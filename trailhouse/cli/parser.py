@@ -1,4 +1,4 @@
-"""The command line's arguments. They are checked before Spark starts; bad ones exit with status 2."""
+"""The command's arguments. They are checked before Spark starts; bad ones exit with status 2."""
 
 import argparse
 from collections.abc import Callable, Sequence

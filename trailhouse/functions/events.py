@@ -57,6 +57,11 @@ def is_action(action: str) -> Column:
     return F.col("action") == action
 
 
+def time_of_action(action: str) -> Column:
+    """The row's event time if it has this action, else null."""
+    return F.when(is_action(action), F.col("event_time"))
+
+
 def count_action(action: str) -> Column:
     """Aggregate: the number of rows with this action."""
     return F.count_if(is_action(action))

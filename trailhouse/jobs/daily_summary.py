@@ -48,8 +48,9 @@ class DailySummary:
         with cached(fresh):
             changes = fresh.unionByName(stored.where(is_replaced))
             # As text, since a wrong clock can give a year that Python's dates do not have.
-            touched = [day for (day,) in changes.selectExpr("string(event_day)").distinct().collect()]
-            is_touched = F.col("event_day").isin([F.lit(day).cast("date") for day in touched if day])
+            texts = changes.select(F.col("event_day").cast("string")).distinct()
+            touched = [row.event_day for row in texts.collect()]
+            is_touched = F.col("event_day").isin([F.to_date(F.lit(day)) for day in touched if day])
             if None in touched:
                 is_touched |= F.isnull("event_day")
             current = fresh.unionByName(stored.where(~is_replaced & is_touched))

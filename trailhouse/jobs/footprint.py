@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailhouse.functions.aggregates import sum_where
 from trailhouse.schemas import ARRIVAL_DAY
 from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import RawTree
@@ -20,7 +21,8 @@ def daily_footprint(tree: RawTree, tables: Mapping[str, PartitionedTable]) -> Da
     for name, table in tables.items():
         listed = table.file_sizes().withColumn("dataset", F.lit(name))
         sizes = sizes.unionByName(listed, allowMissingColumns=True)
-    raw_bytes = F.expr("max(if(dataset = 'raw', n_bytes, NULL)) OVER (PARTITION BY year, month, day)")
+    same_day = Window.partitionBy(*ARRIVAL_DAY)
+    raw_bytes = sum_where("n_bytes", F.col("dataset") == "raw").over(same_day)
     return (
         sizes.groupBy(*ARRIVAL_DAY, "dataset")
         .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))

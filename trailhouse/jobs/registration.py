@@ -31,7 +31,7 @@ class Registrar:
             catalog.declare_table(table, name)
 
     def register(self, hour: Hour) -> None:
-        """Register the folders of one hour and its day, if they exist, without listing any others."""
+        """Register the folders of one hour and its day, if they exist, without listing others."""
         if self._tree.has_landed(hour):
             catalog.register_hours(self._tree, self._raw_database, [hour])
         for name, table in self._tables.items():

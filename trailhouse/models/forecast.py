@@ -20,7 +20,8 @@ def forecast_hourly_volume(
 
     The forecast is the action's mean count in training, times one factor for the hour of the day
     and one for the day of the week. All actions share the factors, which steadies the rare ones.
-    After the first aggregate, only one row per action and hour is left to work on.
+    Training counts are held to their 99th percentile, so that a flood of resent events teaches
+    nothing. After the first aggregate, only one row per action and hour is left to work on.
     """
     end = train_until + horizon
     counts = (
@@ -35,18 +36,20 @@ def forecast_hourly_volume(
     )
     hours = each_hour(spans, "event_hour").join(counts, ["action", "event_hour"], "left").fillna(0)
 
-    hour = F.col("event_hour")
-    observed = F.when(hour < train_until, F.col("actual"))
-    expected = F.when(hour < train_until, F.col("level"))
+    hour, of_action = F.col("event_hour"), Window.partitionBy("action")
+    is_training = hour < train_until
+    ceiling = F.percentile(F.when(is_training, F.col("actual")), 0.99).over(of_action)
+    expected = F.when(is_training, F.col("level"))
 
     def factor(season: Column) -> Column:
         alike = Window.partitionBy(season)
-        ratio = F.try_divide(F.sum(observed).over(alike), F.sum(expected).over(alike))
+        ratio = F.try_divide(F.sum("observed").over(alike), F.sum(expected).over(alike))
         return F.coalesce(ratio, F.lit(1))
 
     return (
-        hours.withColumn("level", F.avg(observed).over(Window.partitionBy("action")))
+        hours.withColumn("observed", F.when(is_training, F.least("actual", ceiling)))
+        .withColumn("level", F.avg("observed").over(of_action))
         .withColumn("forecast", F.col("level") * factor(F.hour(hour)) * factor(F.dayofweek(hour)))
-        .where(hour >= train_until)
-        .drop("level")
+        .where(~is_training)
+        .drop("observed", "level")
     )

@@ -9,10 +9,14 @@ from trailhouse.functions.events import attribute, count_action, is_action, page
 from trailhouse.functions.times import seconds_between
 from trailhouse.models.logistic import fit_probability
 from trailhouse.operators.ordered import KeyWindows, per_key
-from trailhouse.workspace import checkpointed
+from trailhouse.operators.skew import lookup_join
+from trailhouse.workspace import materialized
 
 _TELLING_ACTIONS = ("view", "click", "search", "add_to_cart", "checkout", "signup", "error")
 
+# A campaign is taken to be average until it has had about this many purchases.
+_PRIOR_PURCHASES = 10
+
 
 def predict_purchases(
     facts: DataFrame,
@@ -31,7 +35,7 @@ def predict_purchases(
         "event_time",
         "action",
         page().contains(product_marker).alias("on_product"),
-        attribute("campaign").isNotNull().alias("from_campaign"),
+        attribute("campaign").alias("campaign"),
     )
     is_early = F.col("event_time") <= F.col("started") + decide_after
     features = _opening_features(is_early)
@@ -44,22 +48,33 @@ def predict_purchases(
             .agg(
                 (count_action("purchase") > 0).alias("purchased"),
                 F.count_if(is_action("purchase") & is_early).alias("n_early_purchases"),
+                F.coalesce(F.min(F.when(is_early, F.col("campaign"))), F.lit("")).alias("campaign"),
                 *(F.log1p(value).alias(name) for name, value in features.items()),
             )
             .where("n_early_purchases = 0")
         )
 
-    sessions = checkpointed(per_key(rows, ["session_id"], describe))
+    sessions = materialized(per_key(rows, ["session_id"], describe), "sessions")
     is_training = F.col("started") < train_until
-    probability = fit_probability(sessions.where(is_training), list(features), "purchased")
+    lifts = materialized(_campaign_lifts(sessions.where(is_training)), "campaigns")
+    sessions = lookup_join(sessions, lifts, ["campaign"], "left").fillna({"lift": 0.0})
+    probability = fit_probability(sessions.where(is_training), [*features, "lift"], "purchased")
     scored = sessions.where(~is_training)
     return scored.select("session_id", "purchased", probability.alias("probability"))
 
 
 def _opening_features(is_early: Column) -> dict[str, Column]:
     counted = {action: is_action(action) for action in _TELLING_ACTIONS}
-    counted |= {flag: F.col(flag) for flag in ("on_product", "from_campaign")}
+    counted["on_product"] = F.col("on_product")
     return {
         **{f"n_{name}": F.count_if(is_early & applies) for name, applies in counted.items()},
         "active_seconds": F.max(F.when(is_early, seconds_between("started", "event_time"))),
     }
+
+
+def _campaign_lifts(training: DataFrame) -> DataFrame:
+    """Per campaign, the logarithm of how much more often than on average its sessions buy."""
+    rate = training.agg(F.avg(F.col("purchased").cast("int"))).first()[0] or 0.0
+    observed, expected = F.count_if("purchased"), F.count("*") * rate
+    lift = F.log((observed + _PRIOR_PURCHASES) / (expected + _PRIOR_PURCHASES))
+    return training.groupBy("campaign").agg(lift.alias("lift"))

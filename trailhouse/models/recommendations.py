@@ -2,7 +2,7 @@
 
 Two pages are related if users view one right after the other, which takes one link per view rather
 than every pair in a history. The model is each page's nearest neighbours, plus overall popularity.
-While suggestions are scored, a page goes by its ``rank`` in popularity, which is shorter than a URL.
+In scoring, a page goes by its ``rank`` in popularity, which is far shorter than its URL.
 """
 
 from datetime import datetime
@@ -82,7 +82,8 @@ def _popularity(seen: DataFrame) -> DataFrame:
     # Most pages tie at a handful of viewers. A fraction from the hash lets such ties be sliced.
     standing = F.col("count") + F.pmod(F.hash("page"), F.lit(2**20)) / 2**20
     pages = seen.groupBy("page").count().withColumn("standing", standing)
-    ranked = KeyWindows().with_running(pages, ["standing", "page"], "rank", F.lit(1), descending=True)
+    order = ["standing", "page"]
+    ranked = KeyWindows().with_running(pages, order, "rank", F.lit(1), descending=True)
     return ranked.select("page", "rank", (F.col("count") / seen.count()).alias("share"))
 
 

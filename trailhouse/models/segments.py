@@ -27,10 +27,10 @@ def segment_users(facts: DataFrame, segments: int = 5, starts: int = 3) -> DataF
             F.count_distinct("session_id").alias("n_sessions"),
         )
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
     points = checkpointed(users.groupBy(*_COUNTS).count().withColumn("features", point))
+    if points.count() < 2:
+        return users.withColumn("segment", F.lit(0))
     model = min((_fit(points, segments, seed) for seed in range(starts)), key=_badness)
 
     activity = [center.sum() for center in model.clusterCenters()]
@@ -41,7 +41,11 @@ def segment_users(facts: DataFrame, segments: int = 5, starts: int = 3) -> DataF
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, weightCol="count", seed=seed, maxIter=40, tol=0.01).fit(points)
+    # Among very few points k-means|| can come up short of centres, which a random start cannot.
+    start = "k-means||" if seed else "random"
+    return KMeans(
+        k=segments, weightCol="count", initMode=start, seed=seed, maxIter=40, tol=0.005
+    ).fit(points)
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:

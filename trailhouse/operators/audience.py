@@ -25,7 +25,8 @@ def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
         .distinct()
     )
     own_days = Window.partitionBy("user_id").orderBy("active_day")
-    reach = F.least(F.datediff(F.lead("active_day").over(own_days), "active_day"), F.lit(max(spans)))
+    until_next = F.datediff(F.lead("active_day").over(own_days), "active_day")
+    reach = F.least(until_next, F.lit(max(spans)))
     is_new = F.lag("active_day").over(own_days).isNull()
     age = F.col("age")
     return (

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.aggregates import least_at_peak, sum_where
+from trailhouse.functions.arrival import arrived_among
+from trailhouse.operators.calendars import arrival_days
 from trailhouse.schemas import ARRIVAL_DAY
 
 
@@ -50,3 +52,25 @@ def attribute_usage(facts: DataFrame) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
         least_at_peak("value", "n").alias("top_value"),
     )
+
+
+def overwrite_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What replacing the arrival days of ``incoming`` facts would do to the stored ones.
+
+    Rows are matched by ``click_id``, copy for copy. ``n_lost`` above zero means that the backlog
+    lacks facts of that day, as when it holds only some of the day's hours.
+    """
+    key = [*ARRIVAL_DAY, "click_id"]
+    covered = stored.where(arrived_among(arrival_days(incoming)))
+    copies = (
+        covered.select(*key, F.lit(True).alias("is_stored"))
+        .union(incoming.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(F.count_if("is_stored").alias("old"), F.count_if(~F.col("is_stored")).alias("new"))
+    )
+    kept = F.least("old", "new")
+    return copies.groupBy(*ARRIVAL_DAY).agg(
+        F.sum(kept).alias("n_kept"),
+        F.sum(F.col("new") - kept).alias("n_added"),
+        F.sum(F.col("old") - kept).alias("n_lost"),
+    )

@@ -5,7 +5,7 @@ exact measures prevent that:
 
 * A pair with ``m`` common sessions has one that is not among the ``m - 1`` longest sessions of
   either page (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Each page therefore sets
-  its longest sessions aside. They propose no pairs, and are only looked up for pairs found elsewhere.
+  its longest sessions aside. They propose no pairs, and are only looked up for those of others.
 * What remains of a session is counted in tiles of bounded size, which spread over all tasks.
 """
 

@@ -53,7 +53,7 @@ def page_rank(
         for _ in range(iterations):
             passed = (F.col("received") + even_share) * F.col("share")
             arrivals = nodes.union(with_links(received).select("target", passed))
-            received = checkpointed(arrivals.groupBy("source").agg(F.sum("received").alias("received")))
+            received = checkpointed(arrivals.groupBy("source").sum("received").toDF(*nodes.columns))
             even_share = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
     return received.select("source", F.col("received") + even_share).toDF("node", "score")
 

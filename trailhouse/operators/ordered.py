@@ -148,10 +148,9 @@ def as_of_join(
     null if there is no such mark. Repeated rows come back once. No pairs are formed: both sides
     pass through one sorted sweep.
     """
-    payload = [column for column in marks.columns if column not in (*keys, time)]
+    mark = F.struct(time, *marks.drop(*keys, time).columns).alias(name)
     both = rows.withColumn("_asks", F.lit(True)).unionByName(
-        marks.select(*keys, time, F.struct(time, *payload).alias(name), F.lit(False).alias("_asks")),
-        allowMissingColumns=True,
+        marks.select(*keys, time, mark, F.lit(False).alias("_asks")), allowMissingColumns=True
     )
 
     def sweep(part: DataFrame, windows: KeyWindows) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.events import is_action, page, present
+from trailhouse.functions.events import is_action, page, present, time_of_action
 from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.ranking import top_per_group
 from trailhouse.operators.skew import lookup_join
@@ -95,7 +95,7 @@ def purchase_paths(facts: DataFrame, length: int = 5) -> DataFrame:
     rows = facts.where(present("session_id", *order)).select("session_id", *order)
 
     def paths(part: DataFrame, windows: KeyWindows) -> DataFrame:
-        purchase_time = F.when(is_action("purchase"), F.col("event_time"))
+        purchase_time = time_of_action("purchase")
         # The purchase stays as the last run, so that a session with nothing before it has a row.
         leading_up = (
             windows.with_total(part, "purchased_at", purchase_time, F.min)

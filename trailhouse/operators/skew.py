@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,44 +15,53 @@ SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 4096
 
 SALT = "_salt"
+_SALTS_WHEN_JUST_HOT = 10
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of the ``keys`` columns, by their hashes. False if there are none.
+    """The heaviest values of the ``keys`` columns. False if there are none.
 
-    Whether a key is taken as hot changes only how work is divided, never a result.
+    ``salts`` maps the hash of each to the number of parts that its rows should be cut into. That a
+    key is taken as hot changes only how work is divided, never a result.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Read just the key columns, and count a sample of them."""
-        sample = rows.sample(SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
-        heavy = counts.where(F.col("n") >= HOT_FROM_ROWS * SAMPLE_FRACTION).orderBy(F.desc("n"))
-        return cls(keys, [row.hash for row in heavy.head(MAX_HOT_KEYS)])
+        heat = F.count("*") / (HOT_FROM_ROWS * SAMPLE_FRACTION)
+        wanted = F.ceil(F.col("heat") * _SALTS_WHEN_JUST_HOT)
+        hottest = (
+            rows.sample(SAMPLE_FRACTION, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("hash"))
+            .agg(heat.alias("heat"))
+            .where("heat >= 1")
+            .withColumn("salts", F.least(wanted, F.lit(parallelism(rows.sparkSession))))
+            .orderBy(F.desc("heat"))
+        )
+        return cls(keys, {row.hash: row.salts for row in hottest.head(MAX_HOT_KEYS)})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hashes)) if self else F.lit(False)
+        return F.xxhash64(*self.keys).isin(list(self.salts)) if self else F.lit(False)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a ``SALT`` column that deals the rows of each hot key over all tasks.
+        """Add a ``SALT`` column that deals the rows of each hot key over many tasks.
 
-        A row's salt is the number of its input split. Unlike a hash of the row, that parts
+        A row's salt comes from the number of its input split. Unlike a hash of the row, that parts
         identical copies; unlike a random number, it is the same when a task is retried.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._salts(rows))
+        return rows.withColumn(SALT, F.spark_partition_id() % self._n_salts)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for every ``SALT`` that ``scatter`` may give."""
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(lookup) - 1)))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
@@ -60,8 +70,11 @@ class HotKeys:
         on = [*self.keys, *also_on, SALT]
         return self.scatter(rows).join(self.replicate(lookup), on, how).drop(SALT)
 
-    def _salts(self, rows: DataFrame) -> Column:
-        return F.when(self.is_hot, parallelism(rows.sparkSession)).otherwise(1)
+    @cached_property
+    def _n_salts(self) -> Column:
+        entries = ", ".join(f"{key_hash}L, {n}" for key_hash, n in self.salts.items())
+        by_hash = F.expr(f"CAST(map({entries}) AS map<bigint, int>)")
+        return F.when(self.is_hot, by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def salted_join(

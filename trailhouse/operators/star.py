@@ -77,7 +77,7 @@ def to_current_users(daily_users: DataFrame) -> DataFrame:
 
 def facts_with_daily_users(facts: DataFrame, daily_users: DataFrame) -> DataFrame:
     """Each fact with the user row of its own arrival day; the null user matches the null user."""
-    user_key = F.array("user_id")
+    user_key = F.coalesce(F.concat(F.lit("="), "user_id"), F.lit("null"))
     users = daily_users.withColumn("user_key", user_key).drop("user_id")
     keyed_facts = facts.withColumn("user_key", user_key)
     return salted_join(keyed_facts, users, ["user_key", *ARRIVAL_DAY], "left").drop("user_key")

@@ -1,7 +1,7 @@
 """End-to-end runs over a folder of input tables, in one package per topic.
 
-Every public function of a ``runs`` module takes ``(spark, data_dir)`` and returns a DataFrame. A run
-that stores tables does so in a new folder of the shared workspace, and returns what it reads back.
+Every public function of a ``runs`` module takes ``(spark, data_dir)`` and returns a DataFrame.
+A run that stores tables does so in a new folder of the workspace, and returns what it reads back.
 """
 
 import importlib

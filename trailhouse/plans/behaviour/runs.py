@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.operators import audience, cooccurrence, pages, sessions, visits
+from trailhouse.operators import audience, cooccurrence, outcomes, pages, sessions, visits
 from trailhouse.plans import shop
 
 
@@ -36,6 +36,16 @@ def paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.purchase_paths(shop.facts(spark, data_dir))
 
 
+def search_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches that make visitors leave, reword or buy, to find what the site lacks."""
+    return outcomes.search_outcomes(shop.facts(spark, data_dir))
+
+
+def error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions and carts that each kind of error hits, and how many still end in a purchase."""
+    return outcomes.error_outcomes(shop.facts(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from page to page, with each page's next-page probabilities."""
     return pages.transitions(shop.facts(spark, data_dir))

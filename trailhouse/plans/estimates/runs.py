@@ -11,7 +11,7 @@ from trailhouse.workspace import new_folder
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day, and estimate 1, 7 and 30 days' users from the sketches alone."""
+    """Store a small sketch per day, and estimate 1, 7 and 30 days' users from those alone."""
     daily = user_sketch_table(spark, new_folder(spark, "sketches"))
     daily.replace(sketches.daily_user_sketches(shop.facts(spark, data_dir)))
     return sketches.estimate_rolling_users(daily.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators import monitoring, notices, requests
+from trailhouse.operators import dedup, monitoring, notices, requests
 from trailhouse.plans import shop
 from trailhouse.sources.results import export_report
 from trailhouse.workspace import new_folder
@@ -35,6 +35,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lateness(shop.timed_events(spark, data_dir))
 
 
+def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an event its copies arrive, and so how far back deduplication must look."""
+    return dedup.resend_delays(shop.timed_events(spark, data_dir))
+
+
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile file notifications with landed files, hour by hour."""
     return notices.hourly_completeness(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.operators import revenue
+from trailhouse.operators import outcomes, revenue
 from trailhouse.plans import shop
 
 
@@ -16,6 +16,11 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.attribute_to_campaigns(shop.facts(spark, data_dir))
 
 
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounces, conversion and revenue by the campaign and referrer that brought them."""
+    return outcomes.campaign_outcomes(shop.facts(spark, data_dir))
+
+
 def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and revenue."""
     return revenue.score_buyers(shop.facts(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.arrival import arrival_hour
 from trailhouse.plans import shop
-from trailhouse.schemas import ARRIVAL_DAY
+from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, EVENT_FIELDS
 from trailhouse.streaming.alerts import AlertFanout, EnrichedAlerts, PurchaseAlerts, StrictAlerts
 from trailhouse.streaming.conversions import ClickConversions
 from trailhouse.streaming.ingest import CheckedIngest, FactIngest
@@ -21,8 +21,10 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.of_rows(lines, arrival_hour(), new_folder(spark, "replay"))
 
 
-def _arriving_events(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.of_rows(shop.events(spark, data_dir), arrival_hour(), new_folder(spark, "replay"))
+def _arriving_events(spark: SparkSession, data_dir: str, *needed: str) -> Replay:
+    """The raw events with their arrival hour and the ``needed`` fields, or else all of them."""
+    events = shop.events(spark, data_dir).select(*(needed or EVENT_FIELDS), *ARRIVAL_HOUR)
+    return Replay.of_rows(events, arrival_hour(), new_folder(spark, "replay"))
 
 
 def stream_purchase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def stream_dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, purchases and revenue over one-hour windows that advance every 15 minutes."""
     job = SlidingMetrics(spark, new_folder(spark, "metrics"))
-    _arriving_events(spark, data_dir).run(job.start)
+    _arriving_events(spark, data_dir, "event_time", "action", "attributes").run(job.start)
     return job.table.read()
 
 
@@ -94,14 +96,14 @@ def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, kept up to date from out-of-order events."""
     job = LiveUsers(spark, new_folder(spark, "users"))
-    _arriving_events(spark, data_dir).run(job.start)
+    _arriving_events(spark, data_dir, "event_time", "user_id", "user_agent", "ip").run(job.start)
     return job.table.read()
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which late events have extended or joined."""
     job = LiveVisits(spark, new_folder(spark, "visits"))
-    _arriving_events(spark, data_dir).run(job.start)
+    _arriving_events(spark, data_dir, "event_time", "user_id", "action").run(job.start)
     return job.table.read()
 
 

@@ -70,7 +70,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks to spread work over: the shuffle partitions, if those were chosen.
 
-    Otherwise it is the number of cores. A cluster may still grow, and gets at least Spark's default.
+    Otherwise it is the number of cores. A cluster may yet grow, and gets at least Spark's default.
     """
     partitions, cores = int(spark.conf.get(_SHUFFLE_TASKS)), spark.sparkContext.defaultParallelism
     if spark.conf.get(_SHUFFLE_TASKS, None):

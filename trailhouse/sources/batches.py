@@ -36,7 +36,7 @@ class BatchTable:
         return sorted(self.newest_first())
 
     def newest_first(self, before: int | None = None) -> Iterator[int]:
-        """The complete batches numbered below ``before``. Each is checked only when it is reached."""
+        """The complete batches numbered below ``before``. Each is checked only when reached."""
         names = files.children(self.spark, self.path)
         numbers = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
         return (n for n in numbers if (before is None or n < before) and self._is_complete(n))

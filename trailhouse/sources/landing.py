@@ -29,7 +29,8 @@ def land_lines(lines: DataFrame, tree: RawTree, lines_per_file: int = LINES_PER_
                 rebalanced(part, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])
                 .select("line", *ARRIVAL_HOUR)
                 .write.partitionBy(*ARRIVAL_HOUR)
-                .save(staging, "text", "append", compression=codec, maxRecordsPerFile=lines_per_file)
+                .options(compression=codec, maxRecordsPerFile=lines_per_file)
+                .save(staging, "text", "append")
             )
         for hour, folder in files.partition_folders(spark, staging, ARRIVAL_HOUR).items():
             files.merge_folder(spark, folder, tree.folder(Hour.from_args(hour)))

@@ -47,7 +47,8 @@ class ClickConversions:
         time = F.col("event_time")
         dates_in_reach = F.sequence(F.to_date(time - self._span), F.to_date(time + self._span))
         with cached(steps.where(time.isNotNull()).groupBy(*steps.columns).count()) as new:
-            old = self._steps.days_of(new.select(F.explode(dates_in_reach).alias("event_time")), batch)
+            in_reach = new.select(F.explode(dates_in_reach).alias("event_time"))
+            old = self._steps.days_of(in_reach, before=batch)
             known = new.withColumn("is_new", F.lit(True)).unionByName(
                 old.withColumn("is_new", F.lit(False))
             )

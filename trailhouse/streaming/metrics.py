@@ -52,8 +52,8 @@ class FinalHourlyCounts:
     """Publishes each event hour's counts once, after a bounded wait, and sets stragglers aside.
 
     Events must come in order of arrival hour. Each is routed by comparing its own two hours: it is
-    ``late`` if it arrived more than ``wait_hours`` after its event hour, ``ahead`` if before it, and
-    otherwise accepted. Only accepted events drive the watermark. A wrong clock therefore cannot
+    ``late`` if it arrived more than ``wait_hours`` after its event hour, ``ahead`` if before it,
+    and otherwise accepted. Only accepted events drive the watermark. A wrong clock therefore cannot
     move it, and no accepted event falls behind it. Run both ``start_`` methods on the same stream.
     """
 
