@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import bag, events, facts, line, records, utc
+from trailhouse.functions.arrival import arrived_among, arrived_between
 from trailhouse.functions.events import amount, browser, page
+from trailhouse.operators.calendars import arrival_days
 from trailhouse.operators.parsing import parse_lines, time_readings, with_event_ts
 from trailhouse.operators.quality import check_lines
 from trailhouse.operators.star import to_daily_users, to_facts
@@ -106,6 +108,10 @@ def test_impossible_hours_are_usage_errors(text):
         Hour.parse(text)
 
 
-def test_a_range_of_days_crosses_the_year():
+def test_a_range_of_days_crosses_the_year(spark):
     days = days_between(Day.parse("2024-12-31"), Day.parse("2025-01-01"))
     assert days == [("2024", "12", "31"), ("2025", "01", "01")]
+    two_years = days_between(Day.parse("2024-01-01"), Day.parse("2025-12-31"))
+    rows = facts(spark, *(day._asdict() for day in two_years))
+    for wanted in (arrived_between(*days), arrived_among(days)):
+        assert arrival_days(rows.where(wanted)) == days

@@ -1,6 +1,10 @@
-"""Expressions over the arrival columns and over the object keys that they come from."""
+"""Expressions over the arrival columns and over the object keys that they come from.
+
+The filters are plain comparisons, by which both catalogs and Parquet statistics can skip data.
+"""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from trailhouse.schemas import ARRIVAL_DAY
 
 
 def arrival_date() -> Column:
-    """The arrival day as a date. It uses only partition columns, so filters on it prune."""
+    """The arrival day as a date."""
     return F.make_date(*ARRIVAL_DAY)
 
 
@@ -20,18 +24,29 @@ def arrival_hour() -> Column:
 
 
 def arrived_on(day: Day) -> Column:
-    """Whether a row landed on ``day``, as equalities that any catalog can prune by."""
+    """Whether a row landed on ``day``."""
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
 
 
 def arrived_among(days: Sequence[Day]) -> Column:
     """Whether a row landed on one of ``days``."""
-    return arrival_date().isin([day.to_date() for day in days])
+    landed = F.lit(False)
+    for (year, month), of_month in groupby(sorted(days), lambda day: day[:2]):
+        in_month = (F.col("year") == year) & (F.col("month") == month)
+        landed |= in_month & F.col("day").isin([day.day for day in of_month])
+    return landed
+
+
+def arrived_before(day: Day) -> Column:
+    """Whether a row landed before ``day``."""
+    year, month = F.col("year"), F.col("month")
+    earlier_in_year = (month < day.month) | ((month == day.month) & (F.col("day") < day.day))
+    return (year < day.year) | ((year == day.year) & earlier_in_year)
 
 
 def arrived_between(first: Day, last: Day) -> Column:
     """Whether a row landed from ``first`` to ``last``, both included."""
-    return arrival_date().between(first.to_date(), last.to_date())
+    return ~arrived_before(first) & (arrived_before(last) | arrived_on(last))
 
 
 def arrival_columns(path: Column | str) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from trailhouse.functions.arrival import arrival_date
+from trailhouse.functions.arrival import arrival_date, arrived_among
 from trailhouse.periods import Day
 from trailhouse.schemas import TEXT, columns
 from trailhouse.sources.partitioned import PartitionedTable
@@ -38,7 +38,7 @@ class DailySummary:
         """
         dates = [day.to_date() for day in days]
         fresh = (
-            facts.where(arrival_date().isin(dates))
+            facts.where(arrived_among(days))
             .withColumns({"arrival_day": arrival_date(), "event_day": F.to_date("event_time")})
             .groupBy("arrival_day", "event_day", "action", "user_id")
             .agg(F.count("*").alias("n_events"))

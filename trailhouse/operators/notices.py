@@ -1,6 +1,8 @@
 """The object store's notifications, and how they line up with the files that really landed."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from trailhouse.workspace import checkpointed
 # The notifications that mean a file is complete: a single upload, or the end of a chunked one.
 FILE_CREATED = ("PutObject", "CompleteMultipartUpload")
 
+_MAX_KEY_RANGES = 16
+
 
 def announcements(notices: DataFrame, bucket: str) -> DataFrame:
     """The notices that announce a finished file in ``bucket``."""
@@ -31,6 +35,20 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return files.withColumns(arrival_columns("object_key"))
 
 
+def lines_of_files(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines whose ``object_key`` is among ``keys``.
+
+    A feed's keys sort by arrival hour. So, where the keys come from a few feeds, their ranges let
+    the scan skip all other hours.
+    """
+    feed = F.regexp_extract("object_key", "^([^/]+)/[0-9]{4}/", 1)
+    ranges = keys.groupBy(feed).agg(F.min("object_key"), F.max("object_key")).head(_MAX_KEY_RANGES)
+    if len(ranges) < _MAX_KEY_RANGES:
+        tests = (F.col("object_key").between(first, last) for _, first, last in ranges)
+        lines = lines.where(reduce(operator.or_, tests, F.lit(False)))
+    return lookup_join(lines, keys, ["object_key"], "left_semi")
+
+
 def announcement_times(notices: DataFrame, bucket: str) -> DataFrame:
     """Per announced key, when it was first written (``announced_at``) and last (``changed_at``)."""
     times = F.min("notice_time").alias("announced_at"), F.max("notice_time").alias("changed_at")

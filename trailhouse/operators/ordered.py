@@ -19,6 +19,7 @@ from trailhouse.operators.skew import HotKeys
 from trailhouse.session import parallelism
 from trailhouse.workspace import materialized
 
+# Also the most rows that a window across a key's slices can have.
 MAX_SLICES = 4096
 _SLICES_PER_TASK = 4
 
@@ -30,6 +31,7 @@ class KeyWindows:
     """Window functions over the rows of each non-null key, as ``per_key`` hands them out.
 
     ``KeyWindows()`` has no keys, and puts all rows in one sliced order.
+
     An ``order`` starts with a non-null number or time. Rows of a key that are equal in that column
     share a slice, so callers collapse repeated rows beforehand.
     """

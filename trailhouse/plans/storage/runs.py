@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.functions.arrival import arrival_date
+from trailhouse.functions.arrival import arrived_before
 from trailhouse.functions.events import attribute_count, clicks_and_purchases
 from trailhouse.jobs.compaction import FileSizes, compact, file_statistics
 from trailhouse.jobs.daily_summary import DailySummary
@@ -41,10 +41,10 @@ def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         fact_table(spark, root).append(shop.facts(spark, data_dir).where(days))
         user_table(spark, root).append(shop.daily_users(spark, data_dir).where(days))
 
-    land(arrival_date() < shop.AS_OF.date())
+    land(arrived_before(shop.AS_OF_DAY))
     registrar.declare()
     registrar.discover()
-    land(arrival_date() >= shop.AS_OF.date())
+    land(~arrived_before(shop.AS_OF_DAY))
     registrar.register(shop.AS_OF_DAY.first_hour)
     registrar.discover()
 

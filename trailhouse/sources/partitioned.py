@@ -67,9 +67,9 @@ class PartitionedTable:
         """Append, unless an append with this token has happened. A half-done one is completed."""
         self.recover()
         staged = dataclasses.replace(self, path=f"{self.path}/_appends/{token}")
-        if not staged._is_marked("_READY"):
+        if not files.exists(self.spark, staged._ready_mark):
             staged._write(self.sized(rows), "overwrite")
-            staged._mark("_READY")
+            files.write_text(self.spark, staged._ready_mark)
         for partition in staged.partitions():
             files.merge_folder(self.spark, staged.folder(partition), self.folder(partition))
 
@@ -93,14 +93,14 @@ class PartitionedTable:
             copy._write(rows.select(*self.schema.names), "append")
             for partition in covering:
                 files.make_folder(self.spark, copy.folder(partition))
-            copy._mark("_READY")
+            files.write_text(self.spark, copy._ready_mark)
             self._restore(copy)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped half-way. Every other write does this first."""
         for name in files.children(self.spark, f"{self.path}/_rewrites"):
             copy = dataclasses.replace(self, path=f"{self.path}/_rewrites/{name}")
-            if copy._is_marked("_READY") and not copy._is_marked("_DONE"):
+            if files.exists(self.spark, copy._ready_mark):
                 self._restore(copy)
 
     def sized(self, rows: DataFrame) -> DataFrame:
@@ -123,7 +123,8 @@ class PartitionedTable:
         with whole_files(self.spark):
             rows = copy.read().sortWithinPartitions(*self.partition_by, *self.sort_by)
             self._overwrite(rows, copy.partitions())
-        copy._mark("_DONE")
+        # The mark goes before the copy does, so that a half-removed copy is never restored.
+        files.move(self.spark, copy._ready_mark, f"{copy.path}/_RESTORED")
 
     def _overwrite(self, rows: DataFrame, covering: Sequence[Partition]) -> None:
         for partition in self.missed_by(lambda: self._write(rows, "overwrite"), covering):
@@ -135,8 +136,6 @@ class PartitionedTable:
         with large_files(rows.sparkSession):
             writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")
 
-    def _mark(self, marker: str) -> None:
-        files.write_text(self.spark, f"{self.path}/{marker}")
-
-    def _is_marked(self, marker: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{marker}")
+    @property
+    def _ready_mark(self) -> str:
+        return f"{self.path}/_READY"

@@ -12,9 +12,8 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType
 
 from trailhouse.functions.arrival import date_of_key
 from trailhouse.operators import alerts
-from trailhouse.operators.notices import announcements
+from trailhouse.operators.notices import announcements, lines_of_files
 from trailhouse.operators.parsing import parse_lines, unbundle_arrays
-from trailhouse.operators.skew import lookup_join
 from trailhouse.schemas import TEXT, TIME, columns
 from trailhouse.sources.batches import BatchTable
 from trailhouse.streaming.history import DailyHistory
@@ -104,21 +103,13 @@ class AlertFanout:
     def _store(self, announced: DataFrame, batch: int) -> None:
         scanned = self._scanned.days_of(announced, before=batch)
         with cached(announced.distinct().join(scanned, "object_key", "left_anti")) as unseen:
-            purchases = alerts.purchase_records(self._lines_of(unseen))
-            self.alerts.append(alerts.to_alerts(purchases, *_LINE), batch)
+            lines = lines_of_files(self._contents, unseen)
+            found = alerts.to_alerts(alerts.purchase_records(lines), "object_key", "line_no")
+            self.alerts.append(found.withColumnRenamed("object_key", "source_file"), batch)
             self._scanned.append(unseen, batch)
         message = {"topic": F.lit(self._topic), "message": alerts.alert_message()}
         self.outbox.append(self.alerts.read_batches([batch]).withColumns(message), batch)
 
-    def _lines_of(self, keys: DataFrame) -> DataFrame:
-        # A feed's keys sort by arrival hour, so their range confines the scan to recent data.
-        feed = F.regexp_extract("object_key", "^([^/]+)/[0-9]{4}/", 1)
-        in_range = F.lit(False)
-        for row in keys.groupBy(feed).agg(F.min("object_key"), F.max("object_key")).collect():
-            in_range |= F.col("object_key").between(row[1], row[2])
-        lines = lookup_join(self._contents.where(in_range), keys, ["object_key"], "left_semi")
-        return lines.withColumnRenamed("object_key", "source_file")
-
 
 class EnrichedAlerts:
     """Alerts on the purchases in a stream of raw events, with what is known of their users.
