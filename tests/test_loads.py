@@ -5,7 +5,7 @@ import pytest
 
 from tests.samples import Stopped, bag, data_files, drop, events, line, stopping_at, utc
 from trailhouse.jobs.current_users import current_user_table, merge_users
-from trailhouse.jobs.fact_loads import append_unseen
+from trailhouse.jobs.fact_loads import append_unseen, replace_days
 from trailhouse.jobs.quarantine import hold_back, rejected_event_table, release_repaired
 from trailhouse.jobs.star_load import ADD_FROM_BYTES, StarLoader
 from trailhouse.jobs.tables import fact_table
@@ -92,6 +92,12 @@ def test_the_next_hour_repairs_a_stop_too(loader):
     assert_first_day_is_whole(loader)
 
 
+def test_a_day_that_another_job_wrote_keeps_its_other_hours(spark, loader):
+    replace_days(loader.facts, events(spark, {}))
+    loader.load([SIX])
+    assert_first_day_is_whole(loader)
+
+
 def test_a_backfill_rebuilds_only_days_with_unseen_files(loader, tmp_path):
     loader.load_range(FIVE, NEXT_DAY)
     first_day = data_files(loader.facts.folder(FIVE.arrival_day))

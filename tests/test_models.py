@@ -1,9 +1,10 @@
 """The models cover the right rows, do well on held-out data, and learn nothing from the future."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
-from tests.samples import bag, events, facts
+from tests.samples import bag, events, facts, utc
 from trailhouse.models.forecast import forecast_hourly_volume
 from trailhouse.models.outliers import flag_unusual_sessions
 from trailhouse.models.propensity import predict_purchases
+from trailhouse.models.recommendations import recommend_pages
 from trailhouse.models.returning import predict_returns
 from trailhouse.models.segments import segment_users
 from trailhouse.operators.parsing import with_event_ts
@@ -145,6 +147,35 @@ def test_each_user_is_suggested_ten_unseen_pages_or_all_there_are(spark, data_di
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 
+def test_suggestions_are_the_exact_top_of_their_score(spark, small_hot_keys):
+    draw, pages = random.Random(3), [f"/p/{n}" for n in range(60)]
+    histories = {f"u{n}": draw.choices(pages, k=70 if n == 0 else 4) for n in range(40)}
+    links = defaultdict(Counter)
+    for a, b in (pair for history in histories.values() for pair in pairwise(history)):
+        if a != b:
+            links[a][b] += 1
+            links[b][a] += 1
+    viewers = Counter(page for history in histories.values() for page in set(history))
+
+    def best_scores(seen):
+        scores = Counter({page: n / viewers.total() for page, n in viewers.items()})
+        for page in seen:
+            nearest = sorted(links[page].items(), key=lambda link: (-link[1], link[0]))[:2]
+            for other, n in nearest:
+                scores[other] += n / sum(dict(nearest).values()) / len(seen)
+        return [score for page, score in scores.most_common() if page not in seen][:10]
+
+    views = [
+        {"user_id": user, "page_url": page, "event_time": utc("2025-01-04") + timedelta(minutes=n)}
+        for user, history in histories.items()
+        for n, page in enumerate(history)
+    ]
+    found = recommend_pages(facts(spark, *views), utc("2025-02-01"), neighbours=2).toPandas()
+    for user, history in histories.items():
+        scores = found[found.user_id == user].sort_values("position").score
+        assert list(scores) == pytest.approx(best_scores(set(history)))
+
+
 def test_suggestions_hit_more_often_than_the_most_popular_pages(spark, large):
     seen, later = product_views(large, "<"), product_views(large, ">=")
     suggested = suggestions(spark, large)

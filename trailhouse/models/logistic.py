@@ -22,5 +22,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=max(1e-3, 1 / total), maxIter=50, tol=1e-5).fit(training)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finish, and would differ between runs.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

@@ -7,7 +7,7 @@ from trailhouse.functions.arrival import arrival_columns
 from trailhouse.periods import Hour
 from trailhouse.schemas import ARRIVAL_HOUR
 from trailhouse.sources import files
-from trailhouse.sources.parquet import rebalanced
+from trailhouse.sources.parquet import folders_in_parallel, rebalanced
 from trailhouse.sources.raw_tree import RawTree
 
 # A gzip file is read by a single task, so none should be much longer than an ordinary split.
@@ -23,7 +23,10 @@ def land_lines(lines: DataFrame, tree: RawTree, lines_per_file: int = LINES_PER_
     spark = lines.sparkSession
     dated = lines.withColumns(arrival_columns("object_key"))
     is_packed = F.col("object_key").endswith(".gz")
-    with files.staging_folder(spark, f"{tree.root}/_landing") as staging:
+    with (
+        files.staging_folder(spark, f"{tree.root}/_landing") as staging,
+        folders_in_parallel(spark),
+    ):
         for codec, part in (("none", dated.where(~is_packed)), ("gzip", dated.where(is_packed))):
             (
                 rebalanced(part, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])

@@ -21,6 +21,11 @@ def large_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def folders_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which many small folders are written by all cores, not one after another."""
+    return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def whole_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which every scan gives each file, undivided, to a task of its own."""
     limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")

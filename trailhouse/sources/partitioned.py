@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from trailhouse.schemas import ARRIVAL_DAY, LISTED_FILES
 from trailhouse.sources import files
 from trailhouse.sources.literals import no_rows
-from trailhouse.sources.parquet import large_files, rebalanced, whole_files
+from trailhouse.sources.parquet import folders_in_parallel, large_files, rebalanced, whole_files
 
 # The values of the partition columns, or of the first few of them.
 Partition = tuple
@@ -133,7 +133,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        with large_files(rows.sparkSession):
+        with large_files(rows.sparkSession), folders_in_parallel(rows.sparkSession):
             writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")
 
     @property
