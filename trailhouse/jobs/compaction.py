@@ -26,6 +26,7 @@ class FileSizes(NamedTuple):
 
     @property
     def target(self) -> int:
+        """The size to aim at, which may be missed by the same factor either way."""
         return math.isqrt(self.smallest * self.largest)
 
 

@@ -10,6 +10,7 @@ from trailhouse.workspace import cached
 
 
 def current_user_table(spark: SparkSession, root: str) -> KeyedTable:
+    """One merged sighting per non-null user."""
     return KeyedTable(spark, f"{root}/current_users", SIGHTINGS, ["user_id"], sort_by=["user_id"])
 
 

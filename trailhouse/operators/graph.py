@@ -34,6 +34,22 @@ def _joined_by(links: DataFrame, end: str) -> Iterator[Callable[[DataFrame], Dat
         yield lambda nodes: in_order.join(hubs.replicate(nodes).hint("merge"), on).drop(SALT)
 
 
+def on_numbered_nodes(links: DataFrame, algorithm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``algorithm`` with numbers for nodes, and give each ``node`` of its result its name back.
+
+    That pays when long names would be sorted and shuffled many times. Every non-null ``target``
+    must also be a ``source``.
+    """
+    names = links.select("source").distinct()
+    numbers = materialized(names.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    for end in ("source", "target"):
+        found = lookup_join(links, numbers.toDF(end, "node"), [end], "left")
+        links = found.drop(end).withColumnRenamed("node", end)
+    result = algorithm(checkpointed(links))
+    named = result.join(numbers, "node").withColumn("node", F.col("source"))
+    return named.select(*result.columns)
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """How visitors move through the site's pages, and what that says about each page."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,10 +97,12 @@ def _move_counts(facts: DataFrame) -> DataFrame:
 
 def importance(facts: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of each viewed page, with links weighted by visitors' moves."""
-    moves = _move_counts(facts)
-    pages = moves.selectExpr("source AS node").distinct()
-    scores = graph.page_rank(pages, moves.where("source != target"), iterations)
-    return scores.withColumnRenamed("node", "page")
+
+    def scores(moves: DataFrame) -> DataFrame:
+        pages = moves.selectExpr("source AS node").distinct()
+        return graph.page_rank(pages, moves.where("source != target"), iterations)
+
+    return graph.on_numbered_nodes(_move_counts(facts), scores).withColumnRenamed("node", "page")
 
 
 def depth_from_top_page(facts: DataFrame) -> DataFrame:
@@ -134,6 +137,5 @@ def purchase_chances(facts: DataFrame, iterations: int = 20) -> DataFrame:
         .groupBy(F.col("page").alias("source"), F.col("next.page").alias("target"))
         .agg(F.count("*").alias("weight"), F.count_if(buys_next).alias("successes"))
     )
-    return graph.success_chances(moves, iterations).selectExpr(
-        "node AS page", "total_weight AS n_moves", "chance"
-    )
+    chances = graph.on_numbered_nodes(moves, partial(graph.success_chances, iterations=iterations))
+    return chances.selectExpr("node AS page", "total_weight AS n_moves", "chance")

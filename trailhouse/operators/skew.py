@@ -49,6 +49,7 @@ class HotKeys:
 
     @cached_property
     def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys. Never null."""
         return F.xxhash64(*self.keys).isin(list(self.salts)) if self else F.lit(False)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

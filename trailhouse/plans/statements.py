@@ -14,6 +14,7 @@ from trailhouse.plans import Run
 
 
 def has_statement(run: Run) -> bool:
+    """False for estimates, models and file layouts, whose results SQL cannot state."""
     return _file_of(run).is_file()
 
 

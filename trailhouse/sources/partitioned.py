@@ -30,6 +30,7 @@ class PartitionedTable:
     sort_by: Sequence[str] = ()
 
     def folder(self, partition: Partition) -> str:
+        """The folder of a partition. Values that could name any other folder are refused."""
         values = [_NULL_FOLDER if value is None else str(value) for value in partition]
         if not values or not all(_FOLDER_VALUE.fullmatch(value) for value in values):
             raise ValueError(f"not a partition of {self.path}: {partition}")
@@ -60,6 +61,7 @@ class PartitionedTable:
         return self.spark.read.format("binaryFile").schema(schema).load(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files, beside those that are there."""
         self.recover()
         self._write(self.sized(rows), "append")
 

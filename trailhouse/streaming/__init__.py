@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each restarts from its checkpoint without losing or repeating rows."""
+"""Structured Streaming jobs. Each restarts from its checkpoint without losing or repeating rows.
+
+A job keeps its tables and its checkpoint under the ``root`` folder that it is created with. Its
+``start`` method takes the input stream and the arguments of ``DataStreamWriter.trigger``, such as
+``availableNow=True``, and returns the running query.
+"""

@@ -66,6 +66,7 @@ class FinalHourlyCounts:
         self._wait_hours = wait_hours
 
     def start_counting(self, events: DataFrame, **trigger) -> StreamingQuery:
+        """Count the accepted events, and append each hour to ``counts`` once it is final."""
         hours = (
             self._routed(events)
             .where("route = 'accepted'")
@@ -77,6 +78,7 @@ class FinalHourlyCounts:
         return Launch(f"{self._root}/counting", trigger).each_batch(hours, self.counts.append)
 
     def start_setting_aside(self, events: DataFrame, **trigger) -> StreamingQuery:
+        """Append the late and ahead events, whole, to ``set_aside`` for a later backfill."""
         stragglers = self._routed(events).where("route != 'accepted'")
         launch = Launch(f"{self._root}/setting_aside", trigger)
         return launch.each_batch(stragglers, self.set_aside.append)
