@@ -3,6 +3,7 @@
 import dataclasses
 import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from trailhouse.sources.literals import no_rows
 from trailhouse.sources.parquet import folders_in_parallel, large_files, rebalanced, whole_files
 
 # The values of the partition columns, or of the first few of them.
-Partition = tuple
+Partition = tuple[str | date | None, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_VALUE = re.compile(r"[\w+-]+")

@@ -49,32 +49,33 @@ class ClickConversions:
         with cached(steps.where(time.isNotNull()).groupBy(*steps.columns).count()) as new:
             in_reach = new.select(F.explode(dates_in_reach).alias("event_time"))
             old = self._steps.days_of(in_reach, before=batch)
-            known = new.withColumn("is_new", F.lit(True)).unionByName(
-                old.withColumn("is_new", F.lit(False))
-            )
-            self.pairs.append(self._new_pairs(known), batch)
+            pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
+            self.pairs.append(repeated(pairs, "copies"), batch)
             self._steps.append(new, batch)
 
-    def _new_pairs(self, known: DataFrame) -> DataFrame:
-        """Join on the stretch of time as well, so a long session meets only its nearby rows."""
+    def _pairs(self, buying: DataFrame, clicking: DataFrame) -> DataFrame:
+        """Pair the purchases among some steps with the clicks among others.
+
+        The join is on the stretch of time as well, so a long session meets only its nearby rows.
+        """
         stretch = time_bucket("event_time", self._span)
-        clicks = known.where(is_action("click")).withColumn("stretch", stretch)
-        purchases = known.where(is_action("purchase")).withColumn(
-            "stretch", F.explode(F.array(stretch - 1, stretch))
+        purchases = buying.where(is_action("purchase")).select(
+            "session_id",
+            F.explode(F.array(stretch - 1, stretch)).alias("stretch"),
+            F.col("click_id").alias("purchase_id"),
+            F.col("event_time").alias("purchase_time"),
+            F.col("count").alias("n_purchases"),
+        )
+        clicks = clicking.where(is_action("click")).select(
+            "session_id",
+            stretch.alias("stretch"),
+            "click_id",
+            F.col("event_time").alias("click_time"),
+            F.col("count").alias("n_clicks"),
         )
-        bought = F.col("purchase.event_time")
-        pairs = (
-            purchases.alias("purchase")
-            .join(clicks.alias("click"), ["session_id", "stretch"])
-            .where(F.col("click.event_time").between(bought - self._span, bought))
-            .where("purchase.is_new OR click.is_new")
-            .selectExpr(
-                "session_id",
-                "purchase.click_id AS purchase_id",
-                "purchase.event_time AS purchase_time",
-                "click.click_id AS click_id",
-                "click.event_time AS click_time",
-                "purchase.count * click.count AS copies",
-            )
+        bought = F.col("purchase_time")
+        return (
+            purchases.join(clicks, ["session_id", "stretch"])
+            .where(F.col("click_time").between(bought - self._span, bought))
+            .selectExpr(*_PAIRS.names, "n_purchases * n_clicks AS copies")
         )
-        return repeated(pairs, "copies")
