@@ -129,7 +129,8 @@ class EnrichedAlerts:
             first_seen=TIME,
         )
         self.alerts = BatchTable(daily_users.sparkSession, f"{root}/alerts", schema)
-        self._known = [materialized(rows, "known") for rows in alerts.user_records(daily_users)]
+        lookups = alerts.user_records(daily_users)
+        self._known = [materialized(rows, "known", parent=root) for rows in lookups]
         self._root = root
 
     def start(self, events: DataFrame, **trigger) -> StreamingQuery:

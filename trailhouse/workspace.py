@@ -44,9 +44,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage with a Parquet table, which also gives later plans a true size."""
-    folder = new_folder(rows.sparkSession, label)
+def materialized(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
+    """Cut the lineage with a Parquet table, which also gives later plans a true size.
+
+    The table goes in a new folder of the workspace, or of ``parent`` if it has to outlast a run.
+    """
+    folder = f"{parent or workspace_root(rows.sparkSession)}/{unique_name(label)}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
