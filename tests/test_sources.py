@@ -67,6 +67,14 @@ def test_replace_touches_only_the_days_that_it_covers(spark, tmp_path):
     assert data_files(table.folder(Day.parse("2025-01-01"))) == untouched
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
+    table = fact_table(spark, str(tmp_path))
+    finished_task = f"{table.path}/_temporary/0/task_202501040500_0001_m_000000"
+    facts(spark, {"click_id": "abandoned"}).write.parquet(finished_task, partitionBy=Day._fields)
+    table.append(facts(spark, {"click_id": "wanted"}))
+    assert bag(table.read(), "click_id") == {"wanted": 1}
+
+
 @pytest.mark.parametrize("move", [1, 2, 3])
 def test_an_append_with_a_token_happens_once_despite_a_stop(spark, tmp_path, move):
     table = fact_table(spark, str(tmp_path))

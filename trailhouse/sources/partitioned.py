@@ -2,6 +2,7 @@
 
 import dataclasses
 import re
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -136,6 +137,8 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        # Writes that share an attempt number also publish the finished tasks of a killed one.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         with large_files(rows.sparkSession), folders_in_parallel(rows.sparkSession):
             writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")
 
