@@ -19,6 +19,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark takes it to have."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -62,11 +68,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which appears whole or not at all."""
     unfinished = f"{path.rpartition('/')[0]}/.{unique_name('unfinished')}"
     file_system, location = _resolve(spark, unfinished)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     move(spark, unfinished, path)
 
 
