@@ -1,0 +1,69 @@
+"""Running Python over Arrow batches on the executors."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import trailhouse
+from trailhouse.sources import files
+from trailhouse.workspace import new_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+# The arrays that are derived from a batch of texts take some tens of times its size.
+_BATCH_BYTES = 4 << 20
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over batches of a few megabytes, with this library importable in the tasks."""
+    spark = rows.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    ship_library(spark)
+    return rows.mapInArrow(function, schema)
+
+
+def measured(
+    rows: DataFrame, text: str, measure: Callable[[pa.Array], Mapping[str, object]], schema: str
+) -> DataFrame:
+    """Replace the column ``text`` by the columns of ``schema``.
+
+    ``measure`` takes an array of texts, in which nulls have become empty and broken UTF-8 has been
+    mended, and returns the values of each new column by its name.
+    """
+    carried = [field for field in rows.schema if field.name != text]
+    result = StructType([*carried, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {field.name: batch[field.name] for field in carried} | measure(batch[text])
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return map_batches(rows.withColumn(text, whole), apply, result)
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Give the executors this library's code, so that it need not be installed on them."""
+    package = Path(trailhouse.__file__).parent
+    if not package.is_dir():
+        return  # It was imported from an archive, which spark-submit has distributed already.
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as entries:
+        for module in package.rglob("*.py"):
+            name = module.relative_to(package.parent).as_posix()
+            entries.writestr(name, module.read_bytes())
+    path = f"{new_folder(spark, 'library')}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(spark, path))
