@@ -21,6 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _TEXT_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 _WORDS_PER_CALL = 128
+_WORD_MARK = "▁"
 
 
 def vocabulary_path(name: str) -> str:
@@ -43,9 +44,10 @@ class Vocabulary:
         tokens, lengths = [np.empty(0, np.int32)], [[0]]
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
-            ids = np.asarray(self.encode(" ".join(some)), np.int32)
+            joined = " ".join(some)
+            ids = np.asarray(self.encode(joined), np.int32)
             starts = np.flatnonzero(self.opens_word[ids])
-            if len(starts) == len(some):
+            if len(starts) == len(some) and _WORD_MARK not in joined:
                 tokens.append(ids)
                 lengths.append(np.diff(starts, append=len(ids)))
             else:  # A word holds something that the tokenizer takes for a space.
@@ -61,7 +63,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     if path.endswith(".model"):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = list(range(len(model)))
-        opens_word = [piece.startswith("▁") for piece in model.id_to_piece(ids)]
+        opens_word = [piece.startswith(_WORD_MARK) for piece in model.id_to_piece(ids)]
         is_fallback = np.logical_or(model.is_byte(ids), model.is_unknown(ids))
         return Vocabulary(model.encode, np.array(opens_word), is_fallback)
     entries = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines())
