@@ -86,9 +86,9 @@ class _ScoredTree:
         self._chars = _totals(elements, ((it.element, len(it.text)) for it in paragraphs))
         self._link_chars = _totals(elements, ((it.element, it.n_link_chars) for it in paragraphs))
         self._scores: Counter[Element] = Counter()
-        for text, element, _ in paragraphs:
+        for text, element, n_link_chars in paragraphs:
             points = min(len(text) / _SHORT_PARAGRAPH, 1) + min(len(text) // 100, 3)
-            points += sum(map(text.count, _COMMAS))
+            points = (points + sum(map(text.count, _COMMAS))) * (1 - n_link_chars / len(text))
             ancestor = _container(element) if element.tag in PARAGRAPHS else element
             for share in _SHARES_BY_GENERATION:
                 self._scores[ancestor] += points * share
@@ -139,7 +139,8 @@ class _ScoredTree:
             return whole.tag not in _DECLARED or self._scores[sibling] >= _SIBLING_POINTS
         if whole.tag in _DECLARED and sibling.tag != whole.tag:
             return False
-        if sibling.tag in ("p", "pre", "blockquote", "ul", "ol"):
+        are_text_boxes = sibling in self._texts and whole in self._texts
+        if sibling.tag in _PARTS_OF_PROSE or are_text_boxes:
             is_sentence = self._texts.get(sibling, "").endswith(_SENTENCE_ENDS)
             return is_sentence or self._chars[sibling] > _LONG_PARAGRAPH
         return self._scores[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_score)
@@ -148,8 +149,10 @@ class _ScoredTree:
         return self._link_chars[element] / max(self._chars[element], 1)
 
     def _is_link_list(self, element: Element) -> bool:
+        """Whether a container is mostly links, with no more than a caption besides."""
         is_container = element.block is element and element.tag not in PARAGRAPHS
-        return is_container and self._link_density(element) > 1 / 2
+        has_prose = self._chars[element] - self._link_chars[element] > _LONG_PARAGRAPH
+        return is_container and self._link_density(element) > 1 / 2 and not has_prose
 
 
 def _paragraphs(page: Page) -> list[_Paragraph]:
