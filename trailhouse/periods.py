@@ -5,7 +5,7 @@ Both are tuples of zero-padded text. They sort in time order and double as parti
 
 import re
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 _HOUR_FOLDER = re.compile(r"[0-9]{4}(/[0-9]{2}){3}")
@@ -86,6 +86,11 @@ def days_between(first: Day, last: Day) -> list[Day]:
     return [Day.of(date.fromordinal(ordinal)) for ordinal in ordinals]
 
 
+def days_ending(last: Day, count: int) -> list[Day]:
+    """The ``count`` days up to and including ``last``."""
+    return days_between(Day.of(last.to_date() - timedelta(days=count - 1)), last)
+
+
 def parse_instant(text: str) -> datetime:
     """Read an ISO time, which is UTC unless it names an offset."""
     time = datetime.fromisoformat(text)

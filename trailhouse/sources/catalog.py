@@ -103,6 +103,15 @@ def registered_partitions(spark: SparkSession, name: str) -> list[Partition]:
     return [tuple(part.partition("=")[2] for part in row[0].split("/")) for row in specs]
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect())
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    setting = f"{literal(key)} = {literal(value)}"
+    spark.sql(f"ALTER TABLE {identifier(name)} SET TBLPROPERTIES ({setting})")
+
+
 def drop_partitions(
     spark: SparkSession, name: str, partition_by: Sequence[str], partitions: Sequence[Partition]
 ) -> None:

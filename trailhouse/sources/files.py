@@ -2,20 +2,21 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from typing import NamedTuple
+from functools import cache, partial
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from trailhouse.workspace import unique_name
 
 
-class Usage(NamedTuple):
-    n_files: int
-    n_bytes: int
+@cache
+def _java(context: SparkContext, class_name: str):
+    return getattr(context._jvm, class_name)
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -35,8 +36,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # The names are joined on the Java side, so that their number adds no calls.
+    java = partial(_java, spark.sparkContext)
+    paths = java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = java("scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def partition_folders(
@@ -54,11 +59,10 @@ def partition_folders(
     return found
 
 
-def usage(spark: SparkSession, path: str) -> Usage:
-    """The number and total size of the files at or under ``path``."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all the files at or under ``path``."""
     file_system, location = _resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -92,14 +96,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def merge_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of ``source``, if there is such a folder, to ``target``, which may be new."""
-    if exists(spark, target):
-        for name in children(spark, source):
-            move(spark, f"{source}/{name}", f"{target}/{name}")
-    elif exists(spark, source):
-        make_folder(spark, target.rpartition("/")[0])
-        move(spark, source, target)
+def merge_folder(
+    spark: SparkSession, source: str, target: str, leaving: Sequence[str] = ()
+) -> list[str]:
+    """Move any files of ``source`` to ``target``, which may be new, and return their new paths."""
+    names = [name for name in children(spark, source) if name not in leaving]
+    if names:
+        make_folder(spark, target)
+    for name in names:
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+    return [f"{target}/{name}" for name in names]
 
 
 @contextmanager

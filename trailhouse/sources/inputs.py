@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
         "notice_id bigint, notice_time timestamp, event_name string,"
         " bucket_name string, object_key string, size_bytes bigint"
     ),
+    "raw_files": "file_id bigint, object_key string, landed_at timestamp",
     "run_requests": "request_id bigint, requested_at timestamp, args array<string>",
     "allowed_actions": "action string",
 }

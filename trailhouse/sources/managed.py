@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class ManagedTable:
 
     def read_by_file(self) -> DataFrame:
         """Read without regard to buckets, so that the bucket of a hot key is not a single task."""
-        return self._folders().read()
+        return self._folders.read()
 
     def partitions(self) -> list[Partition]:
         self.create()
@@ -59,17 +60,15 @@ class ManagedTable:
 
         Partitions in ``covering`` that receive no row are dropped.
         """
-        self.create()
-        rows = rows.select(*self.read().columns)
-        if not covering:
-            self._insert(rows)
-            return
-        emptied = self._folders().missed_by(lambda: self._insert(rows), covering)
-        drop_partitions(self.spark, self.name, self.partition_by, emptied)
+        rows = rows.select(*self._folders.schema.names)
+        self.drop(self._folders.missed_by(lambda: self._insert(rows), covering))
+
+    def drop(self, partitions: Sequence[Partition]) -> None:
+        drop_partitions(self.spark, self.name, self.partition_by, partitions)
 
     def _insert(self, rows: DataFrame) -> None:
         if self.clustering:
-            buckets = int(self._detail("Num Buckets"))
+            buckets = int(self._details["Num Buckets"])
             rows = rebalanced_by_bucket(rows, self.clustering.key, buckets, self.partition_by)
         else:
             rows = rebalanced(rows, self.partition_by)
@@ -77,10 +76,14 @@ class ManagedTable:
         with large_files(self.spark), overridden(self.spark, only_touched):
             rows.write.insertInto(identifier(self.name), overwrite=True)
 
+    @cached_property
     def _folders(self) -> PartitionedTable:
-        location = self._detail("Location")
+        location = self._details["Location"]
         return PartitionedTable(self.spark, location, self.read().schema, self.partition_by)
 
-    def _detail(self, label: str) -> str:
+    @cached_property
+    def _details(self) -> dict[str, str]:
+        """What the catalog says of the table. An existing layout wins over the declared one."""
+        self.create()
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(self.name)}").collect()
-        return {row.col_name: row.data_type for row in details}[label]
+        return {row.col_name: row.data_type for row in details}

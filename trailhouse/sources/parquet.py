@@ -16,9 +16,12 @@ _SHUFFLE_BYTES_PER_FILE = "320m"
 
 def large_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which rebalanced writes give each task about one large file's worth of rows."""
-    return overridden(
-        spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_BYTES_PER_FILE}
-    )
+    settings = {
+        # A stateful stream turns this off, and a rebalance asked for meanwhile is ignored.
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_BYTES_PER_FILE,
+    }
+    return overridden(spark, settings)
 
 
 def folders_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,13 +1,15 @@
-"""Snappy Parquet tables in ``name=value`` folders, changed a whole folder at a time."""
+"""Tables in ``name=value`` folders, which grow by files and are replaced a folder at a time."""
 
 import dataclasses
+import json
 import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from trailhouse.schemas import ARRIVAL_DAY, LISTED_FILES
 from trailhouse.sources import files
@@ -15,21 +17,36 @@ from trailhouse.sources.literals import no_rows
 from trailhouse.sources.parquet import folders_in_parallel, large_files, rebalanced, whole_files
 
 # The values of the partition columns, or of the first few of them.
-Partition = tuple[str | date | None, ...]
+Partition = tuple[str | int | date | None, ...]
+# Folders of finished files, each with the table folder that its files are to join.
+Moves = Mapping[str, str]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_VALUE = re.compile(r"[\w+-]+")
+_FORMAT_OPTIONS = {
+    "parquet": {"compression": "snappy"},
+    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
+}
 
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one writer at a time. Its declared schema keeps ``month=04`` as text."""
+    """A table with one writer at a time. Its declared schema keeps ``month=04`` as text.
+
+    Files may also have ``private`` columns, which only ``with_private`` reads and writes.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ARRIVAL_DAY
     sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    private: Sequence[StructField] = ()
+
+    def with_private(self) -> "PartitionedTable":
+        schema = StructType([*self.private, *self.schema])
+        return dataclasses.replace(self, schema=schema, private=())
 
     def folder(self, partition: Partition) -> str:
         """The folder of a partition. Values that could name any other folder are refused."""
@@ -52,8 +69,8 @@ class PartitionedTable:
         """The rows in some of the table's files or folders."""
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+        return reader.load(list(paths), self.file_format, self.schema).select(*self.schema.names)
 
     def file_sizes(self) -> DataFrame:
         """One row per data file: its partition and its ``length`` in bytes. No file is opened."""
@@ -67,45 +84,68 @@ class PartitionedTable:
         self.recover()
         self._write(self.sized(rows), "append")
 
-    def append_once(self, rows: DataFrame, token: str) -> None:
+    def append_and_read(self, rows: DataFrame) -> DataFrame:
+        """Append, and read back just the new files."""
+        with self.staged(rows) as moves:
+            return self.read_paths(self._publish(moves))
+
+    def append_once(self, rows: DataFrame, token: str | int) -> None:
         """Append, unless an append with this token has happened. A half-done one is completed."""
+        mark = f"{self.path}/_appended/{token}"
+        if files.exists(self.spark, mark):
+            self.recover()
+            self._publish(json.loads(files.read_text(self.spark, mark)))
+            return
+        with self.staged(rows) as moves:
+            files.write_text(self.spark, mark, json.dumps(moves))
+            self._publish(moves)
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Moves]:
+        """Write ``rows`` where no reader sees them, for a block that makes them visible."""
         self.recover()
-        staged = dataclasses.replace(self, path=f"{self.path}/_appends/{token}")
-        if not files.exists(self.spark, staged._ready_mark):
-            staged._write(self.sized(rows), "overwrite")
-            files.write_text(self.spark, staged._ready_mark)
-        for partition in staged.partitions():
-            files.merge_folder(self.spark, staged.folder(partition), self.folder(partition))
-
-    def replace(self, rows: DataFrame, covering: Sequence[Partition] = ()) -> None:
+        with files.staging_folder(self.spark, f"{self.path}/_appends") as folder:
+            waiting = dataclasses.replace(self, path=folder)
+            waiting._write(self.sized(rows), "append")
+            yield {waiting.folder(it): self.folder(it) for it in waiting.partitions()}
+
+    def replace(
+        self, rows: DataFrame, covering: Sequence[Partition] = (), shuffle: bool = True
+    ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone.
 
         Partitions in ``covering`` are replaced even if no row falls in them, and so end up empty.
+        Rows that already come partition by partition need no ``shuffle``.
         """
         self.recover()
-        self._overwrite(self.sized(rows), covering)
+        self._overwrite(self.sized(rows) if shuffle else rows.select(*self.schema.names), covering)
 
-    def rewrite(self, rows: DataFrame, covering: Sequence[Partition]) -> None:
+    def rewrite(
+        self, rows: DataFrame, covering: Sequence[Partition], together_with: Moves | None = None
+    ) -> None:
         """Replace partitions by ``rows`` that were read from them, in one file per task and folder.
 
         Spark's overwrite is not atomic, and here there is no other source to rebuild from. So the
-        new rows are first saved in a copy, from which ``recover`` finishes a stopped rewrite.
-        Call that before reading the rows.
+        new files are first written to a copy, from which ``recover`` finishes a stopped rewrite.
+        Call that before reading the rows. ``together_with`` is what another table has ``staged``:
+        those rows become visible if and only if this rewrite takes effect.
         """
+        in_order = rows.select(*self.schema.names)
+        in_order = in_order.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with files.staging_folder(self.spark, f"{self.path}/_rewrites") as folder:
             copy = dataclasses.replace(self, path=folder)
-            copy._write(rows.select(*self.schema.names), "append")
+            copy._write(in_order, "append")
             for partition in covering:
                 files.make_folder(self.spark, copy.folder(partition))
-            files.write_text(self.spark, copy._ready_mark)
-            self._restore(copy)
+            listed = {it: files.children(self.spark, copy.folder(it)) for it in copy.partitions()}
+            plan = {"files": list(listed.items()), "moves": together_with or {}}
+            files.write_text(self.spark, f"{folder}/_READY", json.dumps(plan))
+            self._restore(folder)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped half-way. Every other write does this first."""
         for name in files.children(self.spark, f"{self.path}/_rewrites"):
-            copy = dataclasses.replace(self, path=f"{self.path}/_rewrites/{name}")
-            if files.exists(self.spark, copy._ready_mark):
-                self._restore(copy)
+            self.with_private()._restore(f"{self.path}/_rewrites/{name}")
 
     def sized(self, rows: DataFrame) -> DataFrame:
         """Divide rows among tasks so that each folder gets few, large and sorted files."""
@@ -123,25 +163,43 @@ class PartitionedTable:
         overwrite()
         return [partition for partition, old in old_files.items() if files.exists(self.spark, old)]
 
-    def _restore(self, copy: "PartitionedTable") -> None:
-        with whole_files(self.spark):
-            rows = copy.read().sortWithinPartitions(*self.partition_by, *self.sort_by)
-            self._overwrite(rows, copy.partitions())
-        # The mark goes before the copy does, so that a half-removed copy is never restored.
-        files.move(self.spark, copy._ready_mark, f"{copy.path}/_RESTORED")
+    def _restore(self, folder: str) -> None:
+        """Have Spark overwrite each partition with its first new file, then move the others in.
+
+        The mark is renamed after each step, so no step is repeated once the next has begun.
+        """
+        copy = dataclasses.replace(self, path=folder)
+        ready, replaced = f"{folder}/_READY", f"{folder}/_REPLACED"
+        if files.exists(self.spark, ready):
+            new = json.loads(files.read_text(self.spark, ready))["files"]
+            firsts = [f"{copy.folder(partition)}/{names[0]}" for partition, names in new if names]
+            with whole_files(self.spark):
+                rows = copy.read_paths(firsts)
+                rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+                self._overwrite(rows, [tuple(partition) for partition, _ in new])
+            files.move(self.spark, ready, replaced)
+        if files.exists(self.spark, replaced):
+            plan = json.loads(files.read_text(self.spark, replaced))
+            for partition, names in plan["files"]:
+                if len(names) > 1:
+                    folders = copy.folder(partition), self.folder(partition)
+                    files.merge_folder(self.spark, *folders, leaving=names[:1])
+            self._publish(plan["moves"])
+            files.move(self.spark, replaced, f"{folder}/_RESTORED")
+
+    def _publish(self, moves: Moves) -> list[str]:
+        return [path for move in moves.items() for path in files.merge_folder(self.spark, *move)]
 
     def _overwrite(self, rows: DataFrame, covering: Sequence[Partition]) -> None:
         for partition in self.missed_by(lambda: self._write(rows, "overwrite"), covering):
             nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.parquet(self.folder(partition), mode="overwrite", compression="snappy")
+            writer = nothing.write.options(**_FORMAT_OPTIONS[self.file_format])
+            writer.save(self.folder(partition), self.file_format, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
+        writer.option("partitionOverwriteMode", "dynamic")
         # Writes that share an attempt number also publish the finished tasks of a killed one.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         with large_files(rows.sparkSession), folders_in_parallel(rows.sparkSession):
-            writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")
-
-    @property
-    def _ready_mark(self) -> str:
-        return f"{self.path}/_READY"
+            writer.save(self.path, self.file_format, mode, list(self.partition_by))

@@ -30,9 +30,13 @@ class RawTree:
     def has_landed(self, hour: Hour) -> bool:
         return files.exists(self.spark, self.folder(hour))
 
-    def usage(self, hour: Hour) -> files.Usage:
-        """The files that a landed hour holds. It is an error if the hour's folder has gone."""
-        return files.usage(self.spark, self.folder(hour))
+    def versions(self, hours: Sequence[Hour]) -> dict[Hour, str]:
+        """For each landed hour, a text that changes whenever one of its files does."""
+        name = F.substring_index("path", "/", -1)
+        listing = F.hex(F.bit_xor(F.xxhash64(name, "length", "modificationTime")))
+        version = F.format_string("%d files, %d bytes, %s", F.count("*"), F.sum("length"), listing)
+        found = self.file_sizes(hours).groupBy(*ARRIVAL_HOUR).agg(version).collect()
+        return dict.fromkeys(hours, "0 files") | {Hour(*row[:-1]): row[-1] for row in found}
 
     def hours(self, first: Hour = EARLIEST_HOUR, last: Hour = LATEST_HOUR) -> list[Hour]:
         """The landed hours from ``first`` to ``last``. Folders outside the range are not opened."""
