@@ -1,5 +1,8 @@
 """Restoring archived lines to the hour folders that they were dropped in."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +16,50 @@ from trailhouse.sources.raw_tree import RawTree
 # A gzip file is read by a single task, so none should be much longer than an ordinary split.
 LINES_PER_FILE = 250_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_LINES_PER_FILE = 10_000
+
 
 def land_lines(lines: DataFrame, tree: RawTree, lines_per_file: int = LINES_PER_FILE) -> None:
     """Add ``object_key, line_no, line`` rows to the tree, compressed where the key ends in ``.gz``.
 
     Files are cut by size and not by object: an hour's small objects share a file, and a huge one is
-    spread over many. They appear in the tree only once they are complete.
+    spread over many. They appear in the tree only once they are complete, and every line reads back
+    as it was given. ``ObjectStore.put`` restores the objects one by one instead.
     """
     spark = lines.sparkSession
     dated = lines.withColumns(arrival_columns("object_key"))
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
     is_packed = F.col("object_key").endswith(".gz")
+    kinds = {
+        "plain": (_by_hour(dated.where(~is_marked & ~is_packed)), "none", lines_per_file),
+        "packed": (_by_hour(dated.where(~is_marked & is_packed)), "gzip", lines_per_file),
+        "marked": (_behind_another_mark(dated.where(is_marked)), "none", 1),
+    }
     with (
         files.staging_folder(spark, f"{tree.root}/_landing") as staging,
         folders_in_parallel(spark),
+        ThreadPoolExecutor(len(kinds)) as threads,
     ):
-        for codec, part in (("none", dated.where(~is_packed)), ("gzip", dated.where(is_packed))):
-            (
-                rebalanced(part, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])
-                .select("line", *ARRIVAL_HOUR)
-                .write.partitionBy(*ARRIVAL_HOUR)
-                .options(compression=codec, maxRecordsPerFile=lines_per_file)
-                .save(staging, "text", "append")
-            )
-        for hour, folder in files.partition_folders(spark, staging, ARRIVAL_HOUR).items():
-            files.merge_folder(spark, folder, tree.folder(Hour.from_args(hour)))
+
+        @inheritable_thread_target(spark)
+        def write(kind: str) -> dict[tuple[str, ...], str]:
+            rows, codec, rows_per_file = kinds[kind]
+            writer = rows.select("line", *ARRIVAL_HOUR).write.partitionBy(*ARRIVAL_HOUR)
+            writer.option("maxRecordsPerFile", rows_per_file).text(f"{staging}/{kind}", codec)
+            return files.partition_folders(spark, f"{staging}/{kind}", ARRIVAL_HOUR)
+
+        for written in list(threads.map(write, kinds)):
+            for hour, folder in written.items():
+                files.merge_folder(spark, folder, tree.folder(Hour.from_args(hour)))
+
+
+def _by_hour(lines: DataFrame) -> DataFrame:
+    return rebalanced(lines, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])
+
+
+def _behind_another_mark(lines: DataFrame) -> DataFrame:
+    """Whole files, a row each. Readers drop a mark that opens a file, so each gets one to lose."""
+    portion = F.floor(F.col("line_no") / _MARKED_LINES_PER_FILE)
+    content = F.concat(F.lit(_BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n"))
+    return lines.groupBy(*ARRIVAL_HOUR, "object_key", portion).agg(content.alias("line"))
