@@ -1,14 +1,21 @@
 """The stored tables that several jobs share, each under a fixed name in a root folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import BooleanType, StructField
 
 from trailhouse.schemas import DIM_USERS, FACT_CLICKS, REJECTED_LINES, USER_SKETCHES
 from trailhouse.sources.partitioned import PartitionedTable
 
+# True in the facts that the hourly load may replace, and absent or null in all others.
+FROM_HOURLY_LOAD = "_from_hourly_load"
+
 
 def fact_table(spark: SparkSession, root: str) -> PartitionedTable:
     """One row per event, by arrival day. Files are in time order, so time filters skip data."""
-    return PartitionedTable(spark, f"{root}/fact_clicks", FACT_CLICKS, sort_by=["event_time"])
+    origin = [StructField(FROM_HOURLY_LOAD, BooleanType())]
+    return PartitionedTable(
+        spark, f"{root}/fact_clicks", FACT_CLICKS, sort_by=["event_time"], private=origin
+    )
 
 
 def user_table(spark: SparkSession, root: str) -> PartitionedTable:
