@@ -25,7 +25,8 @@ def merge_users(table: KeyedTable, sightings: DataFrame) -> DataFrame:
     whole_row = F.struct(*SIGHTINGS.names)
     with cached(merge_by_user(sightings)) as incoming:
         merged = (
-            before.join(incoming, "user_id", "left_semi")
+            table.read(keys_of=incoming.select("user_id"))
+            .join(incoming, "user_id", "left_semi")
             .withColumn("stored", whole_row)
             .unionByName(incoming, allowMissingColumns=True)
             .groupBy("user_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.events import amount, amount_text, is_action, present
 from trailhouse.functions.records import may_contain, member
+from trailhouse.operators.membership import possibly_among
 from trailhouse.operators.parsing import parse_lines, with_event_ts
 from trailhouse.operators.skew import HotKeys
 
@@ -23,8 +24,12 @@ def purchase_records(lines: DataFrame) -> DataFrame:
 
 def to_alerts(purchases: DataFrame, *origin: str) -> DataFrame:
     """One alert per parsed purchase: the ``origin`` columns, five fields and the ``raw`` line."""
-    priced = purchases.withColumn("amount", amount_text("attributes"))
-    return priced.select(*origin, *ALERT_FIELDS, F.col("line").alias("raw"))
+    return purchases.select(*origin, *alert_columns())
+
+
+def alert_columns() -> list[Column]:
+    derived = {"amount": amount_text("attributes"), "raw": F.col("line")}
+    return [derived.get(name, F.col(name)).alias(name) for name in (*ALERT_FIELDS, "raw")]
 
 
 def strict_failure() -> Column:
@@ -63,7 +68,11 @@ def purchase_events(events: DataFrame) -> DataFrame:
 
 
 def with_user_record(purchases: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Flag purchases by whether their user and address are known, and since when the user is."""
+    """Flag purchases by whether their user and address are known, and since when the user is.
+
+    Of the two lookups, only the rows of the purchases' own users are shuffled.
+    """
+    users, addresses = (possibly_among(rows, purchases, ["user_id"]) for rows in (users, addresses))
     hot, found = HotKeys.find(purchases, ["user_id"]), F.lit(True)
     alerts = hot.join(purchases, users.withColumn("known_user", found), "left")
     alerts = hot.join(alerts, addresses.withColumn("known_ip", found), "left", also_on=["ip"])
