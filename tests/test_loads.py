@@ -4,15 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import Stopped, bag, data_files, drop, events, line, stopping_at, utc
+from trailhouse.jobs.compaction import compact
 from trailhouse.jobs.current_users import current_user_table, merge_users
 from trailhouse.jobs.fact_loads import append_unseen, replace_days
 from trailhouse.jobs.quarantine import hold_back, rejected_event_table, release_repaired
-from trailhouse.jobs.star_load import ADD_FROM_BYTES, StarLoader
+from trailhouse.jobs.star_load import StarLoader
 from trailhouse.jobs.tables import fact_table
 from trailhouse.jobs.zones import Zones
 from trailhouse.operators.parsing import with_event_ts
 from trailhouse.operators.star import as_sightings
 from trailhouse.periods import Day, Hour
+from trailhouse.sources import files
 from trailhouse.sources.batches import BatchTable
 from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import RawTree
@@ -32,9 +34,16 @@ def tree(spark, tmp_path):
     return RawTree(spark, str(raw))
 
 
-@pytest.fixture(params=[ADD_FROM_BYTES, 0], ids=["small hours", "large hours"])
-def loader(request, tree, tmp_path):
-    return StarLoader(tree, str(tmp_path / "tables"), add_from_bytes=request.param)
+@pytest.fixture
+def loader(tree, tmp_path):
+    return StarLoader(tree, str(tmp_path / "tables"))
+
+
+def only_six(spark, tmp_path):
+    """A loader of the same tables, from a tree that has only the second hour."""
+    late = line(event_time="2025-01-04 05:20:00", ip="late")
+    drop(tmp_path / "rest", "2025/01/04/06/b.json.gz", late)
+    return StarLoader(RawTree(spark, str(tmp_path / "rest")), str(tmp_path / "tables"))
 
 
 def assert_first_day_is_whole(loader):
@@ -57,26 +66,53 @@ def test_hours_of_a_day_add_up_and_reruns_change_nothing(loader):
     assert other_day < data_files(loader.facts.path)
 
 
-def test_a_large_new_hour_leaves_the_earlier_facts_where_they_are(tree, tmp_path):
-    loader = StarLoader(tree, str(tmp_path / "tables"), add_from_bytes=0)
+def test_a_new_hour_needs_no_other_raw_folder_and_rewrites_no_fact(spark, loader, tmp_path):
     loader.load([FIVE])
     earlier = data_files(loader.facts.path)
-    loader.load([SIX])
+    only_six(spark, tmp_path).load([FIVE, SIX])
     assert earlier < data_files(loader.facts.path)
+    assert_first_day_is_whole(loader)
 
 
-def test_a_quiet_day_is_one_snappy_file_per_table(tree, tmp_path):
-    loader = StarLoader(tree, str(tmp_path / "tables"))
+def test_a_load_writes_one_snappy_file_per_table_and_a_rerun_none(loader, tmp_path):
     assert loader.load([Hour.parse("2025/01/04/07")]) == {}
-    for hour in (FIVE, SIX):
-        loader.load([hour])
+    loader.load([FIVE, SIX])
     for table in (loader.facts, loader.users):
         [file] = data_files(table.path)
         assert file.parts[-4:-1] == ("year=2025", "month=01", "day=04")
         assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
+    written = data_files(tmp_path)
+    assert loader.load([FIVE]) == {FIVE: (2, 1)}
+    assert data_files(tmp_path) == written
+
+
+def test_a_file_that_is_rewritten_at_the_same_size_is_loaded_anew(loader, tmp_path):
+    for user in ("u7", "u8"):
+        drop(tmp_path / "raw", "2025/01/05/00/c.json", line(user_id=user))
+        assert NEXT_DAY.arrival_day in loader.backfill(*JANUARY)
+        for table in (loader.facts, loader.users):
+            assert bag(table.read([NEXT_DAY.arrival_day]), "user_id") == {user: 1}
+
+
+@pytest.mark.parametrize("write", [2, 3, 4])
+def test_merged_and_released_facts_survive_all_later_loads(spark, loader, tmp_path, write):
+    held = rejected_event_table(spark, str(tmp_path))
+    loader.load([FIVE])
+    append_unseen(loader.facts, events(spark, {"user_id": "merged"}))
+    hold_back(events(spark, {"user_id": "released", "action": "VIEW"}), held, ["view"])
+    release_repaired(held, loader.facts, ["view"])
+    loader.load([SIX])
+    compact(loader.facts)
+    drop(tmp_path / "raw", "2025/01/04/05/late.json", line(user_id="late"))
+    with stopping_at(PartitionedTable, "_write", write), pytest.raises(Stopped):
+        loader.load([FIVE])
+    append_unseen(loader.facts, events(spark, {"user_id": "meanwhile"}))
+    loader.load([FIVE])
+    once = dict.fromkeys(["merged", "released", "late", "meanwhile"], 1)
+    assert bag(loader.facts.read(), "user_id") == {"u1": 3} | once
 
 
-@pytest.mark.parametrize("write", [1, 2, 4])
+@pytest.mark.parametrize("write", [1, 2, 3, 4, 5])
 def test_a_rerun_repairs_a_stop_between_writes(loader, write):
     loader.load([FIVE])
     with stopping_at(PartitionedTable, "_write", write), pytest.raises(Stopped):
@@ -85,17 +121,18 @@ def test_a_rerun_repairs_a_stop_between_writes(loader, write):
     assert_first_day_is_whole(loader)
 
 
-def test_the_next_hour_repairs_a_stop_too(loader):
-    with stopping_at(PartitionedTable, "_write", 2), pytest.raises(Stopped):
+@pytest.mark.parametrize("write", [2, 3])
+def test_the_next_hour_repairs_a_stop_without_the_earlier_drops(spark, loader, tmp_path, write):
+    with stopping_at(PartitionedTable, "_write", write), pytest.raises(Stopped):
         loader.load([FIVE])
-    loader.load([SIX])
+    only_six(spark, tmp_path).load([SIX])
     assert_first_day_is_whole(loader)
 
 
-def test_a_day_that_another_job_wrote_keeps_its_other_hours(spark, loader):
-    replace_days(loader.facts, events(spark, {}))
+def test_a_day_that_another_job_wrote_keeps_its_facts(spark, loader):
+    replace_days(loader.facts, events(spark, {"user_id": "earlier"}))
     loader.load([SIX])
-    assert_first_day_is_whole(loader)
+    assert bag(loader.facts.read(), "user_id") == {"earlier": 1, "u1": 1}
 
 
 def test_a_backfill_rebuilds_only_days_with_unseen_files(loader, tmp_path):
@@ -154,6 +191,25 @@ def test_repaired_events_are_released_once_despite_a_stop(spark, tmp_path, write
         assert bag(quarantine.read(), "action", "reason") == {("Hover", "bad_action"): 1}
 
 
+@pytest.mark.parametrize("move", [1, 2, 3, 4])
+def test_a_stopped_release_is_not_repeated_after_other_events_are_held(spark, tmp_path, move):
+    quarantine, table = rejected_event_table(spark, str(tmp_path)), fact_table(spark, str(tmp_path))
+    hold_back(events(spark, {"action": "VIEW"}), quarantine, ["view"])
+    with stopping_at(files, "move", move), pytest.raises(Stopped):
+        release_repaired(quarantine, table, ["view"])
+    hold_back(events(spark, {"action": "hover", "day": "09"}), quarantine, ["view"])
+    release_repaired(quarantine, table, ["view"])
+    assert bag(table.read(), "action") == {"view": 1}
+    assert bag(quarantine.read(), "action") == {"hover": 1}
+
+
+def test_holding_back_keeps_repeats_and_the_days_other_events(spark, tmp_path):
+    quarantine = rejected_event_table(spark, str(tmp_path))
+    for action in ("first", "second", "first"):
+        hold_back(events(spark, *[{"action": action}] * 2), quarantine, ["view"])
+    assert bag(quarantine.read(), "action") == {"first": 2, "second": 2}
+
+
 def test_merging_users_is_repeatable_and_a_stop_leaves_the_old_table(spark, tmp_path):
     table = current_user_table(spark, str(tmp_path))
 
