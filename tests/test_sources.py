@@ -1,9 +1,12 @@
 """Raw folders, stored tables, the catalog and exports."""
 
 import gzip
+from functools import reduce
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.samples import Stopped, bag, data_files, drop, facts, line, stopping_at
 from trailhouse import workspace
@@ -15,6 +18,7 @@ from trailhouse.sources import files
 from trailhouse.sources.batches import BatchTable, KeyedTable
 from trailhouse.sources.landing import land_lines
 from trailhouse.sources.literals import literal_rows
+from trailhouse.sources.objects import ObjectStore
 from trailhouse.sources.raw_tree import RawTree
 from trailhouse.sources.results import export_report
 
@@ -53,6 +57,30 @@ def test_a_long_object_lands_in_several_files_beside_earlier_ones(spark, tmp_pat
     assert tree.lines(tree.hours()).count() == 27
 
 
+def test_a_byte_order_mark_survives_wherever_its_line_lands(spark, tmp_path):
+    keys = [f"feed/2025/01/04/05/{name}" for name in ("a.json", "b.json", "c.json.gz")]
+    lines = reduce(DataFrame.union, (archived(spark, key, 3) for key in keys))
+    lines = lines.withColumn("line", F.expr("if(line_no = 2, '{}', '\ufeff{}')"))
+    tree = RawTree(spark, str(tmp_path))
+    land_lines(lines, tree)
+    assert bag(tree.lines(tree.hours()), "line") == {"{}": 3, "\ufeff{}": 6}
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_objects_are_stored_and_read_under_exactly_their_keys(spark, tmp_path, split_bytes):
+    store = ObjectStore(spark, str(tmp_path / "with space"), split_bytes)
+    keys = ["f/a.json", "f/_b [1]*%20.json", "f/c.json.gz"]
+    lines = reduce(DataFrame.union, (archived(spark, key, 25) for key in keys)).replace("2", "")
+    store.put(lines)
+    drop(tmp_path, "with space/f/empty.json")
+    assert gzip.decompress((tmp_path / "with space" / keys[2]).read_bytes())[:5] == b"1\n\n3\n"
+    absent = ["f", "f/", "f/*.json", "f//a.json", "f/../f/a.json", "f/a.json/x", f"f/{'é' * 200}"]
+    asked = [(key,) for key in (*keys, "f/empty.json", *absent)]
+    sized = store.sizes(literal_rows(spark, asked, columns(object_key=TEXT)))
+    assert set(bag(sized.where("n_bytes IS NULL"), "object_key")) == set(absent)
+    assert bag(store.lines(sized), "object_key", "line") == bag(lines, "object_key", "line")
+
+
 def test_a_key_that_names_no_hour_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="expected YYYY MM DD HH"):
         land_lines(archived(spark, "feed/2025/../../05/a.json", 1), RawTree(spark, str(tmp_path)))
@@ -104,18 +132,40 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert bag(table.read(), "value") == {"first": 1, "whole": 1}
 
 
-def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+def test_a_keyed_table_follows_a_dictionary_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2)
     model = {}
-    for changes in ({"a": "1", "b": "1"}, {"a": None}, {"c": "2"}, {"b": None}, {"a": "3"}):
+    history = {"a": "1", "b": "1"}, {"a": None}, {"c": "2"}, {"b": None}, {"a": "3"}, {"c": None}
+    for changes in history:
         rows = literal_rows(spark, list(changes.items()), PAIRS)
         table.upsert(rows.withColumn("removed", rows.value.isNull()), table.next_batch())
         model = {key: value for key, value in (model | changes).items() if value}
         assert bag(table.read(), "key", "value") == dict.fromkeys(model.items(), 1)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"batch=0", "batch=4", "batch=5"}
     assert bag(table.read(before=2), "key") == {"b": 1}
 
 
+def test_a_merge_rewrites_only_the_rows_of_the_batches_since_the_last(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for batch in range(49):
+        table.upsert(literal_rows(spark, [(str(batch), "")], PAIRS), batch)
+    for batch in (24, 48):
+        merged = spark.read.parquet(f"{tmp_path}/batch={batch}")
+        assert sorted(bag(merged, "int(key)")) == list(range(batch - 23, batch + 1))
+    assert table.read().count() == 49 and len(table.read().inputFiles()) == 3
+
+
+def test_finding_the_batches_takes_no_call_per_batch(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIRS)
+    for batch in range(500):
+        drop(tmp_path, f"_complete/{batch}")
+    client = spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+        assert table.batches() == list(range(500))
+    assert sum(call.args[0].startswith("c\n") for call in sent.call_args_list) < 20
+
+
 def test_folders_become_queryable_singly_or_by_discovery(spark, tmp_path):
     drop(tmp_path, "feed/2025/01/04/05/a.json", line(), "not json")
     drop(tmp_path, "feed/2025/01/05/00/b.json.gz", line(user_id="u2"))

@@ -1,10 +1,10 @@
 """Parquet tables that grow by numbered batches, for sinks that must tolerate retries.
 
-Each batch has a folder of its own and counts only once Spark has marked it complete. Readers thus
+Each batch has a folder of its own and counts only once it is marked as complete. Readers thus
 never see half a batch, and writing the same batch number again changes nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,15 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailhouse.operators.membership import possibly_among
 from trailhouse.sources import files
 from trailhouse.sources.literals import no_rows
 from trailhouse.sources.parquet import large_files, rebalanced
 
-_BATCH_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
-
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -32,25 +28,24 @@ class BatchTable:
     sort_by: Sequence[str] = ()
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        return sorted(self.newest_first())
+        """The numbers of the complete batches, in order, from a single listing."""
+        return sorted(map(int, files.children(self.spark, self._marks)))
 
-    def newest_first(self, before: int | None = None) -> Iterator[int]:
-        """The complete batches numbered below ``before``. Each is checked only when reached."""
-        names = files.children(self.spark, self.path)
-        numbers = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
-        return (n for n in numbers if (before is None or n < before) and self._is_complete(n))
+    def has(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._marks}/{batch}")
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless it is already complete."""
         rows = rows.select(*self.schema.names)
-        if self._is_complete(batch):
+        if self.has(batch):
             # A stateful stream commits its state only when the batch is evaluated.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rebalanced(rows, sort_by=self.sort_by).write.options(**_BATCH_OPTIONS)
         with large_files(rows.sparkSession):
+            writer = rebalanced(rows, sort_by=self.sort_by).write
+            writer.option("partitionOverwriteMode", "static")
             writer.parquet(self._folder(batch), mode="overwrite")
+        files.write_text(self.spark, f"{self._marks}/{batch}")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -67,17 +62,20 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _is_complete(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+    @property
+    def _marks(self) -> str:
+        return f"{self.path}/_complete"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, in which a batch stores only the rows that it changes.
 
-    Every ``snapshot_every``-th batch stores all rows instead, so a read never merges more than that
-    many versions of a key, and the folders before such a snapshot may be left to expire. The
-    interval is fixed for the life of a table.
+    Batches are numbered from 0 without gaps, and merged like the digits of a counter. With a
+    ``merge_every`` of 24, batch 48 takes in the batches from 25 on, and batch 576 those from 1 on.
+    So a row is rewritten, and a read gains a few folders, only each time the history grows 24-fold.
+    Batch 0, which holds the backlog, is never rewritten. Folders that were taken in may be left to
+    expire. ``merge_every`` is fixed for the life of a table.
     """
 
     spark: SparkSession
@@ -85,7 +83,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     sort_by: Sequence[str] = ()
-    snapshot_every: int = 24
+    merge_every: int = 24
 
     @cached_property
     def _log(self) -> BatchTable:
@@ -93,39 +91,53 @@ class KeyedTable:
         return BatchTable(self.spark, self.path, schema, self.sort_by)
 
     def next_batch(self) -> int:
-        return next(self._log.newest_first(), -1) + 1
+        return max(self._log.batches(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or update one row per key. A true ``removed`` column takes the key out instead."""
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        earlier = self._live_batches(batch) if batch % self.snapshot_every == 0 else []
-        if earlier:
+        taken_in = [it for it in self._live_batches(batch) if it > batch - self._span(batch)]
+        if taken_in:
             changes = rows.select(*self._log.schema.names, F.lit(batch).alias("batch"))
-            rows = self._newest(self._log.read_batches(earlier).unionByName(changes))
+            rows = self._newest(self._log.read_batches(taken_in).unionByName(changes))
         self._log.append(rows, batch)
 
-    def read(self, before: int | None = None, versions_where: Column | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        versions_where: Column | None = None,
+        keys_of: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        ``versions_where`` prunes the scan. If it holds for a version of a key, it must hold for
-        all later versions too.
+        ``versions_where`` prunes the scan. If it holds for a version of a key, it must hold for all
+        later versions too. ``keys_of`` has some or all of the key columns: rows that match none of
+        its rows may be left out, and are then not shuffled.
         """
-        batches = self._live_batches(before)
+        batches = self._live_batches(self.next_batch() if before is None else before)
         versions = self._log.read_batches(batches)
         if versions_where is not None:
             versions = versions.where(versions_where)
-        current = self._newest(versions) if len(batches) > 1 else versions.where("NOT removed")
-        return current.select(*self.schema.names)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for batch in self._log.newest_first(before):
+        if keys_of is not None and batches:
+            versions = possibly_among(versions, keys_of, keys_of.columns)
+        current = self._newest(versions) if len(batches) > 1 else versions
+        return current.where("NOT removed").select(*self.schema.names)
+
+    def _span(self, batch: int) -> int:
+        """How many batches, up to this one, its folder stands for."""
+        span = 1
+        while batch and batch % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _live_batches(self, before: int) -> list[int]:
+        live, batch = [], before - 1
+        while batch >= 0:
             live.append(batch)
-            if batch % self.snapshot_every == 0:
-                break
+            batch -= self._span(batch)
         return live
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        return versions.withColumn("age", age).where("age = 1 AND NOT removed")
+        return versions.withColumn("age", age).where("age = 1")
