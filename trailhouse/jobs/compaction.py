@@ -11,9 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from trailhouse.schemas import columns
 from trailhouse.sources.literals import literal_rows
 from trailhouse.sources.partitioned import Partition, PartitionedTable
-
-# Merged files compress better, so a partition can turn out smaller than planned and need one more.
-_MAX_PASSES = 3
+from trailhouse.workspace import checkpointed
 
 _TASK_RANGE = columns(n_tasks=LongType(), first_task=LongType())
 
@@ -51,20 +49,37 @@ def compact(
     A partition is compact if it has at most one file per started ``sizes.smallest`` and none above
     ``sizes.largest``. No row changes, and a run that was stopped is completed by the next.
     ``where`` may confine the run to some partitions.
+
+    Merged files compress better, so a partition can turn out smaller than planned and need another
+    pass. If a pass would only repeat an earlier one, the sizes cannot be met, and that is an error.
     """
+    table = table.with_private()
     table.recover()
     too_many = F.col("n_files") > F.ceil(F.col("n_bytes") / sizes.smallest)
     is_due = too_many | (F.col("largest") > sizes.largest)
-    rewritten: set[Partition] = set()
-    for _ in range(_MAX_PASSES):
+    tried: set[tuple[Partition, int]] = set()
+    while True:
         due = file_statistics(table).where(is_due if where is None else is_due & where)
         planned = due.select(*table.partition_by, F.ceil(F.col("n_bytes") / sizes.target))
         file_counts = {tuple(row[:-1]): row[-1] for row in planned.collect()}
         if not file_counts:
-            break
-        table.rewrite(_one_task_per_file(table, file_counts), list(file_counts))
-        rewritten.update(file_counts)
-    return sorted(rewritten, key=table.folder)
+            return sorted({partition for partition, _ in tried}, key=table.folder)
+        untried = dict(sorted(file_counts.items() - tried, key=str))
+        if not untried:
+            raise RuntimeError(f"{sizes} cannot be met in {list(map(table.folder, file_counts))}")
+        table.rewrite(_one_task_per_file(table, untried), list(untried))
+        tried.update(untried.items())
+
+
+def compact_and_count(table: PartitionedTable) -> DataFrame:
+    """Compact a whole table, and return each partition's ``files_before`` and ``files_after``."""
+
+    def file_counts(name: str) -> DataFrame:
+        return file_statistics(table).select(*table.partition_by, F.col("n_files").alias(name))
+
+    before = checkpointed(file_counts("files_before"))
+    compact(table)
+    return before.join(file_counts("files_after"), list(table.partition_by))
 
 
 def _one_task_per_file(table: PartitionedTable, file_counts: dict[Partition, int]) -> DataFrame:
@@ -82,7 +97,7 @@ def _one_task_per_file(table: PartitionedTable, file_counts: dict[Partition, int
     task = F.col("first_task") + F.pmod("place", F.col("n_tasks"))
     return (
         table.read(list(file_counts))
-        .withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
         .join(plan, list(table.partition_by))
         .repartitionById(sum(file_counts.values()), task.cast("int"))
     )
