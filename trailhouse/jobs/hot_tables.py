@@ -3,22 +3,29 @@
 A row with an overlong value is set aside with the names of the offending columns, never shortened.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailhouse.functions.arrival import arrived_between
+from trailhouse.functions.arrival import arrived_among
+from trailhouse.jobs import day_versions
+from trailhouse.operators.reports import recent_engagement
 from trailhouse.operators.star import to_current_users
-from trailhouse.periods import Day
+from trailhouse.periods import Day, days_between, days_ending
 from trailhouse.schemas import ARRIVAL_DAY, FACT_CLICKS, USERS
+from trailhouse.sources.catalog import set_table_property, table_properties
 from trailhouse.sources.managed import Clustering, ManagedTable
 from trailhouse.workspace import cached
 
 # The most code points that each text column holds.
 FACT_WIDTHS = {"click_id": 128, "user_id": 64, "session_id": 64, "action": 64, "page_url": 2048}
 USER_WIDTHS = {"user_id": 64, "user_agent": 1024, "ip": 64}
+HOT_DAYS = 30
+
+_VERSIONS = "loaded_days"
 
 
 class HotTables:
@@ -44,10 +51,22 @@ class HotTables:
 
     def load_facts(self, facts: DataFrame, first: Day, last: Day) -> None:
         """Replace the arrival days from ``first`` to ``last``. Other days stay as they are."""
-        fitting, rejected = _split(facts.where(arrived_between(first, last)), FACT_WIDTHS)
-        fitting = fitting.withColumn("attrs", F.to_variant_object("attrs"))
-        for table, rows in ((self.rejected_facts, rejected), (self.facts, fitting)):
-            table.replace(rows, [day for day in table.partitions() if first <= day <= last])
+        self._replace_days(facts, days_between(first, last))
+
+    def roll_facts(self, facts: DataFrame, last: Day, n_days: int = HOT_DAYS) -> list[Day]:
+        """Make the table hold just the ``n_days`` up to ``last``, and return the days written.
+
+        Those are the days that are new or have changed in ``facts``, which must be a stored table.
+        A day is noted as loaded only afterwards, so the next refresh completes a stopped one.
+        """
+        wanted = day_versions.of(facts.where(arrived_among(days_ending(last, n_days))))
+        due = sorted(day for day, _ in wanted.items() - self._versions().items())
+        if due:
+            self._replace_days(facts, due)
+        self._note_versions(wanted)
+        for table in (self.facts, self.rejected_facts):
+            table.drop([day for day in table.partitions() if day not in wanted])
+        return due
 
     def load_users(self, daily_users: DataFrame) -> None:
         """Replace the user table by one row per user, so that joining it multiplies no fact."""
@@ -56,6 +75,41 @@ class HotTables:
             self.rejected_users.replace(rejected)
             self.users.replace(fitting)
 
+    def engagement(self, as_of: datetime) -> DataFrame:
+        """The engagement report from these tables alone.
+
+        It reads by file: its counts combine before their shuffle, which is thus small, whereas the
+        bucket of a hot user would be a single task.
+        """
+        return recent_engagement(self.facts.read_by_file(), self.users.read(), as_of)
+
+    def _replace_days(self, facts: DataFrame, days: Sequence[Day]) -> None:
+        noted = self._versions()
+        if not noted.keys().isdisjoint(days):
+            self._note_versions({day: version for day, version in noted.items() if day not in days})
+        of_days, seen = facts.where(arrived_among(days)), Observation()
+        faulty_day = F.when(~_fits(FACT_WIDTHS), F.concat_ws("-", *ARRIVAL_DAY))
+        watched = of_days.observe(seen, F.array_join(F.collect_set(faulty_day), " ").alias("days"))
+        fitting, _ = _split(watched.withColumn("attrs", F.to_variant_object("attrs")), FACT_WIDTHS)
+        self.facts.replace(fitting, [day for day in self.facts.partitions() if day in days])
+
+        # Only the days in which that pass met an overlong value are read again. Spark reports
+        # nothing of a pass that wrote no row.
+        wrote_rows = any(day in days for day in self.facts.partitions())
+        faulty_days = list(map(Day.parse, seen.get["days"].split())) if wrote_rows else days
+        _, rejected = _split(facts.where(arrived_among(faulty_days)), FACT_WIDTHS)
+        held = [day for day in self.rejected_facts.partitions() if day in days]
+        self.rejected_facts.replace(rejected, held)
+
+    def _versions(self) -> dict[Day, str]:
+        self.facts.create()
+        noted = table_properties(self.facts.spark, self.facts.name)
+        return day_versions.from_text(noted.get(_VERSIONS, "{}"))
+
+    def _note_versions(self, versions: Mapping[Day, str]) -> None:
+        text = day_versions.to_text(versions)
+        set_table_property(self.facts.spark, self.facts.name, _VERSIONS, text)
+
 
 def store_clustered(facts: DataFrame, name: str, buckets: int = 32) -> ManagedTable:
     """Store all facts as a table that is bucketed by user, with each file in time order."""
@@ -79,8 +133,14 @@ def _rejected(schema: StructType) -> str:
     return f"too_wide array<string>, {schema.toDDL()}"
 
 
+def _overlong(widths: Mapping[str, int]) -> list[Column]:
+    return [F.when(F.length(name) > width, name) for name, width in widths.items()]
+
+
+def _fits(widths: Mapping[str, int]) -> Column:
+    return F.coalesce(*_overlong(widths)).isNull()
+
+
 def _split(rows: DataFrame, widths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
-    overlong = [F.when(F.length(name) > width, name) for name, width in widths.items()]
-    fits = F.coalesce(*overlong).isNull()
-    rejected = rows.where(~fits).withColumn("too_wide", F.array_compact(F.array(*overlong)))
-    return rows.where(fits), rejected
+    too_wide = F.array_compact(F.array(*_overlong(widths)))
+    return rows.where(_fits(widths)), rows.where(~_fits(widths)).withColumn("too_wide", too_wide)

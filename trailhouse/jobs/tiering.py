@@ -1,25 +1,27 @@
 """Recent facts in a hot table, older ones read in place, and one view over both."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.arrival import arrived_among
+from trailhouse.jobs import day_versions
 from trailhouse.operators.calendars import arrival_days
 from trailhouse.periods import Day
 from trailhouse.schemas import ARRIVAL_DAY, FACT_CLICKS
-from trailhouse.sources.catalog import identifier, literal
+from trailhouse.sources.catalog import identifier, literal, table_properties
 from trailhouse.sources.managed import ManagedTable
 
 
 class FactTiers:
     """Tiers of the catalog table ``lake_table``, kept in an existing ``database``.
 
-    The view applies one cutoff to both sides, so an ageing fact is in exactly one tier even if a
-    run stops half-way. New facts appear once ``advance`` has taken their day in. Facts without a
-    time are cold. ``as_of`` must carry a time zone.
+    The view serves a day's recent facts from the hot table only while the lake still has the files
+    that they were copied from. All other facts are cold: old ones, those without a time, and those
+    of days that have changed since the last ``advance``. So every fact is in exactly one tier,
+    whenever it was loaded and wherever a run stopped. ``as_of`` must carry a time zone.
     """
 
     def __init__(
@@ -32,47 +34,57 @@ class FactTiers:
         self.hot = ManagedTable(spark, f"{database}.hot_facts", FACT_CLICKS.toDDL(), ARRIVAL_DAY)
         self._spark = spark
         self._lake = identifier(lake_table)
-        self._view = identifier(f"{database}.all_facts")
+        self._view = f"{database}.all_facts"
         self._hot_span = hot_span
 
     def read(self) -> DataFrame:
         """All facts, each with its ``tier``."""
-        return self._spark.table(self._view)
+        self._spark.catalog.refreshTable(self._lake)
+        return self._spark.table(identifier(self._view))
 
     def fill(self, as_of: datetime) -> None:
         """Build the hot table afresh from the lake."""
-        cutoff = as_of - self._hot_span
-        self.hot.replace(self._recent(cutoff), covering=self.hot.partitions())
-        self._declare_view(cutoff)
+        self._take_in(as_of - self._hot_span, held={})
 
-    def advance(self, as_of: datetime, loaded_days: Sequence[Day] = ()) -> None:
-        """Move the cutoff forward, and take in the arrival days that the lake has since loaded.
+    def advance(self, as_of: datetime) -> None:
+        """Move the cutoff forward, and take in the arrival days that have changed in the lake.
 
         Only those days, and the ones that hold aged rows, are written. The first call fills.
         """
-        if not self._spark.catalog.tableExists(self._view):
+        if not self._spark.catalog.tableExists(identifier(self._view)):
             self.fill(as_of)
             return
-        cutoff = as_of - self._hot_span
-        current = self._spark.sql(f"SHOW TBLPROPERTIES {self._view} ('cutoff')").first().value
-        if cutoff < datetime.fromisoformat(current):
-            raise ValueError(f"the cutoff is already at {current}; fill the tier to move it back")
-        self._declare_view(cutoff)
-        aged = self.hot.read().where(F.col("event_time") < cutoff)
-        days = sorted({*loaded_days, *arrival_days(aged)})
-        if days:
-            self.hot.replace(self._recent(cutoff).where(arrived_among(days)), covering=days)
+        cutoff, noted = as_of - self._hot_span, table_properties(self._spark, self._view)
+        if cutoff < datetime.fromisoformat(noted["cutoff"]):
+            raise ValueError(f"the cutoff is at {noted['cutoff']}; fill the tier to move it back")
+        aged = arrival_days(self.hot.read().where(F.col("event_time") < cutoff))
+        held = day_versions.from_text(noted["days"])
+        self._take_in(cutoff, {day: version for day, version in held.items() if day not in aged})
 
-    def _recent(self, cutoff: datetime) -> DataFrame:
-        return self._spark.table(self._lake).where(F.col("event_time") >= cutoff)
+    def _take_in(self, cutoff: datetime, held: Mapping[Day, str]) -> None:
+        self._spark.catalog.refreshTable(self._lake)
+        lake = self._spark.table(self._lake)
+        recent = lake.where(F.col("event_time") >= cutoff)
+        wanted = day_versions.of(lake.where(arrived_among(arrival_days(recent))))
+        current = dict(wanted.items() & held.items())
+        due = sorted({*wanted, *(Day(*day) for day in self.hot.partitions())} - current.keys())
+        if due:
+            self._declare_view(cutoff, current)
+            self.hot.replace(recent.where(arrived_among(due)), covering=due)
+        self._declare_view(cutoff, wanted)
 
-    def _declare_view(self, cutoff: datetime) -> None:
-        instant = literal(cutoff.isoformat())
+    def _declare_view(self, cutoff: datetime, held: Mapping[Day, str]) -> None:
+        instant, noted = literal(cutoff.isoformat()), literal(day_versions.to_text(held))
         names = ", ".join(FACT_CLICKS.names)
+        is_held = day_versions.is_unchanged_sql(self._lake, held)
         self._spark.sql(
-            f"""CREATE OR REPLACE VIEW {self._view} TBLPROPERTIES ('cutoff' = {instant}) AS
+            f"""CREATE OR REPLACE VIEW {identifier(self._view)}
+            TBLPROPERTIES ('cutoff' = {instant}, 'days' = {noted}) AS
             SELECT 'hot' AS tier, {names} FROM {identifier(self.hot.name)}
-            WHERE event_time >= TIMESTAMP {instant}
+            WHERE event_time >= TIMESTAMP {instant} AND {is_held}
+            UNION ALL
+            SELECT 'cold' AS tier, {names} FROM {self._lake}
+            WHERE event_time >= TIMESTAMP {instant} AND NOT {is_held}
             UNION ALL
             SELECT 'cold' AS tier, {names} FROM {self._lake}
             WHERE event_time < TIMESTAMP {instant} OR event_time IS NULL"""
