@@ -7,15 +7,17 @@ touches are summed again from those rows rather than from the facts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from trailhouse.functions.arrival import arrival_date, arrived_among
+from trailhouse.operators.calendars import covering_ranges
+from trailhouse.operators.skew import lookup_join
 from trailhouse.periods import Day
 from trailhouse.schemas import TEXT, columns
 from trailhouse.sources.partitioned import PartitionedTable
-from trailhouse.workspace import cached
+from trailhouse.workspace import cached, checkpointed
 
 _COUNTS = {"event_day": DateType(), "action": TEXT, "n_events": LongType()}
 _CONTRIBUTIONS = columns(**_COUNTS, user_id=TEXT, arrival_day=DateType())
@@ -46,18 +48,34 @@ class DailySummary:
         stored = self._contributions.read()
         is_replaced = F.col("arrival_day").isin(dates)
         with cached(fresh):
-            changes = fresh.unionByName(stored.where(is_replaced))
-            # As text, since a wrong clock can give a year that Python's dates do not have.
-            texts = changes.select(F.col("event_day").cast("string")).distinct()
-            touched = [row.event_day for row in texts.collect()]
-            is_touched = F.col("event_day").isin([F.to_date(F.lit(day)) for day in touched if day])
-            if None in touched:
-                is_touched |= F.isnull("event_day")
-            current = fresh.unionByName(stored.where(~is_replaced & is_touched))
-            self.table.replace(_summarise(current), covering=[(day,) for day in touched])
+            earlier = stored.where(is_replaced)
+            touched = checkpointed(_event_days(fresh.unionByName(earlier)))
+            others = stored.where(~is_replaced & _near(touched)).withColumn("key", _day_key())
+            others = lookup_join(others, touched, ["key"], "left_semi").drop("key")
+            with cached(_summarise(fresh.unionByName(others))) as summary:
+                # As text, since a wrong clock can give a year that Python's dates do not have.
+                emptied = touched.subtract(_event_days(summary)).selectExpr("string(key.event_day)")
+                self.table.replace(summary, covering=emptied.collect())
             self._contributions.replace(fresh, covering=[(day,) for day in dates])
 
 
+def _day_key() -> Column:
+    """Inside a struct, the null day equals itself."""
+    return F.struct("event_day")
+
+
+def _event_days(rows: DataFrame) -> DataFrame:
+    return rows.select(_day_key().alias("key")).distinct()
+
+
+def _near(days: DataFrame) -> Column:
+    """A filter, fit for Parquet statistics, that these event days and few others pass."""
+    is_near = F.isnull("event_day")
+    for bounds in covering_ranges(days, F.unix_date("key.event_day")):
+        is_near |= F.col("event_day").between(*(F.date_from_unix_date(F.lit(n)) for n in bounds))
+    return is_near
+
+
 def _summarise(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("event_day", "action").agg(
         F.sum("n_events").alias("n_events"),

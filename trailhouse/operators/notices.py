@@ -1,7 +1,7 @@
 """The object store's notifications, and how they line up with the files that really landed."""
 
 import operator
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.aggregates import sum_where
 from trailhouse.functions.arrival import arrival_columns, arrival_hour
-from trailhouse.functions.times import seconds_between
+from trailhouse.functions.times import seconds_between, time_bucket
 from trailhouse.operators.alerts import purchase_records
-from trailhouse.operators.calendars import each_hour
+from trailhouse.operators.calendars import covering_ranges, each_hour
 from trailhouse.operators.parsing import with_event_ts
 from trailhouse.operators.ranking import exact_medians
 from trailhouse.operators.skew import lookup_join
@@ -21,7 +21,8 @@ from trailhouse.workspace import checkpointed
 # The notifications that mean a file is complete: a single upload, or the end of a chunked one.
 FILE_CREATED = ("PutObject", "CompleteMultipartUpload")
 
-_MAX_KEY_RANGES = 16
+_HOUR = timedelta(hours=1)
+_HOUR_FOLDER, _HOUR_DIGITS = "yyyy/MM/dd/HH", "^(?!0000)[0-9]{4}(/[0-9]{2}){3}"
 
 
 def announcements(notices: DataFrame, bucket: str) -> DataFrame:
@@ -35,18 +36,26 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return files.withColumns(arrival_columns("object_key"))
 
 
-def lines_of_files(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """The lines whose ``object_key`` is among ``keys``.
+def lines_of_files(lines: DataFrame, keys: DataFrame, feed: str) -> DataFrame:
+    """The lines of the folder ``feed`` whose ``object_key`` is among ``keys``.
 
-    A feed's keys sort by arrival hour. So, where the keys come from a few feeds, their ranges let
-    the scan skip all other hours.
+    A feed's keys sort by arrival hour, so the scan is confined to ranges around the wanted hours.
     """
-    feed = F.regexp_extract("object_key", "^([^/]+)/[0-9]{4}/", 1)
-    ranges = keys.groupBy(feed).agg(F.min("object_key"), F.max("object_key")).head(_MAX_KEY_RANGES)
-    if len(ranges) < _MAX_KEY_RANGES:
-        tests = (F.col("object_key").between(first, last) for _, first, last in ranges)
-        lines = lines.where(reduce(operator.or_, tests, F.lit(False)))
-    return lookup_join(lines, keys, ["object_key"], "left_semi")
+    folder = F.substring("object_key", len(feed) + 2, len(_HOUR_FOLDER))
+    hour = F.try_to_timestamp(folder, F.lit(_HOUR_FOLDER))
+    of_feed = keys.where(F.col("object_key").startswith(f"{feed}/") & folder.rlike(_HOUR_DIGITS))
+
+    def prefix(number: int) -> str:
+        start = datetime(1970, 1, 1) + number * _HOUR
+        return f"{feed}/{start.year:04d}/{start:%m/%d/%H}"
+
+    # "0" is the character after "/".
+    tests = (
+        F.col("object_key").between(f"{prefix(first)}/", f"{prefix(last)}0")
+        for first, last in covering_ranges(of_feed, time_bucket(hour, _HOUR))
+    )
+    nearby = lines.where(reduce(operator.or_, tests, F.lit(False)))
+    return lookup_join(nearby, keys, ["object_key"], "left_semi")
 
 
 def announcement_times(notices: DataFrame, bucket: str) -> DataFrame:

@@ -10,64 +10,53 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from trailhouse.functions.times import time_bucket
+from trailhouse.operators.calendars import covering_ranges
 from trailhouse.schemas import columns
 from trailhouse.sources.partitioned import PartitionedTable
 
 _DAY = timedelta(days=1)
-_MAX_RANGES = 8
+# Days this far apart share a folder. So no number of wrong clocks can make more folders.
+_DAY_FOLDERS = 1024
 
 
 class DailyHistory:
-    """An append-only table in folders by day and batch. ``day`` gives the date that a row is of.
+    """An append-only table in folders by day. ``day`` gives the date that a row is of.
 
-    A batch that is stored again replaces its own folders, so a restart repeats nothing.
+    A batch that is stored again adds nothing, so a restart repeats no row.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
-        folders = columns(of_day=DateType(), batch=LongType())
-        self._table = PartitionedTable(spark, path, StructType([*schema, *folders]), folders.names)
+        stored = StructType([*schema, *columns(batch=LongType(), day_folder=IntegerType())])
+        self.table = PartitionedTable(spark, path, stored, ["day_folder"])
         self._names = schema.names
-        self._day = day
+        self._folder = F.pmod(F.coalesce(F.unix_date(day), F.lit(0)), F.lit(_DAY_FOLDERS))
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        self._table.replace(rows.withColumns({"of_day": self._day, "batch": F.lit(batch)}))
+        placed = rows.withColumns({"day_folder": self._folder, "batch": F.lit(batch).cast("long")})
+        self.table.append_once(placed, batch)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*self._names)
+        return self.table.read().select(*self._names)
 
     def days_of(self, rows: DataFrame, before: int) -> DataFrame:
-        """What earlier batches stored for the days of ``rows``. Other days are not even listed."""
-        days = rows.select(self._day.cast("string")).distinct().collect()
-        return self._table.read(days).where(F.col("batch") < before).select(*self._names)
+        """What earlier batches stored in the folders of ``rows``. Others are not even listed."""
+        self.table.recover()
+        folders = rows.select(self._folder).distinct().collect()
+        return self.table.read(folders).where(F.col("batch") < before).select(*self._names)
 
 
 def near_batch(times: DataFrame, start: str, end: str, margin: timedelta) -> Column:
-    """A filter for the stored periods within ``margin`` of any instant in the column of ``times``.
-
-    The filter is a few ranges of days, which Parquet statistics can test. One range would be
-    useless after a single wrong clock.
-    """
-    numbers = times.select(time_bucket(times.columns[0], _DAY)).distinct()
+    """A filter for stored periods within ``margin`` of any instant in the column of ``times``."""
     tests = [
         (F.col(end) >= _instant(first * _DAY - margin))
         & (F.col(start) <= _instant((last + 1) * _DAY + margin))
-        for first, last in covering_ranges([row[0] for row in numbers.collect()], _MAX_RANGES)
+        for first, last in covering_ranges(times, time_bucket(times.columns[0], _DAY))
     ]
     return reduce(operator.or_, tests, F.lit(False))
 
 
-def covering_ranges(numbers: list[int], limit: int) -> list[tuple[int, int]]:
-    """At most ``limit`` inclusive ranges that cover the numbers, parted at their widest gaps."""
-    ordered = sorted(numbers)
-    gaps = [(low, high) for low, high in zip(ordered, ordered[1:]) if high - low > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limit - 1])
-    firsts = ordered[:1] + [high for _, high in widest]
-    lasts = [low for low, _ in widest] + ordered[-1:]
-    return list(zip(firsts, lasts))
-
-
 def _instant(since_1970: timedelta) -> Column:
     return F.timestamp_micros(F.lit(since_1970 // timedelta(microseconds=1)))
