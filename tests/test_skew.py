@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.samples import bag
+from tests.samples import bag, facts
+from trailhouse.operators import skew
 from trailhouse.operators.ordered import KeyWindows, as_of_join, per_key
+from trailhouse.operators.pages import page_views
 from trailhouse.operators.ranking import exact_medians
 from trailhouse.operators.skew import HotKeys, lookup_join, repeated, salted_join
 from trailhouse.session import overridden
+from trailhouse.streaming.conversions import ClickConversions
 
 N_ROWS = 600_000
 
@@ -48,6 +51,28 @@ def test_only_the_heavy_key_is_found_hot(one_hot_third):
     assert not HotKeys.find(one_hot_third, ["id"])
 
 
+def test_a_hot_key_must_also_have_a_share_of_all_rows(few, small_hot_keys, monkeypatch):
+    assert len(HotKeys.find(few, ["key"]).salts) == 1
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 1)
+    assert len(HotKeys.find(few, ["key"]).salts) == 41
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    assert bag(few.where(HotKeys.find(few, ["key"]).is_hot), "key") == {0: 150}
+
+
+def test_a_session_with_a_stuck_clock_is_shared_out(spark, as_if_huge, small_hot_keys):
+    crawled = facts(spark, *({"page_url": f"/{n:04d}"} for n in range(3000)))
+    views = page_views(crawled)
+    assert views.where("int(substr(next.page, 2)) = int(substr(page, 2)) + 1").count() == 2999
+    assert largest_task_share(views) < 0.1
+
+
+def test_the_pairs_of_a_runaway_session_are_made_by_many_tasks(spark, as_if_huge, tmp_path):
+    rows = facts(spark, *[{"action": "click"}] * 4000, *[{"action": "purchase"}] * 10)
+    steps = rows.selectExpr("session_id", "action", "click_id", "event_time", "1L AS count")
+    pairs = ClickConversions(spark, str(tmp_path))._new_pairs(steps, steps.limit(0))
+    assert pairs.count() == 40_000 and largest_task_share(pairs) < 0.15
+
+
 def test_a_salted_join_shares_out_identical_copies(spark, as_if_huge, one_hot_third):
     lookup = spark.range(-1, N_ROWS).selectExpr("id AS key", "id * 2 AS double")
     joined = salted_join(one_hot_third.select("key"), lookup, ["key"])

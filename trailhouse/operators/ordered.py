@@ -2,16 +2,14 @@
 
 ``Window.partitionBy("user_id")`` sorts a user's whole history in a single task, and a shared id
 such as ``guest`` can hold a third of the table. ``per_key`` therefore runs a computation twice.
-Ordinary keys are shuffled once and use plain windows. The rows of hot keys are cut into slices at
-the quantiles of their order; windows then run within a slice, to which a row or two are added that
-stand for all other slices.
+Ordinary keys are shuffled once and use plain windows. The rows of hot keys are cut into even slices
+of their whole order; windows then run within a slice, to which a row or two are added that stand
+for all other slices.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +28,8 @@ Aggregate = Callable[[Column | str], Column]
 class KeyWindows:
     """Window functions over the rows of each non-null key, as ``per_key`` hands them out.
 
-    ``KeyWindows()`` has no keys, and puts all rows in one sliced order.
-
-    An ``order`` starts with a non-null number or time. Rows of a key that are equal in that column
-    share a slice, so callers collapse repeated rows beforehand.
+    ``KeyWindows()`` has no keys, and puts all rows in one sliced order. Only identical rows have to
+    share a slice, so callers collapse those beforehand.
     """
 
     keys: Sequence[str] = ()
@@ -64,7 +60,7 @@ class KeyWindows:
 
         within = Window.partitionBy(*self._parts).orderBy(*order)
         added = {"previous": F.lag(this).over(within), "next": F.lead(this).over(within)}
-        return self._with_columns(rows, added, order[0], adjacent_rows)
+        return self._with_columns(rows, added, order, adjacent_rows)
 
     def with_running(
         self,
@@ -79,21 +75,21 @@ class KeyWindows:
 
         ``descending`` reverses the first column of the order.
         """
-        direction = F.desc if descending else F.asc
+        directed = [F.desc(order[0]) if descending else order[0], *order[1:]]
 
         def carried_in(slices: GroupedData) -> DataFrame:
-            across = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
+            across = Window.partitionBy(*self.keys).orderBy("_slice")
             earlier = across.rowsBetween(Window.unboundedPreceding, -1)
             return slices.agg(aggregate(aggregate(name)).over(earlier).alias(name))
 
         stand_ins_first = ["_is_row"] if self.sliced else []
         so_far = (
             Window.partitionBy(*self._parts)
-            .orderBy(*stand_ins_first, direction(order[0]), *order[1:])
+            .orderBy(*stand_ins_first, *directed)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         added = {name: aggregate(name).over(so_far)}
-        return self._with_columns(rows.withColumn(name, value), added, order[0], carried_in)
+        return self._with_columns(rows.withColumn(name, value), added, directed, carried_in)
 
     @property
     def _parts(self) -> list[str]:
@@ -103,12 +99,12 @@ class KeyWindows:
         self,
         rows: DataFrame,
         windowed: dict[str, Column],
-        position: str,
+        order: Sequence[Column | str],
         stand_ins: Callable[[GroupedData], DataFrame],
     ) -> DataFrame:
         if not self.sliced:
             return rows.withColumns(windowed)
-        rows = _with_slice(materialized(rows, "hot_rows"), position)
+        rows = _with_slice(rows, [*self.keys, *order])
         extra = stand_ins(rows.groupBy(*self._parts)).withColumn("_is_row", F.lit(False))
         return (
             rows.withColumn("_is_row", F.lit(True))
@@ -165,14 +161,15 @@ def as_of_join(
 
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:
     """Distinct points that cut a number, or a time in seconds, into about equal ``parts``."""
+    if parts == 1:
+        return []
     numbers = rows.select(value.cast("double").alias("number"))
     shares = [part / parts for part in range(1, parts)]
     return sorted(set(numbers.approxQuantile("number", shares, min(0.01, 0.5 / parts))))
 
 
-def _with_slice(rows: DataFrame, position: str) -> DataFrame:
+def _with_slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(rows.sparkSession))
-    splits = [-math.inf, *(quantile_cuts(rows, F.col(position), slices) or [0.0]), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket")
-    bucketed = bucketizer.transform(rows.withColumn("_number", F.col(position).cast("double")))
-    return bucketed.withColumn("_slice", F.col("_bucket").cast("int")).drop("_number", "_bucket")
+    tie_breaker = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    sliced = rows.repartitionByRange(slices, *order, tie_breaker)
+    return materialized(sliced.withColumn("_slice", F.spark_partition_id()), "hot_rows")

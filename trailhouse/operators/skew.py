@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trailhouse.session import parallelism
 
-# A key is hot from about this many rows on, going by a sample of the table.
+# Going by a sample, a key is hot if it has this many rows and also one in MAX_HOT_KEYS of all rows.
+# There is thus no room for more hot keys than that.
 HOT_FROM_ROWS = 100_000
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 4096
@@ -32,17 +33,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Read just the key columns, and count a sample of them."""
-        heat = F.count("*") / (HOT_FROM_ROWS * SAMPLE_FRACTION)
-        wanted = F.ceil(F.col("heat") * _SALTS_WHEN_JUST_HOT)
-        hottest = (
-            rows.sample(SAMPLE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
-            .agg(heat.alias("heat"))
-            .where("heat >= 1")
-            .withColumn("salts", F.least(wanted, F.lit(parallelism(rows.sparkSession))))
-            .orderBy(F.desc("heat"))
-        )
-        return cls(keys, {row.hash: row.salts for row in hottest.head(MAX_HOT_KEYS)})
+        sample = rows.sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+        least_share = counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS
+        heat = F.col("count") / F.greatest(F.lit(HOT_FROM_ROWS * SAMPLE_FRACTION), least_share)
+        salts = F.least(F.ceil(heat * _SALTS_WHEN_JUST_HOT), F.lit(parallelism(rows.sparkSession)))
+        return cls(keys, dict(counts.where(heat >= 1).select("hash", salts).collect()))
 
     def __bool__(self) -> bool:
         return bool(self.salts)
