@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
 from tests.samples import bag, facts
 from trailhouse.operators import graph
 from trailhouse.operators.cooccurrence import page_affinities
+from trailhouse.schemas import TEXT, columns
+from trailhouse.sources.literals import literal_rows
 
 
 def test_a_long_shuffled_chain_and_a_hub_are_two_components(spark):
@@ -24,6 +27,40 @@ def test_shortest_paths_have_no_limit_on_depth(spark):
     assert bag(reached, "node", "depth", "via") == dict.fromkeys(expected, 1)
 
 
+def paths_from_zero(spark, links):
+    rows = literal_rows(spark, sorted(links), columns(source=TEXT, target=TEXT))
+    reached = graph.shortest_paths(spark.range(1).selectExpr("'0' AS node"), rows)
+    return {node: (depth, via) for node, depth, via in reached.collect()}
+
+
+@pytest.mark.parametrize("steps", [(1,), (1, -1)], ids=["one way", "both ways"])
+def test_a_trail_of_2000_pages_takes_a_logarithmic_number_of_steps(spark, steps):
+    links = {(str(n), str(n + step)) for n in range(2000) for step in steps if 0 <= n + step < 2000}
+    with (
+        mock.patch.object(graph, "materialized", wraps=graph.materialized) as jumps,
+        mock.patch.object(graph, "checkpointed", wraps=graph.checkpointed) as levels,
+    ):
+        found = paths_from_zero(spark, links)
+    assert found == {"0": (0, None)} | {str(n): (n, str(n - 1)) for n in range(1, 2000)}
+    assert jumps.call_count + levels.call_count <= 16
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_shortest_paths_through_trails_and_loops_agree_with_a_plain_search(spark, seed):
+    draw, links = random.Random(seed), {("x", "y"), ("y", "z"), ("z", "x"), ("z", "1")}
+    for trail in range(40):
+        inner = [f"{trail}.{n}" for n in range(draw.choice((0, 0, 1, 3, 9)))]
+        start, end = map(str, draw.sample(range(15), 2))
+        stops = [start, *inner, end]
+        links |= {*pairwise(stops), *(pairwise(stops[::-1]) if trail % 3 == 0 else ())}
+    expected = level = {"0": (0, None)}
+    while level:
+        onward = [(a, b) for a, b in links if a in level and b not in expected]
+        level = {b: (level[a][0] + 1, a) for a, b in sorted(onward, reverse=True)}
+        expected = expected | level
+    assert len(expected) > 30 and paths_from_zero(spark, links) == expected
+
+
 @pytest.mark.parametrize("min_sessions", [1, 2, 3])
 def test_pairs_are_exact_when_long_sessions_are_tiled_and_set_aside(spark, min_sessions):
     draw, pages = random.Random(min_sessions), [f"/{n}" for n in range(30)]

@@ -20,38 +20,53 @@ from trailhouse.operators.skew import lookup_join
 from trailhouse.session import parallelism
 from trailhouse.workspace import materialized
 
-_PAIR = ["page_a", "page_b"]
+_PAIR = ["number_a", "number_b"]
 
 
 def page_affinities(facts: DataFrame, min_sessions: int = 3, tile_size: int = 64) -> DataFrame:
     """The pairs of pages that at least ``min_sessions`` sessions view, with their lift."""
     views = viewed_pages(facts).where(present("session_id")).select("session_id", "page")
     seen = materialized(per_key(views, ["session_id"], _with_length), "seen")
-    in_long_sessions = seen.where(F.col("length") > tile_size)
+    is_long = F.col("length") > tile_size
     pages = materialized(
         seen.groupBy("page")
-        .agg(F.count("*").alias("n_sessions"))
-        .where(F.col("n_sessions") >= min_sessions)
-        .join(_longest_sessions(in_long_sessions, min_sessions - 1), "page", "left"),
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_sessions)
+        .join(_longest_sessions(seen.where(is_long), min_sessions - 1), "page", "left")
+        .withColumn("number", F.monotonically_increasing_id()),
         "pages",
     )
-    proposing = lookup_join(seen.where("length > 1"), pages, ["page"]).where(
-        "aside IS NULL OR NOT array_contains(aside, session_id)"
-    )
+    members = lookup_join(seen.where("length > 1"), pages, ["page"])
+    proposing = members.where("aside IS NULL OR NOT array_contains(aside, session_id)")
     pairs = _count_in_tiles(proposing, tile_size)
-    pairs = lookup_join(pairs, pages.toDF("page_a", "n_a", "aside_a"), ["page_a"])
-    pairs = lookup_join(pairs, pages.toDF("page_b", "n_b", "aside_b"), ["page_b"])
-    pairs = materialized(pairs, "pairs")
+    pairs = _with_both(pairs, pages.where(present("aside")), "aside")
+    # Even if both pages were in all their set-aside sessions, most pairs would have too few.
+    sessions = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
+    pairs = pairs.withColumn("sessions", sessions).drop("aside_b")
+    pairs = materialized(pairs.where(F.col("n_both") + F.size("sessions") >= min_sessions), "pairs")
 
-    all_sessions = seen.select("session_id").distinct().count()
-    lift = F.col("n_both") / F.col("n_a") / F.col("n_b") * all_sessions
-    return (
-        pairs.unionByName(_set_aside_matches(pairs, in_long_sessions), allowMissingColumns=True)
-        .groupBy(*_PAIR, "n_a", "n_b")
+    matches = _set_aside_matches(pairs, members.where(is_long))
+    frequent = (
+        pairs.unionByName(matches, allowMissingColumns=True)
+        .groupBy(*_PAIR)
         .agg(F.sum("n_both").alias("n_both"))
         .where(F.col("n_both") >= min_sessions)
-        .select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
     )
+    all_sessions = seen.select("session_id").distinct().count()
+    return (
+        _with_both(frequent, pages.withColumn("it", F.struct("page", "n")), "it")
+        .selectExpr("least(it_a, it_b) AS a", "greatest(it_a, it_b) AS b", "n_both")
+        .selectExpr("a.page AS page_a", "b.page AS page_b", "n_both", "a.n AS n_a", "b.n AS n_b")
+        .withColumn("lift", F.col("n_both") / F.col("n_a") / F.col("n_b") * all_sessions)
+    )
+
+
+def _with_both(pairs: DataFrame, pages: DataFrame, column: str) -> DataFrame:
+    """Add a column of the ``pages`` for each side of the pairs, as ``<column>_a`` and ``_b``."""
+    for side in "ab":
+        values = pages.select("number", column).toDF(f"number_{side}", f"{column}_{side}")
+        pairs = lookup_join(pairs, values, [f"number_{side}"], "left")
+    return pairs
 
 
 def _with_length(views: DataFrame, windows: KeyWindows) -> DataFrame:
@@ -69,8 +84,8 @@ def _count_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     bands = F.ceil(F.col("length") / tile_size)
     placed = members.select(
         "session_id",
-        "page",
-        F.pmod(F.xxhash64("page"), bands).alias("band"),
+        "number",
+        F.pmod(F.xxhash64("number"), bands).alias("band"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("other"),
     ).withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
     # Tiles are small but expand greatly, so their number of tasks is not left to their size.
@@ -78,24 +93,24 @@ def _count_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
         placed.repartition(parallelism(members.sparkSession), "session_id", "low", "high")
         .groupBy("session_id", "low", "high")
         .agg(
-            F.expr("collect_list(page) FILTER (WHERE band = low) AS low_pages"),
-            F.expr("collect_list(page) FILTER (WHERE band = high) AS high_pages"),
+            F.expr("collect_list(number) FILTER (WHERE band = low) AS low_pages"),
+            F.expr("collect_list(number) FILTER (WHERE band = high) AS high_pages"),
         )
     )
     return (
         tiles.withColumn("one", F.explode("low_pages"))
         .withColumn("another", F.explode("high_pages"))
         .where("low < high OR one < another")
-        .selectExpr("least(one, another) AS page_a", "greatest(one, another) AS page_b")
+        .selectExpr("least(one, another) AS number_a", "greatest(one, another) AS number_b")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_both"))
     )
 
 
-def _set_aside_matches(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+def _set_aside_matches(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """One row for each pair and session that one page set aside and the other is in too."""
-    sessions = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
-    other_page = F.expr("if(array_contains(aside_a, session_id), page_b, page_a)")
-    questions = pairs.withColumn("session_id", F.explode(sessions)).withColumn("page", other_page)
-    matches = lookup_join(questions, seen, ["session_id", "page"], "left_semi")
+    other = F.expr("if(array_contains(aside_a, session_id), number_b, number_a)")
+    questions = pairs.withColumn("session_id", F.explode("sessions"))
+    questions = questions.select(*_PAIR, "session_id", other.alias("number"))
+    matches = lookup_join(questions, members, ["session_id", "number"], "left_semi")
     return matches.withColumn("n_both", F.lit(1))

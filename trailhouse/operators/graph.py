@@ -110,23 +110,76 @@ def success_chances(moves: DataFrame, iterations: int) -> DataFrame:
 
 
 def shortest_paths(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``depth`` and ``via``, its least node one link nearer."""
-    frontier = checkpointed(roots.selectExpr("node", "0 AS depth", "CAST(NULL AS string) AS via"))
-    reached = frontier
-    with _joined_by(links, "source") as with_links:
-        for depth in itertools.count(1):
+    """Each reachable ``node`` with its ``depth`` and ``via``, its least node one link nearer.
+
+    ``links`` must be distinct. A step crosses a whole unbranched trail, so the number of steps
+    depends on how often the shortest paths meet a junction, and not on how long they are.
+    """
+    start = "struct(0 AS depth, CAST(NULL AS string) AS via) AS best"
+    reached = frontier = checkpointed(roots.selectExpr("node", start))
+    offer = F.expr("struct(best.depth + length AS depth, via)")
+    with _joined_by(_shortcuts(frontier, links), "source") as with_links:
+        for step in itertools.count(1):
+            arrivals = with_links(frontier.selectExpr("node AS source", "best"))
             frontier = checkpointed(
-                with_links(frontier.selectExpr("node AS source"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-                .join(reached, "node", "left_anti")
+                arrivals.select(F.col("target").alias("node"), offer.alias("offer"))
+                .unionByName(reached, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min("offer").alias("offer"), F.min("best").alias("best"))
+                .where("best IS NULL OR offer < best")
+                .selectExpr("node", "offer AS best")
             )
-            if frontier.isEmpty():
-                return reached
             reached = reached.unionByName(frontier)
-            if depth % _STEPS_PER_CHECKPOINT == 0:
-                reached = materialized(reached.hint("rebalance"), "reached")
-                frontier = reached.where(F.col("depth") == depth)
+            bests = reached.groupBy("node").agg(F.min("best").alias("best"))
+            if frontier.isEmpty():
+                return bests.select("node", "best.*")
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                reached = materialized(bests, "reached")
+                frontier = materialized(frontier, "frontier")
+
+
+def _shortcuts(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link ``via, target`` as the end of a path of some ``length`` from a junction ``source``.
+
+    A shortest path never turns straight back. So if just one other node leads to a link's start,
+    the link can only follow that node's. Pointer jumping follows such forced links back, doubling
+    its reach in every step. Links that lead back to no junction lie on a closed loop, and go.
+    """
+    entrances = (
+        links.groupBy("target")
+        .agg(F.count("*").alias("n"), F.min("source").alias("a"), F.max("source").alias("b"))
+        .withColumnRenamed("target", "source")
+        .where("n <= 2")
+        .join(roots.selectExpr("node AS source"), "source", "left_anti")
+    )
+    others = "array_except(array(a, b), array(target))"
+    paths = lookup_join(links, entrances, ["source"], "left").selectExpr(
+        "source AS via",
+        "target",
+        "source",
+        "1 AS length",
+        f"if(size({others}) = 1, {others}[0], NULL) AS before",
+    )
+    paths = materialized(paths, "paths")
+    forced, is_open = paths.where(F.isnotnull("before")), F.isnotnull("before")
+    n_open = forced.count()
+    while n_open:
+        earlier = forced.selectExpr(
+            "via AS before", "target AS source", "struct(source, length, before) AS earlier"
+        )
+        joined = lookup_join(forced.where(is_open), earlier, ["before", "source"], "left")
+        jumped = joined.selectExpr(
+            "via",
+            "target",
+            "coalesce(earlier.source, before) AS source",
+            "length + coalesce(earlier.length, 1) AS length",
+            "earlier.before",
+        )
+        forced = materialized(forced.where(~is_open).unionByName(jumped).hint("rebalance"), "paths")
+        n_before, n_open = n_open, forced.where(is_open).count()
+        if n_open == n_before:
+            break
+    return paths.unionByName(forced).where(~is_open).drop("before")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
