@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
 from tests.samples import bag, events, facts, utc
+from trailhouse.models import recommendations
 from trailhouse.models.forecast import forecast_hourly_volume
 from trailhouse.models.outliers import flag_unusual_sessions
 from trailhouse.models.propensity import predict_purchases
@@ -147,9 +148,12 @@ def test_each_user_is_suggested_ten_unseen_pages_or_all_there_are(spark, data_di
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 
-def test_suggestions_are_the_exact_top_of_their_score(spark, small_hot_keys):
+def test_suggestions_are_the_exact_top_over_all_links(spark, small_hot_keys, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FIRST_DEPTH", 2)
+    monkeypatch.setattr(recommendations, "_DEEPENING", 3)
     draw, pages = random.Random(3), [f"/p/{n}" for n in range(60)]
-    histories = {f"u{n}": draw.choices(pages, k=70 if n == 0 else 4) for n in range(40)}
+    weights = [1 / rank for rank in range(1, 61)]
+    histories = {f"u{n}": draw.choices(pages, weights, k=4 if n else 70) for n in range(200)}
     links = defaultdict(Counter)
     for a, b in (pair for history in histories.values() for pair in pairwise(history)):
         if a != b:
@@ -160,9 +164,8 @@ def test_suggestions_are_the_exact_top_of_their_score(spark, small_hot_keys):
     def best_scores(seen):
         scores = Counter({page: n / viewers.total() for page, n in viewers.items()})
         for page in seen:
-            nearest = sorted(links[page].items(), key=lambda link: (-link[1], link[0]))[:2]
-            for other, n in nearest:
-                scores[other] += n / sum(dict(nearest).values()) / len(seen)
+            for other, n in links[page].items():
+                scores[other] += n / links[page].total() / len(seen)
         return [score for page, score in scores.most_common() if page not in seen][:10]
 
     views = [
@@ -170,7 +173,7 @@ def test_suggestions_are_the_exact_top_of_their_score(spark, small_hot_keys):
         for user, history in histories.items()
         for n, page in enumerate(history)
     ]
-    found = recommend_pages(facts(spark, *views), utc("2025-02-01"), neighbours=2).toPandas()
+    found = recommend_pages(facts(spark, *views), utc("2025-02-01")).toPandas()
     for user, history in histories.items():
         scores = found[found.user_id == user].sort_values("position").score
         assert list(scores) == pytest.approx(best_scores(set(history)))
@@ -215,6 +218,18 @@ def test_a_flood_in_one_training_hour_leaves_the_forecast_alone(spark):
     assert bag(forecast_hourly_volume(flooded, ["view"], start, end), "forecast") == {1.0: 168}
 
 
+def test_a_weekly_peak_is_forecast_beside_steady_traffic(spark):
+    start, end = runs.FORECAST_TRAINING
+    steady = spark.range(4800).selectExpr("'view' AS action", "id % 480 AS hour")
+    weekly = spark.range(3000).selectExpr("'signup' AS action", "30 + id % 3 * 168 AS hour")
+    time = F.lit(start) + F.col("hour") * timedelta(hours=1)
+    rows = steady.union(weekly).withColumn("event_ts", time)
+    found = forecast_hourly_volume(rows, ["view", "signup"], start, end)
+    peak = found.where(F.col("event_hour") == start + timedelta(days=21, hours=30))
+    assert bag(peak, "action", "forecast") == {("view", 10): 1, ("signup", 1000): 1}
+    assert bag(found, "forecast") == {10: 168, 0: 167, 1000: 1}
+
+
 def test_every_session_is_scored_and_only_unusual_ones_have_a_reason(spark, data_dir):
     result = runs.unusual_sessions(spark, data_dir)
     sessions = set(bag(shop.events(spark, data_dir), "session_id")) - {None}

@@ -18,10 +18,11 @@ def forecast_hourly_volume(
 ) -> DataFrame:
     """The ``actual`` and ``forecast`` count of each action, for each hour from ``train_until``.
 
-    The forecast is the action's mean count in training, times one factor for the hour of the day
-    and one for the day of the week. All actions share the factors, which steadies the rare ones.
-    Training counts are held to their 99th percentile, so that a flood of resent events teaches
-    nothing. After the first aggregate, only one row per action and hour is left to work on.
+    The forecast for an hour of the week is the median of its counts in the training weeks and of
+    one smooth estimate. A median ignores a flood in one week, and keeps a peak that comes weekly.
+    The smooth estimate steadies rare actions: it is the action's level, times a factor for the hour
+    of the day and one for the day of the week, which all actions share. After the first aggregate,
+    only one row per action and hour is left to work on.
     """
     end = train_until + horizon
     counts = (
@@ -36,20 +37,27 @@ def forecast_hourly_volume(
     )
     hours = each_hour(spans, "event_hour").join(counts, ["action", "event_hour"], "left").fillna(0)
 
-    hour, of_action = F.col("event_hour"), Window.partitionBy("action")
-    is_training = hour < train_until
-    ceiling = F.percentile(F.when(is_training, F.col("actual")), 0.99).over(of_action)
-    expected = F.when(is_training, F.col("level"))
+    hour = F.col("event_hour")
+    is_training, seasons = hour < train_until, (F.hour(hour), F.dayofweek(hour))
+    same_hour_of_week = Window.partitionBy("action", *seasons)
+    weeks = F.collect_list(F.when(is_training, F.col("actual").cast("double")))
 
     def factor(season: Column) -> Column:
-        alike = Window.partitionBy(season)
-        ratio = F.try_divide(F.sum("observed").over(alike), F.sum(expected).over(alike))
+        alike, expected = Window.partitionBy(season), F.nvl2("usual", "level", F.lit(None))
+        ratio = F.try_divide(F.sum("usual").over(alike), F.sum(expected).over(alike))
         return F.coalesce(ratio, F.lit(1))
 
+    smooth = F.coalesce("level", F.lit(0)) * factor(seasons[0]) * factor(seasons[1])
     return (
-        hours.withColumn("observed", F.when(is_training, F.least("actual", ceiling)))
-        .withColumn("level", F.avg("observed").over(of_action))
-        .withColumn("forecast", F.col("level") * factor(F.hour(hour)) * factor(F.dayofweek(hour)))
+        hours.withColumn("weeks", weeks.over(same_hour_of_week))
+        .withColumn("usual", _median(F.col("weeks")))
+        .withColumn("level", F.avg("usual").over(Window.partitionBy("action")))
+        .withColumn("smooth", smooth)
         .where(~is_training)
-        .drop("observed", "level")
+        .select(*hours.columns, _median(F.array_append("weeks", F.col("smooth"))).alias("forecast"))
     )
+
+
+def _median(values: Column) -> Column:
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2

@@ -1,13 +1,14 @@
-"""Suggesting product pages from an item-to-item nearest-neighbour model.
+"""Suggesting product pages from an item-to-item model.
 
 Two pages are related if users view one right after the other, which takes one link per view rather
-than every pair in a history. The model is each page's nearest neighbours, plus overall popularity.
-In scoring, a page goes by its ``rank`` in popularity, which is far shorter than its URL.
+than every pair in a history. The model is all those links, plus overall popularity. In scoring, a
+page goes by its ``rank`` in popularity, which is far shorter than its URL.
 """
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.events import present
@@ -18,20 +19,16 @@ from trailhouse.operators.skew import HotKeys, lookup_join
 from trailhouse.workspace import materialized
 
 _POPULAR_PAGES_PER_BLOCK = 16
+_FIRST_DEPTH, _DEEPENING = 64, 16
 
 
 def recommend_pages(
-    facts: DataFrame,
-    train_until: datetime,
-    count: int = 10,
-    neighbours: int = 30,
-    product_marker: str = "/p/",
+    facts: DataFrame, train_until: datetime, count: int = 10, product_marker: str = "/p/"
 ) -> DataFrame:
     """For each user, the ``count`` best product pages they had not viewed before ``train_until``.
 
     A page's ``score`` is its mean relatedness to the user's pages, plus its share of all viewing.
-    The result is the exact top of that score over all pages: one that is related to none of the
-    user's can only qualify by being among the most popular that they have not seen.
+    The result is the exact top of that score over all pages and all links.
     """
     views = (
         viewed_pages(facts)
@@ -42,17 +39,13 @@ def recommend_pages(
     hot = HotKeys.find(views, ["user_id"])
     seen = materialized(per_key(views, ["user_id"], _pages_seen, hot), "seen")
     pages = materialized(_popularity(seen), "popularity")
-    related = _related_pages(per_key(views, ["user_id"], _linked_views, hot), neighbours)
-    model = materialized(_offers_by_page(related, pages), "neighbours")
+    seen = materialized(_by_rank(seen, pages, "page", "origin"), "seen")
+    links = materialized(_links(per_key(views, ["user_id"], _linked_views, hot), pages), "links")
 
-    last_block = F.floor((F.col("n_seen") + count - 1) / _POPULAR_PAGES_PER_BLOCK)
-    users = seen.select("user_id", "n_seen").distinct()
-    blocks = users.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    from_history = lookup_join(seen, model, ["page"]).drop("page")
-    from_popularity = lookup_join(blocks, _offers_by_block(pages), ["block"]).drop("block")
-    offers = from_history.unionByName(from_popularity)
-
-    best = per_key(offers, ["user_id"], lambda part, _: _best_offers(part, count), hot)
+    questions = lookup_join(seen, _shortlists(seen, links, pages, count), ["user_id"])
+    questions = questions.select(*seen.columns, F.inline("shortlist"))
+    answers = lookup_join(questions, links.drop("share"), ["origin", "rank"], "left")
+    best = _best_offers(answers.fillna({"relatedness": 0}), count)
     return lookup_join(best, pages, ["rank"]).select("user_id", "position", "page", "score")
 
 
@@ -64,52 +57,78 @@ def _linked_views(views: DataFrame, windows: KeyWindows) -> DataFrame:
     return windows.with_neighbours(views.distinct(), ["event_time", "page"])
 
 
-def _related_pages(linked_views: DataFrame, neighbours: int) -> DataFrame:
-    """Each page's closest ``neighbour`` pages, with a ``relatedness`` that adds up to 1."""
-    links = (
-        linked_views.withColumn("neighbour", F.explode(F.array("previous.page", "next.page")))
-        .where("page != neighbour")
-        .groupBy("page", "neighbour")
-        .count()
-    )
-    closest = top_per_group(links, ["page"], [F.desc("count"), "neighbour"], neighbours)
-    relatedness = F.col("count") / F.sum("count").over(Window.partitionBy("page"))
-    return closest.select("page", "neighbour", relatedness.alias("relatedness"))
-
-
 def _popularity(seen: DataFrame) -> DataFrame:
     """Each page's ``share`` of all viewers' pages, and its ``rank`` from 1 by that share."""
-    # Most pages tie at a handful of viewers. A fraction from the hash lets such ties be sliced.
-    standing = F.col("count") + F.pmod(F.hash("page"), F.lit(2**20)) / 2**20
-    pages = seen.groupBy("page").count().withColumn("standing", standing)
-    order = ["standing", "page"]
-    ranked = KeyWindows().with_running(pages, order, "rank", F.lit(1), descending=True)
+    pages = seen.groupBy("page").count()
+    ranked = KeyWindows().with_running(pages, ["count", "page"], "rank", F.lit(1), descending=True)
     return ranked.select("page", "rank", (F.col("count") / seen.count()).alias("share"))
 
 
-def _offers_by_page(related: DataFrame, pages: DataFrame) -> DataFrame:
-    """What having seen a page offers: its neighbours, and itself with a null ``relatedness``."""
-    neighbours = lookup_join(related, pages.withColumnRenamed("page", "neighbour"), ["neighbour"])
-    return _bundled(neighbours.unionByName(pages, allowMissingColumns=True), "page")
+def _by_rank(rows: DataFrame, pages: DataFrame, page: str, rank: str) -> DataFrame:
+    return lookup_join(rows, pages.select("page", "rank").toDF(page, rank), [page]).drop(page)
+
 
+def _links(linked_views: DataFrame, pages: DataFrame) -> DataFrame:
+    """From each ``origin`` to each related page: a ``relatedness``, which adds up to 1 per origin.
 
-def _offers_by_block(pages: DataFrame) -> DataFrame:
-    """All pages in order of popularity, a few to a ``block``."""
-    block = F.floor((F.col("rank") - 1) / _POPULAR_PAGES_PER_BLOCK)
-    return _bundled(pages.withColumns({"block": block, "relatedness": F.lit(0.0)}), "block")
+    ``place`` counts an origin's links from the strongest. At place 0 is the origin itself, with a
+    null relatedness that marks it as seen.
+    """
+    moves = linked_views.withColumn("neighbour", F.explode(F.array("previous.page", "next.page")))
+    counts = moves.where("page != neighbour").groupBy("page", "neighbour").count()
+    counts = lookup_join(_by_rank(counts, pages, "neighbour", "origin"), pages, ["page"])
+
+    def in_order(part: DataFrame, windows: KeyWindows) -> DataFrame:
+        summed = windows.with_total(part, "total", F.col("count"))
+        return windows.with_running(summed, ["count", "rank"], "place", F.lit(1), descending=True)
+
+    placed = per_key(materialized(counts.drop("page"), "moves"), ["origin"], in_order)
+    related = placed.selectExpr("origin", "rank", "share", "place", "count / total AS relatedness")
+    return related.union(pages.selectExpr("rank", "rank", "share", "0", "NULL"))
 
 
-def _bundled(offers: DataFrame, key: str) -> DataFrame:
-    offer = F.struct("rank", "share", "relatedness")
-    return offers.groupBy(key).agg(F.collect_list(offer).alias("offers"))
+def _shortlists(seen: DataFrame, links: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Per user, a ``shortlist`` of twice ``count`` pages that is certain to hold the best ones.
+
+    A popular page is linked to nearly all others, so following every link of every viewer would
+    pair all users with all pages. Links are therefore read to some depth only, which gives each
+    score a floor. The unread links can add no more than the strongest of them would. If that cannot
+    lift the list's last page to the last wanted one, the user is settled; the others read on.
+    """
+    length = 2 * count
+    block = F.floor((F.col("rank") - 1) / _POPULAR_PAGES_PER_BLOCK).alias("block")
+    popular = pages.select(block, "rank", "share", F.lit(0.0).alias("relatedness"))
+    last_block = F.floor((F.col("n_seen") + length - 1) / _POPULAR_PAGES_PER_BLOCK)
+
+    def score_at(position: int) -> Column:
+        return F.max(F.when(F.col("position") == position, F.col("score")))
+
+    shortlist = F.collect_list(F.struct("rank", "share")).alias("shortlist")
+    lead = (score_at(count) - score_at(length)).alias("lead")
+    is_open = (F.col("unread") >= F.col("lead")).eqNullSafe(True)
+    depth, settled = _FIRST_DEPTH, []
+    while True:
+        users = seen.select("user_id", "n_seen").distinct()
+        blocks = users.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+        offers = lookup_join(seen, links.where(F.col("place") <= depth), ["origin"]).unionByName(
+            lookup_join(blocks, popular, ["block"]), allowMissingColumns=True
+        )
+        unread = lookup_join(seen, links.where(F.col("place") == depth + 1), ["origin"])
+        unread = unread.groupBy("user_id").agg(F.expr("sum(relatedness / n_seen) AS unread"))
+        lists = _best_offers(offers, length).groupBy("user_id").agg(shortlist, lead)
+        lists = materialized(lists.join(unread, "user_id", "left"), "shortlists")
+        settled.append(lists.where(~is_open))
+        if lists.where(is_open).isEmpty():
+            return reduce(DataFrame.union, settled)
+        seen = lookup_join(seen, lists.where(is_open), ["user_id"], "left_semi")
+        depth *= _DEEPENING
 
 
 def _best_offers(offers: DataFrame, count: int) -> DataFrame:
     candidates = (
-        offers.select("user_id", "n_seen", F.inline("offers"))
-        .groupBy("user_id", "n_seen", "rank", "share")
+        offers.groupBy("user_id", "n_seen", "rank", "share")
         .agg(F.sum("relatedness").alias("total"), F.bool_or(F.isnull("relatedness")).alias("seen"))
         .where("NOT seen")
-        .selectExpr("user_id", "rank", "total / n_seen + share AS score")
+        .selectExpr("user_id", "rank", "share", "total / n_seen + share AS score")
     )
     return top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], count)
