@@ -1,10 +1,8 @@
 """Purchase alerts from newly arriving data.
 
-*Lines* are a stream with ``source_file`` and ``line``, such as ``RawTree.stream_lines`` gives.
+*Lines* are a stream with ``source_file``, ``line`` and arrival columns, as ``RawTree`` gives them.
 """
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,31 +12,32 @@ from trailhouse.functions.arrival import date_of_key
 from trailhouse.operators import alerts
 from trailhouse.operators.notices import announcements, lines_of_files
 from trailhouse.operators.parsing import parse_lines, unbundle_arrays
-from trailhouse.schemas import TEXT, TIME, columns
+from trailhouse.schemas import ARRIVAL_DAY, TEXT, TIME, columns
 from trailhouse.sources.batches import BatchTable
+from trailhouse.sources.partitioned import PartitionedTable
+from trailhouse.sources.results import export_report
 from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
-from trailhouse.workspace import cached, materialized
+from trailhouse.workspace import cached
 
 _ALERT = dict.fromkeys((*alerts.ALERT_FIELDS, "raw"), TEXT)
 _LINE = {"source_file": TEXT, "line_no": LongType()}
 
 
 class PurchaseAlerts:
-    """Stores one alert for every purchase, as JSON under ``<root>/purchases``."""
+    """Stores one alert for every purchase in ``table``: JSON by arrival day, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        schema = columns(source_file=TEXT, **_ALERT, **dict.fromkeys(ARRIVAL_DAY, TEXT))
+        self.table = PartitionedTable(spark, f"{root}/purchases", schema, file_format="json")
         self._root = root
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
-        found = alerts.to_alerts(alerts.purchase_records(lines), "source_file")
-        writer = Launch(self._root, trigger).writer(found).option("ignoreNullFields", False)
-        return writer.start(f"{self._root}/purchases", "json")
+        found = alerts.to_alerts(alerts.purchase_records(lines), "source_file", *ARRIVAL_DAY)
+        return Launch(self._root, trigger).each_batch(found, self.table.append_once)
 
     def read(self) -> DataFrame:
-        schema = columns(source_file=TEXT, **_ALERT)
-        return self._spark.read.json(f"{self._root}/purchases", schema, mode="FAILFAST")
+        return self.table.read().drop(*ARRIVAL_DAY)
 
 
 class StrictAlerts:
@@ -59,8 +58,8 @@ class StrictAlerts:
 
     def retry(self) -> None:
         """Put the purchases that lenient handling finds among new dead letters in ``recovered``."""
-        retried = next(self.recovered.newest_first(), -1)
-        waiting = list(takewhile(lambda batch: batch > retried, self.dead_letters.newest_first()))
+        retried = max(self.recovered.batches(), default=-1)
+        waiting = [batch for batch in self.dead_letters.batches() if batch > retried]
         if waiting:
             lines = unbundle_arrays(self.dead_letters.read_batches(waiting))
             found = alerts.to_alerts(alerts.purchase_records(lines), "source_file")
@@ -76,11 +75,14 @@ class StrictAlerts:
 class AlertFanout:
     """Scans each file that the store announces, once, for an alert table and a message outbox.
 
-    ``contents`` holds the files' lines as ``object_key, line_no, line``. The outbox stands for a
-    topic: a relay can publish its complete batches in order.
+    ``contents`` is an archive of the files under the folder ``feed``, as ``object_key, line_no,
+    line``; ``FileNoticeHandler`` reads the files themselves. The outbox stands for a topic: a relay
+    can publish its complete batches in order.
     """
 
-    def __init__(self, contents: DataFrame, root: str, bucket: str, topic: str = "purchases"):
+    def __init__(
+        self, contents: DataFrame, root: str, bucket: str, feed: str, topic: str = "purchases"
+    ):
         spark = contents.sparkSession
         self.alerts = BatchTable(spark, f"{root}/alerts", columns(**_LINE, **_ALERT))
         self.outbox = BatchTable(
@@ -94,6 +96,7 @@ class AlertFanout:
         self._contents = contents
         self._root = root
         self._bucket = bucket
+        self._feed = feed
         self._topic = topic
 
     def start(self, notices: DataFrame, **trigger) -> StreamingQuery:
@@ -103,7 +106,7 @@ class AlertFanout:
     def _store(self, announced: DataFrame, batch: int) -> None:
         scanned = self._scanned.days_of(announced, before=batch)
         with cached(announced.distinct().join(scanned, "object_key", "left_anti")) as unseen:
-            lines = lines_of_files(self._contents, unseen)
+            lines = lines_of_files(self._contents, unseen, self._feed)
             found = alerts.to_alerts(alerts.purchase_records(lines), "object_key", "line_no")
             self.alerts.append(found.withColumnRenamed("object_key", "source_file"), batch)
             self._scanned.append(unseen, batch)
@@ -115,6 +118,7 @@ class EnrichedAlerts:
     """Alerts on the purchases in a stream of raw events, with what is known of their users.
 
     The daily user rows are summarised once, when the job is created, and not again for each batch.
+    The summaries replace those of the job's last start.
     """
 
     def __init__(self, daily_users: DataFrame, root: str):
@@ -129,8 +133,8 @@ class EnrichedAlerts:
             first_seen=TIME,
         )
         self.alerts = BatchTable(daily_users.sparkSession, f"{root}/alerts", schema)
-        lookups = alerts.user_records(daily_users)
-        self._known = [materialized(rows, "known", parent=root) for rows in lookups]
+        lookups = zip(("users", "addresses"), alerts.user_records(daily_users))
+        self._known = [export_report(rows, f"{root}/known", name) for name, rows in lookups]
         self._root = root
 
     def start(self, events: DataFrame, **trigger) -> StreamingQuery:

@@ -2,22 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from trailhouse.functions.events import is_action, present
 from trailhouse.functions.times import time_bucket
+from trailhouse.operators.membership import possibly_among
 from trailhouse.operators.parsing import with_event_ts
-from trailhouse.operators.skew import repeated
+from trailhouse.operators.skew import lookup_join, repeated
 from trailhouse.operators.star import to_facts
 from trailhouse.schemas import TEXT, TIME, columns
+from trailhouse.session import parallelism
 from trailhouse.sources.batches import BatchTable
 from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
 from trailhouse.workspace import cached
 
+_CLICKS_PER_TILE = 64
+
 _STEP = {"session_id": TEXT, "action": TEXT, "click_id": TEXT, "event_time": TIME}
 _STEPS = columns(**_STEP, count=LongType())
 _PAIRS = columns(
@@ -48,34 +52,49 @@ class ClickConversions:
         dates_in_reach = F.sequence(F.to_date(time - self._span), F.to_date(time + self._span))
         with cached(steps.where(time.isNotNull()).groupBy(*steps.columns).count()) as new:
             in_reach = new.select(F.explode(dates_in_reach).alias("event_time"))
-            old = self._steps.days_of(in_reach, before=batch)
-            pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
-            self.pairs.append(repeated(pairs, "copies"), batch)
+            of_days = self._steps.days_of(in_reach, before=batch)
+            with cached(possibly_among(of_days, new, ["session_id"])) as old:
+                self.pairs.append(repeated(self._new_pairs(new, old), "copies"), batch)
             self._steps.append(new, batch)
 
-    def _pairs(self, buying: DataFrame, clicking: DataFrame) -> DataFrame:
-        """Pair the purchases among some steps with the clicks among others.
+    def _new_pairs(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """Pair new purchases with all clicks, and old purchases with new clicks.
 
         The join is on the stretch of time as well, so a long session meets only its nearby rows.
+        A crowded stretch is cut into tiles of clicks, and each tile gets a copy of its purchases.
         """
-        stretch = time_bucket("event_time", self._span)
-        purchases = buying.where(is_action("purchase")).select(
+        steps = new.withColumn("is_new", F.lit(True))
+        steps = steps.unionByName(old.withColumn("is_new", F.lit(False)))
+        stretch, cell = time_bucket("event_time", self._span), ["session_id", "stretch"]
+        purchases = steps.where(is_action("purchase")).select(
             "session_id",
             F.explode(F.array(stretch - 1, stretch)).alias("stretch"),
+            F.col("is_new").alias("for_new_purchase"),
             F.col("click_id").alias("purchase_id"),
             F.col("event_time").alias("purchase_time"),
             F.col("count").alias("n_purchases"),
         )
-        clicks = clicking.where(is_action("click")).select(
+        clicks = steps.where(is_action("click")).select(
             "session_id",
             stretch.alias("stretch"),
+            F.expr("explode(array_distinct(array(true, NOT is_new))) AS for_new_purchase"),
             "click_id",
             F.col("event_time").alias("click_time"),
             F.col("count").alias("n_clicks"),
         )
+        tiles = clicks.groupBy(*cell).agg(F.ceil(F.count("*") / _CLICKS_PER_TILE).alias("n_tiles"))
+        crowded, n_tiles = tiles.where("n_tiles > 1"), F.coalesce("n_tiles", F.lit(1))
+        on = [*cell, "for_new_purchase", "tile"]
+
+        def tiled(side: DataFrame, tile: Column) -> DataFrame:
+            # Tiles are small but expand greatly, so their size must not set the number of tasks.
+            placed = lookup_join(side, crowded, cell, "left").withColumn("tile", tile)
+            return placed.drop("n_tiles").repartition(parallelism(new.sparkSession), *on)
+
         bought = F.col("purchase_time")
         return (
-            purchases.join(clicks, ["session_id", "stretch"])
+            tiled(purchases, F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+            .join(tiled(clicks, F.pmod(F.xxhash64("click_id"), n_tiles)), on)
             .where(F.col("click_time").between(bought - self._span, bought))
             .selectExpr(*_PAIRS.names, "n_purchases * n_clicks AS copies")
         )

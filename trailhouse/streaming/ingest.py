@@ -6,38 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailhouse.jobs.tables import fact_table
 from trailhouse.operators.dedup import unseen_facts
 from trailhouse.operators.parsing import parse_lines, with_event_ts
 from trailhouse.operators.quality import check_events
 from trailhouse.operators.star import to_facts
-from trailhouse.schemas import ARRIVAL_DAY, FACT_CLICKS, REJECTED_EVENTS
+from trailhouse.schemas import FACT_CLICKS, REJECTED_EVENTS
 from trailhouse.sources.batches import BatchTable
-from trailhouse.sources.parquet import large_files, rebalanced
 from trailhouse.streaming.history import DailyHistory
 from trailhouse.streaming.launch import Launch
 from trailhouse.workspace import cached
 
 
 class FactIngest:
-    """Appends one fact per record of a stream of lines to ``<root>/fact_clicks``, by arrival day.
+    """Appends one fact per record of a stream of lines to ``table``, by arrival day.
 
-    Spark's file sink keeps its own log of the folder, so batch jobs must not write to it.
+    The table is a plain one, so it can be compacted like any other while the stream is stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self.table = fact_table(spark, root)
         self._root = root
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         facts = to_facts(with_event_ts(parse_lines(lines, keep_malformed=False)))
-        writer = Launch(self._root, trigger).writer(rebalanced(facts, ARRIVAL_DAY))
-        with large_files(self._spark):
-            return writer.partitionBy(*ARRIVAL_DAY).start(
-                f"{self._root}/fact_clicks", "parquet", compression="snappy"
-            )
+        return Launch(self._root, trigger).each_batch(facts, self.table.append_once)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(FACT_CLICKS).parquet(f"{self._root}/fact_clicks")
+        return self.table.read()
 
 
 class CheckedIngest:

@@ -4,10 +4,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from trailhouse.session import overridden, parallelism
 
+# The most input that a batch takes unless told otherwise. Jobs keep a batch in their caches.
+BATCH_BYTES = 16 << 30
+
 # For state that grows with the data, which would not fit on the executors' heaps.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +34,6 @@ class Launch:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**self.trigger) if self.trigger else writer
-
     def each_batch(
         self,
         rows: DataFrame,
@@ -44,6 +43,9 @@ class Launch:
     ) -> StreamingQuery:
         """Call ``store`` with each batch and its number. After a stop, a batch may come again."""
         spark = rows.sparkSession
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint).outputMode(mode)
+        if self.trigger:
+            writer = writer.trigger(**self.trigger)
         state_partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
         with overridden(spark, {**state_partitions, **(settings or {})}):
-            return self.writer(rows).outputMode(mode).foreachBatch(store).start()
+            return writer.foreachBatch(store).start()

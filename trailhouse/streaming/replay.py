@@ -1,7 +1,7 @@
 """Playing stored history through a streaming job, to seed its tables or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from trailhouse.operators.ordered import quantile_cuts
 from trailhouse.sources import files
 from trailhouse.sources.landing import land_lines
 from trailhouse.sources.raw_tree import RawTree
+from trailhouse.streaming.launch import BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,27 @@ class Replay:
     deliveries: Sequence[Sequence[str]]
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, arrived: Column, folder: str, parts: int = 3) -> "Replay":
-        """Replay a table as a stream of Parquet files with the same columns."""
-        cuts = quantile_cuts(rows, arrived, parts)
-        part = sum(((arrived.cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
+    def of_rows(
+        cls,
+        rows: DataFrame,
+        arrived: Column,
+        folder: str,
+        parts: int = 3,
+        batch_bytes: int | None = BATCH_BYTES,
+    ) -> "Replay":
+        """Replay a table as a stream of Parquet files with the same columns.
+
+        A delivery is read in batches of ``batch_bytes``, in any order. For a job that relies on the
+        order of arrival, pass None and enough ``parts``: each delivery is then one batch.
+        """
+        cuts = F.lit(quantile_cuts(rows, arrived, parts)).cast("array<double>")
+        part = F.size(F.filter(cuts, lambda cut: cut < arrived.cast("double")))
         rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
         spark = rows.sparkSession
         files.make_folder(spark, f"{folder}/arrived")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         deliveries = [[f"part={n}"] for n in range(parts)]
         return cls(reader.parquet(f"{folder}/arrived"), folder, deliveries)
 
@@ -46,10 +60,17 @@ class Replay:
         files.make_folder(spark, arrived.root)
         hours = [hour.folder for hour in waiting.hours()]
         cuts = [len(hours) * part // parts for part in range(parts + 1)]
-        return cls(arrived.stream_lines(), folder, [hours[a:b] for a, b in pairwise(cuts)])
+        deliveries = [hours[start:end] for start, end in pairwise(cuts)]
+        return cls(arrived.stream_lines(BATCH_BYTES), folder, deliveries)
+
+    def halves(self) -> list["Replay"]:
+        """The earlier and the later deliveries, for a longer stop between them."""
+        middle = len(self.deliveries) // 2
+        parts = self.deliveries[:middle], self.deliveries[middle:]
+        return [replace(self, deliveries=part) for part in parts]
 
     def run(self, *jobs: Callable[..., StreamingQuery]) -> None:
-        """Feed the jobs one delivery per batch. They stop after each, and restart for the next."""
+        """Feed the jobs the deliveries. They stop after each, and restart for the next."""
         for delivery in self.deliveries:
             self.deliver(delivery)
             for query in [job(self.stream, availableNow=True) for job in jobs]:

@@ -46,7 +46,8 @@ class LiveVisits:
         with cached(visit_pieces(rows, "user_id", self._gap, *counts).drop("stretch")) as pieces:
             # A piece reaches at most one gap past its start, and attracts visits for one more.
             nearby = near_batch(pieces.select("started"), "started", "ended", 2 * self._gap)
-            stored = self.table.read(batch, nearby).join(pieces, "user_id", "left_semi")
+            users = pieces.select("user_id")
+            stored = self.table.read(batch, nearby, users).join(users, "user_id", "left_semi")
             self.table.upsert(self._merge(pieces, stored), batch)
 
     def _merge(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
