@@ -48,6 +48,7 @@ SCHEMAS = {
         **_texts("event_name bucket_name object_key"),
         "size_bytes": pa.int64(),
     },
+    "raw_files": {"file_id": pa.int64(), "object_key": _TEXT, "landed_at": _TIME},
     "run_requests": {"request_id": pa.int64(), "requested_at": _TIME, "args": pa.list_(_TEXT)},
     "allowed_actions": {"action": _TEXT},
 }
@@ -163,11 +164,20 @@ def awkward_tables(seed: int = 1, size: int = 900) -> dict[str, list[dict]]:
         "stored_facts": _with_repeats(draw, [_fact(draw) for _ in range(size)], "attrs"),
         "stored_users": _daily_users(draw, size // 4),
         "object_notices": _notices(draw, sorted({line["object_key"] for line in lines})),
+        "raw_files": _listing(draw, sorted({line["object_key"] for line in lines})),
         "run_requests": _requests(),
         "allowed_actions": [{"action": action} for action in ALLOWED_ACTIONS],
     }
 
 
+def _listing(draw: random.Random, keys: list[str]) -> list[dict]:
+    """Some files are listed twice, and some never."""
+    return [
+        {"file_id": number, "object_key": key, "landed_at": _time(draw, draw.choice((0, 1, 2)))}
+        for number, key in enumerate(draw.choices(keys, k=len(keys)))
+    ]
+
+
 def _time(draw: random.Random, days_back: int) -> datetime:
     nudge = timedelta(microseconds=draw.choice((0, 0, 0, 0, 1, -1)))
     return _LATEST - timedelta(days=days_back) - draw.choice(_STEPS) + nudge

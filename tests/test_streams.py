@@ -8,21 +8,28 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
-from tests.samples import Stopped, bag, drop, events, line, records, stopping_at, utc
+from tests.samples import Stopped, bag, data_files, drop, events, line, records, stopping_at, utc
+from trailhouse.jobs.compaction import compact
+from trailhouse.operators.calendars import covering_ranges
 from trailhouse.plans import shop
 from trailhouse.plans.statements import statement
 from trailhouse.plans.streams import runs
 from trailhouse.schemas import RAW_EVENTS
+from trailhouse.sources import files
 from trailhouse.sources.batches import BatchTable
+from trailhouse.sources.inputs import INPUT_SCHEMAS
+from trailhouse.sources.objects import ObjectStore
+from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import RawTree
 from trailhouse.streaming.alerts import AlertFanout, PurchaseAlerts, StrictAlerts
 from trailhouse.streaming.conversions import ClickConversions
-from trailhouse.streaming.history import covering_ranges
-from trailhouse.streaming.ingest import CheckedIngest
+from trailhouse.streaming.file_notices import FileNoticeHandler
+from trailhouse.streaming.ingest import CheckedIngest, FactIngest
 from trailhouse.streaming.launch import Launch
-from trailhouse.streaming.metrics import FinalHourlyCounts
+from trailhouse.streaming.metrics import FinalHourlyCounts, SlidingMetrics
 from trailhouse.streaming.replay import Replay
 from trailhouse.streaming.visits import LiveVisits
 
@@ -46,13 +53,16 @@ def send(spark, tmp_path):
 @pytest.mark.parametrize(
     "run",
     [
+        runs.handle_file_notices,
         runs.stream_alert_fanout,
         runs.stream_click_to_purchase,
         runs.stream_dead_letters,
         runs.stream_dedup_facts,
         runs.stream_enriched_alerts,
         runs.stream_late_event_routing,
+        runs.stream_purchase_alerts,
         runs.stream_purchase_metrics,
+        runs.stream_to_parquet,
         runs.stream_user_dimension,
         runs.stream_visits,
     ],
@@ -90,7 +100,7 @@ def test_a_job_killed_after_storing_each_batch_repeats_nothing(spark, awkward, r
 
 
 def test_a_stop_between_the_alerts_and_the_outbox_leaves_both_whole(spark, awkward, tmp_path):
-    job = AlertFanout(shop.lines(spark, awkward), str(tmp_path), shop.RAW_BUCKET)
+    job = AlertFanout(shop.lines(spark, awkward), str(tmp_path), shop.RAW_BUCKET, shop.FEED)
     reader = spark.readStream.schema(shop.notices(spark, awkward).schema)
     notices = reader.parquet(awkward, pathGlobFilter="object_notices.parquet")
     with stopping_at(BatchTable, "append", 2), pytest.raises(StreamingQueryException):
@@ -113,7 +123,7 @@ def test_alerts_are_json_files_and_a_restart_adds_only_new_ones(spark, tmp_path)
     for name in ("a.json", "b.json.gz"):
         drop(tmp_path, f"feed/2025/01/04/05/{name}", purchase, line(), purchase)
         drain(job.start, RawTree(spark, str(tmp_path / "feed")).stream_lines())
-    texts = [file.read_text() for file in Path(tmp_path, "alerts", "purchases").glob("*.json")]
+    texts = [file.read_text() for file in Path(tmp_path, "alerts", "purchases").rglob("*.json")]
     stored = [json.loads(alert) for text in texts for alert in text.splitlines()]
     assert sorted(Path(alert["source_file"]).name[0] for alert in stored) == ["a", "a", "b", "b"]
     assert all(alert["raw"] == purchase and alert["session_id"] is None for alert in stored)
@@ -178,6 +188,93 @@ def test_an_hour_is_published_once_and_then_leaves_the_state(spark, tmp_path, se
         assert bag(job.counts.read(), "hour(event_hour)") == {5: 1, 7: 1, 8: 1}
 
 
-def test_ranges_are_parted_at_their_widest_gaps():
-    assert covering_ranges([], 3) == []
-    assert covering_ranges([50, 1, 2, 5, 900], 3) == [(1, 5), (50, 50), (900, 900)]
+@pytest.mark.parametrize("append", [2, 3, 4, 5, 6])
+def test_announced_files_are_read_once_whatever_follows_a_stop(spark, tmp_path, append):
+    job = FileNoticeHandler(ObjectStore(spark, str(tmp_path)), str(tmp_path / "job"), "raw", "feed")
+    purchase, keys = line(action="purchase"), ["feed/a.json", "feed/b.json.gz", "feed/*", "x/c.json"]
+    for key in (keys[0], keys[3], "feed/unannounced.json"):
+        drop(tmp_path, key, purchase, purchase, line(), "not json")
+    notice = {"event_name": "PutObject", "bucket_name": "raw"}
+    sent = [notice | {"notice_id": n, "object_key": key} for n, key in enumerate([*keys, keys[0]])]
+    drop(tmp_path, "notices/first.json", *map(json.dumps, sent * 2))
+    notices = spark.readStream.json(str(tmp_path / "notices"), INPUT_SCHEMAS["object_notices"])
+
+    with stopping_at(BatchTable, "append", append), pytest.raises(StreamingQueryException):
+        drain(job.start, notices)
+    job.retry()
+    drain(job.start, notices)
+    assert set(bag(job.failed.read(), "object_key")) == set(keys[1:3])
+    drop(tmp_path, keys[1], purchase)
+    job.retry()
+    job.retry()
+    assert sorted(map(tuple, job.report().collect())) == [
+        ("feed/*", "missing", 1, 0, 0, 0, 0),
+        ("feed/a.json", "handled", 2, 4, 1, 2, 2),
+        ("feed/b.json.gz", "retried", 1, 1, 0, 1, 1),
+    ]
+    assert bag(job.failed.read(), "object_key") == {"feed/*": 1}
+    for table in (job.alerts, job.outbox):
+        assert bag(table.read(), "source_file") == {keys[0]: 2, keys[1]: 1}
+
+
+@pytest.mark.parametrize("kind", [FactIngest, PurchaseAlerts])
+def test_a_stream_carries_on_after_a_stop_and_a_stopped_compaction(spark, tmp_path, kind):
+    job, tree = kind(spark, str(tmp_path / "job")), RawTree(spark, str(tmp_path / "feed"))
+
+    def arrive(user):
+        drop(tmp_path, f"feed/2025/01/04/05/{user}.json", line(action="purchase", user_id=user))
+        drain(job.start, tree.stream_lines())
+
+    arrive("a")
+    arrive("b")
+    with stopping_at(files, "move", 2), pytest.raises(StreamingQueryException):
+        arrive("c")
+    with stopping_at(PartitionedTable, "_overwrite"), pytest.raises(Stopped):
+        compact(job.table)
+    arrive("d")
+    assert bag(job.read(), "user_id") == dict.fromkeys("abcd", 1)
+    assert compact(job.table) and not compact(job.table)
+    assert bag(job.read(), "user_id") == dict.fromkeys("abcd", 1)
+    assert len(job.read().inputFiles()) == 1
+
+
+def test_a_small_batch_of_metrics_is_one_file(spark, tmp_path, send):
+    job = SlidingMetrics(spark, str(tmp_path / "job"))
+    send(job.start, *({"event_time": str(3600 * hour)} for hour in range(50)))
+    assert job.table.read().count() == 200 and len(data_files(job.table.path)) == 1
+
+
+def test_a_large_delivery_is_replayed_in_several_batches(spark, tmp_path):
+    rows, sizes = spark.range(0, 400, numPartitions=4), []
+    replay = Replay.of_rows(rows, F.col("id"), str(tmp_path / "replay"), parts=1, batch_bytes=1)
+
+    def job(stream, **trigger):
+        launch = Launch(str(tmp_path), trigger)
+        return launch.each_batch(stream, lambda batch, _: sizes.append(batch.count()))
+
+    replay.run(job)
+    assert sizes == [100] * 4
+
+
+def test_ranges_are_parted_at_their_widest_gaps(spark):
+    assert covering_ranges(spark.range(0), F.col("id"), 3) == []
+    numbers = spark.sql("VALUES 50, 1, 2, 5, NULL, 900, 5")
+    assert covering_ranges(numbers, F.col("col1"), 3) == [(1, 5), (50, 50), (900, 900)]
+
+
+def test_compacted_stream_tables_hold_every_row_in_one_file_per_day(spark, data_dir):
+    facts, alerts = statement(runs.stream_to_parquet), statement(runs.stream_purchase_alerts)
+    expected = connect(data_dir).sql(
+        f"""SELECT table_name, year, month, day, count(*) AS n_rows,
+                   count(DISTINCT user_id) AS n_users, count(amount_text) AS n_amounts,
+                   1::BIGINT AS files_after
+            FROM (
+                SELECT 'facts' AS table_name, year, month, day, user_id, amount_text FROM ({facts})
+                UNION ALL
+                SELECT 'alerts', source_file[8:11], source_file[13:14], source_file[16:17],
+                       user_id, amount
+                FROM ({alerts})
+            ) GROUP BY ALL"""
+    )
+    result = runs.compact_stream_output(spark, data_dir)
+    assert_same_rows(result.drop("files_before"), expected.to_arrow_table())

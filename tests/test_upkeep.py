@@ -1,5 +1,6 @@
 """Compaction, hot tables, tiers, the stored summary and the storage report."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -24,14 +25,17 @@ from trailhouse.jobs.compaction import FileSizes, compact
 from trailhouse.jobs.daily_summary import DailySummary
 from trailhouse.jobs.footprint import daily_footprint
 from trailhouse.jobs.hot_tables import HotTables, store_clustered
-from trailhouse.jobs.tables import fact_table
+from trailhouse.jobs.tables import fact_table, user_table
 from trailhouse.jobs.tiering import FactTiers
+from trailhouse.jobs.user_repair import repair_users
 from trailhouse.operators.parsing import with_event_ts
 from trailhouse.operators.star import to_daily_users
 from trailhouse.periods import Day
 from trailhouse.plans import shop
 from trailhouse.plans.storage import runs
+from trailhouse.sources import files
 from trailhouse.sources.catalog import register_table
+from trailhouse.sources.managed import ManagedTable
 from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import RawTree
 
@@ -43,6 +47,11 @@ def database(spark, tmp_path):
     return shop.new_database(spark, str(tmp_path), "upkeep")
 
 
+def many_facts(spark):
+    numbered = facts(spark, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    return numbered.withColumn("click_id", F.expr("sha2(string(n), 256)")).drop("n")
+
+
 def test_compaction_leaves_one_file_per_small_day(spark, data_dir):
     result = runs.compact_files(spark, data_dir)
     expected = connect(data_dir).sql(
@@ -57,8 +66,7 @@ def test_compaction_leaves_one_file_per_small_day(spark, data_dir):
 
 def test_compaction_merges_small_files_splits_large_ones_and_skips_the_rest(spark, tmp_path):
     table = fact_table(spark, str(tmp_path))
-    numbered = facts(spark, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-    rows = numbered.withColumn("click_id", F.expr("sha2(string(n), 256)")).drop("n")
+    rows = many_facts(spark)
     for day, n_files in ((THIRD, 40), (FOURTH, 1)):
         rows.drop(*Day._fields).repartition(n_files).write.parquet(table.folder(day))
     table.append(facts(spark, {"day": "05"}))
@@ -85,6 +93,27 @@ def test_a_compaction_that_stopped_with_a_day_half_replaced_is_completed(spark,
     assert len(data_files(table.path)) == 1
 
 
+@pytest.mark.parametrize("move", [2, 4])
+def test_compaction_publishes_its_staged_files_even_after_a_stop(spark, tmp_path, move):
+    table, sizes = fact_table(spark, str(tmp_path)), FileSizes(100_000, 400_000)
+    table.append(many_facts(spark))
+    with stopping_at(files, "move", move), pytest.raises(Stopped):
+        compact(table, sizes)
+    assert compact(table, sizes) == []
+    # A file's name tells which write made it.
+    by_write = Counter(file.name.split("-")[2] for file in data_files(table.path))
+    assert sorted(by_write.values()) == [1, 6]
+    assert bag(table.read(), "click_id") == bag(many_facts(spark), "click_id")
+
+
+def test_compaction_fails_rather_than_return_with_work_due(spark, tmp_path):
+    table = fact_table(spark, str(tmp_path))
+    table.append(facts(spark, {}))
+    with pytest.raises(RuntimeError, match="cannot be met"):
+        compact(table, FileSizes(smallest=500, largest=1000))
+    assert table.read().count() == 1
+
+
 def test_hot_facts_are_rejected_rather_than_shortened(spark, database, tmp_path):
     hot = HotTables(spark, database, buckets=2)
     too_wide = {"user_id": "x" * 64 + " ", "page_url": "/" * 2049}
@@ -106,6 +135,54 @@ def test_a_hot_reload_replaces_its_range_and_nothing_else(spark, database):
         assert bag(stored, "day") == {"03": 1, "05": 2}
 
 
+def test_a_day_of_nothing_but_rejects_is_set_aside_and_later_cleared(spark, database):
+    hot = HotTables(spark, database, buckets=2)
+    for action, n_hot, n_rejected in (("x" * 65, 0, 1), ("view", 1, 0), ("x" * 65, 0, 1)):
+        hot.load_facts(facts(spark, {"action": action}), THIRD, FIFTH)
+        assert (hot.facts.read().count(), hot.rejected_facts.read().count()) == (n_hot, n_rejected)
+
+
+@pytest.mark.parametrize("step", ["_insert", "drop"])
+def test_a_rollover_writes_only_changed_days_and_ages_old_ones(spark, database, tmp_path, step):
+    lake, hot = fact_table(spark, str(tmp_path / "lake")), HotTables(spark, database, buckets=2)
+    lake.append(facts(spark, {"day": "02"}, {"day": "02", "action": "x" * 65}, {"day": "03"}, {}))
+    hot.roll_facts(lake.read(), FOURTH, n_days=3)
+    unchanged = {file for file in data_files(tmp_path / database) if "day=03" in file.parts}
+    lake.append(facts(spark, {}, {"day": "05"}, {"day": "06"}))
+    with stopping_at(ManagedTable, step, 2), pytest.raises(Stopped):
+        hot.roll_facts(lake.read(), FIFTH, n_days=3)
+    assert hot.roll_facts(lake.read(), FIFTH, n_days=3) == [FOURTH, FIFTH]
+    assert hot.roll_facts(lake.read(), FIFTH, n_days=3) == []
+    assert bag(hot.facts.read(), "day") == {"03": 1, "04": 2, "05": 1}
+    stored = data_files(tmp_path / database)
+    assert set() < unchanged < stored and not any("day=02" in file.parts for file in stored)
+
+
+def test_the_hot_users_are_loaded_without_the_facts(spark, awkward, tmp_path):
+    shop.daily_users(spark, awkward).write.parquet(f"{tmp_path}/stored_users.parquet")
+    assert not runs.hot_user_load(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("write", [1, 2])
+def test_a_repair_of_the_users_keeps_their_addresses_and_sound_days(spark, tmp_path, write):
+    users = user_table(spark, str(tmp_path))
+    sighted = {"day": "03", "ip": "a"}, {"event_time": "7", "ip": "b"}, {"day": "05", "ip": "c"}
+    users.append(to_daily_users(with_event_ts(events(spark, *sighted))))
+    sound = data_files(users.folder(THIRD))
+    truth = facts(spark, {"day": "03"}, {}, {"user_id": None, "event_time": None})
+    with stopping_at(PartitionedTable, "_write", write), pytest.raises(Stopped):
+        repair_users(users, truth)
+    repair_users(users, truth)
+    assert set(bag(users.read(), "day", "user_id", "hour(first_seen)", "ip")) == {
+        ("03", "u1", 5, "a"),
+        ("04", "u1", 5, "b"),
+        ("04", None, None, None),
+    }
+    repaired = data_files(users.path)
+    assert repair_users(users, truth).isEmpty()
+    assert sound < repaired == data_files(users.path)
+
+
 def test_a_reload_replaces_the_hot_users_and_their_rejects(spark, database):
     hot = HotTables(spark, database)
     for sighted in ([{"user_id": "old"}], [{}, {"day": "05"}, {"user_id": "u2", "ip": "9" * 65}]):
@@ -148,13 +225,33 @@ def test_advancing_the_tiers_ages_rows_out_and_takes_new_days_in(spark, database
 
     lake.append(facts(spark, {"day": "05", "event_time": utc("2025-01-05"), "click_id": "new"}))
     register_table(lake, name)
-    tiers.advance(utc("2025-01-05"), loaded_days=[FIFTH])
+    tiers.advance(utc("2025-01-05"))
     assert set(bag(tiers.hot.read(), "click_id")) == {"id1", "new"}
     assert bag(tiers.read(), "tier") == {"hot": 2, "cold": 2}
     with pytest.raises(ValueError, match="cutoff"):
         tiers.advance(utc("2025-01-04"))
 
 
+def test_the_tiers_show_every_fact_once_between_advances(spark, database, tmp_path):
+    lake, name = fact_table(spark, str(tmp_path / "lake")), f"{database}.lake"
+    lake.append(facts(spark, {"day": "03"}, {}))
+    register_table(lake, name)
+    tiers = FactTiers(spark, name, database)
+    tiers.fill(utc("2025-01-05"))
+    unchanged = {file for file in data_files(tmp_path / database) if "day=03" in file.parts}
+
+    lake.append(facts(spark, {"click_id": "same day"}, {"click_id": "new day", "day": "05"}))
+    register_table(lake, name)
+    assert bag(tiers.read(), "tier") == {"hot": 1, "cold": 3}
+    with stopping_at(ManagedTable, "drop"), pytest.raises(Stopped):
+        tiers.advance(utc("2025-01-05"))
+    compact(lake)
+    assert bag(tiers.read(), "click_id") == bag(lake.read(), "click_id")
+    tiers.advance(utc("2025-01-05"))
+    assert bag(tiers.read(), "tier") == {"hot": 4}
+    assert set() < unchanged < data_files(tmp_path / database)
+
+
 @pytest.mark.parametrize("write", [1, 2])
 def test_a_refresh_rewrites_only_the_event_days_that_it_touches(spark, tmp_path, write):
     summary = DailySummary(spark, str(tmp_path))
@@ -189,11 +286,11 @@ def test_the_footprint_agrees_with_the_file_system(spark, tmp_path):
     }
 
 
-def test_the_footprint_run_covers_every_landed_day(spark, data_dir):
-    query = """SELECT split_part(object_key, '/', 4),
+def test_the_footprint_run_counts_the_producers_own_files(spark, data_dir):
+    query = """SELECT split_part(object_key, '/', 4), count(DISTINCT object_key),
                       sum(strlen(line) + 1) FILTER (NOT ends_with(object_key, '.gz'))
                FROM raw_lines GROUP BY ALL"""
-    plain_bytes = dict(connect(data_dir).sql(query).fetchall())
-    raw = runs.storage_footprint(spark, data_dir).where("dataset = 'raw'").collect()
-    assert sorted(row.day for row in raw) == sorted(plain_bytes)
-    assert all(row.n_bytes >= plain_bytes[row.day] for row in raw)
+    expected = sorted(connect(data_dir).sql(query).fetchall())
+    raw = runs.storage_footprint(spark, data_dir).where("dataset = 'raw'").orderBy("day").collect()
+    assert [(row.day, row.n_files) for row in raw] == [day[:2] for day in expected]
+    assert all(row.n_bytes >= plain_bytes for row, (*_, plain_bytes) in zip(raw, expected))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.functions.arrival import arrived_between
-from trailhouse.jobs import compaction
+from trailhouse.jobs import compaction, quarantine, user_repair
 from trailhouse.jobs.daily_summary import DailySummary
 from trailhouse.jobs.hot_tables import HotTables
 from trailhouse.jobs.registration import Registrar
@@ -17,14 +17,18 @@ from trailhouse.jobs.tiering import FactTiers
 from trailhouse.jobs.zones import Zones
 from trailhouse.operators import reports
 from trailhouse.operators.parsing import parse_lines
-from trailhouse.periods import days_between
+from trailhouse.periods import days_between, days_ending
 from trailhouse.plans import all_runs
 from trailhouse.schemas import RAW_EVENTS
+from trailhouse.sources import files
 from trailhouse.sources.catalog import create_database
+from trailhouse.sources.inputs import INPUT_SCHEMAS
+from trailhouse.sources.objects import ObjectStore
 from trailhouse.sources.raw_tree import RawTree
 from trailhouse.sources.results import export_report
 from trailhouse.streaming.alerts import EnrichedAlerts, PurchaseAlerts, StrictAlerts
 from trailhouse.streaming.conversions import ClickConversions
+from trailhouse.streaming.file_notices import FileNoticeHandler
 from trailhouse.streaming.ingest import CheckedIngest, FactIngest
 from trailhouse.streaming.metrics import SlidingMetrics
 from trailhouse.streaming.users import LiveUsers
@@ -39,6 +43,9 @@ _EVENT_STREAMS = {
 }
 STREAMS = (*_LINE_STREAMS, *_EVENT_STREAMS, "checked-facts", "enriched-alerts")
 
+# Some thousands of notices, each of which stands for a whole file.
+_NOTICE_BYTES_PER_BATCH = 1 << 20
+
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load an hour, or a range of hours, into the fact and user tables."""
@@ -49,7 +56,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the days that have received files since they were loaded."""
+    """Take in the files that have landed or changed since their days were loaded."""
     rebuilt = StarLoader(RawTree(spark, args.raw), args.tables).backfill(args.first, args.last)
     _log(rebuilt=["-".join(day) for day in rebuilt])
 
@@ -62,10 +69,37 @@ def zones(spark: SparkSession, args: Namespace) -> None:
     _log(refreshed=["-".join(day) for day in refreshed])
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Add the events that the fact table lacks, and quarantine those that fail a check."""
+    events = spark.read.schema(RAW_EVENTS).parquet(args.events)
+    held = quarantine.rejected_event_table(spark, args.tables)
+    facts = fact_table(spark, args.tables)
+    _log(n_added=quarantine.merge_checked(events, held, facts, args.allow).count())
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair the quarantined events, and merge those that now pass into the fact table."""
+    held = quarantine.rejected_event_table(spark, args.tables)
+    facts = fact_table(spark, args.tables)
+    retried = quarantine.release_repaired(held, facts, args.allow, only_unseen=True)
+    counts = retried.selectExpr("count(*) AS n_retried", "count(reason_after) AS n_held")
+    _log(**counts.first().asDict())
+
+
+def repair_users(spark: SparkSession, args: Namespace) -> None:
+    """Bring the daily user table back in step with the fact table."""
+    facts = fact_table(spark, args.tables)
+    facts.recover()
+    changes = user_repair.repair_users(user_table(spark, args.tables), facts.read())
+    _log(**dict(changes.groupBy("outcome").count().collect()))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small fact files of a range of days."""
-    days = arrived_between(args.first, args.last)
-    compacted = compaction.compact(fact_table(spark, args.tables), where=days)
+    """Merge the small files of a range of days, in the fact table or a stopped stream's table."""
+    table = fact_table(spark, args.tables)
+    if args.stream:
+        table = _LINE_STREAMS[args.stream](spark, f"{args.tables}/streams/{args.stream}").table
+    compacted = compaction.compact(table, where=arrived_between(args.first, args.last))
     _log(compacted=["-".join(day) for day in compacted])
 
 
@@ -89,11 +123,21 @@ def hot_load(spark: SparkSession, args: Namespace) -> None:
     hot.load_users(user_table(spark, args.tables).read())
 
 
+def hot_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Make the hot tables hold all users, and just the facts of the days up to a date."""
+    create_database(spark, args.database, f"{args.tables}/hot")
+    hot = HotTables(spark, args.database, args.buckets)
+    facts = fact_table(spark, args.tables).read(days_ending(args.day, args.hot_days))
+    written = hot.roll_facts(facts, args.day, args.hot_days)
+    hot.load_users(user_table(spark, args.tables).read())
+    _log(written=["-".join(day) for day in written])
+
+
 def tier(spark: SparkSession, args: Namespace) -> None:
-    """Take a range of registered days into the hot tier, and age older facts out of it."""
+    """Take the registered days that have changed into the hot tier, and age older facts out."""
     lake = f"{args.database}.fact_clicks"
     tiers = FactTiers(spark, lake, args.database, timedelta(days=args.hot_days))
-    tiers.advance(args.as_of or datetime.now(UTC), days_between(args.first, args.last))
+    tiers.advance(args.as_of or datetime.now(UTC))
 
 
 def summarise(spark: SparkSession, args: Namespace) -> None:
@@ -124,8 +168,12 @@ def daily_activity(spark: SparkSession, args: Namespace) -> None:
 
 def engagement(spark: SparkSession, args: Namespace) -> None:
     """Report the last seven days' clicks and purchases per known user."""
-    facts, users = fact_table(spark, args.tables).read(), user_table(spark, args.tables).read()
-    report = reports.recent_engagement(facts, users, args.as_of or datetime.now(UTC))
+    as_of = args.as_of or datetime.now(UTC)
+    if args.database:
+        report = HotTables(spark, args.database).engagement(as_of)
+    else:
+        facts, users = fact_table(spark, args.tables).read(), user_table(spark, args.tables).read()
+        report = reports.recent_engagement(facts, users, as_of)
     _deliver(report, args, "engagement")
 
 
@@ -140,8 +188,18 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         job = EnrichedAlerts(user_table(spark, args.tables).read(), root)
     else:
         job = (_LINE_STREAMS | _EVENT_STREAMS)[args.job](spark, root)
-    trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
-    job.start(lines if args.job in _LINE_STREAMS else events, **trigger).awaitTermination()
+    job.start(lines if args.job in _LINE_STREAMS else events, **_trigger(args)).awaitTermination()
+
+
+def notices(spark: SparkSession, args: Namespace) -> None:
+    """Alert on and publish the purchases in each announced file, after retrying the absent ones."""
+    bucket_folder, _, feed = files.qualified(spark, args.raw).rpartition("/")
+    store, root = ObjectStore(spark, bucket_folder), f"{args.tables}/streams/notices"
+    job = FileNoticeHandler(store, root, args.bucket, feed)
+    job.retry()
+    reader = spark.readStream.schema(INPUT_SCHEMAS["object_notices"])
+    reader = reader.option("maxBytesPerTrigger", _NOTICE_BYTES_PER_BATCH)
+    job.start(reader.load(args.notices, args.notice_format), **_trigger(args)).awaitTermination()
 
 
 def retry_alerts(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +212,10 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_runs()[args.name](spark, args.data_dir), args, args.name)
 
 
+def _trigger(args: Namespace) -> dict[str, object]:
+    return {"availableNow": True} if args.once else {"processingTime": "1 minute"}
+
+
 def _deliver(result: DataFrame, args: Namespace, *name: str) -> None:
     if args.results:
         export_report(result, args.results, "_".join(name), args.format)

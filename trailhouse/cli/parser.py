@@ -4,10 +4,12 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from trailhouse.cli import commands
+from trailhouse.jobs.hot_tables import HOT_DAYS
 from trailhouse.periods import Day, Hour, UsageError, parse_instant
 from trailhouse.plans import all_runs
 from trailhouse.session import build_session
 from trailhouse.sources.results import FORMAT_OPTIONS
+from trailhouse.streaming.launch import BATCH_BYTES
 
 _OPTIONS = {
     "--raw": {"required": True, "help": "the folder that holds the YYYY/MM/DD/HH drops"},
@@ -17,6 +19,9 @@ _OPTIONS = {
     "--results": {"help": "a folder to export the result to; without it, the first rows are shown"},
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "of the export"},
     "--as-of": {"type": parse_instant, "help": "an ISO time; the default is now"},
+    "--buckets": {"type": int, "default": 32, "help": "for a new table"},
+    "--hot-days": {"type": int, "default": HOT_DAYS, "help": "how long facts stay hot"},
+    "--once": {"action": "store_true", "help": "stop when all that has arrived is done"},
     "day": {"type": Day.parse, "help": "the arrival day, as YYYY-MM-DD"},
     "first": {"type": Day.parse, "help": "the first arrival day, as YYYY-MM-DD"},
     "last": {"type": Day.parse, "help": "the last arrival day, included"},
@@ -55,22 +60,32 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.backfill, "--raw", "--tables", "first", "last")
     zones = add(commands.zones, "--raw", "--tables", "--allow", "--database")
     zones.add_argument("since", type=Day.parse, help="the first arrival day, as YYYY-MM-DD")
-    add(commands.compact, "--tables", "first", "last")
+    merge = add(commands.merge, "--tables", "--allow")
+    merge.add_argument("events", help="a Parquet table of raw events with their arrival hour")
+    add(commands.replay, "--tables", "--allow")
+    add(commands.repair_users, "--tables")
+    compact = add(commands.compact, "--tables", "first", "last")
+    compact.add_argument("--stream", choices=("facts", "alerts"), help="compact this job's table")
     register = add(commands.register, "--raw", "--tables", "--database")
     register.add_argument("--hour", type=Hour.parse, help="only this YYYY/MM/DD/HH and its day")
-    hot_load = add(commands.hot_load, "--tables", "--database", "first", "last")
-    hot_load.add_argument("--buckets", type=int, default=32, help="for a new table")
-    tier = add(commands.tier, "--database", "--as-of", "first", "last")
-    tier.add_argument("--hot-days", type=int, default=30, help="how long facts stay hot")
+    add(commands.hot_load, "--tables", "--database", "--buckets", "first", "last")
+    add(commands.hot_refresh, "--tables", "--database", "--buckets", "--hot-days", "day")
+    add(commands.tier, "--database", "--as-of", "--hot-days")
     add(commands.summarise, "--tables", "first", "last")
     add(commands.top_actions, "--raw", "day", *output)
     add(commands.daily_clicks, "--tables", "day", *output)
     add(commands.daily_activity, "--tables", "day", *output)
-    add(commands.engagement, "--tables", "--as-of", *output)
-    stream = add(commands.stream, "--raw", "--tables", "--allow")
+    engagement = add(commands.engagement, "--as-of", *output)
+    source = engagement.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="read the stored tables in this folder")
+    source.add_argument("--database", help="read the hot tables of this database")
+    stream = add(commands.stream, "--raw", "--tables", "--allow", "--once")
     stream.add_argument("job", choices=commands.STREAMS)
-    stream.add_argument("--once", action="store_true", help="stop when the landed files are done")
-    stream.add_argument("--batch-bytes", type=int, help="the most raw bytes in one batch")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="of drops per batch")
+    notices = add(commands.notices, "--raw", "--tables", "--once")
+    notices.add_argument("--bucket", required=True, help="the bucket that the RAW folder lies in")
+    notices.add_argument("--notice-format", choices=("json", "parquet"), default="json")
+    notices.add_argument("notices", help="the folder in which the store's notifications arrive")
     add(commands.retry_alerts, "--tables")
     run = add(commands.run, *output)
     run.add_argument("name", choices=all_runs(), metavar="name", help="one of: %(choices)s")
@@ -85,6 +100,8 @@ def _check(args: argparse.Namespace) -> None:
         args.last = args.through or args.first
     if "last" in args and args.last < args.first:
         raise UsageError("the range ends before it starts")
-    checks_actions = args.command is commands.zones or getattr(args, "job", None) == "checked-facts"
-    if checks_actions and not args.allow:
+    if min(getattr(args, name, 1) for name in ("buckets", "hot_days", "batch_bytes")) < 1:
+        raise UsageError("counts and sizes must be positive")
+    checks_actions = args.command in (commands.zones, commands.merge, commands.replay)
+    if (checks_actions or getattr(args, "job", None) == "checked-facts") and not args.allow:
         raise UsageError("--allow is required for this job")

@@ -30,20 +30,23 @@ def with_requested_hour(requests: DataFrame) -> DataFrame:
 
 
 def missed_hours(
-    lines: DataFrame, notices: DataFrame, requests: DataFrame, bucket: str
+    lines: DataFrame, notices: DataFrame, listing: DataFrame, requests: DataFrame, bucket: str
 ) -> DataFrame:
     """The landed hours with files that no launch is known to have seen: the ones to backfill.
 
-    ``problem`` is ``never_requested``, ``written_later`` (than the hour's last launch) or, where
-    only files without a notice are in doubt, ``unannounced``.
+    A file was last written at its last notice, or without one at its time in the store's
+    ``listing``. ``problem`` is ``never_requested``, ``written_later`` (than the hour's last launch)
+    or, where only files with neither time are in doubt, ``unannounced``.
     """
     files = landed_files(lines).join(announcement_times(notices, bucket), "object_key", "left")
+    landings = listing.groupBy("object_key").agg(F.min("landed_at").alias("landed_at"))
+    files = files.join(landings, "object_key", "left")
     launches = (
         with_requested_hour(requests)
         .groupBy(*ARRIVAL_HOUR)
         .agg(F.max("requested_at").alias("last_request"))
     )
-    is_later = F.col("changed_at") > F.col("last_request")
+    is_later = F.coalesce("changed_at", "landed_at") > F.col("last_request")
     is_missed = F.coalesce(is_later, F.lit(True))
     problem = (
         F.when(F.isnull("last_request"), "never_requested")

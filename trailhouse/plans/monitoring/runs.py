@@ -50,7 +50,8 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose files the scheduler's launches have missed, and which need a backfill."""
     lines, announced = shop.lines(spark, data_dir), shop.notices(spark, data_dir)
-    return requests.missed_hours(lines, announced, shop.requests(spark, data_dir), shop.RAW_BUCKET)
+    listing, launches = shop.file_listing(spark, data_dir), shop.requests(spark, data_dir)
+    return requests.missed_hours(lines, announced, listing, launches, shop.RAW_BUCKET)
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from trailhouse.periods import Day
 from trailhouse.sources.catalog import create_database
 from trailhouse.sources.inputs import read_input
 from trailhouse.sources.landing import land_lines
+from trailhouse.sources.objects import ObjectStore
 from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.sources.raw_tree import RawTree
 from trailhouse.workspace import unique_name
@@ -25,6 +26,9 @@ REPORT_DAY = Day.parse("2025-10-04")
 AS_OF = datetime(2025, 10, 5, 18, tzinfo=UTC)
 AS_OF_DAY = Day.of(AS_OF)
 
+# The hot fact table has this many files for a quiet day, and a multiple of it for a busy one.
+HOT_BUCKETS = 2
+
 _MAX_ALLOWED_ACTIONS = 10_000
 
 
@@ -53,6 +57,10 @@ def notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "object_notices")
 
 
+def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "raw_files")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "run_requests")
 
@@ -76,6 +84,11 @@ def landed(raw_lines: DataFrame, root: str) -> RawTree:
     return tree
 
 
+def object_store(spark: SparkSession, root: str) -> ObjectStore:
+    """The bucket whose feed is ``raw_tree(spark, root)``."""
+    return ObjectStore(spark, f"{root}/raw")
+
+
 def fact_folders(spark: SparkSession, data_dir: str, root: str) -> PartitionedTable:
     """A copy of the stored facts under ``root``, in folders by arrival day."""
     table = fact_table(spark, root)

@@ -1,33 +1,33 @@
 """Runs that name, lay out and maintain the stored tables."""
 
-import math
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.functions.arrival import arrived_before
+from trailhouse.functions.arrival import arrival_date, arrived_before
 from trailhouse.functions.events import attribute_count, clicks_and_purchases
-from trailhouse.jobs.compaction import FileSizes, compact, file_statistics
+from trailhouse.jobs import user_repair
+from trailhouse.jobs.compaction import compact_and_count
 from trailhouse.jobs.daily_summary import DailySummary
 from trailhouse.jobs.footprint import daily_footprint
-from trailhouse.jobs.hot_tables import HotTables, store_clustered, stored_bucket
+from trailhouse.jobs.hot_tables import HOT_DAYS, HotTables, store_clustered, stored_bucket
 from trailhouse.jobs.registration import Registrar
 from trailhouse.jobs.star_load import StarLoader
 from trailhouse.jobs.tables import fact_table, user_table
 from trailhouse.jobs.tiering import FactTiers
 from trailhouse.operators.calendars import arrival_days
-from trailhouse.operators.reports import recent_engagement
-from trailhouse.periods import Day
+from trailhouse.periods import Day, days_ending
 from trailhouse.plans import shop
 from trailhouse.schemas import ARRIVAL_DAY, ATTRIBUTES
 from trailhouse.session import parallelism
-from trailhouse.sources import catalog, files
+from trailhouse.sources import catalog
 from trailhouse.sources.inputs import input_path
-from trailhouse.workspace import checkpointed, new_folder, unique_name
+from trailhouse.workspace import materialized, new_folder, unique_name
 
-_HOT_DAYS = 30
-_FIRST_HOT_DAY = Day.of(shop.AS_OF - timedelta(days=_HOT_DAYS - 1))
+_FIRST_HOT_DAY = days_ending(shop.AS_OF_DAY, HOT_DAYS)[0]
+_REFRESH_DAYS = ("2025-10-01", "2025-10-04", "2025-10-05", "2025-10-05")
 
 
 def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,7 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.hash("_metadata.file_path", "_metadata.row_index")
     scattered = shop.facts(spark, data_dir).repartition(writers, place)
     scattered.write.partitionBy(*ARRIVAL_DAY).parquet(table.path)
-
-    def file_counts(name: str) -> DataFrame:
-        return file_statistics(table).select(*ARRIVAL_DAY, F.col("n_files").alias(name))
-
-    before = checkpointed(file_counts("files_before"))
-    compact(table)
+    file_counts = compact_and_count(table)
     return (
         table.read()
         .groupBy(*ARRIVAL_DAY)
@@ -80,51 +75,93 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("click_id").alias("n_click_ids"),
             F.sum(F.coalesce(attribute_count(), F.lit(0))).alias("n_attr_entries"),
         )
-        .join(before, list(ARRIVAL_DAY))
-        .join(file_counts("files_after"), list(ARRIVAL_DAY))
+        .join(file_counts, list(ARRIVAL_DAY))
     )
 
 
-def _hot_tables(spark: SparkSession, data_dir: str) -> HotTables:
-    """Empty hot tables, with enough buckets for a day's bucket to be about one file."""
-    day_bytes = files.usage(spark, input_path(data_dir, "stored_facts")).n_bytes / _HOT_DAYS
-    buckets = max(2, math.ceil(day_bytes / FileSizes().target))
+def _hot_tables(spark: SparkSession, buckets: int = shop.HOT_BUCKETS) -> HotTables:
     return HotTables(spark, shop.new_database(spark, new_folder(spark, "hot"), "hot"), buckets)
 
 
-def hot_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_fact_load(spark: SparkSession, data_dir: str, buckets: int = shop.HOT_BUCKETS) -> DataFrame:
     """Load the last 30 arrival days into the width-limited hot table, twice, and show its rows."""
     facts = shop.facts(spark, data_dir)
-    hot = _hot_tables(spark, data_dir)
+    hot = _hot_tables(spark, buckets)
     for _ in range(2):
         hot.load_facts(facts, _FIRST_HOT_DAY, shop.AS_OF_DAY)
-    stored = hot.facts.read().withColumn("attrs", F.col("attrs").cast(ATTRIBUTES))
+    stored = _with_attribute_map(hot.facts.read())
     return shop.flat_facts(stored, attribute_count().alias("n_attrs"))
 
 
+def hot_table_rollover(
+    spark: SparkSession, data_dir: str, buckets: int = shop.HOT_BUCKETS
+) -> DataFrame:
+    """Refresh one hot fact table for four dates, and count each day's rows around each refresh."""
+    facts = shop.facts(spark, data_dir)
+    hot = _hot_tables(spark, buckets)
+
+    def census() -> DataFrame:
+        days = _with_attribute_map(hot.facts.read()).groupBy(arrival_date().alias("arrival_day"))
+        counts = days.agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum(attribute_count()).alias("n_attr_entries"),
+        )
+        return materialized(counts, "census")
+
+    hot.facts.create()
+    after, reports = census(), []
+    for number, day in enumerate(_REFRESH_DAYS, start=1):
+        before = after.selectExpr("arrival_day", "rows_after AS rows_before")
+        hot.roll_facts(facts, Day.parse(day))
+        after = census()
+        compared = before.join(after, "arrival_day", "full")
+        reports.append(compared.select(F.lit(number).alias("refresh_no"), "*"))
+    return reduce(DataFrame.union, reports).fillna(0)
+
+
+def _with_attribute_map(hot_facts: DataFrame) -> DataFrame:
+    return hot_facts.withColumn("attrs", F.col("attrs").cast(ATTRIBUTES))
+
+
 def hot_user_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one row per user into the width-limited hot user table, and show its rows."""
-    hot = _hot_tables(spark, data_dir)
+    hot = _hot_tables(spark)
     hot.load_users(shop.daily_users(spark, data_dir))
     return hot.users.read()
 
 
-def hot_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_user_engagement(
+    spark: SparkSession, data_dir: str, buckets: int = shop.HOT_BUCKETS
+) -> DataFrame:
     """Load both hot tables, and serve the seven-day engagement report from them alone."""
-    hot = _hot_tables(spark, data_dir)
-    hot.load_facts(shop.facts(spark, data_dir), _FIRST_HOT_DAY, shop.AS_OF_DAY)
+    hot = _hot_tables(spark, buckets)
+    hot.roll_facts(shop.facts(spark, data_dir), shop.AS_OF_DAY)
     hot.load_users(shop.daily_users(spark, data_dir))
-    return recent_engagement(hot.facts.read_by_file(), hot.users.read(), shop.AS_OF)
+    return hot.engagement(shop.AS_OF)
 
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the drops, and compare each day's files and bytes as JSON and as Parquet."""
+    """Restore and load the producers' files, and compare each day's as JSON and as Parquet."""
     root = new_folder(spark, "footprint")
-    loader = StarLoader(shop.landed(shop.lines(spark, data_dir), root), root)
+    # Each file keeps its folder and codec, under a name that Spark's readers are sure to accept.
+    folder = F.substring_index("object_key", "/", 5)
+    codec = F.substring_index("object_key", ".", -1)
+    key = F.format_string("%s/%s.%s", folder, F.md5("object_key"), codec)
+    shop.object_store(spark, root).put(shop.lines(spark, data_dir).withColumn("object_key", key))
+    loader = StarLoader(shop.raw_tree(spark, root), root)
     loader.load(loader.tree.hours())
     return daily_footprint(loader.tree, {"fact_clicks": loader.facts, "dim_users": loader.users})
 
 
+def repair_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the daily user table from the facts, and show each row's outcome."""
+    table = user_table(spark, new_folder(spark, "repair"))
+    table.append(shop.daily_users(spark, data_dir))
+    changes = user_repair.repair_users(table, shop.facts(spark, data_dir))
+    return user_repair.with_outcomes(table.read(), changes)
+
+
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts in 32 buckets by user, and show where each user's rows really lie."""
     database = shop.new_database(spark, new_folder(spark, "clustered"), "clustered")
@@ -150,7 +187,7 @@ def hot_cold_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
     database = shop.new_database(spark, new_folder(spark, "tiers"), "tiers")
     lake = f"{database}.lake_facts"
     catalog.declare_external(spark, lake, input_path(data_dir, "stored_facts"), schema)
-    tiers = FactTiers(spark, lake, database, timedelta(days=_HOT_DAYS))
+    tiers = FactTiers(spark, lake, database, timedelta(days=HOT_DAYS))
     tiers.fill(shop.AS_OF - timedelta(days=1))
     tiers.advance(shop.AS_OF)
     groups = tiers.read().groupBy("tier", F.to_date("event_time").alias("event_day"))

@@ -1,14 +1,21 @@
 """Runs that replay a table through a streaming job, with restarts, and show what it stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.functions.arrival import arrival_hour
+from trailhouse.functions.arrival import arrival_hour, arrived_before
+from trailhouse.functions.events import amount_text
+from trailhouse.jobs.compaction import compact, compact_and_count
 from trailhouse.plans import shop
 from trailhouse.schemas import ARRIVAL_DAY, ARRIVAL_HOUR, EVENT_FIELDS
+from trailhouse.sources import files
+from trailhouse.sources.inputs import input_path
+from trailhouse.sources.partitioned import PartitionedTable
 from trailhouse.streaming.alerts import AlertFanout, EnrichedAlerts, PurchaseAlerts, StrictAlerts
 from trailhouse.streaming.conversions import ClickConversions
+from trailhouse.streaming.file_notices import FileNoticeHandler
 from trailhouse.streaming.ingest import CheckedIngest, FactIngest
+from trailhouse.streaming.launch import BATCH_BYTES
 from trailhouse.streaming.metrics import FinalHourlyCounts, SlidingMetrics
 from trailhouse.streaming.replay import Replay
 from trailhouse.streaming.users import LiveUsers
@@ -16,9 +23,9 @@ from trailhouse.streaming.visits import LiveVisits
 from trailhouse.workspace import new_folder
 
 
-def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
+def _arriving_lines(spark: SparkSession, data_dir: str, parts: int = 3) -> Replay:
     lines = shop.lines(spark, data_dir).withColumnRenamed("object_key", "source_file")
-    return Replay.of_rows(lines, arrival_hour(), new_folder(spark, "replay"))
+    return Replay.of_rows(lines, arrival_hour(), new_folder(spark, "replay"), parts)
 
 
 def _arriving_events(spark: SparkSession, data_dir: str, *needed: str) -> Replay:
@@ -27,6 +34,11 @@ def _arriving_events(spark: SparkSession, data_dir: str, *needed: str) -> Replay
     return Replay.of_rows(events, arrival_hour(), new_folder(spark, "replay"))
 
 
+def _arriving_notices(spark: SparkSession, data_dir: str) -> Replay:
+    notices = shop.notices(spark, data_dir)
+    return Replay.of_rows(notices, F.col("notice_time"), new_folder(spark, "replay"))
+
+
 def stream_purchase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored alert for every purchase in the arriving raw files."""
     job = PurchaseAlerts(spark, new_folder(spark, "alerts"))
@@ -36,12 +48,24 @@ def stream_purchase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outbox message for every purchase in the files that the store announces."""
-    job = AlertFanout(shop.lines(spark, data_dir), new_folder(spark, "fanout"), shop.RAW_BUCKET)
-    notices = shop.notices(spark, data_dir)
-    Replay.of_rows(notices, F.col("notice_time"), new_folder(spark, "replay")).run(job.start)
+    archive, root = shop.lines(spark, data_dir), new_folder(spark, "fanout")
+    job = AlertFanout(archive, root, shop.RAW_BUCKET, shop.FEED)
+    _arriving_notices(spark, data_dir).run(job.start)
     return job.outbox.read().drop("topic")
 
 
+def handle_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open each announced file for its purchases, retry those that land late, and show the log."""
+    lines, root = shop.lines(spark, data_dir), new_folder(spark, "notices")
+    store, is_early = shop.object_store(spark, root), arrived_before(shop.AS_OF_DAY)
+    job = FileNoticeHandler(store, root, shop.RAW_BUCKET, shop.FEED)
+    store.put(lines.where(is_early))
+    _arriving_notices(spark, data_dir).run(job.start)
+    store.put(lines.where(~is_early))
+    job.retry()
+    return job.report()
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that strict alerting refuses, kept with their reason."""
     job = StrictAlerts(spark, new_folder(spark, "strict_alerts"))
@@ -71,6 +95,26 @@ def stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.flat_facts(job.read(), *ARRIVAL_DAY)
 
 
+def compact_stream_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream facts and alerts, compact both tables midway and at the end, and describe each day."""
+    facts = FactIngest(spark, new_folder(spark, "ingest"))
+    alerts = PurchaseAlerts(spark, new_folder(spark, "alerts"))
+    earlier, later = _arriving_lines(spark, data_dir, parts=6).halves()
+    earlier.run(facts.start, alerts.start)
+    for job in (facts, alerts):
+        compact(job.table)
+    later.run(facts.start, alerts.start)
+    described = _compacted_days("facts", facts.table, amount_text())
+    return described.union(_compacted_days("alerts", alerts.table, F.col("amount")))
+
+
+def _compacted_days(name: str, table: PartitionedTable, amount: Column) -> DataFrame:
+    file_counts = compact_and_count(table)
+    counts = F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+    days = table.read().groupBy(*ARRIVAL_DAY).agg(*counts, F.count(amount).alias("n_amounts"))
+    return days.join(file_counts, list(ARRIVAL_DAY)).select(F.lit(name).alias("table_name"), "*")
+
+
 def stream_dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid event once, although producers repeat and resend it."""
     job = CheckedIngest(spark, new_folder(spark, "ingest"), shop.allowed_actions(spark, data_dir))
@@ -88,7 +132,10 @@ def stream_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final hourly counts after a two-hour wait, beside the events that were set aside."""
     job = FinalHourlyCounts(spark, new_folder(spark, "hourly_counts"))
-    _arriving_events(spark, data_dir).run(job.start_counting, job.start_setting_aside)
+    events, folder = shop.events(spark, data_dir), new_folder(spark, "replay")
+    parts = 3 + files.total_bytes(spark, input_path(data_dir, "raw_events")) // BATCH_BYTES
+    in_order = Replay.of_rows(events, arrival_hour(), folder, parts, batch_bytes=None)
+    in_order.run(job.start_counting, job.start_setting_aside)
     job.finish()
     return job.report()
 
