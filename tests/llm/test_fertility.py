@@ -74,7 +74,8 @@ def test_the_base_rules_end_at_fifty_words_and_at_half_repeated(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, large):
-    labelled = runs.quality_rules(spark, large).join(runs.read_table(spark, large, "labels"), "doc_id")
+    labels = runs.read_table(spark, large, "labels")
+    labelled = runs.quality_rules(spark, large).join(labels, "doc_id")
     outcomes = bag(labelled.where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] < 0.005 * outcomes[1, True]
     assert outcomes[0, True] < 0.05 * outcomes[0, False]

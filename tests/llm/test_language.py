@@ -12,7 +12,8 @@ from trailhouse.llm.language import LanguageFilters, identify_languages, learn_l
 
 def test_held_out_documents_are_recognised(spark, large):
     docs = runs.read_table(spark, large, "documents")
-    outcomes = bag(runs.language_id(spark, large).join(docs, "doc_id"), "held_out", "lang = lang_pred")
+    predicted = runs.language_id(spark, large).join(docs, "doc_id")
+    outcomes = bag(predicted, "held_out", "lang = lang_pred")
     n_held_out = outcomes[True, True] + outcomes[True, False]
     assert 0.18 < n_held_out / docs.count() < 0.22
     assert outcomes[True, True] / n_held_out > 0.99
@@ -54,7 +55,8 @@ def test_unknown_letters_go_to_the_commonest_language_and_no_labels_to_none(spar
     docs = documents(spark, (4, "жж"), (5, "12 + 3 ²"))
     found = identify_languages(docs, learn_languages(labelled))
     assert bag(found, "doc_id", "lang_pred") == {(4, "usual"): 1, (5, "und"): 1}
-    assert bag(identify_languages(docs, learn_languages(documents(spark))), "lang_pred") == {"und": 2}
+    unlearned = identify_languages(docs, learn_languages(documents(spark)))
+    assert bag(unlearned, "lang_pred") == {"und": 2}
 
 
 def test_a_crowded_filter_gains_nothing_from_its_false_positives():

@@ -53,7 +53,11 @@ def plain_detections(text):
         for match in re.finditer(f" (?:{rule.pattern})(?= )", spaced):
             start = spaced.count(" ", 0, match.start())
             found.append((set(range(start, start + match[0].count(" "))), rank, rule.label))
-    outer = [a for a in found if not any(a[0] < b[0] or a[0] == b[0] and b[1] < a[1] for b in found)]
+
+    def is_inside(a, b):
+        return a[0] < b[0] or (a[0] == b[0] and b[1] < a[1])
+
+    outer = [a for a in found if not any(is_inside(a, b) for b in found)]
     best = [a for a in outer if not any(a[0] & b[0] and b[1] < a[1] for b in outer)]
     return sorted((min(words), max(words) + 1, label) for words, _, label in best if label)
 
@@ -113,7 +117,8 @@ def test_a_very_long_text_keeps_all_its_places(spark):
 def test_odd_rows_each_get_a_result(spark):
     docs = odd_documents(spark).unionByName(documents(spark, *[(None, "CC0")] * 2), True)
     expected = Counter(
-        (row["doc_id"], len(plain_words(row["text"])), row["text"] == "CC0") for row in records(docs)
+        (row["doc_id"], len(plain_words(row["text"])), row["text"] == "CC0")
+        for row in records(docs)
     )
     assert bag(scan_licenses(docs), "doc_id", "n_words", "size(detections)") == expected
 

@@ -20,10 +20,11 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}"
     f"</article><aside><p>{OTHER}</aside></main><footer>{OTHER}</footer>",
-    "named boxes": f'<div id="cookieNotice"><p>{OTHER}</div><div class="content has-sidebar">{STORY}'
-    f"</div><div class=sidebar><p>{OTHER}</div><div class='site-footer'>{OTHER}</div>",
+    "named boxes": f'<div id="cookieNotice"><p>{OTHER}</div><div class="content has-sidebar">'
+    f"{STORY}</div><div class=sidebar><p>{OTHER}</div><div class='site-footer'>{OTHER}</div>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>All prices include tax.</div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br> <br>{THREE}<tr><td>Imprint",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br> <br>{THREE}"
+    "<tr><td>Imprint",
     "longer comments": f'<div class="post">{STORY}</div><section id="comments">'
     + f"<article><p>{OTHER}<p>{OTHER}</article>" * 20,
     "clutter inside": f'<article><p>{ONE}</p><div class="ad-slot">{OTHER}</div><p>{TWO}<ul>{LINKS}'
@@ -31,9 +32,9 @@ LAYOUTS = {
     f"<p>{THREE}</p><div class=comments>{OTHER}</div></article>",
     "split by an advert": f"<div class=part><p>{ONE}<p>{TWO}</div><div class=promo>{OTHER}</div>"
     f"<div class=part><p>{THREE}</div><div>Imprint</div>",
-    "loose paragraph": f"<div><p>{ONE}</p><div><p>{TWO}<p>{THREE}</div><div><a>Home</a></div></div>",
+    "loose paragraph": f"<div><p>{ONE}</p><div><p>{TWO}<p>{THREE}</div><div><a>Home</a></div>",
     "sections": f"<article><section><p>{ONE}<p>{TWO}</section><section><div><p>{THREE}</article>",
-    "boxes as paragraphs": f"<ul>{LINKS}</ul><div><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div>",
+    "boxes as paragraphs": f"<ul>{LINKS}</ul><div><div>{ONE}</div><div>{TWO}</div><div>{THREE}",
     "code and comments": f"<title>{OTHER}</title><style>p>a{{}}</style><SCRIPT>s='<p>{OTHER}</p>'"
     f'</SCRIPT><!-- <p>{OTHER}</p> --><div title="a > b">{STORY}<noscript>{OTHER}</noscript></div>',
     "unclosed tags": f"<div><p><b>{ONE}<br><p><i>{TWO}</b></span><p>{THREE}<!-- {OTHER}",
@@ -47,7 +48,7 @@ def test_the_article_and_nothing_else_is_found(layout):
 
 def test_headings_lists_quotes_and_short_lines_stay():
     page = f"<form><nav>{LINKS}</nav><h1>Harbour</h1><div><p>{ONE}<h2 id=comments>Views</h2>"
-    page += f"<ul><li>Rope<li>Bread</ul><blockquote><p>{TWO}</blockquote><p><a href=/>Yes.</a></div>"
+    page += f"<ul><li>Rope<li>Bread</ul><blockquote><p>{TWO}</blockquote><p><a href=/>Yes.</a>"
     assert main_text(page).split("\n\n") == ["Harbour", ONE, "Views", "Rope", "Bread", TWO, "Yes."]
 
 
@@ -83,4 +84,5 @@ def test_odd_rows_are_extracted_without_a_shuffle(spark):
     texts = extract_main_text(with_clashing_columns(pages(spark, *rows, (3, "u", STORY * 9000))))
     assert "Exchange" not in plan_of(texts)
     whole = "\n\n".join([ONE, TWO, THREE] * 9000)
-    assert bag(texts, "page_id", "text") == {(1, ""): 1, (None, ""): 1, (2, "plain"): 2, (3, whole): 1}
+    found = bag(texts, "page_id", "text")
+    assert found == {(1, ""): 1, (None, ""): 1, (2, "plain"): 2, (3, whole): 1}

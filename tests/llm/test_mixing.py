@@ -15,7 +15,7 @@ def plain_targets(sizes):
     weights, targets = {name: at % 3 + 1 for at, name in enumerate(names)}, {}
     while weights:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        full = {it: 3 * sizes[it] for it in weights if level * weights[it] > 3 * sizes[it]}
         targets |= full or {name: level * weight for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return targets

@@ -27,7 +27,8 @@ def ids_of():
 
 def plain_pieces(ids, capacity):
     first = len(ids) % capacity or capacity
-    return [(0, ids[:first])] + [(at, ids[at : at + capacity]) for at in range(first, len(ids), capacity)]
+    others = [(at, ids[at : at + capacity]) for at in range(first, len(ids), capacity)]
+    return [(0, ids[:first]), *others]
 
 
 def assert_well_packed(docs, pieces, ids_of, capacity):
@@ -38,7 +39,8 @@ def assert_well_packed(docs, pieces, ids_of, capacity):
     )
     assert bag(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     fills = defaultdict(int)
-    for sequence, offset, length in sorted(bag(pieces, "sequence_id", "offset", "length").elements()):
+    places = pieces.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(places):
         assert offset == fills[sequence]
         fills[sequence] += length
     assert max(fills.values()) <= capacity
@@ -70,8 +72,8 @@ def test_only_a_document_beyond_the_capacity_is_cut(spark):
 def test_the_partitioning_has_no_effect(spark):
     docs = documents(spark, *((n, prose(n, n % 50)) for n in range(300)))
     packing = Packing(capacity=64, pieces_per_pool=100)
-    found = [sorted(pack_documents(rows, packing).collect()) for rows in (docs, docs.repartition(5))]
-    assert found[0] == found[1]
+    found = [pack_documents(rows, packing).collect() for rows in (docs, docs.repartition(5))]
+    assert sorted(found[0]) == sorted(found[1])
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -111,6 +113,7 @@ def test_the_search_keeps_all_items_and_leaves_no_gainful_exchange(lengths):
         for ours, theirs in permutations([items for items in bins if sum(items) < 40], 2):
             for n_given, n_taken in ((0, 1), (1, 1), (1, 2), (2, 1)):
                 given_totals = {sum(part) for part in combinations(ours, n_given)}
-                growths = {sum(it) - out for it in combinations(theirs, n_taken) for out in given_totals}
+                taken_totals = {sum(part) for part in combinations(theirs, n_taken)}
+                growths = {taken - out for taken in taken_totals for out in given_totals}
                 needed = max(sum(theirs) - sum(ours), 0)
                 assert not any(needed < growth <= 40 - sum(ours) for growth in growths)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import bag
 from trailhouse.llm.permutation import permuted
 from trailhouse.llm.rows import numbered, row_key, with_group_rows, with_offsets
-from trailhouse.llm.tasks import measured
+from trailhouse.llm.text import measured
 from trailhouse.session import overridden
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm import text_measures
 from trailhouse.llm.rows import row_key, with_group_rows
-from trailhouse.llm.tasks import measured
+from trailhouse.llm.text import measured
 from trailhouse.llm.vocabularies import vocabulary_path
 from trailhouse.operators.skew import lookup_join
 from trailhouse.workspace import materialized

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.llm.tasks import Batches, map_batches, measured
-from trailhouse.llm.text import code_points
+from trailhouse.llm.text import code_points, measured
+from trailhouse.tasks import Batches, map_batches
 from trailhouse.workspace import materialized
 
 UNDETERMINED = "und"

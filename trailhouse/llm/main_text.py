@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trailhouse.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page
-from trailhouse.llm.tasks import measured
+from trailhouse.llm.text import measured
 
 # What pages call the parts around an article: as tags, as roles, and as words of a class or id.
 _FURNITURE_TAGS = frozenset(

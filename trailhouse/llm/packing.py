@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from trailhouse.llm import bin_packing
 from trailhouse.llm.rows import numbered, stored
-from trailhouse.llm.tasks import measured
+from trailhouse.llm.text import measured
 from trailhouse.llm.vocabularies import load_encoder, vocabulary_path
 from trailhouse.session import parallelism
 

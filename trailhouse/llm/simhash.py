@@ -18,10 +18,11 @@ from xxhash import xxh64_intdigest
 
 from trailhouse.llm import trie
 from trailhouse.llm.rows import preference, row_key, stored, with_group_rows, with_source_rows
-from trailhouse.llm.tasks import Batches, map_batches, measured
+from trailhouse.llm.text import measured
 from trailhouse.operators.graph import connected_components
 from trailhouse.session import parallelism
 from trailhouse.sources.literals import literal_rows
+from trailhouse.tasks import Batches, map_batches
 from trailhouse.workspace import materialized
 
 _HASH_SEED = 42

@@ -1,12 +1,41 @@
-"""What a word is, and texts as flat arrays."""
+"""What a word is, and how texts are measured in Python, an Arrow batch at a time."""
+
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from trailhouse.tasks import Batches, map_batches
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def measured(
+    rows: DataFrame, text: str, measure: Callable[[pa.Array], Mapping[str, object]], schema: str
+) -> DataFrame:
+    """Replace the column ``text`` by the columns of ``schema``.
+
+    ``measure`` takes an array of texts, in which nulls have become empty and broken UTF-8 has been
+    mended, and returns the values of each new column by its name.
+    """
+    carried = [field for field in rows.schema if field.name != text]
+    result = StructType([*carried, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {field.name: batch[field.name] for field in carried} | measure(batch[text])
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return map_batches(rows.withColumn(text, whole), apply, result)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, each text between two spaces, and which text each is from."""
     padded = [f" {text} " for text in texts.to_pylist()]

@@ -17,16 +17,15 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailhouse.llm import warc_records
 from trailhouse.llm.rows import stored, with_group_rows
-from trailhouse.llm.tasks import Batches, map_batches
 from trailhouse.session import parallelism
 from trailhouse.sources import files
+from trailhouse.tasks import BATCH_BYTES, Batches, map_batches, task_file_system
 from trailhouse.workspace import materialized
 
 _DESCRIPTION = {
@@ -47,7 +46,7 @@ _RECORDS = pa.schema(_DESCRIPTION | {"payload": pa.binary()})
 
 _PAGE_FIELD, _REFERRED_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
 # Reading through a gap this large costs about as much as another request would.
-_LARGEST_GAP, _LARGEST_READ, _BYTES_PER_BATCH = 256 << 10, 8 << 20, 4 << 20
+_LARGEST_GAP, _LARGEST_READ = 256 << 10, 8 << 20
 _ENTRIES_PER_BATCH = 4096
 
 
@@ -161,12 +160,12 @@ def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _write_records(folder: str, file_bytes: int, date: str, batches: Batches) -> Batches:
-    file_system, path = _file_system(folder)
+    file_system, path = task_file_system(folder)
     rows = (row for batch in batches for row in batch.to_pylist())
     entries = []
     for first in rows:
         name = f"{uuid.uuid4().hex}.warc.gz"
-        with file_system.open_output_stream(f"{path}/{name}", None, _BYTES_PER_BATCH) as stream:
+        with file_system.open_output_stream(f"{path}/{name}", None, BATCH_BYTES) as stream:
             offset = stream.write(_file_description(name, date))
             for row in chain([first], rows):
                 entry, member = _record(row, date)
@@ -232,14 +231,14 @@ def _read_records(folder: str, carried: list[str], batches: Batches) -> Batches:
             raise ValueError(f"{entry['file']} at {entry['offset']}: {error}") from error
         rows.append(row | {name: entry[name] for name in carried})
         n_bytes += len(member) + len(row["payload"] or b"")
-        if n_bytes >= _BYTES_PER_BATCH:
+        if n_bytes >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _RECORDS)
             rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
 def _members(folder: str, entries: Iterable[dict]) -> Iterator[tuple[dict, bytes]]:
-    file_system, path = _file_system(folder)
+    file_system, path = task_file_system(folder)
     for name, of_file in groupby(entries, itemgetter("file")):
         with file_system.open_input_file(f"{path}/{name}") as file:
             for group in coalesced(of_file):
@@ -273,10 +272,3 @@ def _described(record: warc_records.Record, expected_digest: str) -> dict:
 
 def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
