@@ -1,5 +1,6 @@
 """Packing: the pieces against the tokenizer, and the search against all possible exchanges."""
 
+import math
 import random
 import struct
 import zlib
@@ -102,6 +103,12 @@ def test_the_search_beats_best_fit_on_awkward_lengths():
     assert len(improved(start, 1024)) < 0.97 * len(start)
 
 
+def test_small_items_from_full_bins_let_the_search_reach_the_optimum():
+    lengths = random.Random(0).choices(range(20, 400), k=8000)
+    start = best_fit_decreasing(lengths, 1024)
+    assert len(start) > len(improved(start, 1024)) == math.ceil(sum(lengths) / 1024)
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.integers(1, 40), max_size=30))
 def test_the_search_keeps_all_items_and_leaves_no_gainful_exchange(lengths):

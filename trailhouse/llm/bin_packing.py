@@ -7,7 +7,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import combinations, cycle
+from itertools import combinations
 
 import numpy as np
 
@@ -36,21 +36,50 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
 def improved(bins: Iterable[Bin], capacity: int) -> list[Bin]:
     """Move items, or swap them one for one or two for one, while the squared fills sum to more.
 
-    That fills the fuller bins at the cost of the emptier ones, until those are empty and go. The
-    search ends when no exchange gains, or when no packing could have fewer bins.
+    That fills the fuller bins at the cost of the emptier ones, until those are empty and go. When
+    no exchange gains, the underfull bins get smaller items to work with, at no loss. The search
+    ends when that does not help either, or when no packing could have fewer bins.
     """
     bins = list(bins)
     fewest = fewest_bins([length for items in bins for length in items], capacity)
-    idle_sweeps = 0
-    # A sweep lets each bin take from the bins before it, so two opposite ones try all pairs.
-    for fullest_first in cycle((False, True)):
-        if idle_sweeps == 2 or len(bins) <= fewest:
+    while True:
+        bins = _local_optimum(bins, capacity, fewest)
+        if len(bins) <= fewest or not _get_small_change(bins, capacity):
             return bins
+
+
+def _local_optimum(bins: list[Bin], capacity: int, fewest: int) -> list[Bin]:
+    """A sweep lets each bin take from the bins before it, so two opposite ones try all pairs."""
+    full, fullest_first, idle_sweeps = [], False, 0
+    while idle_sweeps < 2 and len(full) + len(bins) > fewest:
+        full += [items for items in bins if sum(items) == capacity]
+        bins = [items for items in bins if sum(items) < capacity]
         bins.sort(key=lambda items: (sum(items), items), reverse=fullest_first)
-        market = _Market(bins, capacity)
-        n_exchanges = sum(map(market.serve, range(len(bins))))
-        idle_sweeps = 0 if n_exchanges else idle_sweeps + 1
+        n_exchanges = sum(map(_Market(bins, capacity).serve, range(len(bins))))
         bins = [items for items in bins if items]
+        fullest_first, idle_sweeps = not fullest_first, 0 if n_exchanges else idle_sweeps + 1
+    return full + bins
+
+
+def _get_small_change(bins: list[Bin], capacity: int) -> bool:
+    """Swap items of underfull bins for two of the same total from full ones; False if none can."""
+    pairs = defaultdict(list)
+    for number, items in enumerate(bins):
+        if len(items) > 2 and sum(items) == capacity:
+            for part in _parts(items):
+                if len(part) == 2:
+                    pairs[sum(part)].append((number, items, part))
+    changed = False
+    for number, items in enumerate(bins):
+        for item in items if sum(items) < capacity else ():
+            while pairs[item]:
+                partner, contents, part = pairs[item].pop()
+                if bins[partner] is contents:
+                    bins[partner] = _replaced(contents, part, (item,))
+                    bins[number] = _replaced(bins[number], (item,), part)
+                    changed = True
+                    break
+    return changed
 
 
 def fewest_bins(lengths: list[int], capacity: int) -> int:
