@@ -99,12 +99,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def merge_folder(
     spark: SparkSession, source: str, target: str, leaving: Sequence[str] = ()
 ) -> list[str]:
-    """Move any files of ``source`` to ``target``, which may be new, and return their new paths."""
+    """Move any files of ``source`` to ``target``, and return their new paths.
+
+    ``target`` may be new, unless the move is ``leaving`` some files behind.
+    """
     names = [name for name in children(spark, source) if name not in leaving]
-    if names:
-        make_folder(spark, target)
-    for name in names:
-        move(spark, f"{source}/{name}", f"{target}/{name}")
+    if leaving or exists(spark, target):
+        for name in names:
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif names:
+        make_folder(spark, target.rpartition("/")[0])
+        move(spark, source, target)
     return [f"{target}/{name}" for name in names]
 
 

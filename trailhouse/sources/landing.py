@@ -1,8 +1,7 @@
 """Restoring archived lines to the hour folders that they were dropped in."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from trailhouse.functions.arrival import arrival_columns
 from trailhouse.periods import Hour
 from trailhouse.schemas import ARRIVAL_HOUR
 from trailhouse.sources import files
-from trailhouse.sources.parquet import folders_in_parallel, rebalanced
+from trailhouse.sources.parquet import rebalanced, write_together
 from trailhouse.sources.raw_tree import RawTree
 
 # A gzip file is read by a single task, so none should be much longer than an ordinary split.
@@ -36,24 +35,19 @@ def land_lines(lines: DataFrame, tree: RawTree, lines_per_file: int = LINES_PER_
         "packed": (_by_hour(dated.where(~is_marked & is_packed)), "gzip", lines_per_file),
         "marked": (_behind_another_mark(dated.where(is_marked)), "none", 1),
     }
-    with (
-        files.staging_folder(spark, f"{tree.root}/_landing") as staging,
-        folders_in_parallel(spark),
-        ThreadPoolExecutor(len(kinds)) as threads,
-    ):
-
-        @inheritable_thread_target(spark)
-        def write(kind: str) -> dict[tuple[str, ...], str]:
-            rows, codec, rows_per_file = kinds[kind]
-            writer = rows.select("line", *ARRIVAL_HOUR).write.partitionBy(*ARRIVAL_HOUR)
-            writer.option("maxRecordsPerFile", rows_per_file).text(f"{staging}/{kind}", codec)
-            return files.partition_folders(spark, f"{staging}/{kind}", ARRIVAL_HOUR)
-
-        for written in list(threads.map(write, kinds)):
+    with files.staging_folder(spark, f"{tree.root}/_landing") as staging:
+        write_together(spark, [partial(_write, f"{staging}/{it}", *kinds[it]) for it in kinds])
+        for kind in kinds:
+            written = files.partition_folders(spark, f"{staging}/{kind}", ARRIVAL_HOUR)
             for hour, folder in written.items():
                 files.merge_folder(spark, folder, tree.folder(Hour.from_args(hour)))
 
 
+def _write(folder: str, rows: DataFrame, codec: str, rows_per_file: int) -> None:
+    writer = rows.select("line", *ARRIVAL_HOUR).write.partitionBy(*ARRIVAL_HOUR)
+    writer.option("maxRecordsPerFile", rows_per_file).text(folder, codec)
+
+
 def _by_hour(lines: DataFrame) -> DataFrame:
     return rebalanced(lines, ARRIVAL_HOUR, sort_by=["object_key", "line_no"])
 

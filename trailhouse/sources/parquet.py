@@ -1,8 +1,10 @@
 """Writing Parquet in files of a useful size."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def folders_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def write_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> list:
+    """Run rebalanced writes to different folders at once, and return what they return."""
+    # With these set from outside, no write undoes another's settings when it ends.
+    with large_files(spark), folders_in_parallel(spark), ThreadPoolExecutor(len(writes)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in running]
+
+
 def whole_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which every scan gives each file, undivided, to a task of its own."""
     limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
