@@ -91,12 +91,15 @@ class Mix:
         """The mix as it is trained on: ``shard``, ``slot``, ``source`` and its ``words``."""
         span = F.struct("shard", "slot", "stream.source", "offset", "start", "length")
         uses = self.spans.groupBy("row_key", "row_no").agg(F.collect_list(span).alias("spans"))
-        passage = F.slice("words", F.col("start") + 1, F.col("length")).alias("words")
-        in_order = F.sort_array(F.collect_list(F.struct("offset", passage)))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))
+
+        def filled(it: Column) -> Column:
+            return it.withField("words", F.slice("words", it.start + 1, it.length))
+
         return (
             with_source_rows(uses, self.docs)
             .withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
-            .select("words", F.inline("spans"))
+            .select(F.inline(F.transform("spans", filled)))
             .groupBy("shard", "slot", "source")
             .agg(F.flatten(in_order.words).alias("words"))
         )
