@@ -52,6 +52,14 @@ def test_headings_lists_quotes_and_short_lines_stay():
     assert main_text(page).split("\n\n") == ["Harbour", ONE, "Views", "Rope", "Bread", TWO, "Yes."]
 
 
+def test_misleading_marks_around_an_article_do_not_lose_it():
+    comments = f"<div class=comments>{f'<p>{OTHER}' * 20}</div>"
+    page = f"<article class='social-media'><h1>T</h1><p>{ONE}<span class=ad>Buy</span></article>"
+    assert main_text(page + comments) == f"T\n\n{ONE}"
+    framed = f"<form><div id=header>{OTHER}</div><div>{STORY * 3}</div></form>"
+    assert main_text(framed) == "\n\n".join([ONE, TWO, THREE] * 3)
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p> a &amp;lt; b\n\t&#233;&#x1D4B3; &lt;p&gt; 1 < 2 in<b>side</b><br>next&nbsp; </p>"
     assert main_text(page) == "a &lt; b é𝒳 <p> 1 < 2 inside next"

@@ -25,13 +25,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation"
     " search toolbar".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus"
-    " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice overlay"
-    " pager pagination paywall popup promo promoted recommended related replies reply respond share"
-    " sharing side sidebar signup skip social sponsor sponsored subscribe subscription toolbar"
-    " topbar trending widget widgets".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts promo promoted sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies"
+    " copyright disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar"
+    " navigation newsletter notice overlay pager pagination paywall popup recommended related"
+    " replies reply respond share sharing side sidebar signup skip social subscribe subscription"
+    " toolbar topbar trending widget widgets".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DECLARED = ("article", "main")
@@ -45,7 +47,7 @@ _SENTENCE_ENDS = tuple(".!?…。:\"”»")
 
 _SHARES_BY_GENERATION = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 1.5
-_SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
+_SHORT_PARAGRAPH, _LONG_PARAGRAPH, _LONGEST_FORM = 25, 80, 500
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 
 
@@ -171,7 +173,8 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as not being content, and all below them.
 
     Some sites wrap the whole page in a form or in a box called "sidebar-layout". So a mark does
-    not count on an element that holds both a main heading and most of the page's text.
+    not count on an article with a main heading, on a box that holds such a heading and most of the
+    page's text, or on a form that holds most of it and more than any real form does.
     """
     runs = (run for block in page.blocks for run in block if not run.is_link)
     chars = _totals(page.elements, ((run.element, len(run.text)) for run in runs))
@@ -180,7 +183,9 @@ def _furniture(page: Page) -> set[Element]:
 
     def is_frame(element: Element) -> bool:
         holds_most = 2 * chars[element] > chars[page.elements[0]]
-        return holds_most and headlines[element] > 0 and element.tag != "header"
+        if not headlines[element]:
+            return holds_most and element.tag == "form" and chars[element] > _LONGEST_FORM
+        return element.tag in _DECLARED or (holds_most and element.tag != "header")
 
     found = set()
     for element in page.elements:
@@ -199,9 +204,9 @@ def _is_furniture(element: Element) -> bool:
         return True
     if _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    # The names of headings and spans tell their topic or style, as "comment" does in a listing.
+    # Headings and spans are mostly named for their topic or style, like a "comment" in a listing.
     is_box = element.block is element and element.tag not in HEADINGS
-    return is_box and not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+    return not (_FURNITURE_WORDS if is_box else _ADVERT_WORDS).isdisjoint(_name_words(element))
 
 
 def _is_named_content(element: Element) -> bool:
