@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents, pages, plan_of, whole_rows, words_of
@@ -35,14 +36,19 @@ def no_corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, typical):
-    tables = [runs.read_table(spark, typical, "documents")]
+def test_each_stage_acts_on_what_the_one_before_kept(spark, typical, tmp_path):
+    docs, folder = runs.read_table(spark, typical, "documents"), str(tmp_path)
+    # Made-up near copies, close enough for their fingerprints to link.
+    edits = {"doc_id": F.expr("-1 - doc_id"), "text": F.expr("text || ' edited'")}
+    near_copies = docs.where("n_chars > 9000").withColumns(edits)
+    docs.union(near_copies).write.parquet(f"{folder}/documents.parquet")
+    tables = [runs.read_table(spark, folder, "documents")]
     for name, stage in corpus_pipeline.STAGES:
-        tables.append(materialized(stage(spark, tables[-1], typical), name))
+        tables.append(materialized(stage(spark, tables[-1], folder), name))
     raw, good, distinct, unlike, mixed, packed = tables
     assert all(table.dtypes == raw.dtypes for table in tables[:-1])
     assert whole_rows(raw) > whole_rows(good) > whole_rows(distinct) > whole_rows(unlike)
-    assert bag(good, "doc_id") == bag(runs.quality_rules(spark, typical).where("kept"), "doc_id")
+    assert bag(good, "doc_id") == bag(runs.quality_rules(spark, folder).where("kept"), "doc_id")
     bare = r"regexp_replace(text, '\\s', '')"
     assert bag(distinct, bare) == Counter(set(bag(good, bare)))
     assert bag(unlike, "doc_id") == Counter(set(bag(near_duplicates(distinct), "component_id")))
@@ -54,7 +60,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, typical):
     assert words == Counter(dict(taken.collect()))
     assert mixed.where("n_chars != length(text)").isEmpty()
     assert bag(packed.where("piece = 0"), "doc_id") == bag(mixed, "doc_id")
-    assert whole_rows(corpus_pipeline.run(spark, typical)) == whole_rows(packed)
+    assert whole_rows(corpus_pipeline.run(spark, folder)) == whole_rows(packed)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
