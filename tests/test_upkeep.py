@@ -250,6 +250,8 @@ def test_the_tiers_show_every_fact_once_between_advances(spark, database, tmp_pa
     tiers.advance(utc("2025-01-05"))
     assert bag(tiers.read(), "tier") == {"hot": 4}
     assert set() < unchanged < data_files(tmp_path / database)
+    plan = spark.sql(f"EXPLAIN FORMATTED SELECT * FROM {database}.all_facts").first().plan
+    assert "PartitionFilters: [NOT array_contains(Subquery" in plan
 
 
 @pytest.mark.parametrize("write", [1, 2])

@@ -14,25 +14,29 @@ from trailhouse.periods import Day
 from trailhouse.schemas import ARRIVAL_DAY
 from trailhouse.sources.catalog import literal
 
-_ROWS = (*ARRIVAL_DAY, "xxhash64(input_file_name()) & 16777215 AS file_hash")
-_VERSION = "concat_ws(':', count(*), sum(file_hash))"
+_VERSION = "concat_ws(':', count(*), sum(xxhash64({file_name}) & 16777215))"
 _DAY = f"concat_ws('-', {', '.join(ARRIVAL_DAY)})"
 
 
 def of(rows: DataFrame) -> dict[Day, str]:
     """The version of each arrival day among rows that come straight from a table."""
-    found = rows.selectExpr(*_ROWS).groupBy(*ARRIVAL_DAY).agg(F.expr(_VERSION)).collect()
-    return {Day(*day): version for *day, version in found}
+    named = rows.withColumn("file", F.substring_index(F.input_file_name(), "/", -1))
+    found = named.groupBy(*ARRIVAL_DAY).agg(F.expr(_VERSION.format(file_name="file")))
+    return {Day(*day): version for *day, version in found.collect()}
 
 
 def is_unchanged_sql(table: str, versions: Mapping[Day, str]) -> str:
-    """A condition on arrival columns: whether ``table`` still has that version of the day."""
+    """A condition on arrival columns: whether ``table`` still has that version of the day.
+
+    Spark works it out before the main scan, and skips the folders of the days that fail it.
+    """
     noted = f"from_json({literal(to_text(versions))}, 'map<string, string>')"
     unchanged_days = f"""
         SELECT {_DAY} AS name
-        FROM (SELECT {", ".join(_ROWS)} FROM {table} WHERE map_contains_key({noted}, {_DAY}))
+        FROM {table}
+        WHERE map_contains_key({noted}, {_DAY})
         GROUP BY {", ".join(ARRIVAL_DAY)}
-        HAVING {_VERSION} = {noted}[name]"""
+        HAVING {_VERSION.format(file_name="_metadata.file_name")} = {noted}[name]"""
     return f"array_contains((SELECT collect_list(name) FROM ({unchanged_days})), {_DAY})"
 
 
