@@ -191,7 +191,8 @@ def test_an_hour_is_published_once_and_then_leaves_the_state(spark, tmp_path, se
 @pytest.mark.parametrize("append", [2, 3, 4, 5, 6])
 def test_announced_files_are_read_once_whatever_follows_a_stop(spark, tmp_path, append):
     job = FileNoticeHandler(ObjectStore(spark, str(tmp_path)), str(tmp_path / "job"), "raw", "feed")
-    purchase, keys = line(action="purchase"), ["feed/a.json", "feed/b.json.gz", "feed/*", "x/c.json"]
+    purchase = line(action="purchase")
+    keys = ["feed/a.json", "feed/b.json.gz", "feed/*", "x/c.json"]
     for key in (keys[0], keys[3], "feed/unannounced.json"):
         drop(tmp_path, key, purchase, purchase, line(), "not json")
     notice = {"event_name": "PutObject", "bucket_name": "raw"}
