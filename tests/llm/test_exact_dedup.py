@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_documents, plan_of, prose, whole_rows
+from tests.llm.corpus import documents, odd_documents, plan_of, whole_rows
 from tests.samples import bag
 from trailhouse.llm import runs
 from trailhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merged_run

@@ -89,6 +89,12 @@ def test_any_gzip_reader_finds_a_whole_record_at_each_offset(archive, folder):
             assert fields["WARC-Payload-Digest"] == f"sha1:{digest}"
 
 
+def test_what_a_lost_task_left_behind_is_never_read(archive, folder):
+    whole = next((folder / "records").glob("*.warc.gz")).read_bytes()
+    (folder / "records" / "abandoned.warc.gz").write_bytes(whole[:-9])
+    assert archive.records().count() == len(ODD_PAGES)
+
+
 def test_an_archive_is_not_overwritten(spark, archive):
     with pytest.raises(FileExistsError):
         archive.write(pages(spark))
