@@ -22,7 +22,8 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a class that lists its members twice as fast as one that lists all other characters.
+_WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 _PHRASE_PRIORITY = 50
 _SHORTHANDS = {
     "licence": "licen[cs]e",
