@@ -90,8 +90,8 @@ def spanning_links(
 
     A thin sample shapes each trie's crown so that no subtrie has much more than ``subtrie_keys``
     keys: where near copies crowd, the crown is deeper. The sample divides the work and has no other
-    effect. Tasks take the pairs of subtries that survive the crown and finish their descent. They
-    return a forest in place of all the close pairs, so at most one link per key.
+    effect. Tasks take the pairs of subtries that survive the crown and finish their descent. A
+    pair gives a forest in place of all its close keys, and so fewer links than it has keys.
     """
     spark, keys = distinct.sparkSession, distinct.select("fingerprint")
     n_tasks = parallelism(spark)
