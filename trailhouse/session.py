@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job that is run again reuses its compiled code. By default only 100 classes are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
