@@ -34,6 +34,7 @@ LAYOUTS = {
     f"<div class=part><p>{THREE}</div><div>Imprint</div>",
     "loose paragraph": f"<div><p>{ONE}</p><div><p>{TWO}<p>{THREE}</div><div><a>Home</a></div>",
     "sections": f"<article><section><p>{ONE}<p>{TWO}</section><section><div><p>{THREE}</article>",
+    "bare sections": f"<section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section><div>Legal",
     "boxes as paragraphs": f"<ul>{LINKS}</ul><div><div>{ONE}</div><div>{TWO}</div><div>{THREE}",
     "code and comments": f"<title>{OTHER}</title><style>p>a{{}}</style><SCRIPT>s='<p>{OTHER}</p>'"
     f'</SCRIPT><!-- <p>{OTHER}</p> --><div title="a > b">{STORY}<noscript>{OTHER}</noscript></div>',

@@ -8,6 +8,7 @@ the siblings that continue it.
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -113,7 +114,7 @@ class _ScoredTree:
         ]
         kept = {whole, *(it for it in siblings if self._continues(it, whole, self._scores[best]))}
         with_text = [element for element in siblings if self._chars[element]]
-        for element, following in reversed(list(zip(with_text, with_text[1:]))):
+        for element, following in reversed(list(pairwise(with_text))):
             if element.tag in HEADINGS and following in kept and whole.tag not in _DECLARED:
                 kept.add(element)
         for element in self._elements:
@@ -137,7 +138,8 @@ class _ScoredTree:
         if not self._chars[sibling] or self._link_density(sibling) > 1 / 4:
             return False
         kind = whole.attributes.get("class")
-        if kind and (sibling.tag, sibling.attributes.get("class")) == (whole.tag, kind):
+        is_alike = (sibling.tag, sibling.attributes.get("class")) == (whole.tag, kind)
+        if is_alike and (kind or whole.tag == "section"):
             return whole.tag not in _DECLARED or self._scores[sibling] >= _SIBLING_POINTS
         if whole.tag in _DECLARED and sibling.tag != whole.tag:
             return False
