@@ -1,5 +1,7 @@
 """The jobs that fill the star schema: reruns, stops and late files."""
 
+from shutil import copytree, ignore_patterns
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -129,6 +131,16 @@ def test_the_next_hour_repairs_a_stop_without_the_earlier_drops(spark, loader, t
     assert_first_day_is_whole(loader)
 
 
+def test_a_day_is_not_rebuilt_once_its_parsed_hours_have_expired(tree, loader, tmp_path):
+    loader.load([FIVE, SIX])
+    copytree(tmp_path / "tables", tmp_path / "expired", ignore=ignore_patterns("parsed"))
+    drop(tmp_path / "raw", "2025/01/04/05/late.json", line())
+    expired = StarLoader(tree, str(tmp_path / "expired"))
+    with pytest.raises(FileNotFoundError, match="hour=06"):
+        expired.load([FIVE])
+    assert_first_day_is_whole(expired)
+
+
 def test_a_day_that_another_job_wrote_keeps_its_facts(spark, loader):
     replace_days(loader.facts, events(spark, {"user_id": "earlier"}))
     loader.load([SIX])
