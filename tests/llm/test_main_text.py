@@ -39,6 +39,18 @@ LAYOUTS = {
     "code and comments": f"<title>{OTHER}</title><style>p>a{{}}</style><SCRIPT>s='<p>{OTHER}</p>'"
     f'</SCRIPT><!-- <p>{OTHER}</p> --><div title="a > b">{STORY}<noscript>{OTHER}</noscript></div>',
     "unclosed tags": f"<div><p><b>{ONE}<br><p><i>{TWO}</b></span><p>{THREE}<!-- {OTHER}",
+    "wrapper named for both columns": "<div class=content-sidebar-wrap><div class=entry>"
+    f"{STORY}</div><div class=sidebar><p>{OTHER}</div></div><div>Imprint</div>",
+    "wrapper named for what it has": f"<div class=page-with-sidebar><div>{STORY}</div>"
+    f"<div class=sidebar><p>{OTHER}</div></div>",
+    "article in a widget": f"<div id=main><div class='widget Blog'><div class=post-body>{STORY}"
+    f"</div><div class=comments>{f'<p>{OTHER}' * 9}</div></div><div class=widget>{OTHER}</div>",
+    "teasers in a longer sidebar": f"<div>{STORY}</div><div class=sidebar>"
+    + f"<article><p>{OTHER}</article>" * 20,
+    "comments known by their heading": f"<div>{STORY}</div><div><h3>20 <b>Comments</b></h3>"
+    + f"<div><p>{OTHER}</div>" * 20,
+    "comments in other words": f"<div>{STORY}</div><div id=kommentare>{f'<p>{OTHER}' * 9}</div>"
+    + f"<div itemprop=comment><p>{OTHER}<p>{OTHER}</div>" * 3,
 }
 
 
@@ -61,6 +73,18 @@ def test_misleading_marks_around_an_article_do_not_lose_it():
     assert main_text(framed) == "\n\n".join([ONE, TWO, THREE] * 3)
 
 
+def test_a_heading_about_comments_does_not_take_the_article_with_it():
+    expected = f"{ONE}\n\nComments\n\n{TWO}"
+    assert main_text(f"<article><p>{ONE}<section><h2>Comments</h2><p>{TWO}") == expected
+    assert main_text(f"<div>{ONE}<h2>Comments</h2><p>{TWO}</div>") == expected
+    assert main_text(f"<div><h2>Comments</h2><p>{TWO}</div>") == f"Comments\n\n{TWO}"
+
+
+def test_a_short_article_is_not_given_up_for_a_sidebar_of_teasers():
+    teasers = f"<div class=sidebar>{f'<div class=post><p>{OTHER}</div>' * 9}</div>"
+    assert main_text(f"<article><p>Closed today.</article>{teasers}") == "Closed today."
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p> a &amp;lt; b\n\t&#233;&#x1D4B3; &lt;p&gt; 1 < 2 in<b>side</b><br>next&nbsp; </p>"
     assert main_text(page) == "a &lt; b é𝒳 <p> 1 < 2 inside next"
@@ -68,6 +92,8 @@ def test_references_are_decoded_once_and_white_space_is_folded():
 
 def test_a_page_without_an_article_is_empty():
     assert main_text(f"<div><ul>{LINKS}</ul></div><footer>{OTHER}</footer>") == ""
+    assert main_text(f"<div class=sidebar><div class=widget-content><p>{OTHER}<p>{OTHER}") == ""
+    assert main_text(f"<div id=comments><article><p>{OTHER}<p>{OTHER}") == ""
 
 
 @pytest.mark.parametrize("junk", ["<div>", "<b>", "</p>", "<!--", "<a href='", "<script ", "<![x "])

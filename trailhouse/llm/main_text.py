@@ -7,14 +7,14 @@ the siblings that continue it.
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trailhouse.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page
+from trailhouse.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page, Run
 from trailhouse.llm.text import measured
 
 # What pages call the parts around an article: as tags, as roles, and as words of a class or id.
@@ -27,20 +27,32 @@ _FURNITURE_ROLES = frozenset(
     " search toolbar".split()
 )
 _ADVERT_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts promo promoted sponsor sponsored".split()
+    "ad ads advert advertisement advertising adverts anzeige promo promoted publicidad publicite"
+    " sponsor sponsored werbung".split()
 )
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies"
-    " copyright disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar"
-    " navigation newsletter notice overlay pager pagination paywall popup recommended related"
-    " replies reply respond share sharing side sidebar signup skip social subscribe subscription"
-    " toolbar topbar trending widget widgets".split()
+_COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commentlist comments kommentar"
+    " kommentare replies reply".split()
+)
+# Themes also use these for the boxes that they lay the article out in.
+_LAYOUT_WORDS = frozenset("aside side sidebar widget widgets".split())
+_FURNITURE_WORDS = (_ADVERT_WORDS | _COMMENT_WORDS | _LAYOUT_WORDS).union(
+    "alert banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer discussion"
+    " foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
+    " overlay pager pagination paywall popup recommended related respond share sharing signup skip"
+    " social subscribe subscription toolbar topbar trending".split()
+)
+# Headings that announce such a part.
+_CAPTION = re.compile(
+    rf"(?:\d+ )?(?:reader |user )?(?:{'|'.join(sorted(_COMMENT_WORDS))})(?: \(\d+\))?:?"
+    r"|\d+ responses?|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement",
+    re.IGNORECASE,
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DECLARED = ("article", "main")
 _PARTS_OF_PROSE = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
-# A class that starts like this describes the layout or the topic, as in "has-sidebar".
-_QUALIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
+# From such a word on, a class describes the layout or the topic, as in "page-with-sidebar".
+_QUALIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
@@ -165,7 +177,7 @@ def _paragraphs(page: Page) -> list[_Paragraph]:
     paragraphs = []
     for block in page.blocks:
         runs = [run for run in block if run.element not in furniture]
-        if text := " ".join("".join([run.text for run in runs]).split()):
+        if text := _text_of(runs):
             n_link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.is_link)
             paragraphs.append(_Paragraph(text, runs[0].element.block, n_link_chars))
     return paragraphs
@@ -176,27 +188,53 @@ def _furniture(page: Page) -> set[Element]:
 
     Some sites wrap the whole page in a form or in a box called "sidebar-layout". So a mark does
     not count on an article with a main heading, on a box that holds such a heading and most of the
-    page's text, or on a form that holds most of it and more than any real form does.
+    page's text, or on a form that holds most of it and more than any real form does. If that still
+    leaves no article, it does not count on a layout box around named content and most of the text.
     """
-    runs = (run for block in page.blocks for run in block if not run.is_link)
+    runs = [run for block in page.blocks for run in block if not run.is_link]
     chars = _totals(page.elements, ((run.element, len(run.text)) for run in runs))
     marks = ((element, 1) for element in page.elements if element.tag in ("h1", "main"))
     headlines = _totals(page.elements, marks)
 
+    def holds_most(element: Element) -> bool:
+        return 2 * chars[element] > chars[page.elements[0]]
+
     def is_frame(element: Element) -> bool:
-        holds_most = 2 * chars[element] > chars[page.elements[0]]
         if not headlines[element]:
-            return holds_most and element.tag == "form" and chars[element] > _LONGEST_FORM
-        return element.tag in _DECLARED or (holds_most and element.tag != "header")
-
-    found = set()
-    for element in page.elements:
-        if element.parent in found or (_is_furniture(element) and not is_frame(element)):
-            found.add(element)
-    return found
-
-
-def _is_furniture(element: Element) -> bool:
+            return element.tag == "form" and holds_most(element) and chars[element] > _LONGEST_FORM
+        return element.tag in _DECLARED or (holds_most(element) and element.tag != "header")
+
+    suspects = {*filter(_is_furniture, page.elements), *_captioned_boxes(page)}
+    marked = {element for element in suspects if not is_frame(element)}
+    found = _with_descendants(page.elements, marked)
+    n_left = sum(len(run.text.strip()) for run in runs if run.element not in found)
+    articles = (it for it in page.elements if it.tag == "article" and it not in found)
+    if n_left > _LONG_PARAGRAPH or any(chars[article] for article in articles):
+        return found
+
+    named = ((it, chars[it]) for it in page.elements if it not in marked and _is_named_content(it))
+    content = _totals(page.elements, named)
+    wrappers = (element for element in marked if holds_most(element) and content[element])
+    layout = {it for it in wrappers if not _is_furniture(it, _FURNITURE_WORDS - _LAYOUT_WORDS)}
+    return _with_descendants(page.elements, marked - layout)
+
+
+def _captioned_boxes(page: Page) -> Iterator[Element]:
+    """Boxes that open with a heading like "3 comments", after other text and outside articles."""
+    in_articles = _with_descendants(page.elements, {e for e in page.elements if e.tag == "article"})
+    begun: set[Element] = set()
+    for block in filter(None, page.blocks):
+        element = block[0].element.block
+        box = _container(element)
+        if element.tag in HEADINGS and begun and box not in begun and box not in in_articles:
+            if _CAPTION.fullmatch(_text_of(block)):
+                yield box
+        while element and element not in begun:
+            begun.add(element)
+            element = _container(element)
+
+
+def _is_furniture(element: Element, box_words: frozenset[str] = _FURNITURE_WORDS) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
         return True
@@ -208,7 +246,7 @@ def _is_furniture(element: Element) -> bool:
         return True
     # Headings and spans are mostly named for their topic or style, like a "comment" in a listing.
     is_box = element.block is element and element.tag not in HEADINGS
-    return not (_FURNITURE_WORDS if is_box else _ADVERT_WORDS).isdisjoint(_name_words(element))
+    return not (box_words if is_box else _ADVERT_WORDS).isdisjoint(_name_words(element))
 
 
 def _is_named_content(element: Element) -> bool:
@@ -216,15 +254,26 @@ def _is_named_content(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> list[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    telling = (name for name in names if not name.startswith(_QUALIFIERS))
-    return [word.lower() for name in telling for word in _NAME_WORD.findall(name)]
+    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
+    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))]
+
+
+def _text_of(runs: list[Run]) -> str:
+    return " ".join("".join([run.text for run in runs]).split())
 
 
 def _container(element: Element) -> Element | None:
     return element.parent and element.parent.block
 
 
+def _with_descendants(elements: list[Element], tops: Collection[Element]) -> set[Element]:
+    found = set(tops)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
     """For each element, the sum of the amounts at or below it."""
     totals: Counter[Element] = Counter()
