@@ -5,12 +5,17 @@ columns. Null ids, languages and sources, repeated rows, further columns and emp
 treated as ``trailhouse.llm`` describes.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse import configure
+from trailhouse import build_session, configure
 from trailhouse.llm import exact_dedup, fertility, packing, runs, simhash
-from trailhouse.workspace import materialized
+from trailhouse.llm.stages import run_stages
+from trailhouse.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +64,28 @@ STAGES = [
 ]
 
 
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Run the stages that ``output`` still lacks for these documents, and return their folders."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(runs.read_table(spark, sf_dir, "documents"), stages, output)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, storing each result in the workspace."""
-    docs = runs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, last = store_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(last)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and list each stage's rows and folder. Run it again after a stop."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder, shared by all executors, for the stages' results")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    for name, folder in store_stages(spark, arguments.data, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_documents, pages, plan_of, whole_rows, words_of
+from tests.llm.corpus import documents, odd_documents, pages, plan_of, prose, whole_rows, words_of
 from tests.samples import bag, records
 from trailhouse.llm import runs
 from trailhouse.llm.simhash import near_duplicates
@@ -63,6 +63,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, typical, tmp_path):
     assert whole_rows(corpus_pipeline.run(spark, folder)) == whole_rows(packed)
 
 
+def test_the_command_lists_its_results_and_keeps_them_on_a_rerun(spark, tmp_path, capsys):
+    docs = documents(spark, (1, prose(1)), (2, prose(1)), (3, prose(1).title()), (4, "short"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _ in range(2):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/prepared"])
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert listed[:5] == listed[5:]
+    assert [name for name, _, _ in listed[:5]] == list(dict(corpus_pipeline.STAGES))
+    assert [int(n_rows) for _, n_rows, _ in listed[:5]] == [3, 2, 1, 1, 1]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name):
     docs = odd_documents(spark)
