@@ -95,6 +95,51 @@ def test_what_a_lost_task_left_behind_is_never_read(archive, folder):
     assert archive.records().count() == len(ODD_PAGES)
 
 
+def test_a_scan_gives_the_index_that_writing_gave(spark, tmp_path):
+    written = Archive(spark, f"{tmp_path}/with space")
+    written.write(pages(spark, *ODD_PAGES), file_bytes=900)
+    scanned = Archive(spark, f"{tmp_path}/scanned", crawl=f"{written.folder}/records")
+    scanned.build_index()
+    names = [*written.index().drop("url", "original").columns, "to_json(original)"]
+    assert bag(scanned.index(), *names) == bag(written.index(), *names)
+    assert bag(scanned.pages(), "page_id", "html") == bag(written.pages(), "page_id", "html")
+
+
+def crawled(kind, url, block, more=""):
+    """A made-up record in the manner of another writer: an older version, and other spellings."""
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-TARGET-URI: {url}\r\n{more}"
+    head += f"Content-Type: application/http\r\ncontent-length: {len(block)}\r\n\r\n"
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_a_crawlers_files_are_indexed_and_read_in_place(spark, tmp_path):
+    body = gzip.compress("café".encode("latin-1"))
+    http = b"HTTP/2 200\r\ncontent-encoding: gzip\r\ncontent-type: text/html;charset=latin1\r\n\r\n"
+    same = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(body).digest()).decode()}\r\n"
+    crawl = tmp_path / "crawl"
+    (crawl / "later").mkdir(parents=True)
+    (crawl / "notes.txt").write_text("no archive")
+    first = crawled("request", "a", b"GET /\r\n\r\n") + crawled("response", "a", http + body)
+    (crawl / "1.warc.gz").write_bytes(first)
+    later = crawled("revisit", "b", http, same) + crawled("revisit", "c", b"HTTP/1.1 304\r\n\r\n")
+    (crawl / "later" / "2.warc.gz").write_bytes(later)
+    archive = Archive(spark, f"{tmp_path}/archive", crawl=str(crawl))
+    archive.build_index()
+    found = bag(archive.pages(), "url", "html")
+    assert found == {("a", "café"): 1, ("b", "café"): 1, ("c", None): 1}
+    assert archive.records(archive.index().where("url = 'a'")).first().payload == body
+
+    (crawl / "3.warc.gz").write_bytes(first + later[:20])
+    with pytest.raises(PythonException, match=f"3.warc.gz at {len(first)}: the file ends"):
+        Archive(spark, f"{tmp_path}/again", crawl=str(crawl)).build_index()
+
+
+def test_a_crawl_without_files_has_an_empty_index(spark, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/archive", crawl=str(tmp_path))
+    archive.build_index()
+    assert archive.pages().collect() == []
+
+
 def test_an_archive_is_not_overwritten(spark, archive):
     with pytest.raises(FileExistsError):
         archive.write(pages(spark))

@@ -1,19 +1,21 @@
 """Web archives that are read through an index.
 
-Writing notes each record's file, offset, length, URL and digest in a Parquet index. Reading starts
-from any selection of that index, and fetches only those records, in few large ranges of bytes.
+Writing notes each record's file, offset, length, URL and digest in a Parquet index, and one scan
+does the same for the files of a crawler. Reading starts from any selection of that index, and
+fetches only those records, in few large ranges of bytes.
 
 Tasks open the archives with Arrow's file systems, so the folder may be on a shared mount, HDFS or
 an object store. Every attempt of a task writes files of its own, and Spark commits only the index
 rows of the attempt that succeeds. What a lost executor leaves behind is therefore never read.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trailhouse.llm import warc_records
+from trailhouse.llm import http_bodies, warc_records
 from trailhouse.llm.rows import stored, with_group_rows
+from trailhouse.operators.skew import lookup_join
 from trailhouse.session import parallelism
 from trailhouse.sources import files
 from trailhouse.tasks import BATCH_BYTES, Batches, map_batches, task_file_system
@@ -44,6 +47,7 @@ _INDEX = pa.schema(
 )
 _RECORDS = pa.schema(_DESCRIPTION | {"payload": pa.binary()})
 
+_PAGE_NAMES = ("page_id", "url")
 _PAGE_FIELD, _REFERRED_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
 # Reading through a gap this large costs about as much as another request would.
 _LARGEST_GAP, _LARGEST_READ = 256 << 10, 8 << 20
@@ -52,10 +56,14 @@ _ENTRIES_PER_BATCH = 4096
 
 @dataclass(frozen=True)
 class Archive:
-    """A ``folder`` with compressed WARC files in ``records`` and their index in ``index``."""
+    """A ``folder`` with compressed WARC files in ``records`` and their index in ``index``.
+
+    With ``crawl``, the files lie at or below that folder instead, which may be read-only.
+    """
 
     spark: SparkSession
     folder: str
+    crawl: str | None = None
 
     def write(
         self,
@@ -71,8 +79,7 @@ class Archive:
         others, its own repeats too, revisit it. A null id is the smallest. Copies are merged before
         the one shuffle of payloads, so a page may have any number of them.
         """
-        if files.exists(self.spark, self._index_folder):
-            raise FileExistsError(f"{self.folder} holds an archive already")
+        self._require_no_index()
         date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         files.make_folder(self.spark, self._records_folder)
         write = partial(_write_records, self._records_folder, file_bytes, date)
@@ -90,6 +97,30 @@ class Archive:
         revisits = map_batches(_revisits(rows.where(shareable), responses), write, index_schema)
         responses.unionByName(revisits).write.parquet(self._index_folder)
 
+    def build_index(self) -> None:
+        """Index the HTTP responses and revisits of all ``.warc.gz`` files, which others wrote.
+
+        Each record must be a gzip member of its own. Tasks stream whole files, and shuffle no
+        payload. A revisit is resolved to a response with its digest; without one, its ``original``
+        is null. So is a ``page_id`` that the record does not name. A damaged file is an error.
+        """
+        self._require_no_index()
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
+        paths = self.spark.read.load(self._records_folder, "binaryFile", **options).select("path")
+        scan = partial(_index_files, self._records_folder)
+        entries = materialized(map_batches(paths, scan, from_arrow_schema(_INDEX)), "entries")
+        responses = entries.where("record_type = 'response'")
+        inherited = ("original", "payload_bytes", "sha256")
+        originals = (
+            responses.withColumn("original", F.struct(*_LOCATION))
+            .groupBy("payload_digest")
+            .agg(F.min(F.struct(*inherited)).alias("first"))
+            .select("payload_digest", "first.*")
+        )
+        revisits = entries.where("record_type = 'revisit'").drop(*inherited)
+        revisits = lookup_join(revisits, originals, ["payload_digest"], "left")
+        responses.unionByName(revisits).write.parquet(self._index_folder)
+
     def index(self) -> DataFrame:
         """One row per record. For a revisit, ``original`` is the place of its response."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(self._index_folder)
@@ -101,29 +132,38 @@ class Archive:
         has none, and states the size and digest of the payload that it refers to.
         """
         selection = self.index() if selection is None else selection
-        return self._fetch(selection, F.struct(*_LOCATION), carried=[])
+        return self._fetch(selection, F.struct(*_LOCATION), as_pages=False)
 
     def pages(self, selection: DataFrame | None = None) -> DataFrame:
-        """``page_id``, ``url`` and ``html`` of the selected records, with revisits resolved."""
+        """``page_id``, ``url`` and ``html`` of the selected records, with revisits resolved.
+
+        A server's chunks, gzip and charset are undone. The html is null if it is compressed in any
+        other way, or belongs to a revisit whose response is not in the archive.
+        """
         selection = self.index() if selection is None else selection
         location = F.coalesce("original", F.struct(*_LOCATION))
-        found = self._fetch(selection, location, carried=["page_id", "url"])
+        found = self._fetch(selection, location, as_pages=True)
         return found.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
-    def _fetch(self, selection: DataFrame, location: Column, carried: list[str]) -> DataFrame:
+    def _fetch(self, selection: DataFrame, location: Column, as_pages: bool) -> DataFrame:
         """Give each task an even, sorted share of the places, even if many rows want the same."""
+        carried = _PAGE_NAMES if as_pages else ()
         wanted = selection.select(location.alias("at"), "record_id", "payload_digest", *carried)
         wanted = (
             wanted.repartitionByRange(parallelism(self.spark), "at.file", "at.offset", "record_id")
             .select("at.*", "payload_digest", *carried)
             .sortWithinPartitions("file", "offset")
         )
-        read = partial(_read_records, self._records_folder, carried)
+        read = partial(_read_records, self._records_folder, as_pages)
         return map_batches(wanted, read, from_arrow_schema(_RECORDS))
 
+    def _require_no_index(self) -> None:
+        if files.exists(self.spark, self._index_folder):
+            raise FileExistsError(f"{self.folder} holds an archive already")
+
     @property
     def _records_folder(self) -> str:
-        return files.qualified(self.spark, f"{self.folder}/records")
+        return files.qualified(self.spark, self.crawl or f"{self.folder}/records")
 
     @property
     def _index_folder(self) -> str:
@@ -222,15 +262,49 @@ def _record(row: dict, date: str) -> tuple[dict, bytes]:
     return entry, warc_records.encode(fields, block)
 
 
-def _read_records(folder: str, carried: list[str], batches: Batches) -> Batches:
+def _index_files(folder: str, batches: Batches) -> Batches:
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    entries = (it for path in paths for it in _entries(folder, path.removeprefix(f"{folder}/")))
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+
+def _entries(folder: str, name: str) -> Iterator[dict]:
+    file_system, path = task_file_system(folder)
+    offset = 0
+    with file_system.open_input_stream(f"{path}/{name}", None, BATCH_BYTES) as stream:
+        try:
+            for length, record in warc_records.scan(stream):
+                is_http = record.fields.get("content-type", "").startswith("application/http")
+                if is_http and record.fields.get("warc-type") in ("response", "revisit"):
+                    yield _described(record) | {
+                        "file": name,
+                        "offset": offset,
+                        "length": length,
+                        "record_id": record.fields.get("warc-record-id"),
+                        "sha256": hashlib.sha256(record.payload).digest(),
+                    }
+                offset += length
+        except ValueError as error:
+            raise ValueError(f"{name} at {offset}: {error}") from error
+
+
+def _read_records(folder: str, as_pages: bool, batches: Batches) -> Batches:
     rows, n_bytes = [], 0
     for entry, member in _members(folder, (row for batch in batches for row in batch.to_pylist())):
         try:
-            row = _described(warc_records.decode(member), entry["payload_digest"])
+            record = warc_records.decode(member)
+            row = _described(record)
+            if row["payload_digest"] != entry["payload_digest"]:
+                raise ValueError("the payload is not the one that the index names")
         except ValueError as error:
             raise ValueError(f"{entry['file']} at {entry['offset']}: {error}") from error
-        rows.append(row | {name: entry[name] for name in carried})
-        n_bytes += len(member) + len(row["payload"] or b"")
+        payload = record.payload if row["record_type"] == "response" else None
+        if as_pages:
+            row |= {name: entry[name] for name in _PAGE_NAMES}
+            payload = payload and http_bodies.as_utf8(record.http_fields, payload)
+        rows.append(row | {"payload": payload})
+        n_bytes += len(member) + len(payload or b"")
         if n_bytes >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _RECORDS)
             rows, n_bytes = [], 0
@@ -248,25 +322,22 @@ def _members(folder: str, entries: Iterable[dict]) -> Iterator[tuple[dict, bytes
                     yield entry, content[entry["offset"] - start : _end(entry) - start]
 
 
-def _described(record: warc_records.Record, expected_digest: str) -> dict:
+def _described(record: warc_records.Record) -> dict:
     fields = record.fields
-    if fields["WARC-Type"] == "revisit":
-        payload, size = None, int(record.http_fields["Content-Length"])
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["warc-type"] == "revisit":
+        stated = record.http_fields.get("content-length", "")
+        size = int(stated) if stated.isdecimal() else None
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     else:
-        payload, size = record.payload, len(record.payload)
-        digest = warc_records.digest(payload)
-    if digest != expected_digest:
-        raise ValueError("the payload is not the one that the index names")
-    page_id, refers_to = (fields.get(name) for name in (_PAGE_FIELD, _REFERRED_PAGE_FIELD))
+        size, digest = len(record.payload), warc_records.digest(record.payload)
+    page_id, refers_to = (fields.get(name.lower()) for name in (_PAGE_FIELD, _REFERRED_PAGE_FIELD))
     return {
         "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
         "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload,
     }
 
 

@@ -4,18 +4,21 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_READ_BYTES = 1 << 15
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 
 
 class Record(NamedTuple):
+    """The names of the fields are in lower case."""
+
     fields: dict[str, str]
     http_fields: dict[str, str]
     payload: bytes
@@ -43,13 +46,34 @@ def encode(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def decode(member: bytes) -> Record:
-    """Read a response or revisit record. A damaged one is a ``ValueError``."""
+    """Read one record. A damaged one is a ``ValueError``."""
     try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
+        return _parsed(zlib.decompress(member, _GZIP))
     except zlib.error as error:
         raise ValueError("not one whole gzip member") from error
+
+
+def scan(file: BinaryIO) -> Iterator[tuple[int, Record]]:
+    """Each record of a file in turn, after its compressed length. Damage is a ``ValueError``."""
+    unread = b""
+    while unread := unread or file.read(_READ_BYTES):
+        member, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not (chunk := unread or file.read(_READ_BYTES)):
+                raise ValueError("the file ends inside a record")
+            try:
+                parts.append(member.decompress(chunk))
+            except zlib.error as error:
+                raise ValueError("not one whole gzip member") from error
+            unread = member.unused_data
+            length += len(chunk) - len(unread)
+        yield length, _parsed(b"".join(parts))
+
+
+def _parsed(content: bytes) -> Record:
+    head, _, rest = content.partition(_BLANK_LINE)
     fields = _fields(head)
-    length = int(fields.get("Content-Length", -1))
+    length = int(fields.get("content-length", -1))
     if not head.startswith(b"WARC/1.") or rest[length:] != _BLANK_LINE:
         raise ValueError("not one whole WARC record")
     http, _, payload = rest[:length].partition(_BLANK_LINE)
@@ -63,4 +87,4 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 def _fields(head: bytes) -> dict[str, str]:
     lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-    return {name: value.strip(" \t") for name, _, value in lines}
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}
