@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.llm import text_measures
-from trailhouse.llm.rows import row_key, with_group_rows
+from trailhouse.llm.rows import much_repeated, row_key, with_group_rows
 from trailhouse.llm.text import measured
 from trailhouse.llm.vocabularies import vocabulary_path
-from trailhouse.operators.skew import lookup_join
 from trailhouse.workspace import materialized
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -88,10 +87,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, repeated ones too, with all their columns."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select("row_key").distinct()
+    verdicts = judge_quality(docs, rules)
+    rejected = materialized(verdicts.where("NOT kept").select("row_key").distinct(), "rejected")
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = lookup_join(keyed, materialized(rejected, "rejected"), ["row_key"], "left_anti")
-    return kept.select("row.*")
+    return much_repeated(verdicts).join(keyed, rejected, "left_anti").select("row.*")
 
 
 def rejection_bands(measures: DataFrame, rules: QualityRules) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm.permutation import permuted, quotient
 from trailhouse.llm.rows import (
+    much_repeated,
     numbered,
     row_key,
     stored,
@@ -81,7 +82,7 @@ class Mix:
         text = F.when(F.isnull("words"), F.col("row.text"))
         text = text.otherwise(F.array_join(F.flatten(passages), ""))
         return (
-            with_source_rows(uses, self.docs)
+            with_source_rows(uses, self.docs, much_repeated(self.sizes))
             .withColumn("words", F.when(F.col("is_cut"), words))
             .select(F.col("row").withField("text", text).alias("row"))
             .select("row.*")
@@ -97,7 +98,7 @@ class Mix:
             return it.withField("words", F.slice("words", it.start + 1, it.length))
 
         return (
-            with_source_rows(uses, self.docs)
+            with_source_rows(uses, self.docs, much_repeated(self.sizes))
             .withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
             .select(F.inline(F.transform("spans", filled)))
             .groupBy("shard", "slot", "source")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailhouse.operators.skew import HotKeys
 from trailhouse.session import parallelism
 from trailhouse.sources.literals import literal_rows
 from trailhouse.workspace import materialized
@@ -32,13 +33,24 @@ def preference(*leading: Column) -> Column:
     return F.struct(*leading, F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "row_no")
 
 
-def with_source_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
+def much_repeated(rows: DataFrame) -> HotKeys:
+    """The ``row_key``s that too many identical rows share for one task to take them all."""
+    return HotKeys.find(rows, ["row_key"])
+
+
+def with_source_rows(
+    decisions: DataFrame, rows: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Give each decision the ``row`` that its ``row_key`` stands for, as a struct.
 
-    This shuffles ``rows`` once, and identical ones are merged before that.
+    This shuffles ``rows`` once, and identical ones are merged before that. The decisions on a
+    ``hot`` row are salted, and each of their tasks gets a copy of it.
     """
     keyed = rows.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return decisions.join(keyed, "row_key")
+    if not hot:
+        return decisions.join(keyed, "row_key")
+    salted = hot.join(decisions.where(hot.is_hot), keyed.where(hot.is_hot))
+    return decisions.where(~hot.is_hot).join(keyed, "row_key").unionByName(salted)
 
 
 def with_group_rows(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.llm.permutation import permuted, quotient
-from trailhouse.llm.rows import numbered, row_key, stored, with_source_rows
+from trailhouse.llm.rows import much_repeated, numbered, row_key, stored, with_source_rows
 
 
 def shard_and_slot(number: Column, n_rows: int, n_shards: int, seed: int) -> tuple[Column, Column]:
@@ -37,5 +37,5 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) ->
     A large shard is written by many tasks. Read by name, its files give the slots in order.
     """
     places = assign_shards(docs, n_shards, seed=seed)
-    rows = with_source_rows(places, docs).select("shard", "slot", "row")
+    rows = with_source_rows(places, docs, much_repeated(places)).select("shard", "slot", "row")
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
