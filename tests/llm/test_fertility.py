@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from tests.llm.corpus import documents, odd_documents, whole_rows, words_of
+from tests.llm.corpus import documents, odd_documents, prose, whole_rows, words_of
 from tests.samples import bag, records
 from trailhouse.llm import runs
 from trailhouse.llm.fertility import drop_low_quality, judge_quality
@@ -29,6 +29,17 @@ RUSSIAN = (
     " отлив, в городе закончились хлеб и верёвки. Никто не мог вспомнить более шумного дня, хотя"
     " самые старые рыбаки уверяли, что их родители видели и не такое."
 )
+SYLLABLES = " ".join(first + second for first in "bdfgklmnprstvz" for second in "aeiou")
+
+
+def varied_prose(seed):
+    return prose(seed, syllables=SYLLABLES)
+
+
+def symbol_noise(seed):
+    """Made-up junk, mild enough to lie within the limits of its script."""
+    words = varied_prose(seed).split()
+    return " ".join(word + ("$", "%", "&")[at % 3] for at, word in enumerate(words))
 
 
 def plain_counts(text):
@@ -109,6 +120,19 @@ def test_bands_are_learned_per_language_and_copies_cannot_move_them(spark):
     assert found == {(1, None): 30, (2, "low_chars_per_token"): 100, (3, None): 30}
 
 
+def test_the_same_junk_is_rejected_in_a_language_of_any_size(spark):
+    sizes = 1, 5, 19, 20, 500
+    rows = [(size, symbol_noise(0), f"of {size}") for size in sizes]
+    rows += [(0, varied_prose(n), f"of {size}") for size in sizes for n in range(1, size)]
+    rejected = judge_quality(documents(spark, *rows)).where("NOT kept")
+    assert bag(rejected, "doc_id") == Counter(sizes)
+
+
+def test_a_rare_language_may_tokenise_unlike_the_rest_of_its_script(spark):
+    rows = [(0, ENGLISH, "en"), *((n, varied_prose(n), "common") for n in range(1, 200))]
+    assert bag(judge_quality(documents(spark, *rows)), "kept") == {True: 200}
+
+
 def test_token_measures_equal_those_of_tokenising_each_word():
     path = vocabulary_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)

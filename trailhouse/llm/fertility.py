@@ -2,7 +2,7 @@
 
 Symbol noise and encoded data break into short tokens, damaged characters fall back to bytes, and
 menus and keyword spam use few tokens over and over. What is normal differs between languages, so
-each language and script gets its rejection bands from its own texts.
+each language gets its rejection bands from its own texts, steadied by all those of its script.
 """
 
 from dataclasses import dataclass
@@ -19,9 +19,9 @@ from trailhouse.workspace import materialized
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
-# Wide bands, in the order of MEASURES, for languages with too few texts to learn from. Vocabularies
-# that were built mostly from English cut other scripts finer, and spell more of them as bytes.
-_BANDS_BY_SCRIPT = {
+# What prose stays within in any language, in the order of MEASURES. Vocabularies that were built
+# mostly from English cut other scripts finer, and spell more of them as bytes.
+_LIMITS_BY_SCRIPT = {
     "latin": ((1.0, 6.5), (0.0, 0.3), (4.0, 12.0)),
     "cyrillic": ((1.0, 5.0), (0.0, 0.3), (4.0, 12.0)),
     "greek": ((0.7, 4.0), (0.0, 0.4), (3.5, 12.0)),
@@ -33,6 +33,13 @@ _BANDS_BY_SCRIPT = {
     "han": ((0.4, 3.0), (0.0, 0.7), (4.0, 12.0)),
     "other": ((0.2, 3.0), (0.0, 1.0), (1.5, 12.0)),
 }
+# How far a language's true median may lie from its script's, as a factor and a margin. A vocabulary
+# suits the languages of one script very unequally, but their tokens are about equally varied.
+_LANGUAGE_GAPS = {
+    "chars_per_token": (3.5, 0.0),
+    "fallback_share": (1.0, 0.3),
+    "token_entropy": (1.0, 0.0),
+}
 _BINS_PER_UNIT = 200
 
 
@@ -41,16 +48,17 @@ class QualityRules:
     """What ``judge_quality`` demands.
 
     The ``vocabularies`` are SentencePiece models or tiktoken rank files, by path or by their names
-    in ``$TOKENIZER_DIR``. A language and script with ``min_texts`` distinct texts gets bands around
-    its medians. They reach ``spreads`` times as far as the nearer quartile, and at least
-    ``tolerance`` times the median downwards and twice that upwards. The fallback share may always
-    exceed its median by ``fallback_tolerance``, and cannot be too low.
+    in ``$TOKENIZER_DIR``. Each language and script gets bands around its medians. They reach
+    ``spreads`` times as far as the nearer quartile, and at least ``tolerance`` times the median
+    downwards and twice that upwards. The fallback share may always exceed its median by
+    ``fallback_tolerance``, and cannot be too low. Medians and spreads are drawn towards those of
+    the whole script, which weigh as much as ``prior_texts`` of the language's own texts.
     """
 
     vocabularies: tuple[str, ...] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_texts: int = 20
+    prior_texts: int = 20
     spreads: float = 7.0
     tolerance: float = 0.15
     fallback_tolerance: float = 0.1
@@ -75,9 +83,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     reason = F.when(F.col("n_words") < rules.min_words, "too_short").when(repetitive, "repetitive")
     reason = reason.when(F.col("script") == "none", "no_letters")
-    for name in MEASURES:
-        reason = reason.when(F.col(name) < F.col(f"{name}_band")[0], f"low_{name}")
-        reason = reason.when(F.col(name) > F.col(f"{name}_band")[1], f"high_{name}")
+    for band_of in (_limits, lambda name: F.col(f"{name}_band")):
+        for name in MEASURES:
+            reason = reason.when(F.col(name) < band_of(name)[0], f"low_{name}")
+            reason = reason.when(F.col(name) > band_of(name)[1], f"high_{name}")
     return (
         with_group_rows(rows, bands, ["group"], "n_rows")
         .select(*rows.columns, reason.isNull().alias("kept"), reason.alias("reason"))
@@ -96,37 +105,64 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def rejection_bands(measures: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``group`` of language and script: ``n_rows``, and each measure's ``[low, high]``."""
     groups = measures.groupBy("group").agg(F.count("*").alias("n_rows"))
-    groups = groups.join(_quartiles(measures.where("NOT base_failed")), "group", "left")
-    bands = {}
-    for number, name in enumerate(MEASURES):
-        band = F.when(F.col("n_texts") >= rules.min_texts, _learned_band(name, rules))
-        for script, fixed in _BANDS_BY_SCRIPT.items():
-            band = band.when(F.col("group.script") == script, F.lit(list(fixed[number])))
-        bands[f"{name}_band"] = band
-    return groups.withColumns(bands).select("group", "n_rows", *bands)
+    own = materialized(_norms(_counted_texts(measures)), "norms")
+    means = [
+        (F.sum(F.col("n_texts") * F.col(name)[norm]) / F.sum("n_texts")).alias(f"{name}_{norm}")
+        for name in MEASURES
+        for norm in ("median", "spread")
+    ]
+    own = own.withColumn("script", F.col("group.script"))
+    norms = own.join(F.broadcast(own.groupBy("script").agg(*means)), "script")
+    bands = [_learned_band(name, rules).alias(f"{name}_band") for name in MEASURES]
+    return groups.join(norms.select("group", *bands), "group", "left")
+
+
+def _limits(name: str) -> Column:
+    """A measure's ``[low, high]`` for any prose in the row's ``script``."""
+    limits = [F.lit(list(each[MEASURES.index(name)])) for each in _LIMITS_BY_SCRIPT.values()]
+    return F.map_from_arrays(F.lit(list(_LIMITS_BY_SCRIPT)), F.array(*limits))[F.col("script")]
 
 
 def _learned_band(name: str, rules: QualityRules) -> Column:
-    lower, median, upper = (F.col(name)[at] for at in range(3))
-    # Junk lies to one side and stretches that quartile, so the nearer one is the more telling.
-    reach = rules.spreads * F.least(median - lower, upper - median)
+    weight = F.col("n_texts") / (F.col("n_texts") + rules.prior_texts)
+    own_median, own_spread, script_median, script_spread = (
+        F.col(column) / _BINS_PER_UNIT
+        for column in (f"{name}.median", f"{name}.spread", f"{name}_median", f"{name}_spread")
+    )
+    factor, margin = _LANGUAGE_GAPS[name]
+    lowest, highest = script_median / factor - margin, script_median * factor + margin
+    credible = F.least(F.greatest(own_median, lowest), highest)
+    median = weight * own_median + (1 - weight) * credible
+    reach = rules.spreads * (weight * own_spread + (1 - weight) * script_spread)
     if name == "fallback_share":
         return F.array(F.lit(0.0), median + F.greatest(reach, F.lit(rules.fallback_tolerance)))
     least = rules.tolerance * median
-    return F.array(median - F.greatest(reach, least), median + F.greatest(reach, 2 * least))
+    # A group may mix languages, as the null one does, and its best spelled texts are not junk.
+    upper_quartile = F.col(f"{name}.upper") / _BINS_PER_UNIT
+    high = F.greatest(median + reach, median + 2 * least, upper_quartile + least)
+    return F.array(median - F.greatest(reach, least), high)
 
 
-def _quartiles(measures: DataFrame) -> DataFrame:
-    """Per group: ``n_texts``, and each measure's three quartiles over all its distinct texts.
+def _counted_texts(measures: DataFrame) -> DataFrame:
+    """The ``group`` and measures of each distinct text that passes the base rules."""
+    texts = measures.where("NOT base_failed").select("group", "text_hash", *MEASURES)
+    return texts.distinct().drop("text_hash")
 
-    They are read off fine histograms, which are small and do not depend on the order of the rows.
+
+def _norms(texts: DataFrame) -> DataFrame:
+    """Per group: ``n_texts``, and each measure's ``median``, ``spread`` and ``upper`` quartile.
+
+    They count bins of fine histograms, which are small and do not depend on the order of the rows.
     """
-    values = measures.select("group", "text_hash", *MEASURES).distinct()
-    values = values.unpivot("group", list(MEASURES), "measure", "value")
-    value = (F.round(F.col("value") * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("value")
+    values = texts.unpivot("group", list(MEASURES), "measure", "value")
+    value = F.round(F.col("value") * _BINS_PER_UNIT).cast("long").alias("value")
     histogram = Window.partitionBy("group", "measure")
     through, total = F.col("through"), F.col("total")
-    quartiles = [F.min(F.when(4 * through >= at * total, F.col("value"))) for at in (1, 2, 3)]
+    lower, median, upper = (
+        F.min(F.when(4 * through >= at * total, F.col("value"))) for at in (1, 2, 3)
+    )
+    # Junk lies to one side and stretches that quartile, so the nearer one is the more telling.
+    spread = F.least(median - lower, upper - median)
     return (
         values.groupBy("group", "measure", value)
         .count()
@@ -134,5 +170,5 @@ def _quartiles(measures: DataFrame) -> DataFrame:
         .withColumn("total", F.sum("count").over(histogram))
         .groupBy("group", total.alias("n_texts"))
         .pivot("measure", list(MEASURES))
-        .agg(F.array(*quartiles))
+        .agg(F.struct(median.alias("median"), spread.alias("spread"), upper.alias("upper")))
     )
