@@ -133,6 +133,30 @@ def test_a_rare_language_may_tokenise_unlike_the_rest_of_its_script(spark):
     assert bag(judge_quality(documents(spark, *rows)), "kept") == {True: 200}
 
 
+@pytest.mark.parametrize("kind", ["respaced", "edited", "unrelated"])
+def test_junk_in_a_third_of_the_rows_cannot_take_over_its_language(spark, kind):
+    chance = random.Random(0)
+
+    # All three kinds of junk are made up for the test.
+    def respaced(_):
+        return "".join(it + " " * (chance.random() < 0.02) for it in symbol_noise(0))
+
+    def edited(seed):
+        words = symbol_noise(0).split()
+        for at in chance.sample(range(len(words)), 4):
+            words[at] = symbol_noise(seed).split()[at]
+        return " ".join(words)
+
+    def unrelated(seed):
+        return " | ".join(varied_prose(seed).split())
+
+    junk = {"respaced": respaced, "edited": edited, "unrelated": unrelated}[kind]
+    rows = [(1, varied_prose(n), "de" if n < 40 else "en") for n in range(400)]
+    rows += [(0, junk(1000 + n), "de") for n in range(200)]
+    found = bag(judge_quality(documents(spark, *rows)), "doc_id", "base_failed", "kept")
+    assert found == {(1, False, True): 400, (0, False, False): 200}
+
+
 def test_token_measures_equal_those_of_tokenising_each_word():
     path = vocabulary_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)

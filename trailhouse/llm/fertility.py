@@ -20,9 +20,10 @@ from trailhouse.workspace import materialized
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
 # What prose stays within in any language, in the order of MEASURES. Vocabularies that were built
-# mostly from English cut other scripts finer, and spell more of them as bytes.
+# mostly from English cut other scripts finer, and spell more of them as bytes. The least entropy
+# for Latin is a tenth below that of any text labelled as clean; the other limits are estimates.
 _LIMITS_BY_SCRIPT = {
-    "latin": ((1.0, 6.5), (0.0, 0.3), (4.0, 12.0)),
+    "latin": ((0.8, 6.5), (0.0, 0.3), (4.7, 12.0)),
     "cyrillic": ((1.0, 5.0), (0.0, 0.3), (4.0, 12.0)),
     "greek": ((0.7, 4.0), (0.0, 0.4), (3.5, 12.0)),
     "arabic": ((0.6, 4.0), (0.0, 0.5), (3.0, 12.0)),
@@ -69,8 +70,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     ``base_failed`` marks texts with too few words, such as null and empty ones, or with too many
     words in repeated triples. Any other text is kept if it has a letter and all its measures lie
-    in their bands, ends included. A null ``lang`` is a language of its own. Copies of a text get
-    the same verdict and count once towards the bands.
+    within both their script's limits and their language's bands, ends included. A null ``lang`` is
+    a language of its own. Identical texts get the same verdict. A family of copies, be they exact,
+    spaced differently or slightly edited, counts once towards the bands.
     """
     paths = [vocabulary_path(name) for name in rules.vocabularies]
     texts = docs.select("doc_id", row_key(), "lang", F.xxhash64("text").alias("text_hash"), "text")
@@ -90,7 +92,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return (
         with_group_rows(rows, bands, ["group"], "n_rows")
         .select(*rows.columns, reason.isNull().alias("kept"), reason.alias("reason"))
-        .drop("lang", "text_hash", "group")
+        .drop("lang", "text_hash", "family_keys", "group")
     )
 
 
@@ -144,9 +146,25 @@ def _learned_band(name: str, rules: QualityRules) -> Column:
 
 
 def _counted_texts(measures: DataFrame) -> DataFrame:
-    """The ``group`` and measures of each distinct text that passes the base rules."""
-    texts = measures.where("NOT base_failed").select("group", "text_hash", *MEASURES)
-    return texts.distinct().drop("text_hash")
+    """The ``group`` and measures of one text per family, of those that could be prose at all.
+
+    A text stands for its family if it comes first under every one of its keys. An edit may give a
+    copy one new key, but it would have to change them all for the copy to count again.
+    """
+    texts = measures.where("NOT base_failed")
+    for name in MEASURES:
+        texts = texts.where(F.col(name).between(_limits(name)[0], _limits(name)[1]))
+    text = F.struct("text_hash", *MEASURES).alias("text")
+    return (
+        texts.select("group", text, F.posexplode("family_keys").alias("kind", "key"))
+        .groupBy("group", "kind", "key")
+        .agg(F.min("text").alias("text"))
+        .groupBy("group", "text")
+        .count()
+        .where(F.col("count") == text_measures.N_FAMILY_KEYS)
+        .select("group", "text.*")
+        .drop("text_hash")
+    )
 
 
 def _norms(texts: DataFrame) -> DataFrame:

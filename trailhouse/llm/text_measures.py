@@ -11,14 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 
 from trailhouse.llm.text import code_points
 from trailhouse.llm.vocabularies import Vocabulary, load_vocabulary
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " script string, chars_per_token double, fallback_share double, token_entropy double"
+    " script string, chars_per_token double, fallback_share double, token_entropy double,"
+    " family_keys array<long>"
 )
+N_FAMILY_KEYS = 5
 
 _SYMBOL = "[#*$%&|<>]"
 # A letter counts for the last entry that has it.
@@ -36,7 +39,7 @@ _SCRIPTS = {
 }
 
 
-def measure_texts(vocabularies: Sequence[str], texts: pa.Array) -> dict[str, np.ndarray]:
+def measure_texts(vocabularies: Sequence[str], texts: pa.Array) -> dict[str, np.ndarray | list]:
     """The columns of ``SCHEMA``. The token measures are means over the ``vocabularies``."""
     words = _Parts(pc.ascii_split_whitespace(texts))
     word_chars = words.total(pc.utf8_length(words.distinct))
@@ -52,6 +55,7 @@ def measure_texts(vocabularies: Sequence[str], texts: pa.Array) -> dict[str, np.
         "chars_per_token": chars_per_token,
         "fallback_share": fallback_share,
         "token_entropy": token_entropy,
+        "family_keys": list(_family_keys(texts, words)),
     }
 
 
@@ -99,6 +103,36 @@ def _words_in_repeated_triples(words: _Parts) -> np.ndarray:
     return words.count(covered)
 
 
+def _family_keys(texts: pa.Array, words: _Parts) -> np.ndarray:
+    """Per text, keys of which its copies share at least one, and other texts hardly ever any.
+
+    The first is a hash of all but its white space. Each other joins two min-hashes of its word
+    triples, as one alone would also link texts that merely have a phrase in common.
+    """
+    keys = np.empty((words.n_texts, N_FAMILY_KEYS), np.uint64)
+    bare = (text.translate(None, b" \t\n\v\f\r") for text in _as_bytes(texts))
+    keys[:] = np.fromiter(map(xxhash.xxh64_intdigest, bare), np.uint64)[:, None]
+    lowered = _as_bytes(pc.utf8_lower(words.distinct))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lowered), np.uint64)[words.ids]
+    starts = np.flatnonzero(words.owners[:-2] == words.owners[2:])
+    triples = _mixed(_mixed(hashes[starts]) + hashes[starts + 1]) + hashes[starts + 2]
+    owners, firsts = np.unique(words.owners[starts], return_index=True)
+    for key in range(1, N_FAMILY_KEYS):
+        one = _mixed(triples)
+        triples = _mixed(one)
+        least = np.minimum.reduceat(one, firsts)
+        keys[owners, key] = _mixed(least) + np.minimum.reduceat(triples, firsts)
+    return keys.view(np.int64)
+
+
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> 32)) * 0x9E3779B97F4A7C15
+
+
 def _token_measures(words: _Parts, word_chars: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Characters per token, the share of fallback tokens, and the tokens' collision entropy.
 
