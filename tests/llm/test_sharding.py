@@ -5,7 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import odd_documents, whole_rows
+from tests.llm.corpus import documents, odd_documents, whole_rows
 from tests.samples import bag, records
 from trailhouse.llm import runs
 from trailhouse.llm.sharding import assign_shards, write_shards
@@ -21,6 +21,16 @@ def test_the_run_deals_every_document_evenly(spark, typical):
     assert abs(result.stat.corr("doc_id", "slot")) < 0.1
 
 
+def test_the_run_describes_the_texts_that_it_stored_in_shards(spark, tmp_path):
+    documents(spark, (1, "one"), (1, "one"), (2, None), (None, "é")).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    result = runs.shuffled_shards(spark, str(tmp_path))
+    assert all("/shard=" in file for file in result.inputFiles())
+    assert bag(spark.read.parquet(*result.inputFiles()), "row.text") == {"one": 2, None: 1, "é": 1}
+    assert bag(result, "doc_id", "size") == {(1, 11): 2, (2, 8): 1, (None, 10): 1}
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     docs = odd_documents(spark)
 

@@ -108,14 +108,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a reproducible shuffle, with its size and checksum."""
+    """Shuffle the documents into shards, and give each one's place, size and checksum as stored."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    content = F.coalesce("text", F.lit("")).cast("binary")
+    folder = new_folder(spark, "shards")
+    sharding.write_shards(docs, folder, N_SHARDS)
+    written = sharding.read_shards(spark, folder, docs.schema)
+    content = F.coalesce("row.text", F.lit("")).cast("binary")
     size = (F.length(content).cast("long") + 8).alias("size")
-    places = sharding.assign_shards(docs, N_SHARDS, size, F.crc32(content).alias("text_crc32"))
+    checksum = F.crc32(content).alias("text_crc32")
     # Shards are balanced by rows, so adding one would move rows between all of them.
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return places.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return written.select("row.doc_id", size, checksum, law, "shard", "slot", grown_shard)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

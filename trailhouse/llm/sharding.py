@@ -1,7 +1,8 @@
 """A reproducible shuffle of a table into shards of equal length."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailhouse.llm.permutation import permuted, quotient
 from trailhouse.llm.rows import much_repeated, numbered, row_key, stored, with_source_rows
@@ -39,3 +40,9 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) ->
     places = assign_shards(docs, n_shards, seed=seed)
     rows = with_source_rows(places, docs, much_repeated(places)).select("shard", "slot", "row")
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, row: StructType) -> DataFrame:
+    """Each ``slot``, ``row`` and ``shard`` that ``write_shards`` stored, even if there are none."""
+    schema = StructType().add("slot", "long").add("row", row).add("shard", "integer")
+    return spark.read.schema(schema).parquet(folder)
