@@ -50,9 +50,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, the mix's repeats too, in a sequence of 1,024 tokens."""
+    """Place every piece of every row, the mix's repeats too, in a sequence of 1,024 tokens.
+
+    Each piece carries its token ``ids``, so ``packing.token_sequences`` needs only this result.
+    """
     configure(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -12,7 +12,9 @@ import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents, pages, plan_of, prose, whole_rows, words_of
 from tests.samples import bag, records
 from trailhouse.llm import runs
+from trailhouse.llm.packing import Packing, token_sequences
 from trailhouse.llm.simhash import near_duplicates
+from trailhouse.llm.vocabularies import load_encoder, vocabulary_path
 from trailhouse.workspace import materialized
 
 NATIVE_RUNS = [runs.exact_duplicates, runs.source_mix, runs.license_scan]
@@ -63,6 +65,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, typical, tmp_path):
     assert whole_rows(corpus_pipeline.run(spark, folder)) == whole_rows(packed)
 
 
+def test_the_last_stage_holds_all_that_the_sequences_need(spark):
+    texts = [prose(1), prose(1), prose(1, 30)]
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, *((1, it) for it in texts)), "")
+    found = []
+    for sequence in token_sequences(pieces).collect():
+        ids = iter(sequence.ids)
+        found += [[next(ids) for _ in range(length)] for length in sequence.lengths]
+    encode = load_encoder(vocabulary_path(Packing.tokenizer))
+    assert sorted(found) == sorted([*encode(text).tolist(), Packing.end_id] for text in texts)
+
+
 def test_the_command_lists_its_results_and_keeps_them_on_a_rerun(spark, tmp_path, capsys):
     docs = documents(spark, (1, prose(1)), (2, prose(1)), (3, prose(1).title()), (4, "short"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
