@@ -70,6 +70,13 @@ def test_only_a_document_beyond_the_capacity_is_cut(spark):
     assert set(found) == {(7, 0, 7), (8, 0, 8), (9, 0, 1), (9, 1, 8), (16, 0, 8), (16, 8, 8)}
 
 
+@pytest.mark.parametrize("lengths, pieces_per_pool", [([16] * 40, 5), ([16] * 4, 1)])
+def test_underfull_sequences_of_different_pools_merge(spark, ids_of, lengths, pieces_per_pool):
+    docs = documents(spark, *enumerate(" a" * (length - 1) for length in lengths))
+    pieces = pack_documents(docs, Packing(capacity=64, pieces_per_pool=pieces_per_pool))
+    assert assert_well_packed(docs, pieces, ids_of, 64) == [64] * (sum(lengths) // 64)
+
+
 def test_the_partitioning_has_no_effect(spark):
     docs = documents(spark, *((n, prose(n, n % 50)) for n in range(300)))
     packing = Packing(capacity=64, pieces_per_pool=100)

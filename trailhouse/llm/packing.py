@@ -4,7 +4,7 @@ import math
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailhouse.llm import bin_packing
-from trailhouse.llm.rows import numbered, stored
+from trailhouse.llm.rows import numbered, stored, with_offsets
 from trailhouse.llm.text import measured
 from trailhouse.llm.vocabularies import load_encoder, vocabulary_path
 from trailhouse.session import parallelism
+from trailhouse.workspace import materialized
 
 _PIECES = "pieces array<struct<start: long, length: long, ids_crc32: long, ids: array<int>>>"
+_PLACE = StructType().add("sequence_id", "long").add("offset", "long").add("fill", "long")
 
 
 @dataclass(frozen=True)
 class Packing:
     """``tokenizer`` is a ``tokenizers`` file, by path or by its name in ``$TOKENIZER_DIR``.
 
-    ``end_id`` closes every document. ``pieces_per_pool`` pieces at most are packed together.
+    ``end_id`` closes every document. About ``pieces_per_pool`` pieces are packed at a time.
     """
 
     tokenizer: str = "byte_bpe_50k.json"
@@ -50,7 +52,8 @@ def pack_documents(
     repeat. The result does not depend on how the rows were partitioned.
 
     The short pieces are dealt to pools in order of length. Every pool thus has the same mixture of
-    lengths as the whole corpus, and packing the pools separately loses next to nothing.
+    lengths as the whole corpus. The sequences that they leave underfull then meet in new pools,
+    again and again until no sequence empties.
     """
     cut = partial(_cut, vocabulary_path(packing.tokenizer), packing, with_ids)
     cuts = measured(docs.select("doc_id", "text"), "text", cut, _PIECES)
@@ -62,7 +65,7 @@ def pack_documents(
     is_short = F.col("length") < packing.capacity
     alone = {"sequence_id": F.col("number"), "offset": F.lit(0).cast("long")}
     placed = ranked.where(~is_short).withColumns(alone)
-    placed = placed.unionByName(_pack_pools(ranked.where(is_short), placed.schema, packing))
+    placed = placed.unionByName(_pack_pools(ranked.where(is_short), packing))
     if with_ids:
         placed = placed.join(pieces.select("row_no", "ids"), "row_no")
     return placed.drop("row_no", "number")
@@ -83,7 +86,7 @@ def _cut(tokenizer: str, packing: Packing, with_ids: bool, texts: pa.Array) -> d
     encode, end = load_encoder(tokenizer), np.array([packing.end_id], "<u4")
 
     def pieces_of(text: str) -> list[tuple]:
-        ids = np.concatenate([encode(text), end], dtype="<u4")
+        ids = np.concatenate([encode(text), end], dtype="<u4").view("<i4")
         bounds = pairwise([0, *range(len(ids), 0, -packing.capacity)[::-1]])
         parts = ((start, ids[start:stop]) for start, stop in bounds)
         return [(at, len(part), zlib.crc32(part), part if with_ids else None) for at, part in parts]
@@ -91,29 +94,69 @@ def _cut(tokenizer: str, packing: Packing, with_ids: bool, texts: pa.Array) -> d
     return {"pieces": list(map(pieces_of, texts.to_pylist()))}
 
 
-def _pack_pools(short: DataFrame, schema: StructType, packing: Packing) -> DataFrame:
+def _pack_pools(short: DataFrame, packing: Packing) -> DataFrame:
     n_pools = max(math.ceil(short.count() / packing.pieces_per_pool), 1)
-    n_tasks = min(n_pools, parallelism(short.sparkSession))
-
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.drop_columns("pool").sort_by("number")
-        first_pieces, offsets = _places(pool["length"].to_pylist(), packing.capacity)
-        pool = pool.append_column("sequence_id", pool["number"].take(first_pieces))
-        return pool.append_column("offset", pa.array(offsets))
+    placed = _searched(short.withColumn("pool", F.col("number") % n_pools), n_pools, packing)
+    is_full, finished, n_before = F.col("fill") == packing.capacity, [], math.inf
+    while n_pools > 1:
+        placed = materialized(placed, "placed")
+        fills = dict(placed.where("offset = 0").groupBy("fill").count().collect())
+        n_full = fills.pop(packing.capacity, 0)
+        n_open, n_tokens = sum(fills.values()), sum(fill * n for fill, n in fills.items())
+        if n_full + n_open == n_before or n_tokens > (n_open - 1) * packing.capacity:
+            break
+        finished.append(placed.where(is_full))
+        pooled, n_pools = _regrouped(placed.where(~is_full), packing)
+        placed, n_before = _searched(pooled, n_pools, packing), n_open
+    return reduce(DataFrame.unionByName, finished, placed).drop("fill")
+
+
+def _regrouped(underfull: DataFrame, packing: Packing) -> tuple[DataFrame, int]:
+    """Give whole sequences a new ``pool`` in order of fill, so the emptiest meet. Count the pools.
+
+    A pool may exceed its size by its last sequence, and has room for two however small it is.
+    """
+    share = F.least(2 * F.count("*"), F.lit(packing.pieces_per_pool)).alias("share")
+    sequences = underfull.groupBy("sequence_id", "fill").agg(share)
+    in_order = with_offsets(sequences, [], ["fill", "sequence_id"], "share")
+    pool = F.floor(F.col("offset") / (2 * packing.pieces_per_pool)).alias("pool")
+    pools = materialized(in_order.select("sequence_id", pool), "pools")
+    return underfull.join(pools, "sequence_id"), pools.agg(F.max("pool")).first()[0] + 1
 
-    pooled = short.withColumn("pool", (F.col("number") % n_pools).cast("int"))
-    return pooled.repartitionById(n_tasks, "pool").groupBy("pool").applyInArrow(pack, schema)
 
+def _searched(pooled: DataFrame, n_pools: int, packing: Packing) -> DataFrame:
+    """Each piece's ``sequence_id`` and ``offset`` after a search in its ``pool``, and the ``fill``.
 
-def _places(lengths: list[int], capacity: int) -> np.ndarray:
-    """For each piece: which piece opens its sequence, and its offset there."""
+    The search starts from the pieces' sequences, or by best fit if they have none yet.
+    """
+    carried = pooled.drop("pool", *_PLACE.names).schema
+
+    def search(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by("number")
+        lengths = pool["length"].to_pylist()
+        if "sequence_id" in pool.column_names:
+            sequences = pool.group_by("sequence_id").aggregate([("length", "list")])
+            start = sorted(tuple(sorted(items)) for items in sequences["length_list"].to_pylist())
+        else:
+            start = bin_packing.best_fit_decreasing(lengths, packing.capacity)
+        firsts, offsets, fills = _places(lengths, bin_packing.improved(start, packing.capacity))
+        place = [pool["number"].take(firsts), pa.array(offsets), pa.array(fills)]
+        return pa.table(pool.select(carried.names).columns + place, carried.names + _PLACE.names)
+
+    n_tasks = min(n_pools, parallelism(pooled.sparkSession))
+    pooled = pooled.withColumn("pool", F.col("pool").cast("int")).repartitionById(n_tasks, "pool")
+    return pooled.groupBy("pool").applyInArrow(search, StructType([*carried, *_PLACE]))
+
+
+def _places(lengths: list[int], bins: list[bin_packing.Bin]) -> np.ndarray:
+    """For each piece: which piece opens its sequence, its offset there, and the sequence's fill."""
     unplaced = defaultdict(list)
     for piece, length in enumerate(lengths):
         unplaced[length].append(piece)
-    places = [(0, 0)] * len(lengths)
-    for items in bin_packing.improved(bin_packing.best_fit_decreasing(lengths, capacity), capacity):
-        first, offset = unplaced[items[0]][-1], 0
+    places = [(0, 0, 0)] * len(lengths)
+    for items in bins:
+        first, offset, fill = unplaced[items[0]][-1], 0, sum(items)
         for length in items:
-            places[unplaced[length].pop()] = first, offset
+            places[unplaced[length].pop()] = first, offset, fill
             offset += length
     return np.array(places).T
