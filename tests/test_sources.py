@@ -1,6 +1,7 @@
 """Raw folders, stored tables, the catalog and exports."""
 
 import gzip
+import zlib
 from functools import reduce
 from unittest import mock
 
@@ -81,6 +82,18 @@ def test_objects_are_stored_and_read_under_exactly_their_keys(spark, tmp_path, s
     assert bag(store.lines(sized), "object_key", "line") == bag(lines, "object_key", "line")
 
 
+def test_a_large_object_is_compressed_in_ranges_and_reads_as_one(spark, tmp_path):
+    store, lines = ObjectStore(spark, str(tmp_path)), archived(spark, "f/a.json.gz", 10_000)
+    store.put(lines)
+    stored = (tmp_path / "f/a.json.gz").read_bytes()
+    whole = "".join(f"{n}\n" for n in range(1, 10_001)).encode()
+    assert gzip.decompress(stored) == whole
+    assert len(zlib.decompressobj(wbits=31).decompress(stored)) < len(whole) / 2
+    sized = store.sizes(lines.select("object_key").distinct())
+    assert bag(store.lines(sized), "line") == bag(lines, "line")
+    assert bag(spark.read.text(f"{tmp_path}/f"), "value") == bag(lines, "line")
+
+
 def test_a_key_that_names_no_hour_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="expected YYYY MM DD HH"):
         land_lines(archived(spark, "feed/2025/../../05/a.json", 1), RawTree(spark, str(tmp_path)))

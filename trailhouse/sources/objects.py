@@ -23,25 +23,38 @@ from trailhouse.tasks import BATCH_BYTES, Batches, map_batches, task_file_system
 
 _SIZES = "object_key string, n_bytes long"
 _LINES = "object_key string, line binary"
+_PARTS = "object_key string, range_no long, part_no long, content binary"
 
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """The files under ``root``. A plain file is read by one task per ``split_bytes``."""
+    """The files under ``root``. A plain file is read by one task per ``split_bytes``.
+
+    Any file is sorted and compressed by one task per ``split_lines``.
+    """
 
     spark: SparkSession
     root: str
     split_bytes: int = 128 << 20
+    split_lines: int = 4096
 
     def put(self, lines: DataFrame) -> None:
         """Store ``object_key, line_no, line`` rows as one file per key, compressed if ``.gz``."""
         key = F.col("object_key")
         refusal = F.raise_error(F.concat(F.lit("not the key of a file: "), key))
         checked = F.when(_names_no_file(), refusal).otherwise(key).alias("object_key")
-        in_order = (
-            lines.repartition(parallelism(self.spark), key)
+        range_no = F.floor(F.col("line_no") / self.split_lines)
+        ranges = (
+            lines.withColumn("range_no", range_no)
+            .repartition(parallelism(self.spark), key, "range_no")
             .sortWithinPartitions(key, "line_no")
-            .select(checked, F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+            .select(checked, "range_no", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+        )
+        in_order = (
+            map_batches(ranges, _encode, _PARTS)
+            .repartition(parallelism(self.spark), key)
+            .sortWithinPartitions(key, "range_no", "part_no")
+            .select(key, "content")
         )
         written = map_batches(in_order, partial(_write, self._location), "object_key string")
         written.write.format("noop").mode("append").save()
@@ -81,15 +94,26 @@ def _rows(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _encode(batches: Batches) -> Batches:
+    """Each range of lines as parts of bounded size, which concatenate even if they are gzip."""
+    for (key, range_no), rows in groupby(_rows(batches), itemgetter(0, 1)):
+        for part_no, (*_, first_line) in enumerate(rows):
+            content = bytearray(first_line)
+            while len(content) < BATCH_BYTES and (row := next(rows, None)):
+                content += row[-1]
+            encoded = pa.Codec("gzip").compress(content) if key.endswith(".gz") else content
+            part = {"object_key": key, "range_no": range_no, "part_no": part_no}
+            yield pa.RecordBatch.from_pylist([part | {"content": bytes(encoded)}])
+
+
 def _write(root: str, batches: Batches) -> Batches:
     file_system, folder = task_file_system(root)
     for key, rows in groupby(_rows(batches), itemgetter(0)):
         parent = f"{folder}/{key}".rpartition("/")[0]
         unfinished = f"{parent}/.{uuid.uuid4().hex}"
         file_system.create_dir(parent)
-        codec = "gzip" if key.endswith(".gz") else None
-        with file_system.open_output_stream(unfinished, codec, 1 << 16) as stream:
-            stream.writelines(line for _, line in rows)
+        with file_system.open_output_stream(unfinished, None, 1 << 16) as stream:
+            stream.writelines(content for _, content in rows)
         file_system.move(unfinished, f"{folder}/{key}")
         yield pa.record_batch({"object_key": [key]})
 
