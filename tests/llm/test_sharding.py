@@ -1,14 +1,18 @@
 """Shards are even, gapless and reproducible."""
 
+import time
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import documents, odd_documents, whole_rows
-from tests.samples import bag, records
+from tests.samples import bag, data_files, records
 from trailhouse.llm import runs
 from trailhouse.llm.sharding import assign_shards, write_shards
+from trailhouse.session import overridden
 
 
 def test_the_run_deals_every_document_evenly(spark, typical):
@@ -48,3 +52,29 @@ def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
         files = sorted((folder / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots == [*range(len(range(shard, docs.count(), 4)))]
+
+
+def test_writing_shards_keeps_no_shuffled_copy_of_the_texts(spark, tmp_path):
+    text = "concat_ws(' ', transform(sequence(1, 30), n -> sha2(string(id * 30 + n), 256)))"
+    spark.range(2000).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(f"{tmp_path}/in")
+    scratch = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for root in scratch for file in Path(root).glob("*/shuffle_*.data")}
+
+    def n_bytes(files):
+        total = 0
+        for file in files:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    earlier = shuffle_files()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_shards(spark.read.parquet(f"{tmp_path}/in"), f"{tmp_path}/shards", 4)
+    # Spark removes the files in the background.
+    little, deadline = n_bytes(data_files(tmp_path / "in")) / 4, time.monotonic() + 5
+    while n_bytes(shuffle_files() - earlier) >= little and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert n_bytes(shuffle_files() - earlier) < little
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == 2000
