@@ -179,6 +179,23 @@ def test_suggestions_are_the_exact_top_over_all_links(spark, small_hot_keys, mon
         assert list(scores) == pytest.approx(best_scores(set(history)))
 
 
+def test_long_histories_get_the_same_suggestions_when_spread_over_tasks(spark, monkeypatch):
+    draw = random.Random(5)
+    views = [
+        {"user_id": f"u{user}", "page_url": f"/p/{draw.randrange(50)}", "event_time": time}
+        for user in range(30)
+        for time in (utc("2025-01-04") + timedelta(minutes=n) for n in range(2 + user))
+    ]
+
+    def suggested():
+        found = recommend_pages(facts(spark, *views), utc("2025-02-01"))
+        return bag(found, "user_id", "position", "page", "round(score, 12)")
+
+    together = suggested()
+    monkeypatch.setattr(recommendations, "_OFFERS_PER_TASK", 1000)
+    assert suggested() == together and len(together) == 300
+
+
 def test_suggestions_hit_more_often_than_the_most_popular_pages(spark, large):
     seen, later = product_views(large, "<"), product_views(large, ">=")
     suggested = suggestions(spark, large)

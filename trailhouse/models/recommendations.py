@@ -5,6 +5,7 @@ than every pair in a history. The model is all those links, plus overall popular
 page goes by its ``rank`` in popularity, which is far shorter than its URL.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 
@@ -16,10 +17,16 @@ from trailhouse.operators.ordered import KeyWindows, per_key
 from trailhouse.operators.pages import viewed_pages
 from trailhouse.operators.ranking import top_per_group
 from trailhouse.operators.skew import HotKeys, lookup_join
+from trailhouse.session import parallelism
 from trailhouse.workspace import materialized
 
 _POPULAR_PAGES_PER_BLOCK = 16
 _FIRST_DEPTH, _DEEPENING = 64, 16
+_LINKS_PER_BUNDLE = 128
+_OFFERS_PER_TASK = 1_000_000
+_MOST_RIVALS = 512
+_ROUNDING = 1e-12
+_OFFER = ("rank", "share", "relatedness")
 
 
 def recommend_pages(
@@ -42,10 +49,11 @@ def recommend_pages(
     seen = materialized(_by_rank(seen, pages, "page", "origin"), "seen")
     links = materialized(_links(per_key(views, ["user_id"], _linked_views, hot), pages), "links")
 
-    questions = lookup_join(seen, _shortlists(seen, links, pages, count), ["user_id"])
-    questions = questions.select(*seen.columns, F.inline("shortlist"))
-    answers = lookup_join(questions, links.drop("share"), ["origin", "rank"], "left")
-    best = _best_offers(answers.fillna({"relatedness": 0}), count)
+    steps = zip(*_shortlists(seen, links, pages, count))
+    floors, questions = (reduce(DataFrame.union, parts) for parts in steps)
+    answers = lookup_join(questions, links, ["origin", "rank"]).where("place > depth")
+    offers = floors.union(answers.select(*floors.columns))
+    best = _best_offers(offers, count)
     return lookup_join(best, pages, ["rank"]).select("user_id", "position", "page", "score")
 
 
@@ -87,48 +95,102 @@ def _links(linked_views: DataFrame, pages: DataFrame) -> DataFrame:
     return related.union(pages.selectExpr("rank", "rank", "share", "0", "NULL"))
 
 
-def _shortlists(seen: DataFrame, links: DataFrame, pages: DataFrame, count: int) -> DataFrame:
-    """Per user, a ``shortlist`` of twice ``count`` pages that is certain to hold the best ones.
+def _shortlists(
+    seen: DataFrame, links: DataFrame, pages: DataFrame, count: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Step by step, the pages that may be a user's best, and the unread links that they may have.
 
     A popular page is linked to nearly all others, so following every link of every viewer would
     pair all users with all pages. Links are therefore read to some depth only, which gives each
-    score a floor. The unread links can add no more than the strongest of them would. If that cannot
-    lift the list's last page to the last wanted one, the user is settled; the others read on.
+    score a floor. The unread links can add no more than the strongest of them would. The pages that
+    this could lift to the last wanted one are its rivals. A user with fewer rivals than the depth
+    is settled, as looking up their links costs no more than the reading did; the others read on.
     """
-    length = 2 * count
     block = F.floor((F.col("rank") - 1) / _POPULAR_PAGES_PER_BLOCK).alias("block")
-    popular = pages.select(block, "rank", "share", F.lit(0.0).alias("relatedness"))
-    last_block = F.floor((F.col("n_seen") + length - 1) / _POPULAR_PAGES_PER_BLOCK)
-
-    def score_at(position: int) -> Column:
-        return F.max(F.when(F.col("position") == position, F.col("score")))
-
-    shortlist = F.collect_list(F.struct("rank", "share")).alias("shortlist")
-    lead = (score_at(count) - score_at(length)).alias("lead")
-    is_open = (F.col("unread") >= F.col("lead")).eqNullSafe(True)
-    depth, settled = _FIRST_DEPTH, []
+    popular = _bundled(pages.withColumn("relatedness", F.lit(0.0)), block)
+    part = F.floor(F.col("place") / _LINKS_PER_BUNDLE).alias("part")
+    depth = _FIRST_DEPTH
     while True:
+        length = count + min(depth, _MOST_RIVALS)
+        last_block = F.floor((F.col("n_seen") + length - 1) / _POPULAR_PAGES_PER_BLOCK)
         users = seen.select("user_id", "n_seen").distinct()
         blocks = users.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        offers = lookup_join(seen, links.where(F.col("place") <= depth), ["origin"]).unionByName(
+        read = _bundled(links.where(F.col("place") <= depth), "origin", part)
+        bundles = lookup_join(seen, read, ["origin"]).unionByName(
             lookup_join(blocks, popular, ["block"]), allowMissingColumns=True
         )
-        unread = lookup_join(seen, links.where(F.col("place") == depth + 1), ["origin"])
-        unread = unread.groupBy("user_id").agg(F.expr("sum(relatedness / n_seen) AS unread"))
-        lists = _best_offers(offers, length).groupBy("user_id").agg(shortlist, lead)
-        lists = materialized(lists.join(unread, "user_id", "left"), "shortlists")
-        settled.append(lists.where(~is_open))
-        if lists.where(is_open).isEmpty():
-            return reduce(DataFrame.union, settled)
-        seen = lookup_join(seen, lists.where(is_open), ["user_id"], "left_semi")
+        cut_short = lookup_join(seen, links.where(F.col("place") == depth + 1), ["origin"])
+        unread = cut_short.groupBy("user_id").agg(F.expr("sum(relatedness / n_seen) AS unread"))
+        kinds = _offers(bundles, seen.count(), depth)
+        lists = [_contenders(offers, unread, count, length) for offers in kinds]
+        lists = materialized(reduce(DataFrame.union, lists), "shortlists")
+
+        settled = lists.where("NOT is_open")
+        wanted = settled.select("user_id", "shortlist.rank")
+        questions = lookup_join(cut_short.select(*seen.columns), wanted, ["user_id"])
+        yield (
+            settled.select("user_id", "n_seen", F.inline("shortlist")),
+            questions.withColumn("rank", F.explode("rank")).withColumn("depth", F.lit(depth)),
+        )
+        if lists.where("is_open").isEmpty():
+            return
+        seen = lookup_join(seen, lists.where("is_open"), ["user_id"], "left_semi")
+        seen = materialized(seen, "seen")
         depth *= _DEEPENING
 
 
+def _bundled(offers: DataFrame, *keys: Column | str) -> DataFrame:
+    """One row per key, with an array for each column of an offer: the smallest form to shuffle."""
+    bundles = offers.groupBy(*keys).agg(F.collect_list(F.struct(*_OFFER)).alias("offers"))
+    return bundles.withColumns({name: F.col("offers")[name] for name in _OFFER}).drop("offers")
+
+
+def _offers(bundles: DataFrame, n_pairs: int, depth: int) -> list[DataFrame]:
+    """Unpack the bundles of the users with short histories, and of those with long ones.
+
+    The former are first brought together by user, so that their offers are summed and ranked
+    without ever being shuffled. The offers of a long history stay spread over many tasks.
+    """
+    bundles = bundles.select("user_id", "n_seen", *_OFFER)
+    is_long = F.col("n_seen") * depth > _OFFERS_PER_TASK
+    needed = n_pairs * min(depth, _MOST_RIVALS) // _OFFERS_PER_TASK
+    tasks = max(needed, parallelism(bundles.sparkSession))
+    kinds = bundles.where(~is_long).repartition(tasks, "user_id"), bundles.where(is_long)
+    return [kind.select("user_id", "n_seen", F.inline(F.arrays_zip(*_OFFER))) for kind in kinds]
+
+
+def _contenders(offers: DataFrame, unread: DataFrame, count: int, length: int) -> DataFrame:
+    """Per user, a ``shortlist`` of the ``count`` best pages so far and their rivals.
+
+    A user ``is_open``, and has no list, if even the page at position ``length`` is a rival.
+    """
+
+    def score_at(position: int) -> Column:
+        return F.max(F.when(F.col("position") == position, F.col("score")))
+
+    best = _best_offers(offers, length).groupBy("user_id", "n_seen")
+    lists = best.agg(
+        F.collect_list(F.struct(*_OFFER)).alias("best"),
+        F.coalesce(score_at(count), F.lit(0)).alias("to_beat"),
+        score_at(length).alias("last"),
+    )
+    enough = F.col("to_beat") - F.coalesce("unread", F.lit(0)) - _ROUNDING
+    is_open = (present("unread") & (F.col("last") >= enough)).eqNullSafe(True)
+    shortlist = F.filter("best", lambda it: _score(it.relatedness, it.share) >= enough)
+    verdict = is_open.alias("is_open"), F.when(~is_open, shortlist).alias("shortlist")
+    return lists.join(unread, "user_id", "left").select("user_id", "n_seen", *verdict)
+
+
 def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    total = F.sum("relatedness").alias("relatedness")
     candidates = (
         offers.groupBy("user_id", "n_seen", "rank", "share")
-        .agg(F.sum("relatedness").alias("total"), F.bool_or(F.isnull("relatedness")).alias("seen"))
+        .agg(F.bool_or(F.isnull("relatedness")).alias("seen"), total)
         .where("NOT seen")
-        .selectExpr("user_id", "rank", "share", "total / n_seen + share AS score")
+        .withColumn("score", _score(F.col("relatedness"), F.col("share")))
     )
     return top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], count)
+
+
+def _score(relatedness: Column, share: Column) -> Column:
+    return relatedness / F.col("n_seen") + share
